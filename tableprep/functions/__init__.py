@@ -1 +1,6 @@
-"""Column expressions. Nothing in this package starts a Spark job."""
+"""Expressions over one column, as Spark SQL text. Nothing in this package starts a Spark job.
+
+They are text because they are repeated for every column of a table. Each ``Column`` method is
+several calls into the JVM, which adds up to seconds of planning on a hundred columns, whereas text
+crosses over in one call. Catalyst gets the same expressions either way.
+"""

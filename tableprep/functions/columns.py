@@ -1,10 +1,10 @@
-"""Finding, naming and checking the columns of a table."""
+"""Finding, checking and projecting the columns of a table."""
 
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, functions as F, types as T
+
+from tableprep.functions.sql import Sql, quoted
 
 NUMERIC = "numeric"
 TEXT = "text"
@@ -24,16 +24,6 @@ _TYPES_BY_KIND = {
 }
 
 
-def quoted(name: str) -> str:
-    """Quote a column name, so that dots, spaces and backticks in a file's header are harmless."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def column(name: str) -> Column:
-    """The top-level column with exactly this name."""
-    return F.col(quoted(name))
-
-
 def name_list(names: str | Iterable[str]) -> list[str]:
     """One name or several as a list without repeats."""
     return [names] if isinstance(names, str) else list(dict.fromkeys(names))
@@ -82,12 +72,32 @@ def require_unused(schema: T.StructType, names: Iterable[str]) -> None:
         taken.add(name.lower())
 
 
-def add_columns(df: DataFrame, new: Mapping[str, Column]) -> DataFrame:
-    """Append columns in one projection, never replacing an existing one."""
-    require_unused(df.schema, new)
-    return df.withColumns(dict(new))
+def project(df: DataFrame, columns: Mapping[str, Sql]) -> DataFrame:
+    """Select just the given expressions, under their names."""
+    return df.selectExpr(*_named(columns))
 
 
 def keep_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Project top-level columns by their literal names."""
-    return df.select(*map(quoted, names))
+    """Select top-level columns by their literal names."""
+    names = list(names)
+    return df if names == df.columns else df.selectExpr(*map(quoted, names))
+
+
+def replace_columns(df: DataFrame, columns: Mapping[str, Sql]) -> DataFrame:
+    """Change columns in place, in one projection."""
+    return project(df, {name: quoted(name) for name in df.columns} | dict(columns)) if columns else df
+
+
+def add_columns(df: DataFrame, columns: Mapping[str, Sql]) -> DataFrame:
+    """Append columns in one projection, never replacing an existing one."""
+    require_unused(df.schema, columns)
+    return df.selectExpr("*", *_named(columns)) if columns else df
+
+
+def aggregate(df: DataFrame, columns: Mapping[str, Sql], by: Iterable[str] = ()) -> DataFrame:
+    """One row, or one per group, with the given aggregates under their names."""
+    return df.groupBy(*map(quoted, by)).agg(*map(F.expr, _named(columns)))
+
+
+def _named(columns: Mapping[str, Sql]) -> list[Sql]:
+    return [f"{value} AS {quoted(name)}" for name, value in columns.items()]

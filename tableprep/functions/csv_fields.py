@@ -4,11 +4,10 @@ Inference, validation and loading share these rules, so a value that inference a
 always loads as that type. Fields are never trimmed.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions.dates import parse_day
+from tableprep.functions.sql import Sql, case, literal, matches
 
 # Spark's CSV parser expects a backslash before an inner quote unless told that quotes are doubled.
 RFC_4180 = {"escape": '"'}
@@ -21,59 +20,56 @@ _DECIMAL = r"\A(?:[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?|NaN)\z"
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
 
-def text_schema(width: int) -> str:
-    """A schema of ``width`` text fields named by position. Spark needs at least one."""
-    return ", ".join(f"{field_name(position)} string" for position in range(max(width, 1)))
-
-
 def field_name(position: int) -> str:
-    """The name of a field in :func:`text_schema`, counting from 0."""
+    """The name of a record's field before it is typed, counting from 0."""
     return f"_field_{position}"
 
 
-def split_record(line: Column, width: int) -> Column:
-    """A struct of the first ``width`` fields, unquoted. Empty and absent fields are null."""
-    return F.from_csv(line, text_schema(width), RFC_4180)
+def text_schema(width: int) -> str:
+    """A schema of ``width`` text fields named by position. Spark needs at least one."""
+    return ", ".join(f"{field_name(position)} string" for position in range(max(width, 1)))
 
 
-def has_shape(line: Column, width: int) -> Column:
+def has_shape(line: Sql, width: int) -> Sql:
     """Whether the line is soundly quoted and has exactly ``width`` fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z")
+    return matches(line, rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z")
 
 
-def parse_field(text: Column, data_type: T.DataType) -> Column:
+def parse_field(text: Sql, data_type: T.DataType) -> Sql:
     """The field's value in the given type, or null if it does not fit."""
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.DateType):
         return parse_day(text)
+    value = f"try_cast({text} AS {data_type.simpleString()})"
     if isinstance(data_type, T.NumericType):
         shape = _INTEGER if isinstance(data_type, T.IntegralType) else _DECIMAL
-        return F.when(text.rlike(shape), text.try_cast(data_type))
-    return text.try_cast(data_type)
-
-
-def fitting_types(text: Column) -> Column:
-    """The mask of the types that a non-null field fits. ``bit_and`` combines masks."""
-    as_double = _TYPE_BITS["double"]
-    as_bigint = as_double | _TYPE_BITS["bigint"]
-    as_int = as_bigint | _TYPE_BITS["int"]
-    whole = text.try_cast("bigint")
-    integer_types = (
-        F.when(F.octet_length(text) <= 9, as_int)
-        .when(F.isnull(whole), as_double)
-        .when(whole.between(-(2**31), 2**31 - 1), as_int)
-        .otherwise(as_bigint)
-    )
-    return (
-        F.when(text.rlike(_INTEGER), integer_types)
-        .when(text.rlike(_DECIMAL), as_double)
-        .when(F.isnotnull(parse_day(text)), _TYPE_BITS["date"])
-        .otherwise(0)
-    )
-
-
-def narrowest_type(mask: Column) -> Column:
+        return f"if({matches(text, shape)}, {value}, NULL)"
+    return value
+
+
+def fitting_types(text: Sql) -> Sql:
+    """The mask of the types that a field fits, null for null. ``bit_and`` combines masks."""
+    whole = f"try_cast({text} AS bigint)"
+    is_int = f"octet_length({text}) <= 9 OR {whole} BETWEEN {-(2**31)} AND {2**31 - 1}"
+    integer_types = [
+        (is_int, _mask("int", "bigint", "double")),
+        (f"isnotnull({whole})", _mask("bigint", "double")),
+    ]
+    shapes = [
+        (f"isnull({text})", "NULL"),
+        (matches(text, _INTEGER), case(integer_types, _mask("double"))),
+        (matches(text, _DECIMAL), _mask("double")),
+        (f"isnotnull({parse_day(text)})", _mask("date")),
+    ]
+    return case(shapes, _mask())
+
+
+def narrowest_type(mask: Sql) -> Sql:
     """The name of the narrowest type in a mask; ``string`` for an empty or null mask."""
-    names = [F.when(mask.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
-    return F.coalesce(*names, F.lit("string"))
+    names = ((f"{mask} & {bit} > 0", literal(name)) for name, bit in _TYPE_BITS.items())
+    return case(names, literal("string"))
+
+
+def _mask(*types: str) -> Sql:
+    return literal(sum(_TYPE_BITS[name] for name in types))

@@ -6,23 +6,23 @@ postcode such as ``12345`` as a year and ignore whatever follows a date.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import TEXT, column, kind_of, require_option
+from tableprep.functions.columns import TEXT, kind_of, require_option
+from tableprep.functions.sql import Sql, matches, quoted, texts
 
 # ISO day numbers, from Monday = 1 to Sunday = 7.
 SATURDAY_SUNDAY = (6, 7)
 FRIDAY_SATURDAY = (5, 6)
 
+DAY_TYPE = "weekday"
+_CLOCK_PARTS = ("hour", "minute", "second")
+FEATURES = ("year", "month", "day", *_CLOCK_PARTS, DAY_TYPE)
+
 _DAY = r"(?!0000)\d{4}-(?:0[123456789]|1[012])-(?!00)(?:[012]\d|3[01])"
 _TIME = r"(?:[01]\d|2[0123]):[012345]\d(?::[012345]\d(?:\.\d+)?)?"
-
-_CALENDAR_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth}
-_CLOCK_PARTS = {"hour": F.hour, "minute": F.minute, "second": F.second}
-DAY_TYPE = "weekday"
-FEATURES = (*_CALENDAR_PARTS, *_CLOCK_PARTS, DAY_TYPE)
+_ONLY_DAY = rf"\A{_DAY}\z"
+_DATE_TEXT = rf"\A *{_DAY}(?:[ T]{_TIME})? *\z"
 
 
 def require_feature(feature: str, weekend: Collection[int] = SATURDAY_SUNDAY) -> None:
@@ -32,29 +32,29 @@ def require_feature(feature: str, weekend: Collection[int] = SATURDAY_SUNDAY) ->
         require_option("weekend day", day, range(1, 8))
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: Sql) -> Sql:
     """The date, if the whole text is a real ``yyyy-MM-dd`` day; otherwise null."""
-    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+    return f"if({matches(text, _ONLY_DAY)}, try_cast({text} AS date), NULL)"
 
 
-def parse_date_text(text: Column) -> Column:
+def parse_date_text(text: Sql) -> Sql:
     """The local time that *date text* names, and null for any other text.
 
     Date text is a real ``yyyy-MM-dd`` day, optionally followed by a space or ``T`` and
     ``HH:mm[:ss[.fraction]]``. Outer spaces are allowed.
     """
-    return F.when(text.rlike(rf"\A *{_DAY}(?:[ T]{_TIME})? *\z"), text.try_cast("timestamp_ntz"))
+    return f"if({matches(text, _DATE_TEXT)}, try_cast({text} AS timestamp_ntz), NULL)"
 
 
-def moment(field: T.StructField) -> Column:
+def moment(field: T.StructField) -> Sql:
     """A date or timestamp column as it is, or a text column parsed as date text."""
-    value = column(field.name)
+    value = quoted(field.name)
     return parse_date_text(value) if kind_of(field.dataType) == TEXT else value
 
 
 def date_feature(
     field: T.StructField, feature: str, weekend: Collection[int] = SATURDAY_SUNDAY
-) -> Column:
+) -> Sql:
     """One of :data:`FEATURES`, or null where the column holds no date.
 
     ``weekday`` is the label ``weekday`` or ``weekend``; the other features are numbers.
@@ -62,16 +62,14 @@ def date_feature(
     require_feature(feature, weekend)
     value = moment(field)
     if feature == DAY_TYPE:
-        labels = ["weekend" if day in weekend else "weekday" for day in range(1, 8)]
-        return F.get(F.lit(labels), F.weekday(value))
-    if feature in _CALENDAR_PARTS:
-        return _CALENDAR_PARTS[feature](value)
-    if isinstance(field.dataType, T.DateType):
+        labels = texts("weekend" if day in weekend else "weekday" for day in range(1, 8))
+        return f"get({labels}, weekday({value}))"
+    if feature in _CLOCK_PARTS and isinstance(field.dataType, T.DateType):
         # Spark's implicit cast would give 01:00 on a day when the session's clocks skip midnight.
-        value = value.cast("timestamp_ntz")
-    return _CLOCK_PARTS[feature](value)
+        return f"if(isnull({value}), NULL, 0)"
+    return f"{feature}({value})"
 
 
-def days_between(start: T.StructField, end: T.StructField) -> Column:
+def days_between(start: T.StructField, end: T.StructField) -> Sql:
     """Calendar days from start to end, ignoring the time of day; negative if the end is earlier."""
-    return F.datediff(moment(end), moment(start))
+    return f"datediff({moment(end)}, {moment(start)})"

@@ -4,13 +4,9 @@ Empty text, zero, infinities and empty lists are present. Infinities are only le
 would wreck arithmetic, that is in means, deviations and scales.
 """
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import column
+from tableprep.functions.sql import Sql, quoted
 
 DEFAULT_THRESHOLD = 0.8
 
@@ -27,24 +23,24 @@ def is_floating(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.FloatType | T.DoubleType)
 
 
-def present(field: T.StructField) -> Column:
+def present(field: T.StructField) -> Sql:
     """The column in its own type, with null for every missing value."""
-    value = column(field.name)
-    return F.when(~F.isnan(value), value) if is_floating(field) else value
+    value = quoted(field.name)
+    return f"if(isnan({value}), NULL, {value})" if is_floating(field) else value
 
 
-def is_missing(field: T.StructField) -> Column:
+def is_missing(field: T.StructField) -> Sql:
     """True where the column is null or NaN."""
-    value = column(field.name)
-    return F.isnull(value) | F.isnan(value) if is_floating(field) else F.isnull(value)
+    value = quoted(field.name)
+    return f"(isnull({value}) OR isnan({value}))" if is_floating(field) else f"isnull({value})"
 
 
-def only_finite(number: Column) -> Column:
+def only_finite(number: Sql) -> Sql:
     """A double with null in place of NaN and infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < math.inf, number)
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def finite(field: T.StructField) -> Column:
+def finite(field: T.StructField) -> Sql:
     """A numeric column as a double, with null unless the value is finite."""
-    number = column(field.name).cast("double")
+    number = f"double({quoted(field.name)})"
     return only_finite(number) if is_floating(field) else number

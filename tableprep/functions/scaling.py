@@ -1,12 +1,11 @@
 """The two scaling formulas, as plain arithmetic that stays inside generated code."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tableprep.functions.columns import require_option
+from tableprep.functions.sql import Sql, literal
 
 MINMAX = "minmax"
 ZSCORE = "zscore"
@@ -37,19 +36,20 @@ class Scaler:
         """Accept a method's name in place of a scaler."""
         return method if isinstance(method, Scaler) else cls(method)
 
-    def origin_and_unit(self, statistics):
-        """Derive both from ``min``, ``max``, ``mean`` and ``stddev``, as numbers or as columns."""
+    def origin_and_unit(self, statistics: Mapping[str, Sql]) -> tuple[Sql, Sql]:
+        """Derive both from ``min``, ``max``, ``mean`` and ``stddev``; null if there are no values."""
+        low, high = statistics["min"], statistics["max"]
         if self.method == ZSCORE:
-            return statistics["mean"], statistics["stddev"]
-        return statistics["min"], statistics["max"] - statistics["min"]
+            return statistics["mean"], f"if({low} = {high}, 0, {statistics['stddev']})"
+        return low, f"({high} - {low})"
 
-    def scale(self, number: Column, origin: Column, unit: Column) -> Column:
+    def scale(self, number: Sql, origin: Sql, unit: Sql) -> Sql:
         """Scale a double. A constant column, whose unit is 0, lands on the middle of the scale."""
-        position = F.try_divide(number - origin, unit)
-        middle = 0.0 if self.method == ZSCORE else (self.low + self.high) / 2
+        position = f"({number} - {origin}) / {unit}"
         if (self.low, self.high) != (0, 1):
-            position = position * self._width() + float(self.low)
-        return F.when(unit == 0, F.when(F.isnotnull(number), middle)).otherwise(position)
+            position = f"{position} * {literal(self._width())} + {literal(float(self.low))}"
+        middle = 0.0 if self.method == ZSCORE else (self.low + self.high) / 2
+        return f"if({unit} = 0, nvl2({number}, {literal(middle)}, NULL), {position})"
 
     def _width(self) -> float:
         """The range's width, rounded down if the maximum would otherwise overshoot the range."""

@@ -1,27 +1,31 @@
 """Aggregate expressions that several profiles share."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tableprep.functions.sql import Sql
 
+DESCRIPTION = "n bigint, mean double, stddev double, min double, max double"
 
-def describe(number: Column) -> dict[str, Column]:
+
+def describe(number: Sql) -> dict[str, Sql]:
     """Count, mean, sample standard deviation and range of a double.
 
     Rounding leaves a constant column with a deviation near 1e-17, which would blow its z-scores
     up. Equal extremes are the reliable sign of a constant, so they decide.
     """
-    n, low, high = F.count(number), F.min(number), F.max(number)
-    varies = low < high
+    varies = f"min({number}) < max({number})"
     return {
-        "n": n,
-        "mean": F.when(varies, F.avg(number)).otherwise(low),
-        "stddev": F.when(varies, F.stddev_samp(number)).when(n > 1, 0.0),
-        "min": low,
-        "max": high,
+        "n": f"count({number})",
+        "mean": f"if({varies}, avg({number}), min({number}))",
+        "stddev": f"if({varies}, stddev_samp({number}), if(count({number}) > 1, 0, NULL))",
+        "min": f"min({number})",
+        "max": f"max({number})",
     }
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def count_where(condition: Sql) -> Sql:
+    """Like ``count_if``, which can evaluate a costly condition twice."""
+    return f"count(if({condition}, 1, NULL))"
+
+
+def percentage(part: Sql, whole: Sql) -> Sql:
     """100 * part / whole to two decimals, rounded half up in whole numbers so that it is exact."""
-    hundredths = F.call_function("div", part * 20_000 + whole, F.nullif(whole * 2, F.lit(0)))
-    return hundredths / 100.0
+    return f"if({whole} > 0, (({part} * 20000 + {whole}) div ({whole} * 2)) / 100D, NULL)"

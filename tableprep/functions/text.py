@@ -5,8 +5,7 @@ A set of kept characters is written like the inside of a Java regular expression
 
 import string
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tableprep.functions.sql import Sql, literal, matches
 
 # Spelled out on purpose. Java looks listed characters up in a table but tests ranges such as a-z
 # through a chain of predicates, which is over ten times slower on a busy executor.
@@ -15,6 +14,8 @@ ASCII_LETTERS_AND_SPACE = string.ascii_letters + " "
 # Letters, combining marks and decimal digits of any script, and the plain space.
 ANY_LETTERS_DIGITS_AND_SPACE = r"\p{L}\p{M}\p{Nd} "
 
+_COUNT = r"\A\d{1,18}\z"
+
 
 def require_kept_characters(keep: str) -> None:
     """Reject an empty set of kept characters."""
@@ -22,22 +23,26 @@ def require_kept_characters(keep: str) -> None:
         raise ValueError(f"the kept characters must be non-empty text, not {keep!r}")
 
 
-def has_other_characters(text: Column, keep: str = ASCII_LETTERS_AND_SPACE) -> Column:
+def has_other_characters(text: Sql, keep: str = ASCII_LETTERS_AND_SPACE) -> Sql:
     """True where stripping would delete something; null for null."""
     require_kept_characters(keep)
-    return text.rlike(f"[^{keep}]")
+    return matches(text, f"[^{keep}]")
 
 
-def strip(text: Column, keep: str = ASCII_LETTERS_AND_SPACE) -> Column:
+def strip(text: Sql, keep: str = ASCII_LETTERS_AND_SPACE) -> Sql:
     """Delete every character that is not kept. Nothing is trimmed, replaced or recased."""
     require_kept_characters(keep)
-    return F.regexp_replace(text, f"[^{keep}]+", "")
+    return _delete(text, f"[^{keep}]+")
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: Sql) -> Sql:
     """Read a whole number that double quotes, commas or spaces have turned into text.
 
     Anything else, such as ``12k``, a sign or a decimal point, is too uncertain and gives null.
     """
-    digits = F.regexp_replace(text, '[", ]', "")
-    return F.when(digits.rlike(r"\A\d{1,18}\z"), digits.try_cast("bigint"))
+    digits = _delete(text, '[", ]')
+    return f"if({matches(digits, _COUNT)}, try_cast({digits} AS bigint), NULL)"
+
+
+def _delete(text: Sql, pattern: str) -> Sql:
+    return f"regexp_replace({text}, {literal(pattern)}, '')"

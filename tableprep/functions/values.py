@@ -3,24 +3,29 @@
 Python objects would not do: a float widens, and a timestamp shifts with the machine's time zone.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
+from tableprep.functions.sql import Sql, literal
 
 
-def to_exact_text(value: Column, data_type: T.DataType) -> Column:
+def to_exact_text(value: Sql, data_type: T.DataType) -> Sql:
     """Text from which :func:`from_exact_text` restores the value in any session."""
     if isinstance(data_type, T.TimestampType):
-        return F.date_format(value, _INSTANT_FORMAT)
+        return f"date_format({value}, 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX')"
     if isinstance(data_type, T.BinaryType):
-        return F.hex(value)
-    return value.cast("string")
+        return f"hex({value})"
+    return f"string({value})"
 
 
-def from_exact_text(text: str | None, data_type: T.DataType) -> Column:
+def from_exact_text(text: str, data_type: T.DataType) -> Sql:
     """A constant of the given type."""
     if isinstance(data_type, T.BinaryType):
-        return F.unhex(F.lit(text))
-    return F.lit(text).cast(data_type)
+        return f"unhex({literal(text)})"
+    return f"CAST({literal(text)} AS {data_type.simpleString()})"
+
+
+def nearest_value(number: Sql, data_type: T.NumericType) -> Sql:
+    """A double in a column's own type, rounded half up where that has no fractions."""
+    if isinstance(data_type, T.IntegralType):
+        number = f"round({number})"
+    return f"try_cast({number} AS {data_type.simpleString()})"

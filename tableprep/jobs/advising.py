@@ -1,7 +1,6 @@
 """Advice on how to prepare the tables. These jobs change nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.models import language_model
 from tableprep.operators import impact, patterns, profile, recommend

@@ -1,7 +1,6 @@
 """Extracting date features."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.functions.dates import FRIDAY_SATURDAY
 from tableprep.operators import dates

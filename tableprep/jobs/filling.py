@@ -1,7 +1,6 @@
 """Dropping mostly empty columns and filling gaps."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.operators import grouped, impute
 from tableprep.operators.profile import profile_missing

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.models.category_fill import CategoryFill
 from tableprep.models.chained_fill import ChainedFill

@@ -1,7 +1,6 @@
 """Whole preparations: fill, extract dates, clean text and scale, and keep the result."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.jobs.loading import film_exports
 from tableprep.jobs.schemas import FILM_VERSION_ORDER, FILMS, SCREENING_IDS

@@ -1,8 +1,7 @@
 """Scaling numbers."""
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.functions.scaling import Scaler
 from tableprep.jobs.schemas import SCREENING_FIGURES

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tableprep.functions.columns import (
     BOOLEAN,
@@ -12,15 +11,16 @@ from tableprep.functions.columns import (
     NUMERIC,
     TEXT,
     add_columns,
-    column,
     fields_named,
     fields_of_kind,
     keep_columns,
     kind_of,
 )
 from tableprep.functions.missing import finite
+from tableprep.functions.sql import array, literal, quoted
 from tableprep.models.token_classifier import TokenClassifier
 from tableprep.operators.profile import profile_numeric
+from tableprep.operators.text import drop_null_rows
 from tableprep.report import Report
 
 _BINS_PER_DEVIATION = 3
@@ -43,16 +43,16 @@ class CategoryFill:
         fields_named(df.schema, exclude)
         usable = fields_of_kind(df.schema, NUMERIC, TEXT, DATE, BOOLEAN)
         features = [field.name for field in usable if field.name not in (target, *exclude)]
-        known = df.where(column(target).isNotNull())
+        known = drop_null_rows(df, target)
         numbers = Report.collect(profile_numeric(keep_columns(known, features)))
-        classifier = TokenClassifier.fit(known, _tokens(known, features, numbers), column(target))
+        classifier = TokenClassifier.fit(known, _tokens(known, features, numbers), target)
         return cls(target, features, numbers, classifier)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add ``predicted_<target>`` for every row, and ``filled_<target>``, which uses it in gaps."""
         predicted = f"predicted_{self.target}"
         scored = self.classifier.predict(df, _tokens(df, self.features, self.numbers), predicted)
-        filled = F.coalesce(column(self.target), column(predicted))
+        filled = f"coalesce({quoted(self.target)}, {quoted(predicted)})"
         return add_columns(scored, {f"filled_{self.target}": filled})
 
 
@@ -61,17 +61,18 @@ def _tokens(df: DataFrame, features: Sequence[str], numbers: Report) -> Column:
     statistics = numbers.by_column()
     tokens = []
     for position, field in enumerate(fields_named(df.schema, features)):
-        kind, value = kind_of(field.dataType), column(field.name)
+        kind, value = kind_of(field.dataType), quoted(field.name)
         if kind == NUMERIC:
             mean, stddev = statistics[field.name]["mean"], statistics[field.name]["stddev"]
             if not stddev:
                 continue
             reach = _DEVIATIONS_BINNED * stddev
             bins = 2 * _DEVIATIONS_BINNED * _BINS_PER_DEVIATION
-            value = F.width_bucket(finite(field), F.lit(mean - reach), F.lit(mean + reach), bins)
+            low, high = literal(mean - reach), literal(mean + reach)
+            value = f"width_bucket({finite(field)}, {low}, {high}, {bins})"
         elif kind == DATE:
-            value = F.weekday(value)
+            value = f"weekday({value})"
         elif kind == TEXT:
-            value = F.when(F.isnotnull(value), F.xxhash64(value))
-        tokens.append(F.concat(F.lit(f"{position}="), value.cast("string")))
-    return F.array_compact(F.array(*tokens).cast("array<string>"))
+            value = f"nvl2({value}, xxhash64({value}), NULL)"
+        tokens.append(f"'{position}=' || string({value})")
+    return F.array_compact(F.expr(array(tokens, "string")))

@@ -18,12 +18,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tableprep.functions.columns import NUMERIC, fields_named, fields_of_kind
+from pyspark.sql import Column, DataFrame, functions as F
+
+from tableprep.functions.columns import (
+    NUMERIC,
+    fields_named,
+    fields_of_kind,
+    project,
+    replace_columns,
+)
 from tableprep.functions.missing import finite, present
+from tableprep.functions.sql import Sql, array, clamp, literal
+from tableprep.functions.values import nearest_value
 from tableprep.models import chained_kernels
 from tableprep.models.chained_kernels import condense, cross_products, refill, to_lists, to_matrix
 from tableprep.operators.modes import fit_modes
@@ -59,19 +65,19 @@ class Axis:
         """Amounts that cannot be negative and vary by as much as half their mean are skewed."""
         return self.low >= 0 and self.stddev > self.mean / 2
 
-    def encode(self, number: Column) -> Column:
+    def encode(self, number: Sql) -> Sql:
         """Put a number on the regression's scale, where it is of the order of 1."""
         if self.long_tailed:
-            return F.log(F.greatest(number, F.lit(0.0)) / self.mean + _LOG_OFFSET)
-        return (number - self.mean) / (self.stddev or 1.0)
+            return f"ln(greatest({number}, 0) / {literal(self.mean)} + {literal(_LOG_OFFSET)})"
+        return f"({number} - {literal(self.mean)}) / {literal(self.stddev or 1.0)}"
 
-    def decode(self, position: Column) -> Column:
+    def decode(self, position: Sql) -> Sql:
         """The inverse of :meth:`encode`, held within the observed range."""
         if self.long_tailed:
-            number = (F.exp(position) - _LOG_OFFSET) * self.mean
+            number = f"(exp({position}) - {literal(_LOG_OFFSET)}) * {literal(self.mean)}"
         else:
-            number = position * self.stddev + self.mean
-        return F.least(F.greatest(number, F.lit(self.low)), F.lit(self.high))
+            number = f"{position} * {literal(self.stddev)} + {literal(self.mean)}"
+        return clamp(number, self.low, self.high)
 
 
 @dataclass(frozen=True)
@@ -131,16 +137,15 @@ class ChainedFill:
 
         filled = {}
         for j, axis in enumerate(self.axes):
-            field, number = df.schema[axis.name], axis.decode(F.get("_estimates", j))
-            if isinstance(field.dataType, T.IntegralType):
-                number = F.round(number)
-            filled[axis.name] = F.coalesce(present(field), number.try_cast(field.dataType))
+            field = df.schema[axis.name]
+            value = nearest_value(axis.decode(f"_estimates[{j}]"), field.dataType)
+            filled[axis.name] = f"coalesce({present(field)}, {value})"
         estimated = df.withColumn("_estimates", estimate(*_encode(df, self.axes)))
-        return estimated.withColumns(filled).drop("_estimates")
+        return replace_columns(estimated, filled).drop("_estimates")
 
 
 def _fit_axes(df: DataFrame) -> list[Axis]:
-    numbers = df.select(*(finite(f).alias(f.name) for f in fields_of_kind(df.schema, NUMERIC)))
+    numbers = project(df, {f.name: finite(f) for f in fields_of_kind(df.schema, NUMERIC)})
     profile = Report.collect(profile_numeric_with_gaps(numbers)).by_column()
     modes = fit_modes(numbers, numbers.columns)
     return [
@@ -162,8 +167,12 @@ def _encode(df: DataFrame, axes: Sequence[Axis]) -> tuple[Column, Column]:
     """A row's values with gaps at the mode, followed by the constant 1, and its flags for gaps."""
     fields = fields_named(df.schema, [axis.name for axis in axes], NUMERIC)
     numbers = [finite(field) for field in fields]
-    values = (a.encode(F.coalesce(x, F.lit(a.mode))) for a, x in zip(axes, numbers, strict=True))
-    return F.array(*values, F.lit(1.0)), F.array(*map(F.isnull, numbers))
+    values = [
+        axis.encode(f"coalesce({number}, {literal(axis.mode)})")
+        for axis, number in zip(axes, numbers, strict=True)
+    ]
+    gaps = (f"isnull({number})" for number in numbers)
+    return F.expr(array([*values, "1"], "double")), F.expr(array(gaps, "boolean"))
 
 
 def _measure(

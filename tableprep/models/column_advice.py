@@ -5,8 +5,7 @@ A row describes one column of some table by ``column_name``, ``data_type`` and `
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tableprep.functions.columns import fields_named
 from tableprep.models.token_classifier import TokenClassifier
@@ -27,7 +26,7 @@ class ColumnAdviser:
         """Learn from the rows whose label is one of the steps."""
         fields_named(choices.schema, ["column_name", "data_type", "sample_values", label])
         answered = choices.where(F.col(label).isin(*STEPS))
-        return cls(TokenClassifier.fit(answered, _tokens(), F.col(label)))
+        return cls(TokenClassifier.fit(answered, _tokens(), label))
 
     def advise(self, columns: DataFrame, output: str = "advised_step") -> DataFrame:
         """Add the advice. Without anything to learn from it is ``none``."""

@@ -5,22 +5,22 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tableprep.functions.columns import (
     DATE,
     NUMERIC,
     TEXT,
     add_columns,
-    column,
     fields_named,
     fields_of_kind,
     kind_of,
+    project,
 )
 from tableprep.functions.missing import finite, present
+from tableprep.functions.sql import Sql, array, clamp, literal, quoted
 from tableprep.functions.text import parse_count
+from tableprep.functions.values import nearest_value
 from tableprep.operators.profile import profile_numeric
 from tableprep.report import Report
 
@@ -50,17 +50,16 @@ class NumericFill:
         (target_field,) = fields_named(df.schema, target, NUMERIC)
         fields_named(df.schema, exclude)
         fields = [f for f in fields_of_kind(df.schema, NUMERIC, DATE, TEXT) if f.name not in exclude]
-        known = df.where(finite(target_field) >= 0)
-        magnitudes = known.select(*(_magnitude(field).alias(field.name) for field in fields))
+        known = df.where(f"{finite(target_field)} >= 0")
+        magnitudes = project(known, {field.name: _magnitude(field) for field in fields})
         statistics = Report.collect(profile_numeric(magnitudes)).by_column()
         features = [f.name for f in fields if f.name != target and statistics[f.name]["stddev"]]
         if not features or not statistics[target]["stddev"]:
             return cls(target, statistics, [], statistics[target]["mean"], [])
 
-        inputs = [x for name in features for x in _inputs(column(name), statistics[name])]
-        examples = magnitudes.select(
-            array_to_vector(F.array(*inputs)).alias("features"), column(target).alias("label")
-        )
+        inputs = [x for name in features for x in _inputs(quoted(name), statistics[name])]
+        vector = array_to_vector(F.expr(array(inputs, "double")))
+        examples = magnitudes.select(vector, quoted(target)).toDF("features", "label")
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
         return cls(target, statistics, features, model.intercept, model.coefficients.tolist())
 
@@ -68,36 +67,32 @@ class NumericFill:
         """Add ``predicted_<target>`` for every row, and ``filled_<target>``, which uses it in gaps."""
         (field,) = fields_named(df.schema, self.target, NUMERIC)
         predicted = f"predicted_{self.target}"
-        estimate = column(predicted)
-        if isinstance(field.dataType, T.IntegralType):
-            estimate = F.round(estimate)
-        filled = F.coalesce(present(field), estimate.try_cast(field.dataType))
+        filled = f"coalesce({present(field)}, {nearest_value(quoted(predicted), field.dataType)})"
         scored = add_columns(df, {predicted: self._prediction(df)})
         return add_columns(scored, {f"filled_{self.target}": filled})
 
-    def _prediction(self, df: DataFrame) -> Column:
+    def _prediction(self, df: DataFrame) -> Sql:
         if self.intercept is None:
-            return F.lit(None).cast("double")
+            return "double(NULL)"
         fields = fields_named(df.schema, self.features)
         inputs = [x for f in fields for x in _inputs(_magnitude(f), self.statistics[f.name])]
-        terms = (x * weight for x, weight in zip(inputs, self.weights, strict=True))
-        return F.expm1(_within_range(sum(terms, F.lit(self.intercept)), self.statistics[self.target]))
+        terms = (f"{x} * {literal(weight)}" for x, weight in zip(inputs, self.weights, strict=True))
+        estimate = " + ".join([literal(self.intercept), *terms])
+        seen = self.statistics[self.target]
+        return f"expm1({clamp(estimate, seen['min'], seen['max'])})"
 
 
-def _magnitude(field: T.StructField) -> Column:
+def _magnitude(field: T.StructField) -> Sql:
     """A date's year, or the signed logarithm of a number or of a count held as text."""
-    kind = kind_of(field.dataType)
+    kind, value = kind_of(field.dataType), quoted(field.name)
     if kind == DATE:
-        return F.year(column(field.name)).cast("double")
-    number = finite(field) if kind == NUMERIC else parse_count(column(field.name))
-    return F.signum(number) * F.log1p(F.abs(number))
+        return f"double(year({value}))"
+    if kind == TEXT:
+        return f"log1p({parse_count(value)})"
+    return f"(signum({value}) * log1p(abs({finite(field)})))"
 
 
-def _inputs(magnitude: Column, statistics: dict) -> list[Column]:
-    filled = F.coalesce(magnitude, F.lit(statistics["mean"]))
-    distance = _within_range(filled, statistics) - statistics["mean"]
-    return [distance, F.isnull(magnitude).cast("double")]
-
-
-def _within_range(number: Column, statistics: dict) -> Column:
-    return F.least(F.greatest(number, F.lit(statistics["min"])), F.lit(statistics["max"]))
+def _inputs(magnitude: Sql, seen: dict) -> list[Sql]:
+    mean = literal(seen["mean"])
+    known = clamp(f"coalesce({magnitude}, {mean})", seen["min"], seen["max"])
+    return [f"({known} - {mean})", f"double(isnull({magnitude}))"]

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tableprep.functions.columns import keep_columns, require_unused
+from tableprep.functions.sql import quoted
 
 # These bound the model, not the data: it has one weight per label and token.
 MAX_LABELS = 256
@@ -30,9 +30,9 @@ class TokenClassifier:
     model: NaiveBayesModel | None = None
 
     @classmethod
-    def fit(cls, df: DataFrame, tokens: Column, label: Column) -> "TokenClassifier":
+    def fit(cls, df: DataFrame, tokens: Column, label: str) -> "TokenClassifier":
         """Learn from the rows that have a label."""
-        examples = df.select(tokens.alias("_tokens"), label.alias("_name")).dropna(subset="_name")
+        examples = df.select(tokens, quoted(label)).toDF("_tokens", "_name").dropna(subset="_name")
         labels = _most_frequent(examples.select("_name"), 1, MAX_LABELS)
         every_token = examples.select(F.explode("_tokens"))
         vocabulary = _most_frequent(every_token, _MIN_TOKEN_COUNT, MAX_TOKENS)

@@ -5,38 +5,35 @@ Either way, tasks send only their partial aggregates through the shuffle.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tableprep.functions.columns import quoted
+from tableprep.functions.columns import aggregate
+from tableprep.functions.sql import Sql, array, literal, quoted, texts
 
 # Beyond about this many aggregates Spark stops fusing the scan and the aggregation into one loop.
 _MAX_SIDE_BY_SIDE = 64
 
 
 def aggregate_columns(
-    df: DataFrame,
-    aggregates: Mapping[str, Sequence[Column]],
-    schema: str,
-    by: Sequence[str] = (),
+    df: DataFrame, aggregates: Mapping[str, Sequence[Sql]], schema: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Evaluate each column's aggregates side by side.
 
     ``schema`` names and types the aggregates of one column. The result has the ``by`` columns,
     ``column_name``, ``n_rows`` and the fields of ``schema``.
     """
-    keys = list(map(quoted, by))
-    entries = F.array(*(F.struct(F.lit(name), *values) for name, values in aggregates.items()))
-    typed = entries.cast(f"array<struct<column_name string, {schema}>>")
-    totals = df.groupBy(*keys).agg(F.count("*").alias("n_rows"), typed.alias("_entries"))
-    result = totals.select(*keys, "n_rows", F.inline("_entries"))
-    return result.select(*keys, "column_name", "n_rows", *result.columns[len(keys) + 2 :])
+    entries = (
+        f"struct({literal(name)}, count(*), {', '.join(values)})"
+        for name, values in aggregates.items()
+    )
+    packed = array(entries, f"struct<column_name string, n_rows bigint, {schema}>")
+    return aggregate(df, {"_entries": packed}, by).selectExpr(*map(quoted, by), "inline(_entries)")
 
 
 def aggregate_numbers(
     df: DataFrame,
-    numbers: Mapping[str, Column],
-    measure: Callable[[Column], Mapping[str, Column]],
+    numbers: Mapping[str, Sql],
+    measure: Callable[[Sql], Mapping[str, Sql]],
     schema: str,
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -46,20 +43,30 @@ def aggregate_numbers(
     generated code small however many columns there are. ``measure`` must ignore nulls.
     """
     keys = list(map(quoted, by))
-    measures = measure(F.col("_number"))
+    measures = measure("_value")
     if len(numbers) * len(measures) <= _MAX_SIDE_BY_SIDE:
-        aggregates = {name: list(measure(number).values()) for name, number in numbers.items()}
-        return aggregate_columns(df, aggregates, schema, by)
+        aliases = {name: f"_number_{i}" for i, name in enumerate(numbers)}
+        computed = df.selectExpr(*keys, *(f"{numbers[name]} AS {aliases[name]}" for name in numbers))
+        aggregates = {name: list(measure(alias).values()) for name, alias in aliases.items()}
+        return aggregate_columns(computed, aggregates, schema, by)
 
-    cell = F.posexplode(F.array(*numbers.values())).alias("_position", "_number")
-    cells = df.select(*keys, cell, F.lit(True).alias("_in_table"))
+    cells = to_cells(df, list(numbers.values()), "double", by).selectExpr("*", "true AS _in_table")
     if not by:
-        # An empty cell per column, so that a table without rows still lists its columns.
-        blanks = df.sparkSession.range(0, len(numbers), 1, 1).selectExpr("int(id) AS _position")
-        cells = cells.unionByName(blanks, allowMissingColumns=True)
-    totals = cells.groupBy(*keys, "_position").agg(
-        F.count("_in_table").alias("n_rows"),
-        *(value.alias(name) for name, value in measures.items()),
-    )
-    name = F.get(F.lit(list(numbers)), "_position").alias("column_name")
-    return totals.select(*keys, name, "n_rows", *measures)
+        cells = with_every_position(cells, len(numbers))
+    totals = aggregate(cells, {"n_rows": "count(_in_table)", **measures}, [*by, "_position"])
+    name = f"get({texts(numbers)}, _position) AS column_name"
+    return totals.selectExpr(*keys, name, "n_rows", *measures)
+
+
+def to_cells(
+    df: DataFrame, values: Sequence[Sql], value_type: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per input row and value, with its ``_position`` among the values and ``_value``."""
+    cell = f"posexplode({array(values, value_type)}) AS (_position, _value)"
+    return df.selectExpr(*map(quoted, keep), cell)
+
+
+def with_every_position(cells: DataFrame, width: int) -> DataFrame:
+    """Add an empty cell for each position, so that a table without rows still lists its columns."""
+    blanks = cells.sparkSession.range(0, width, 1, 1).selectExpr("int(id) AS _position")
+    return cells.unionByName(blanks, allowMissingColumns=True)

@@ -2,12 +2,19 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tableprep.functions.columns import NUMERIC, SCALAR_KINDS, TEXT, column, fields_of_kind, quoted
+from pyspark.sql import DataFrame
+
+from tableprep.functions.columns import (
+    NUMERIC,
+    SCALAR_KINDS,
+    TEXT,
+    aggregate,
+    fields_of_kind,
+    project,
+)
 from tableprep.functions.missing import DEFAULT_THRESHOLD, finite, present, require_threshold
-from tableprep.operators.aggregate import aggregate_columns, aggregate_numbers
+from tableprep.functions.sql import Sql, case, literal, quoted
+from tableprep.operators.aggregate import aggregate_columns, aggregate_numbers, to_cells
 from tableprep.operators.modes import LONG_TEXT_BYTES
 from tableprep.operators.profile import profile_missing
 from tableprep.report import Report
@@ -28,9 +35,9 @@ def approx_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
     measures = {}
     for field in fields_of_kind(df.schema, *SCALAR_KINDS):
         value = present(field)
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), precision)
-        n_present = F.count(value)
-        measures[field.name] = [n_present, F.least(F.hll_sketch_estimate(sketch), n_present)]
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {int(precision)})"
+        estimate = f"least(hll_sketch_estimate({sketch}), count({value}))"
+        measures[field.name] = [f"count({value})", estimate]
     schema = "n_present bigint, n_distinct bigint"
     return aggregate_columns(df.coalesce(MAX_SKETCHES), measures, schema).drop("n_rows")
 
@@ -39,9 +46,9 @@ def approx_numeric_quartiles(df: DataFrame, error: float = 0.001) -> DataFrame:
     """Exact ``n``, ``min`` and ``max``, and quartiles whose rank is off by at most ``error * n``."""
     _require_share("error", error)
 
-    def measure(number: Column) -> dict[str, Column]:
-        quartiles = F.percentile_approx(number, [0.25, 0.5, 0.75], math.ceil(2 / error))
-        return {"n": F.count(number), "min": F.min(number), "q": quartiles, "max": F.max(number)}
+    def measure(x: Sql) -> dict[str, Sql]:
+        quartiles = f"percentile_approx({x}, array(0.25, 0.5, 0.75), {math.ceil(2 / error)})"
+        return {"n": f"count({x})", "min": f"min({x})", "q": quartiles, "max": f"max({x})"}
 
     numbers = {field.name: finite(field) for field in fields_of_kind(df.schema, NUMERIC)}
     schema = "n bigint, min double, q array<double>, max double"
@@ -61,22 +68,16 @@ def approx_column_modes(df: DataFrame, error: float = 0.001) -> DataFrame:
     # The sketch errs by at most 3.5 n / capacity, and hides values up to twice that frequent.
     capacity = math.ceil(7 / error)
     names = [field.name for field in fields_of_kind(df.schema, TEXT)]
-    texts = F.array(*map(quoted, names)).cast("array<string>")
-    items = (
-        df.coalesce(MAX_SKETCHES)
-        .select(F.posexplode(texts).alias("position", "text"))
-        .where("text IS NOT NULL")
-        .select("position", _sketch_item(F.col("text")).alias("item"))
-    )
-    sketched = items.groupBy("position").agg(
-        F.count("*"), F.expr(f"get(approx_top_k(item, 1, {capacity}), 0)"), F.min("item")
-    )
+    cells = to_cells(df.coalesce(MAX_SKETCHES), list(map(quoted, names)), "string").dropna()
+    items = cells.selectExpr("_position", f"{_sketch_item('_value')} AS item")
+    top = f"get(approx_top_k(item, 1, {capacity}), 0)"
+    sketched = aggregate(items, {"n": "count(*)", "top": top, "any": "min(item)"}, ["_position"])
 
     rows = {name: {"column_name": name, "n_present": 0, "mode_count": 0} for name in names}
     digests = {}
-    for position, n_present, top, any_item in sketched.collect():
+    for position, n_present, leader, any_item in sketched.collect():
         # If no value stands out, all are so rare that any of them is within the margin.
-        item, count = top or (any_item, 1)
+        item, count = leader or (any_item, 1)
         name = names[position]
         rows[name] |= {"n_present": n_present, "mode_value": item[1:], "mode_count": count}
         if item.startswith(_DIGEST):
@@ -96,30 +97,30 @@ def sampled_missing_profile(
     """
     _require_share("fraction", fraction)
     require_threshold(threshold)
-    ratio, margin = F.col("missing_ratio"), F.try_divide(F.lit(3), F.sqrt("n_rows"))
-    action = F.when(ratio - margin > threshold, "drop").when(ratio + margin <= threshold, "keep")
-    return profile_missing(df.sample(float(fraction), seed)).select(
+    verdicts = [
+        (f"missing_ratio - margin > {literal(threshold)}", "'drop'"),
+        (f"missing_ratio + margin <= {literal(threshold)}", "'keep'"),
+    ]
+    return profile_missing(df.sample(float(fraction), seed)).selectExpr(
         "column_name",
-        F.col("n_rows").alias("n_sampled"),
-        ratio,
-        margin.alias("margin"),
-        action.otherwise("unsure").alias("action"),
+        "n_rows AS n_sampled",
+        "missing_ratio",
+        "try_divide(3, sqrt(n_rows)) AS margin",
+        f"{case(verdicts, literal('unsure'))} AS action",
     )
 
 
-def _sketch_item(text: Column) -> Column:
-    digest, itself = F.concat(F.lit(_DIGEST), F.sha2(text, 256)), F.concat(F.lit(_ITSELF), text)
-    return F.when(F.octet_length(text) > LONG_TEXT_BYTES, digest).otherwise(itself)
+def _sketch_item(text: Sql) -> Sql:
+    is_long = f"octet_length({text}) > {LONG_TEXT_BYTES}"
+    return f"if({is_long}, '{_DIGEST}' || sha2({text}, 256), '{_ITSELF}' || {text})"
 
 
 def _recover_texts(df: DataFrame, digests: dict[str, str]) -> dict[str, str]:
-    if not digests:
-        return {}
-    texts = (
-        F.min(F.when(_sketch_item(column(name)) == digest, column(name))).alias(name)
+    found = {
+        name: f"min(if({_sketch_item(quoted(name))} = {literal(digest)}, {quoted(name)}, NULL))"
         for name, digest in digests.items()
-    )
-    return df.agg(*texts).first().asDict()
+    }
+    return project(df, found).first().asDict() if found else {}
 
 
 def _require_share(what: str, value: float) -> None:

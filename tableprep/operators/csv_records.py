@@ -6,19 +6,26 @@ A table of *lines* has ``file_name`` and ``line_text``, without headers or blank
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tableprep.functions.columns import add_columns, column, keep_columns, quoted
+from pyspark.sql import DataFrame, functions as F, types as T
+
+from tableprep.functions.columns import (
+    add_columns,
+    aggregate,
+    keep_columns,
+    project,
+    require_unused,
+)
 from tableprep.functions.csv_fields import (
+    RFC_4180,
     field_name,
     fitting_types,
     has_shape,
     narrowest_type,
     parse_field,
-    split_record,
+    text_schema,
 )
+from tableprep.functions.sql import case, literal, quoted, texts
+from tableprep.operators.aggregate import to_cells, with_every_position
 
 LOADED = "loaded"
 BAD_SHAPE = "bad_shape"
@@ -29,25 +36,24 @@ QUARANTINE = "quarantine"
 
 
 def split_lines(lines: DataFrame, width: int) -> DataFrame:
-    """Add each line's first ``width`` fields as text columns."""
-    records = lines.withColumn("_record", split_record(F.col("line_text"), width))
-    return records.select(*lines.columns, "_record.*")
+    """Add each line's first ``width`` fields, unquoted. Empty and absent fields are null."""
+    records = lines.withColumn("_record", F.from_csv("line_text", text_schema(width), RFC_4180))
+    return records.selectExpr(*lines.columns, "_record.*")
 
 
 def add_typed_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Add the schema's columns by position. A field that does not fit its type becomes null."""
-    typed = {f.name: parse_field(F.col(field_name(i)), f.dataType) for i, f in enumerate(schema)}
+    typed = {f.name: parse_field(field_name(i), f.dataType) for i, f in enumerate(schema)}
     return add_columns(records, typed)
 
 
 def infer_types(records: DataFrame, header: Sequence[str]) -> DataFrame:
     """Each column's narrowest type that fits *all* its values, and how many values it has."""
-    columns = records.sparkSession.range(0, len(header), 1, 1).selectExpr("int(id) AS position")
-    cells = _cells(records, len(header)).unionByName(columns, allowMissingColumns=True)
-    return _common_types(cells, "position").select(
-        (F.col("position") + 1).alias("column_no"),
-        F.get(F.lit(list(header)).cast("array<string>"), "position").alias("column_name"),
-        narrowest_type(F.col("types")).alias("inferred_type"),
+    cells = with_every_position(_cells(records, len(header)), len(header))
+    return _common_types(cells, "_position").selectExpr(
+        "_position + 1 AS column_no",
+        f"get({texts(header)}, _position) AS column_name",
+        f"{narrowest_type('types')} AS inferred_type",
         "n_values",
     )
 
@@ -58,16 +64,15 @@ def type_drift(records: DataFrame, width: int) -> DataFrame:
     The records are scanned once. The folder's types are derived from those of its files, and are
     safe to broadcast because there is one row per column.
     """
-    files = _common_types(_cells(records, width), "file_name", "position").where("n_values > 0")
-    folder = files.groupBy("position").agg(F.bit_and("types").alias("folder_types"))
-    file_type, folder_type = narrowest_type(F.col("types")), narrowest_type(F.col("folder_types"))
-    return files.join(F.broadcast(folder), "position").select(
+    files = _common_types(_cells(records, width), "file_name", "_position").where("n_values > 0")
+    folder = aggregate(files, {"folder_types": "bit_and(types)"}, ["_position"])
+    return files.join(F.broadcast(folder), "_position").selectExpr(
         "file_name",
-        (F.col("position") + 1).alias("column_no"),
+        "_position + 1 AS column_no",
         "n_values",
-        file_type.alias("file_type"),
-        folder_type.alias("folder_type"),
-        (file_type != folder_type).alias("differs"),
+        f"{narrowest_type('types')} AS file_type",
+        f"{narrowest_type('folder_types')} AS folder_type",
+        "file_type <> folder_type AS differs",
     )
 
 
@@ -78,27 +83,23 @@ def validate_lines(lines: DataFrame, schema: T.StructType, keep_lines: bool = Fa
     the first misfit in ``bad_column``, or ``loaded``. Loaded rows carry the typed columns, and
     their ``line_text`` only with ``keep_lines``. The others are bound for the quarantine.
     """
-    typed = add_typed_fields(split_lines(lines, len(schema)), schema)
-    misfits = [
-        F.when(F.expr(f"{field_name(i)} IS NOT NULL AND {quoted(name)} IS NULL"), name)
-        for i, name in enumerate(schema.names)
-    ]
-    checked = typed.withColumns(
-        {"_shaped": has_shape(F.col("line_text"), len(schema)), "_misfit": F.coalesce(*misfits)}
-    )
-    shaped, misfit = F.col("_shaped"), F.col("_misfit")
-    valid = shaped & F.isnull(misfit)
+    valid = "_shaped AND isnull(_misfit)"
     verdict = {
-        "outcome": F.when(valid, LOADED).when(shaped, BAD_TYPE).otherwise(BAD_SHAPE),
-        "bad_column": F.when(shaped, misfit),
-        DESTINATION: F.when(valid, LOADED).otherwise(QUARANTINE),
+        "outcome": f"if({valid}, '{LOADED}', if(_shaped, '{BAD_TYPE}', '{BAD_SHAPE}'))",
+        "bad_column": "if(_shaped, _misfit, NULL)",
+        DESTINATION: f"if({valid}, '{LOADED}', '{QUARANTINE}')",
     }
-    return add_columns(checked, verdict).select(
-        "file_name",
-        "line_text" if keep_lines else F.when(~valid, F.col("line_text")).alias("line_text"),
-        *(F.when(valid, column(name)).alias(name) for name in schema.names),
-        *verdict,
+    require_unused(schema, verdict)
+    misfit = case(
+        (f"isnotnull({field_name(i)}) AND isnull({quoted(name)})", literal(name))
+        for i, name in enumerate(schema.names)
     )
+    typed = add_typed_fields(split_lines(lines, len(schema)), schema)
+    checks = {"_shaped": has_shape("line_text", len(schema)), "_misfit": misfit}
+    line = "line_text" if keep_lines else f"if({valid}, NULL, line_text)"
+    values = {name: f"if({valid}, {quoted(name)}, NULL)" for name in schema.names}
+    origin = {"file_name": "file_name", "line_text": line}
+    return project(add_columns(typed, checks), origin | values | verdict)
 
 
 def loaded_rows(validated: DataFrame, schema: T.StructType) -> DataFrame:
@@ -114,13 +115,9 @@ def quarantined_lines(validated: DataFrame) -> DataFrame:
 
 
 def _cells(records: DataFrame, width: int) -> DataFrame:
-    fields = F.array(*map(field_name, range(width))).cast("array<string>")
-    return records.select("file_name", F.posexplode(fields).alias("position", "text"))
+    return to_cells(records, [field_name(i) for i in range(width)], "string", keep=["file_name"])
 
 
 def _common_types(cells: DataFrame, *keys: str) -> DataFrame:
-    text = F.col("text")
-    masks = cells.select(*keys, F.when(F.isnotnull(text), fitting_types(text)).alias("types"))
-    return masks.groupBy(*keys).agg(
-        F.bit_and("types").alias("types"), F.count("types").alias("n_values")
-    )
+    masks = cells.selectExpr(*keys, f"{fitting_types('_value')} AS types")
+    return aggregate(masks, {"types": "bit_and(types)", "n_values": "count(types)"}, keys)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tableprep.functions.columns import DATE, TEXT, add_columns, column, fields_named
+from tableprep.functions.columns import DATE, TEXT, add_columns, fields_named
 from tableprep.functions.dates import (
     DAY_TYPE,
     SATURDAY_SUNDAY,
@@ -14,6 +14,7 @@ from tableprep.functions.dates import (
     parse_day,
     require_feature,
 )
+from tableprep.functions.sql import quoted
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def duration_name(start: str, end: str) -> str:
 def parse_dates(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
     """Add ``<column>_parsed``: the date if the text is exactly a real ``yyyy-MM-dd``, else null."""
     fields = fields_named(df.schema, columns, TEXT)
-    return add_columns(df, {f"{f.name}_parsed": parse_day(column(f.name)) for f in fields})
+    return add_columns(df, {f"{f.name}_parsed": parse_day(quoted(f.name)) for f in fields})
 
 
 def extract_date_feature(

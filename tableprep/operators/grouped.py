@@ -7,19 +7,19 @@ ones.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tableprep.functions.columns import (
     NUMERIC,
     SCALAR_KINDS,
     add_columns,
-    column,
+    aggregate,
     fields_named,
-    quoted,
+    replace_columns,
 )
 from tableprep.functions.missing import finite, present
 from tableprep.functions.scaling import Scaler
+from tableprep.functions.sql import quoted
 from tableprep.functions.statistics import describe
 from tableprep.operators.impute import fill_gaps
 from tableprep.operators.lookup import BROADCAST_BYTES, lookup_join
@@ -40,8 +40,9 @@ def impute_by_group(
     modes = column_modes(df, list(fills), by=key).where(F.isnotnull(quoted(key)))
     modes = materialize(modes.withColumnsRenamed(fills))
     joined = lookup_join(df, modes, key, broadcast_bytes=broadcast_bytes)
-    filled = joined.withColumns(
-        {f.name: F.coalesce(present(f), fills[f.name], column(f.name)) for f in fields}
+    filled = replace_columns(
+        joined,
+        {f.name: f"coalesce({present(f)}, {fills[f.name]}, {quoted(f.name)})" for f in fields},
     )
     return fill_gaps(filled.drop(*fills.values()), fit_modes(df, list(fills)))
 
@@ -57,13 +58,11 @@ def scale_by_group(
     measures, scaled = {}, {}
     for i, field in enumerate(fields_named(df.schema, methods, NUMERIC)):
         scaler, number = Scaler.of(methods[field.name]), finite(field)
-        origin, unit = scaler.origin_and_unit(describe(number))
-        measures |= {f"_origin_{i}": origin, f"_unit_{i}": F.zeroifnull(unit)}
-        scaled[scaled_name(field.name)] = scaler.scale(
-            number, F.col(f"_origin_{i}"), F.col(f"_unit_{i}")
-        )
+        names = (f"_origin_{i}", f"_unit_{i}")
+        measures.update(zip(names, scaler.origin_and_unit(describe(number)), strict=True))
+        scaled[scaled_name(field.name)] = scaler.scale(number, *names)
     if not scaled:
         return df
-    groups = df.groupBy(quoted(key)).agg(*(value.alias(name) for name, value in measures.items()))
-    joined = lookup_join(df, materialize(groups), key, True, broadcast_bytes)
+    groups = materialize(aggregate(df, measures, [key]))
+    joined = lookup_join(df, groups, key, match_null=True, broadcast_bytes=broadcast_bytes)
     return add_columns(joined, scaled).drop(*measures)

@@ -1,23 +1,22 @@
 """What a preparation would do to a table, measured before anything is changed."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tableprep.functions.columns import NUMERIC, TEXT, fields_named, fields_of_kind, quoted
-from tableprep.functions.missing import (
-    DEFAULT_THRESHOLD,
-    finite,
-    present,
-    require_threshold,
+from tableprep.functions.columns import (
+    NUMERIC,
+    TEXT,
+    aggregate,
+    fields_named,
+    fields_of_kind,
+    project,
 )
+from tableprep.functions.missing import DEFAULT_THRESHOLD, finite, present, require_threshold
+from tableprep.functions.sql import Sql, literal, quoted, texts
+from tableprep.functions.statistics import count_where
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, strip
-from tableprep.operators.aggregate import aggregate_columns
+from tableprep.operators.aggregate import aggregate_columns, to_cells, with_every_position
 from tableprep.operators.modes import fit_modes
-from tableprep.operators.profile import (
-    profile_numeric,
-    profile_numeric_with_gaps,
-    with_missing_ratio,
-)
+from tableprep.operators.profile import profile_numeric_with_gaps, with_missing_ratio
 from tableprep.report import Report
 
 _DIGEST_BYTES = 64
@@ -29,16 +28,12 @@ def compare_fill_strategies(df: DataFrame) -> DataFrame:
     Infinite values count as missing here. No filled table is ever built: adding copies of one
     value moves the mean and the sum of squares by amounts that follow from the profile.
     """
-    numbers = df.select(*(finite(f).alias(f.name) for f in fields_of_kind(df.schema, NUMERIC)))
+    numbers = project(df, {f.name: finite(f) for f in fields_of_kind(df.schema, NUMERIC)})
     modes = fit_modes(numbers, numbers.columns)
-    mode_of = F.map_from_arrays(
-        F.lit(list(modes)).cast("array<string>"),
-        F.lit(list(modes.values())).cast("array<double>"),
-    )
-    strategies = "stack(4, 'none', null, 'min', min, 'max', max, 'mode', mode)"
+    mode = f"double(map_from_arrays({texts(modes)}, {texts(modes.values())})[column_name])"
+    strategies = f"stack(4, 'none', NULL, 'min', min, 'max', max, 'mode', {mode})"
     return (
         profile_numeric_with_gaps(numbers)
-        .withColumn("mode", mode_of[F.col("column_name")])
         .selectExpr("*", f"{strategies} AS (strategy, fill_value)")
         .selectExpr(
             "*",
@@ -53,7 +48,7 @@ def compare_fill_strategies(df: DataFrame) -> DataFrame:
             "fill_value",
             "n_filled",
             "mean + shift * share AS mean",
-            "if(total > 1, sqrt((squares + shift * shift * n * share) / (total - 1)), null) AS stddev",
+            "sqrt(try_divide(squares + shift * shift * n * share, total - 1)) AS stddev",
         )
     )
 
@@ -68,33 +63,29 @@ def text_cleaning_impact(df: DataFrame, keep: str = ASCII_LETTERS_AND_SPACE) ->
     Each text is stripped once, in the task that reads it. Only fingerprints are shuffled.
     """
     names = [field.name for field in fields_of_kind(df.schema, TEXT)]
-    texts = F.array(*map(quoted, names)).cast("array<string>")
     cells = (
-        df.select(F.posexplode(texts).alias("position", "text"))
-        .withColumn("stripped", strip(F.col("text"), keep))
-        .select(
-            "position",
-            _fingerprint(F.col("text")).alias("before"),
-            _fingerprint(F.col("stripped")).alias("after"),
-            F.expr("length(text) - length(stripped) AS removed"),
-            F.expr("trim(stripped) = '' AS blank"),
+        to_cells(df, list(map(quoted, names)), "string")
+        .selectExpr("*", f"{strip('_value', keep)} AS stripped")
+        .selectExpr(
+            "_position",
+            f"{_fingerprint('_value')} AS before",
+            f"{_fingerprint('stripped')} AS after",
+            "length(_value) - length(stripped) AS removed",
+            "trim(stripped) = '' AS blank",
         )
     )
+    counts = {
+        "n_null": "sum(if(isnull(before), count, 0))",
+        "n_changed": "sum(if(removed > 0, count, 0))",
+        "n_emptied": "sum(if(removed > 0 AND blank, count, 0))",
+        "chars_removed": "sum(removed * count)",
+        "distinct_before": "count(before)",
+    }
     by_value = cells.groupBy(*cells.columns).count()
-    by_stripped_value = by_value.groupBy("position", "after").agg(
-        F.expr("sum(if(before IS NULL, count, 0)) AS n_null"),
-        F.expr("sum(if(removed > 0, count, 0)) AS n_changed"),
-        F.expr("sum(if(removed > 0 AND blank, count, 0)) AS n_emptied"),
-        F.expr("sum(removed * count) AS chars_removed"),
-        F.expr("count(before) AS distinct_before"),
-    )
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in by_stripped_value.columns[2:]]
-    every_column = df.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS position")
-    return (
-        by_stripped_value.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(names).cast("array<string>"), "position").alias("column_name"))
-        .agg(*totals, F.count("after").alias("distinct_after"))
-    )
+    by_stripped_value = aggregate(by_value, counts, ["_position", "after"])
+    totals = {name: f"nvl(sum({name}), 0)" for name in counts} | {"distinct_after": "count(after)"}
+    by_column = aggregate(with_every_position(by_stripped_value, len(names)), totals, ["_position"])
+    return by_column.selectExpr(f"get({texts(names)}, _position) AS column_name", *totals)
 
 
 def profile_drift(old: DataFrame, new: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -110,30 +101,31 @@ def profile_drift(old: DataFrame, new: DataFrame, threshold: float = DEFAULT_THR
     measures = {}
     for field in fields:
         number, was = finite(field), before[field.name]
+        outside = f"{number} < {literal(was['min'])} OR {number} > {literal(was['max'])}"
         measures[field.name] = [
-            F.count(present(field)),
-            F.lit(was["missing_ratio"]),
-            F.lit(was["mean"]),
-            F.avg(number),
-            F.count_if(~number.between(was["min"], was["max"])) if was["n"] else F.lit(0),
+            f"count({present(field)})",
+            literal(was["missing_ratio"]),
+            literal(was["mean"]),
+            f"avg({number})",
+            count_where(outside),
         ]
     schema = (
         "n_present bigint, old_missing_ratio double, old_mean double, new_mean double,"
         " n_outside bigint"
     )
-    was_sparse = F.zeroifnull("old_missing_ratio") > threshold
-    is_sparse = F.zeroifnull("missing_ratio") > threshold
-    return with_missing_ratio(aggregate_columns(new, measures, schema)).select(
+    was_sparse = f"nvl(old_missing_ratio, 0) > {literal(threshold)}"
+    is_sparse = f"nvl(missing_ratio, 0) > {literal(threshold)}"
+    return with_missing_ratio(aggregate_columns(new, measures, schema)).selectExpr(
         "column_name",
         "old_missing_ratio",
-        F.col("missing_ratio").alias("new_missing_ratio"),
+        "missing_ratio AS new_missing_ratio",
         "old_mean",
         "new_mean",
         "n_outside",
-        (was_sparse != is_sparse).alias("drop_changed"),
+        f"({was_sparse}) <> ({is_sparse}) AS drop_changed",
     )
 
 
-def _fingerprint(text: Column) -> Column:
+def _fingerprint(text: Sql) -> Sql:
     """A short text itself, or the SHA-256 of a long one. Their lengths keep the two apart."""
-    return F.when(F.octet_length(text) < _DIGEST_BYTES, text).otherwise(F.sha2(text, 256))
+    return f"if(octet_length({text}) < {_DIGEST_BYTES}, {text}, sha2({text}, 256))"

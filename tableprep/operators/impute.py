@@ -7,30 +7,26 @@ one for the modes of just those columns that need one. Applying is a projection
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tableprep.functions.columns import (
     NUMERIC,
     SCALAR_KINDS,
     TEXT,
     add_columns,
-    column,
     fields_named,
     fields_of_kind,
     kind_of,
+    replace_columns,
     require_option,
 )
 from tableprep.functions.missing import DEFAULT_THRESHOLD, present, require_threshold
+from tableprep.functions.sql import quoted
 from tableprep.functions.text import parse_count
 from tableprep.functions.values import from_exact_text, to_exact_text
 from tableprep.operators.aggregate import aggregate_columns
 from tableprep.operators.modes import fit_modes
-from tableprep.operators.profile import (
-    profile_missing,
-    with_missing_percentage,
-    with_missing_ratio,
-)
+from tableprep.operators.profile import profile_missing, with_missing_percentage, with_missing_ratio
 from tableprep.operators.recommend import DROP, IMPUTE, recommend_imputation
 from tableprep.report import Report
 
@@ -42,8 +38,6 @@ STRATEGIES = (MODE, MIN, MAX)
 # No ratio is strictly above 1, so this threshold drops nothing.
 KEEP_ALL = 1.0
 
-_EXTREMES = {MIN: F.min, MAX: F.max}
-
 
 @dataclass(frozen=True)
 class FittedFill:
@@ -59,11 +53,12 @@ class FittedFill:
 
 def fill_gaps(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Replace null and NaN in each named column by a value given in exact text form."""
+    fields = fields_named(df.schema, values, *SCALAR_KINDS)
     filled = {
-        field.name: F.coalesce(present(field), from_exact_text(values[field.name], field.dataType))
-        for field in fields_named(df.schema, values, *SCALAR_KINDS)
+        field.name: f"coalesce({present(field)}, {from_exact_text(text, field.dataType)})"
+        for field, text in zip(fields, values.values(), strict=True)
     }
-    return df.withColumns(filled)
+    return replace_columns(df, filled)
 
 
 def fit_fill(
@@ -85,10 +80,10 @@ def fit_fill(
 
     measures = {}
     for field in fields:
-        value, extreme = present(field), F.lit(None)
+        value, extreme = present(field), "NULL"
         if strategy != MODE and kind_of(field.dataType) == NUMERIC:
-            extreme = to_exact_text(_EXTREMES[strategy](value), field.dataType)
-        measures[field.name] = [F.count(value), extreme]
+            extreme = to_exact_text(f"{strategy}({value})", field.dataType)
+        measures[field.name] = [f"count({value})", extreme]
     counts = aggregate_columns(df, measures, "n_present bigint, fill_value string")
     profile = with_missing_percentage(with_missing_ratio(counts))
     advice = Report.collect(recommend_imputation(profile, threshold))
@@ -144,6 +139,6 @@ def recover_numeric_text(df: DataFrame, name: str, flag: str = "was_filled") ->
     """
     fields_named(df.schema, name, TEXT)
     number = f"{name}_number"
-    parsed = add_columns(df, {number: parse_count(column(name))})
-    flagged = add_columns(parsed, {flag: F.isnull(column(number))})
+    parsed = add_columns(df, {number: parse_count(quoted(name))})
+    flagged = add_columns(parsed, {flag: f"isnull({quoted(number)})"})
     return fill_gaps(flagged, fit_modes(parsed, [number]))

@@ -1,17 +1,9 @@
 """Adding the columns of a lookup table to many rows, when a few keys may hold most of them."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
-from tableprep.functions.columns import (
-    NESTED,
-    column,
-    fields_of_kind,
-    keep_columns,
-    quoted,
-    require_unused,
-)
+from tableprep.functions.columns import NESTED, aggregate, keep_columns, kind_of, require_unused
+from tableprep.functions.sql import quoted
 from tableprep.sources.locations import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -37,15 +29,15 @@ def lookup_join(
     """
     lookup = lookup.withColumnRenamed(key, _KEY)
     require_unused(rows.schema, lookup.columns)
-    is_key = column(key).eqNullSafe(F.col(_KEY))
-    matches = is_key if match_null else column(key) == F.col(_KEY)
+    is_key = F.expr(f"{quoted(key)} <=> {_KEY}")
+    matches = is_key if match_null else F.expr(f"{quoted(key)} = {_KEY}")
     if size_in_memory(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), matches, "left").drop(_KEY)
 
     frequent = _count_keys(rows, key, "_n").orderBy(F.desc("_n"), quoted(key)).limit(hot_keys)
     frequent = materialize(keep_columns(frequent, [key]))
     found = lookup.join(F.broadcast(frequent), matches, "left_semi")
-    hot = frequent.join(found, matches, "left").withColumn(_KEY, column(key)).drop(key)
+    hot = frequent.join(found, matches, "left").drop(_KEY).withColumnRenamed(key, _KEY)
     hot_rows = rows.join(F.broadcast(hot), is_key)
     other_rows = rows.join(F.broadcast(frequent.toDF(_KEY)), is_key, "left_anti")
     return other_rows.join(lookup, matches, "left").unionByName(hot_rows).drop(_KEY)
@@ -61,14 +53,14 @@ def weigh_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> D
 
 def size_in_memory(df: DataFrame) -> int:
     """Measure how many bytes the rows take uncompressed. File sizes can be far smaller."""
-    row_bytes = F.lit(16 + 8 * len(df.columns)).cast("bigint")
+    parts = [f"{16 + 8 * len(df.columns)}L"]
     for field in df.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
-            row_bytes += F.expr(f"nvl(octet_length({quoted(field.name)}), 0)")
-    for field in fields_of_kind(df.schema, NESTED):
-        row_bytes += F.expr(f"nvl(octet_length(string({quoted(field.name)})), 0) * 4")
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+            parts.append(f"nvl(octet_length({quoted(field.name)}), 0)")
+        elif kind_of(field.dataType) == NESTED:
+            parts.append(f"nvl(octet_length(string({quoted(field.name)})), 0) * 8L")
+    return df.selectExpr(f"nvl(sum({' + '.join(parts)}), 0)").collect()[0][0]
 
 
 def _count_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.groupBy(quoted(key)).agg(F.count("*").alias(name))
+    return aggregate(rows, {name: "count(*)"}, [key])

@@ -7,25 +7,23 @@ travels on. Missing values never count, and ties go to the smallest value.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, types as T
 
 from tableprep.functions.columns import (
     SCALAR_KINDS,
     TEXT,
-    column,
+    add_columns,
+    aggregate,
     fields_named,
     fields_of_kind,
     kind_of,
     name_list,
-    quoted,
+    replace_columns,
 )
 from tableprep.functions.missing import present
+from tableprep.functions.sql import Sql, array, quoted
 from tableprep.functions.values import to_exact_text
 
 LONG_TEXT_BYTES = 128
@@ -35,7 +33,7 @@ class Mode(NamedTuple):
     """A column's most frequent value in its exact text form, and how often it occurs."""
 
     text: str
-    count: int
+    n: int
 
 
 class ValueCounter:
@@ -59,44 +57,44 @@ class ValueCounter:
         keys = list(map(quoted, by))
         packed, unpacked, offset = [], [], 0
         for slot, members in self._members.items():
-            values = (present(field).cast(self._slot_types[slot]) for field in members)
-            packed.append(F.array(*values).alias(slot))
-            unpacked.append(F.expr(f"get({slot}, _position - {offset}) AS {slot}"))
+            slot_type = self._slot_types[slot].simpleString()
+            values = (f"CAST({present(field)} AS {slot_type})" for field in members)
+            packed.append(f"{array(values, slot_type)} AS {slot}")
+            unpacked.append(f"get({slot}, _position - {offset}) AS {slot}")
             offset += len(members)
-        return (
-            df.select(*keys, *packed, (column(weight) if weight else F.lit(1)).alias("_n"))
-            .select("*", F.expr(f"explode(sequence(0, {offset - 1})) AS _position"))
-            .select(*keys, "_position", *unpacked, "_n")
-            .where(reduce(or_, map(F.isnotnull, self._members), F.lit(False)))
-            .groupBy(*keys, "_position", *self._members)
-            .agg(F.sum("_n").alias("_n"))
+        cells = (
+            df.selectExpr(*keys, *packed, f"{quoted(weight) if weight else 1} AS _n")
+            .selectExpr("*", f"explode(sequence(0, {offset - 1})) AS _position")
+            .selectExpr(*keys, "_position", *unpacked, "_n")
+            .where(" OR ".join(f"isnotnull({slot})" for slot in self._members))
         )
+        return aggregate(cells, {"_n": "sum(_n)"}, [*by, "_position", *self._members])
 
     def best(self, counts: DataFrame) -> DataFrame:
         """Keep the row of each column's most frequent value."""
-        rank = F.struct(F.expr("-_n AS _rank"), *self._members)
-        ranked = counts.groupBy("_position").agg(F.min(rank).alias("_best"))
-        return ranked.selectExpr("_position", "_best.*", "-_best._rank AS _n").drop("_rank")
+        best = f"min(struct(-_n AS rank, {', '.join(self._members)}))"
+        slots = (f"_best.{slot}" for slot in self._members)
+        ranked = aggregate(counts, {"_best": best}, ["_position"])
+        return ranked.selectExpr("_position", *slots, "-_best.rank AS _n")
 
-    def mode(self, field: T.StructField) -> Column:
+    def mode(self, field: T.StructField) -> Sql:
         """An aggregate over rows of counts: the column's mode in its own type."""
         slot = self._slot_of[field.name]
-        return F.expr(f"min_by({slot}, {self._only(field, f'struct(-_n, {slot})')})").cast(
-            field.dataType
-        )
+        rank = self._only(field, f"struct(-_n, {slot})")
+        return f"CAST(min({rank}).{slot} AS {field.dataType.simpleString()})"
 
-    def mode_count(self, field: T.StructField) -> Column:
+    def mode_count(self, field: T.StructField) -> Sql:
         """An aggregate over rows of counts: how often the column's mode occurs."""
-        return F.expr(f"coalesce(max({self._only(field, '_n')}), 0)")
+        return f"coalesce(max({self._only(field, '_n')}), 0)"
 
     def collect(self, counts: DataFrame) -> dict[str, Mode]:
         """Fetch one mode per column. Columns without present values are left out."""
-        texts = (to_exact_text(F.col(slot), kind) for slot, kind in self._slot_types.items())
-        rows = self.best(counts).select("_position", F.coalesce(*texts), "_n").collect()
-        return {self._names[position]: Mode(text, count) for position, text, count in rows}
+        as_text = ", ".join(to_exact_text(*slot) for slot in self._slot_types.items())
+        rows = self.best(counts).selectExpr("_position", f"coalesce({as_text})", "_n").collect()
+        return {self._names[position]: Mode(text, n) for position, text, n in rows}
 
-    def _only(self, field: T.StructField, expression: str) -> str:
-        return f"if(_position = {self._names.index(field.name)}, {expression}, null)"
+    def _only(self, field: T.StructField, value: Sql) -> Sql:
+        return f"if(_position = {self._names.index(field.name)}, {value}, NULL)"
 
 
 def column_modes(
@@ -113,7 +111,7 @@ def column_modes(
     counter = ValueCounter(fields)
     counts = counter.count(df, by)
     candidates = counts if by else counter.best(counts)
-    return candidates.groupBy(*map(quoted, by)).agg(*(counter.mode(f).alias(f.name) for f in fields))
+    return aggregate(candidates, {field.name: counter.mode(field) for field in fields}, by)
 
 
 def fit_modes(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, str]:
@@ -123,20 +121,19 @@ def fit_modes(df: DataFrame, columns: Sequence[str], weight: str | None = None)
     behind it, so a short value that beats every hash is the mode for certain. Only the columns
     where none does are counted again with their whole texts.
     """
-    texts = fields_of_kind(fields_named(df.schema, columns, *SCALAR_KINDS), TEXT)
-    hashes = {field.name: f"_hash_of_{field.name}" for field in texts}
-    split = {}
-    for name, hash_name in hashes.items():
-        text = column(name)
-        is_long = F.octet_length(text) > LONG_TEXT_BYTES
-        split[name] = F.when(~is_long, text)
-        split[hash_name] = F.when(is_long, F.xxhash64(text))
-    modes = _count_modes(df.withColumns(split), [*columns, *hashes.values()], weight)
+    short, hashes = {}, {}
+    for field in fields_of_kind(fields_named(df.schema, columns, *SCALAR_KINDS), TEXT):
+        text = quoted(field.name)
+        is_long = f"octet_length({text}) > {LONG_TEXT_BYTES}"
+        short[field.name] = f"if({is_long}, NULL, {text})"
+        hashes[f"_hash_of_{field.name}"] = f"if({is_long}, xxhash64({text}), NULL)"
+    split = replace_columns(add_columns(df, hashes), short)
+    modes = _count_modes(split, [*columns, *hashes], weight)
 
     undecided = []
-    for name, hash_name in hashes.items():
+    for name, hash_name in zip(short, hashes, strict=True):
         rival = modes.pop(hash_name, None)
-        if rival and (name not in modes or rival.count >= modes[name].count):
+        if rival and (name not in modes or rival.n >= modes[name].n):
             undecided.append(name)
     modes |= _count_modes(df, undecided, weight)
     return {name: mode.text for name, mode in modes.items()}

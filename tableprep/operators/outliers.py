@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tableprep.functions.columns import NUMERIC, fields_named
 from tableprep.functions.missing import finite
+from tableprep.functions.sql import array, literal
+from tableprep.operators.aggregate import to_cells
 from tableprep.report import Report
 from tableprep.sources.locations import cached
 
@@ -17,6 +18,9 @@ _RESULT = "column_name string, n bigint, rounds int, n_kept bigint, mean double,
 # Sums of squares lose digits when taken around a point many deviations away from the mean.
 _MAX_OFF_CENTRE = 30
 
+# The second measurement is centred within the values, and the third on their mean.
+_MAX_MEASUREMENTS = 3
+
 
 @dataclass(frozen=True)
 class _Window:
@@ -53,8 +57,7 @@ def fit_zscore_without_outliers(
     if not deviations >= 1:
         raise ValueError(f"deviations must be at least 1, not {deviations!r}")
     fields = fields_named(df.schema, columns, NUMERIC)
-    numbers = F.array(*map(finite, fields)).cast("array<double>")
-    cells = df.select(F.posexplode(numbers).alias("position", "x")).where("x IS NOT NULL")
+    cells = to_cells(df, list(map(finite, fields)), "double").toDF("position", "x").dropna()
 
     with cached(cells.groupBy("position", "x").count()) as counts:
         windows = dict.fromkeys(range(len(fields)), _Window())
@@ -93,22 +96,29 @@ def _narrow(window: _Window, kept: _Kept, deviations: float) -> _Window | None:
 
 
 def _measure(counts: DataFrame, windows: Mapping[int, _Window]) -> dict[int, _Kept]:
-    """Describe each window, a second time around the true mean if the guess was far off."""
-    kept = _measure_around_centres(counts, windows)
-    off_centre = {
-        i: _Window(window.low, window.high, kept[i].mean)
-        for i, window in windows.items()
-        if kept[i].smallest != kept[i].largest
-        and abs(kept[i].mean - window.centre) > _MAX_OFF_CENTRE * kept[i].stddev
-    }
-    return kept | _measure_around_centres(counts, off_centre) if off_centre else kept
+    """Describe each window, again from a better centre for as long as the guess was far off."""
+    kept: dict[int, _Kept] = {}
+    for _ in range(_MAX_MEASUREMENTS):
+        if not windows:
+            break
+        kept |= _measure_around_centres(counts, windows)
+        windows = {
+            i: replace(window, centre=kept[i].mean)
+            for i, window in windows.items()
+            if kept[i].smallest != kept[i].largest and not _is_near(window.centre, kept[i])
+        }
+    return kept
+
+
+def _is_near(centre: float, kept: _Kept) -> bool:
+    spread = min(kept.stddev, kept.largest - kept.smallest)
+    return abs(kept.mean - centre) <= _MAX_OFF_CENTRE * spread
 
 
 def _measure_around_centres(counts: DataFrame, windows: Mapping[int, _Window]) -> dict[int, _Kept]:
     # As one constant map the windows stay out of the generated code, which all passes then share.
     entries = ", ".join(
-        f"{i}, array(double('{w.low}'), double('{w.high}'), double('{w.centre}'))"
-        for i, w in windows.items()
+        f"{i}, {array(map(literal, astuple(window)), 'double')}" for i, window in windows.items()
     )
     sums = (
         counts.selectExpr("*", f"map({entries})[position] AS window")
@@ -122,7 +132,7 @@ def _measure_around_centres(counts: DataFrame, windows: Mapping[int, _Window]) -
         if smallest == largest:
             mean, stddev = smallest, 0.0 if n > 1 else None
         else:
-            mean = windows[i].centre + first / n
+            mean = min(max(windows[i].centre + first / n, smallest), largest)
             stddev = math.sqrt(max(second - first * first / n, 0.0) / (n - 1))
         kept[i] = _Kept(n, mean, stddev, smallest, largest)
     return kept

@@ -2,10 +2,11 @@
 
 from itertools import batched
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from tableprep.functions.columns import aggregate, project
 from tableprep.functions.missing import is_missing, require_threshold
+from tableprep.functions.sql import Sql, texts
 from tableprep.report import Report
 from tableprep.sources.locations import cached
 
@@ -18,15 +19,14 @@ def count_patterns(df: DataFrame) -> DataFrame:
 
     Rows are grouped by a bit mask, and names are attached only to the groups.
     """
-    words = {}
-    for number, fields in enumerate(batched(df.schema, _BITS_PER_WORD)):
-        bits = (F.when(is_missing(field), 1 << i).otherwise(0) for i, field in enumerate(fields))
-        words[f"word_{number}"] = sum(bits, F.lit(0).cast("bigint"))
-    counts = df.groupBy(*(word.alias(name) for name, word in words.items())).count()
-    is_set = f"getbit(words[int(i div {_BITS_PER_WORD})], i % {_BITS_PER_WORD}) = 1"
-    return counts.withColumns({"names": F.lit(df.columns), "words": F.array(*words)}).selectExpr(
-        f"filter(names, (name, i) -> {is_set}) AS missing", "count AS n_rows"
-    )
+    words = {
+        f"word_{number}": " | ".join(f"if({is_missing(f)}, {1 << i}L, 0L)" for i, f in enumerate(part))
+        for number, part in enumerate(batched(df.schema, _BITS_PER_WORD))
+    }
+    counts = aggregate(project(df, words), {"n_rows": "count(*)"}, words)
+    word = f"array({', '.join(words)})[int(i div {_BITS_PER_WORD})]"
+    is_set = f"(name, i) -> getbit({word}, i % {_BITS_PER_WORD}) = 1"
+    return counts.selectExpr(f"filter({texts(df.columns)}, {is_set}) AS missing", "n_rows")
 
 
 def missing_patterns(df: DataFrame) -> DataFrame:
@@ -50,8 +50,7 @@ def choose_columns_to_drop(df: DataFrame, complete_share: float = 0.8) -> DataFr
     """
     require_threshold(complete_share)
     with cached(count_patterns(df)) as patterns:
-        every_gap = F.explode(F.array_prepend("missing", F.lit(None).cast("string")))
-        n_missing = _rows_by_name(patterns.select(every_gap.alias("name"), "n_rows"))
+        n_missing = _rows_by_name(patterns, "explode(array_prepend(missing, string(NULL)))")
         n_rows = n_missing.pop(None, 0)
         dropped, steps = [], []
         while True:
@@ -73,10 +72,10 @@ def choose_columns_to_drop(df: DataFrame, complete_share: float = 0.8) -> DataFr
 
 def _rows_by_only_gap(patterns: DataFrame, dropped: list[str]) -> dict[str | None, int]:
     """Count the rows that lack just one remaining column; complete rows are filed under None."""
-    gaps = F.array_except("missing", F.lit(dropped).cast("array<string>"))
-    nearly_complete = patterns.where(F.size(gaps) <= 1)
-    return _rows_by_name(nearly_complete.select(F.get(gaps, 0).alias("name"), "n_rows"))
+    gaps = f"array_except(missing, {texts(dropped)})"
+    return _rows_by_name(patterns.where(f"size({gaps}) <= 1"), f"get({gaps}, 0)")
 
 
-def _rows_by_name(counts: DataFrame) -> dict[str | None, int]:
-    return dict(counts.groupBy("name").agg(F.sum("n_rows")).collect())
+def _rows_by_name(patterns: DataFrame, name: Sql) -> dict[str | None, int]:
+    named = patterns.selectExpr(f"{name} AS name", "n_rows")
+    return dict(named.groupBy("name").sum("n_rows").collect())

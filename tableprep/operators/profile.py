@@ -3,79 +3,78 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, types as T
 
 from tableprep.functions.columns import (
     NUMERIC,
     TEXT,
-    column,
     fields_named,
     fields_of_kind,
     kind_of,
     name_list,
+    project,
 )
 from tableprep.functions.dates import parse_date_text
 from tableprep.functions.missing import DEFAULT_THRESHOLD, finite, only_finite, present
-from tableprep.functions.statistics import describe, percentage
+from tableprep.functions.sql import Sql, literal, quoted, texts
+from tableprep.functions.statistics import DESCRIPTION, count_where, describe, percentage
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, has_other_characters
 from tableprep.operators.aggregate import aggregate_columns, aggregate_numbers
 
-_DESCRIPTION = "n bigint, mean double, stddev double, min double, max double"
-
 
 def profile_missing(df: DataFrame, by: str | Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_missing``, ``missing_ratio`` and ``missing_pct`` of every column."""
     by = name_list(by)
-    counts = {field.name: [F.count(present(field))] for field in _fields_besides(df, by)}
+    counts = {field.name: [f"count({present(field)})"] for field in _fields_besides(df, by)}
     profile = with_missing_ratio(aggregate_columns(df, counts, "n_present bigint", by))
     return with_missing_percentage(profile)
 
 
 def with_missing_ratio(counts: DataFrame) -> DataFrame:
     """Replace ``n_present`` by ``n_missing`` and ``missing_ratio``, which is null without rows."""
-    missing = F.expr("n_rows - n_present")
-    shares = {"n_missing": missing, "missing_ratio": F.try_divide(missing, "n_rows")}
-    return counts.withColumns(shares).drop("n_present")
+    return counts.selectExpr(
+        "* EXCEPT (n_present)",
+        "n_rows - n_present AS n_missing",
+        "try_divide(n_rows - n_present, n_rows) AS missing_ratio",
+    )
 
 
 def with_missing_percentage(profile: DataFrame) -> DataFrame:
     """Add ``missing_pct``, with two decimals."""
-    return profile.withColumn("missing_pct", percentage(F.col("n_missing"), F.col("n_rows")))
+    return profile.selectExpr("*", f"{percentage('n_missing', 'n_rows')} AS missing_pct")
 
 
 def with_sparse_flag(profile: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``sparse``: whether the missing ratio is strictly above the threshold."""
-    return profile.withColumn("sparse", F.col("missing_ratio") > threshold)
+    return profile.selectExpr("*", f"missing_ratio > {literal(threshold)} AS sparse")
 
 
 def profile_numeric(df: DataFrame) -> DataFrame:
     """``n``, ``mean``, sample ``stddev``, ``min`` and ``max`` of each column's finite numbers."""
     numbers = {field.name: finite(field) for field in fields_of_kind(df.schema, NUMERIC)}
-    return aggregate_numbers(df, numbers, describe, _DESCRIPTION).drop("n_rows")
+    return aggregate_numbers(df, numbers, describe, DESCRIPTION).drop("n_rows")
 
 
 def profile_numeric_with_gaps(df: DataFrame, by: str | Sequence[str] = ()) -> DataFrame:
     """The numeric profile together with each numeric column's missing count and ratio."""
-    by = name_list(by)
-    fields = fields_of_kind(_fields_besides(df, by), NUMERIC)
 
-    def measure(number: Column) -> dict[str, Column]:
-        return {"n_present": F.count(number)} | describe(only_finite(number))
+    def measure(number: Sql) -> dict[str, Sql]:
+        return {"n_present": f"count({number})"} | describe(only_finite(number))
 
-    numbers = {field.name: present(field).cast("double") for field in fields}
-    schema = f"n_present bigint, {_DESCRIPTION}"
+    by = name_list(by)
+    fields = fields_of_kind(_fields_besides(df, by), NUMERIC)
+    numbers = {field.name: f"double({present(field)})" for field in fields}
+    schema = f"n_present bigint, {DESCRIPTION}"
     return with_missing_ratio(aggregate_numbers(df, numbers, measure, schema, by))
 
 
 def profile_text(df: DataFrame, keep: str = ASCII_LETTERS_AND_SPACE) -> DataFrame:
-    """For each text column ``n_null``, and ``n_non_alpha``: the rows that stripping would change."""
+    """Each text column's ``n_null``, and ``n_non_alpha``: the rows that stripping would change."""
     counts = {}
     for field in fields_of_kind(df.schema, TEXT):
-        text = column(field.name)
-        odd = has_other_characters(text, keep)
-        counts[field.name] = [F.count_if(F.isnull(text)), F.count(F.when(odd, 1))]
+        text = quoted(field.name)
+        conditions = (f"isnull({text})", has_other_characters(text, keep))
+        counts[field.name] = list(map(count_where, conditions))
     return aggregate_columns(df, counts, "n_null bigint, n_non_alpha bigint").drop("n_rows")
 
 
@@ -86,62 +85,59 @@ def profile_dates(df: DataFrame) -> DataFrame:
     """
     measures = {}
     for field in df.schema:
-        kind, ratio = kind_of(field.dataType), F.lit(None)
-        if kind == TEXT:
-            text = column(field.name)
-            ratio = F.try_divide(F.count(parse_date_text(text)), F.count(text))
-        measures[field.name] = [F.lit(kind), ratio]
+        kind, text = kind_of(field.dataType), quoted(field.name)
+        ratio = f"try_divide(count({parse_date_text(text)}), count({text}))"
+        measures[field.name] = [literal(kind), ratio if kind == TEXT else "NULL"]
     return aggregate_columns(df, measures, "kind string, parse_ratio double").drop("n_rows")
 
 
 def profile_table(df: DataFrame) -> DataFrame:
     """Gaps, numbers and text of every column in one scan; null where a figure does not apply."""
 
-    def as_number(field: T.StructField) -> Column:
+    def as_number(field: T.StructField) -> Sql:
         """The number itself, 1 for text with odd characters, and 0 for any other present value."""
         kind, value = kind_of(field.dataType), present(field)
         if kind == NUMERIC:
-            return value.cast("double")
+            return f"double({value})"
         if kind == TEXT:
-            return has_other_characters(value).cast("double")
-        return F.when(F.isnotnull(value), 0.0)
+            return f"double({has_other_characters(value)})"
+        return f"if(isnull({value}), NULL, 0D)"
 
-    def measure(number: Column) -> dict[str, Column]:
-        counts = {"n_present": F.count(number), "n_ones": F.count_if(number == 1)}
+    def measure(number: Sql) -> dict[str, Sql]:
+        counts = {"n_present": f"count({number})", "n_ones": count_where(f"{number} = 1")}
         return counts | describe(only_finite(number))
 
     numbers = {field.name: as_number(field) for field in df.schema}
-    schema = f"n_present bigint, n_ones bigint, {_DESCRIPTION}"
-    kinds = F.lit([kind_of(field.dataType) for field in df.schema])
-    kind = F.map_from_arrays(F.lit(df.columns), kinds)[F.col("column_name")]
-    is_numeric, figures = kind == NUMERIC, ("n", "mean", "stddev", "min", "max")
-    return with_missing_ratio(aggregate_numbers(df, numbers, measure, schema)).select(
+    schema = f"n_present bigint, n_ones bigint, {DESCRIPTION}"
+    kinds = texts(kind_of(field.dataType) for field in df.schema)
+    figures = ("n", "mean", "stddev", "min", "max")
+    return aggregate_numbers(df, numbers, measure, schema).selectExpr(
         "column_name",
-        kind.alias("kind"),
+        f"map_from_arrays({texts(df.columns)}, {kinds})[column_name] AS kind",
         "n_rows",
-        "n_missing",
-        *(F.when(is_numeric, F.col(name)).alias(name) for name in figures),
-        F.when(kind == TEXT, F.col("n_ones")).alias("n_non_alpha"),
+        "n_rows - n_present AS n_missing",
+        *(f"if(kind = '{NUMERIC}', {figure}, NULL) AS {figure}" for figure in figures),
+        f"if(kind = '{TEXT}', n_ones, NULL) AS n_non_alpha",
     )
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`profile_table` of several tables as one report. Their scans run at the same time."""
     profiles = (
-        profile_table(df).select(F.lit(name).alias("table_name"), "*")
+        profile_table(df).selectExpr(f"{literal(name)} AS table_name", "*")
         for name, df in tables.items()
     )
-    return reduce(DataFrame.union, profiles)
+    return reduce(lambda report, profile: report.union(profile), profiles)
 
 
 def column_extremes(df: DataFrame) -> DataFrame:
-    """One row with ``<column>_min`` and ``<column>_max`` of each numeric column, in its own type."""
-    extremes = []
-    for field in fields_of_kind(df.schema, NUMERIC):
-        value = present(field)
-        extremes.append(F.min(value).alias(f"{field.name}_min"))
-        extremes.append(F.max(value).alias(f"{field.name}_max"))
-    return df.agg(F.count("*").alias("n_rows"), *extremes).drop("n_rows")
+    """One row with ``<column>_min`` and ``<column>_max`` of each number, in the column's type."""
+    extremes = {
+        f"{field.name}_{extreme}": f"{extreme}({present(field)})"
+        for field in fields_of_kind(df.schema, NUMERIC)
+        for extreme in ("min", "max")
+    }
+    return project(df, {"n_rows": "count(*)"} | extremes).drop("n_rows")
 
 
 def _fields_besides(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:

@@ -4,14 +4,14 @@ Each rule takes a profile rather than a table, so a profile is computed once how
 consulted.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tableprep.functions.columns import DATE, TEXT
 from tableprep.functions.missing import DEFAULT_THRESHOLD, require_threshold
 from tableprep.functions.scaling import MINMAX, ZSCORE
+from tableprep.functions.sql import Sql, case, literal, matches
 from tableprep.operators.text import BOTH, DROP_NULLS, STRIP
 
 NONE = "none"
@@ -23,46 +23,48 @@ IDENTIFIER_NAME = r"(?i)(\Aid|_id|key)\z"
 DATE_LIKE_NAME = "(?i)date|time|year"
 
 
+class _Rule(NamedTuple):
+    condition: Sql
+    action: str
+    reason: Sql
+
+
 def recommend_imputation(profile: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """From a missing-value profile: ``drop`` strictly above the threshold, ``impute`` or ``none``."""
+    """From missing counts: ``drop`` strictly above the threshold, else ``impute`` or ``none``."""
     require_threshold(threshold)
 
-    def reason(verdict: str) -> Column:
+    def reason(verdict: str) -> Sql:
         wording = f"%d of %d values are missing, {verdict} the threshold of {threshold}"
-        return F.format_string(wording, "n_missing", "n_rows")
+        return _say(wording, "n_missing", "n_rows")
 
-    rules = [
-        (F.col("missing_ratio") > threshold, DROP, reason("above")),
-        (F.col("n_missing") > 0, IMPUTE, reason("within")),
-    ]
-    return _advise(profile, rules, otherwise=(NONE, "no value is missing"))
+    return _advise(
+        profile,
+        _Rule(f"missing_ratio > {literal(threshold)}", DROP, reason("above")),
+        _Rule("n_missing > 0", IMPUTE, reason("within")),
+        _Rule("true", NONE, _say("no value is missing")),
+    )
 
 
 def recommend_thresholds(profile: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """From a missing-value profile: the thresholds to choose from, and what each would cost.
+    """From missing counts: the thresholds to choose from, and what each would cost.
 
     The outcome changes only at a ratio that some column has, so those ratios and the default cover
     every choice that keeps a column.
     """
     require_threshold(default)
-    columns = profile.agg(F.expr("collect_list(struct(missing_ratio, n_missing)) AS columns"))
-    thresholds = F.array_union(F.array_compact("columns.missing_ratio"), F.lit([float(default)]))
-    reason = F.format_string(
-        "drops %d and keeps %d columns, leaving %d values to fill",
-        "n_dropped",
-        "n_kept",
-        "cells_to_fill",
-    )
+    thresholds = f"array_union(array_compact(columns.missing_ratio), array({literal(default)}))"
+    wording = "drops %d and keeps %d columns, leaving %d values to fill"
     return (
-        columns.withColumn("threshold", F.explode(thresholds))
-        .withColumn("kept", F.expr("filter(columns, c -> nvl(c.missing_ratio, 0) <= threshold)"))
+        profile.selectExpr("collect_list(struct(missing_ratio, n_missing)) AS columns")
+        .selectExpr("columns", f"explode({thresholds}) AS threshold")
+        .selectExpr("*", "filter(columns, c -> nvl(c.missing_ratio, 0) <= threshold) AS kept")
         .selectExpr(
             "threshold",
             "bigint(size(columns) - size(kept)) AS n_dropped",
             "bigint(size(kept)) AS n_kept",
             "aggregate(kept, 0L, (total, c) -> total + c.n_missing) AS cells_to_fill",
         )
-        .withColumn("reason", reason)
+        .selectExpr("*", f"{_say(wording, 'n_dropped', 'n_kept', 'cells_to_fill')} AS reason")
     )
 
 
@@ -73,16 +75,17 @@ def recommend_scaling(
 
     A single far outlier would squeeze all other values into a corner of a min-max scale.
     """
-    farthest = F.expr("greatest(max - mean, mean - min)")
+    has_outliers = f"greatest(max - mean, mean - min) > stddev * {literal(deviations)}"
     limit = f"{deviations:g} standard deviations"
-    rules = [
-        (F.col("column_name").rlike(identifier_name), NONE, "it is named like an identifier"),
-        (F.expr("n = 0"), NONE, "it has no values"),
-        (F.expr("min = max"), NONE, "all its values are equal"),
-        (F.expr("min >= 0 AND max <= 1"), NONE, "it already lies between 0 and 1"),
-        (farthest > F.col("stddev") * deviations, ZSCORE, f"it has outliers beyond {limit}"),
-    ]
-    return _advise(profile, rules, otherwise=(MINMAX, f"all its values lie within {limit}"))
+    return _advise(
+        profile,
+        _Rule(matches("column_name", identifier_name), NONE, _say("it is named like an identifier")),
+        _Rule("n = 0", NONE, _say("it has no values")),
+        _Rule("min = max", NONE, _say("all its values are equal")),
+        _Rule("min >= 0 AND max <= 1", NONE, _say("it already lies between 0 and 1")),
+        _Rule(has_outliers, ZSCORE, _say(f"it has outliers beyond {limit}")),
+        _Rule("true", MINMAX, _say(f"all its values lie within {limit}")),
+    )
 
 
 def recommend_dates(profile: DataFrame, min_ratio: float = 0.9) -> DataFrame:
@@ -91,51 +94,51 @@ def recommend_dates(profile: DataFrame, min_ratio: float = 0.9) -> DataFrame:
     ``name_hint`` tells whether the name suggests a date, but names mislead, so it decides nothing.
     ``duration_available`` is true in every row once two columns hold dates.
     """
-    ratio = F.col("parse_ratio")
-    share = F.format_string("%.1f%% of its values are dates", ratio * 100)
-    rules = [
-        (F.col("kind") == DATE, EXTRACT, "it has a date or timestamp type"),
-        (ratio >= min_ratio, EXTRACT, share),
-        (F.isnotnull(ratio), NONE, F.concat(F.lit("only "), share)),
-        (F.col("kind") == TEXT, NONE, "it has no values"),
-    ]
-    advice = _advise(profile, rules, otherwise=(NONE, "its type cannot hold dates"))
-    table = advice.agg(
-        F.collect_list(F.struct("*")).alias("columns"),
-        (F.count_if(F.col("action") == EXTRACT) >= 2).alias("duration_available"),
+    share = f"{min_ratio:.0%} of its values are dates"
+    advice = _advise(
+        profile,
+        _Rule(f"kind = '{DATE}'", EXTRACT, _say("it has a date or timestamp type")),
+        _Rule(f"parse_ratio >= {literal(min_ratio)}", EXTRACT, _say(f"at least {share}")),
+        _Rule("isnotnull(parse_ratio)", NONE, _say(f"under {share}")),
+        _Rule(f"kind = '{TEXT}'", NONE, _say("it has no values")),
+        _Rule("true", NONE, _say("its type cannot hold dates")),
     )
-    return table.select(F.inline("columns"), "duration_available").select(
-        "column_name",
-        F.col("column_name").rlike(DATE_LIKE_NAME).alias("name_hint"),
-        "parse_ratio",
-        "action",
-        "duration_available",
-        "reason",
+    return (
+        advice.selectExpr(
+            "collect_list(struct(column_name, parse_ratio, action, reason)) AS columns",
+            f"count_if(action = '{EXTRACT}') >= 2 AS duration_available",
+        )
+        .selectExpr("inline(columns)", "duration_available")
+        .selectExpr(
+            "column_name",
+            f"{matches('column_name', DATE_LIKE_NAME)} AS name_hint",
+            "parse_ratio",
+            "action",
+            "duration_available",
+            "reason",
+        )
     )
 
 
 def recommend_text(profile: DataFrame) -> DataFrame:
     """From a text profile: ``drop_nulls``, ``strip``, ``both`` or ``none``."""
-    has_nulls, has_others = F.col("n_null") > 0, F.col("n_non_alpha") > 0
     wording = "%d rows are null and %d hold characters that are not kept"
-    reason = F.format_string(wording, "n_null", "n_non_alpha")
-    rules = [
-        (has_nulls & has_others, BOTH, reason),
-        (has_nulls, DROP_NULLS, reason),
-        (has_others, STRIP, reason),
-    ]
-    return _advise(profile, rules, otherwise=(NONE, "it is complete and clean"))
-
-
-def _advise(
-    profile: DataFrame,
-    rules: Sequence[tuple[Column, str, Column | str]],
-    otherwise: tuple[str, str],
-) -> DataFrame:
-    """Add the action and the reason of the first rule whose condition holds."""
-    actions = [F.when(condition, action) for condition, action, _ in rules]
-    reasons = [F.when(condition, reason) for condition, _, reason in rules]
-    last_action, last_reason = map(F.lit, otherwise)
-    return profile.withColumns(
-        {"action": F.coalesce(*actions, last_action), "reason": F.coalesce(*reasons, last_reason)}
+    counts = _say(wording, "n_null", "n_non_alpha")
+    return _advise(
+        profile,
+        _Rule("n_null > 0 AND n_non_alpha > 0", BOTH, counts),
+        _Rule("n_null > 0", DROP_NULLS, counts),
+        _Rule("n_non_alpha > 0", STRIP, counts),
+        _Rule("true", NONE, _say("it is complete and clean")),
     )
+
+
+def _say(wording: str, *figures: Sql) -> Sql:
+    return f"format_string({', '.join([literal(wording), *figures])})" if figures else literal(wording)
+
+
+def _advise(profile: DataFrame, *rules: _Rule) -> DataFrame:
+    """Add the action and the reason of the first rule whose condition holds."""
+    action = case((rule.condition, literal(rule.action)) for rule in rules)
+    reason = case((rule.condition, rule.reason) for rule in rules)
+    return profile.selectExpr("*", f"{action} AS action", f"{reason} AS reason")

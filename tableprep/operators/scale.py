@@ -7,12 +7,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tableprep.functions.columns import NUMERIC, add_columns, fields_named, keep_columns, name_list
+from pyspark.sql import DataFrame, functions as F
+
+from tableprep.functions.columns import (
+    NUMERIC,
+    add_columns,
+    fields_named,
+    keep_columns,
+    name_list,
+    require_unused,
+)
 from tableprep.functions.missing import finite, present
 from tableprep.functions.scaling import MINMAX, ZSCORE, Scaler
+from tableprep.functions.sql import Sql, literal
 from tableprep.operators.profile import profile_numeric
 from tableprep.report import Report
 
@@ -47,14 +54,12 @@ class FittedScale:
         """Add ``normalized_<column>``. Values outside the fitted range are not clipped."""
         return add_columns(df, {scaled_name(name): self.scaled(df, name) for name in self.scalers})
 
-    def scaled(self, df: DataFrame, name: str) -> Column:
+    def scaled(self, df: DataFrame, name: str) -> Sql:
         """One column's scaled value; null throughout if there was nothing to fit on."""
         (field,) = fields_named(df.schema, name, NUMERIC)
-        scaler, statistics = self.scalers[name], self.statistics[name]
-        if statistics["min"] is None:
-            return F.lit(None).cast("double")
-        origin, unit = scaler.origin_and_unit(statistics)
-        return scaler.scale(finite(field), F.lit(origin), F.lit(unit or 0.0))
+        scaler = self.scalers[name]
+        statistics = {key: f"double({literal(x)})" for key, x in self.statistics[name].items()}
+        return scaler.scale(finite(field), *scaler.origin_and_unit(statistics))
 
 
 def fit_scale(df: DataFrame, methods: Mapping[str, str | Scaler]) -> FittedScale:
@@ -92,10 +97,11 @@ def to_vector(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
     """Add ``<column>_vector``, an MLlib vector of length one; null where the value is missing."""
     vectors = {}
     for field in fields_named(df.schema, columns, NUMERIC):
-        number = present(field).cast("double")
+        number = F.expr(f"double({present(field)})")
         vector = array_to_vector(F.array(number))
         vectors[f"{field.name}_vector"] = F.when(F.isnotnull(number), vector)
-    return add_columns(df, vectors)
+    require_unused(df.schema, vectors)
+    return df.withColumns(vectors)
 
 
 def _scale_one(df: DataFrame, name: str, scaler: Scaler, output: str | None) -> DataFrame:

@@ -2,20 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tableprep.functions.columns import (
-    NUMERIC,
-    TEXT,
-    column,
-    fields_named,
-    fields_of_kind,
-    keep_columns,
-    quoted,
-)
+from pyspark.sql import DataFrame, functions as F, types as T
+
+from tableprep.functions.columns import NUMERIC, TEXT, fields_named, fields_of_kind, keep_columns
 from tableprep.functions.missing import is_missing
+from tableprep.functions.sql import quoted
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, has_other_characters
 
 
@@ -38,7 +29,7 @@ def filter_missing(df: DataFrame, name: str) -> DataFrame:
 def filter_non_alpha(df: DataFrame, name: str, keep: str = ASCII_LETTERS_AND_SPACE) -> DataFrame:
     """Keep the rows whose text holds a character that stripping would delete."""
     fields_named(df.schema, name, TEXT)
-    return df.where(has_other_characters(column(name), keep))
+    return df.where(has_other_characters(quoted(name), keep))
 
 
 def preview(
@@ -53,18 +44,12 @@ def preview(
     the table is never sorted. Without it any rows may be shown.
     """
     shown = [quoted(field.name) for field in fields_named(df.schema, columns or df.columns)]
-    order = [quoted(field.name) for field in fields_named(df.schema, order_by)] or [F.lit(0)]
-    entry = F.struct(F.struct(*order).alias("place"), F.struct(*shown).alias("row"))
-    in_order = F.array_sort(
-        F.collect_list(entry),
-        lambda a, b: F.when(a.place < b.place, -1).when(a.place > b.place, 1).otherwise(0),
-    )
-    return (
-        df.orderBy(*order)
-        .limit(rows)
-        .select(F.posexplode(in_order))
-        .select((F.col("pos") + 1).alias("row_no"), "col.row.*")
-    )
+    order = [quoted(field.name) for field in fields_named(df.schema, order_by)]
+    entry = f"struct(struct({', '.join(order)}) AS place, struct({', '.join(shown)}) AS row)"
+    by_place = "(a, b) -> CASE WHEN a.place < b.place THEN -1 ELSE int(a.place > b.place) END"
+    first = (df.orderBy(*order) if order else df).limit(rows)
+    numbered = first.selectExpr(f"posexplode(array_sort(collect_list({entry}), {by_place}))")
+    return numbered.selectExpr("pos + 1 AS row_no", "col.row.*")
 
 
 def conform(df: DataFrame, schema: T.StructType, added: Mapping[str, str] | None = None) -> DataFrame:
@@ -74,4 +59,4 @@ def conform(df: DataFrame, schema: T.StructType, added: Mapping[str, str] | None
     """
     layout = {field.name: field.dataType for field in schema} | dict(added or {})
     absent = {name: F.lit(None).cast(layout[name]) for name in layout if name not in df.columns}
-    return keep_columns(df.withColumns(absent), layout)
+    return keep_columns(df.withColumns(absent) if absent else df, layout)

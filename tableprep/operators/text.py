@@ -2,20 +2,17 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tableprep.functions.columns import (
     TEXT,
     add_columns,
-    column,
     fields_named,
-    quoted,
+    replace_columns,
     require_option,
 )
+from tableprep.functions.sql import Sql, quoted
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, strip
 
 DROP_NULLS = "drop_nulls"
@@ -44,7 +41,7 @@ def clean_text_columns(
     Empty text is not null, so a value that is stripped to nothing keeps its row.
     """
     stays, stripped = _compile(df, operations, keep)
-    return df.where(stays).withColumns(stripped)
+    return replace_columns(df.where(stays), stripped)
 
 
 def clean_or_set_aside(
@@ -55,10 +52,9 @@ def clean_or_set_aside(
     The new column ``label`` tells ``cleaned`` rows from ``removed`` ones.
     """
     stays, stripped = _compile(df, operations, keep)
-    labelled = add_columns(df, {label: F.when(stays, "cleaned").otherwise("removed")})
-    return labelled.withColumns(
-        {name: F.when(stays, text).otherwise(column(name)) for name, text in stripped.items()}
-    )
+    labelled = add_columns(df, {label: f"if({stays}, 'cleaned', 'removed')"})
+    texts = {name: f"if({stays}, {text}, {quoted(name)})" for name, text in stripped.items()}
+    return replace_columns(labelled, texts)
 
 
 def clean_text(
@@ -71,7 +67,7 @@ def clean_text(
 def drop_null_rows(df: DataFrame, name: str) -> DataFrame:
     """Remove the rows in which a column of any type is null."""
     fields_named(df.schema, name)
-    return df.where(F.isnotnull(quoted(name)))
+    return df.where(f"isnotnull({quoted(name)})")
 
 
 def strip_non_alpha(df: DataFrame, name: str, keep: str = ASCII_LETTERS_AND_SPACE) -> DataFrame:
@@ -81,14 +77,14 @@ def strip_non_alpha(df: DataFrame, name: str, keep: str = ASCII_LETTERS_AND_SPAC
 
 def _compile(
     df: DataFrame, operations: Mapping[str, str], keep: str
-) -> tuple[Column, dict[str, Column]]:
+) -> tuple[Sql, dict[str, Sql]]:
     """The condition for a row to stay, and the stripped version of each column that gets one."""
     fields_named(df.schema, operations, TEXT)
     required, stripped = [], {}
     for name, operation in operations.items():
         require_option("text operation", operation, OPERATIONS)
         if operation != STRIP:
-            required.append(F.isnotnull(quoted(name)))
+            required.append(f"isnotnull({quoted(name)})")
         if operation != DROP_NULLS:
-            stripped[name] = strip(column(name), keep)
-    return reduce(and_, required, F.lit(True)), stripped
+            stripped[name] = strip(quoted(name), keep)
+    return " AND ".join(required) or "true", stripped

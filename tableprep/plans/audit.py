@@ -1,10 +1,10 @@
 """A log of every cell that a preparation changes, to tell invented values from observed ones."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tableprep.functions.columns import NUMERIC, column, fields_named, kind_of, quoted
+from tableprep.functions.columns import NUMERIC, add_columns, fields_named, kind_of
 from tableprep.functions.missing import is_missing
+from tableprep.functions.sql import Sql, array, literal, quoted
 from tableprep.functions.text import has_other_characters, strip
 from tableprep.functions.values import from_exact_text
 from tableprep.operators.impute import FittedFill
@@ -12,7 +12,9 @@ from tableprep.operators.text import DROP_NULLS, FittedText
 from tableprep.plans.preparation import Preparation
 from tableprep.report import Report
 
-_CHANGE = "column_name string, step string, old_text string, new_text string, new_number double"
+_CHANGE = (
+    "struct<column_name string, step string, old_text string, new_text string, new_number double>"
+)
 
 
 def change_log(df: DataFrame, preparation: Preparation, key: str) -> DataFrame:
@@ -29,10 +31,9 @@ def change_log(df: DataFrame, preparation: Preparation, key: str) -> DataFrame:
         elif isinstance(stage.fitted, FittedText):
             changes = _strips(stage.fitted)
         columns = {f"_change_{number}_{i}": change for i, change in enumerate(changes)}
-        df = stage.fitted.apply(df.withColumns(columns))
+        df = stage.fitted.apply(add_columns(df, columns))
         noted.extend(columns)
-    entries = F.array(*noted).cast(f"array<struct<{_CHANGE}>>")
-    return df.select(quoted(key), F.inline(entries)).where("step IS NOT NULL")
+    return df.selectExpr(quoted(key), f"inline({array(noted, _CHANGE)})").where("isnotnull(step)")
 
 
 def dropped_columns(df: DataFrame, preparation: Preparation) -> DataFrame:
@@ -41,34 +42,30 @@ def dropped_columns(df: DataFrame, preparation: Preparation) -> DataFrame:
     return Report("column_name string", rows).to_frame(df.sparkSession).coalesce(1)
 
 
-def _fills(df: DataFrame, fitted: FittedFill) -> list[Column]:
+def _fills(df: DataFrame, fitted: FittedFill) -> list[Sql]:
     changes = []
     for field in fields_named(df.schema, fitted.values):
         text = fitted.values[field.name]
         if kind_of(field.dataType) == NUMERIC:
             change = _change(field.name, "fill", new_number=from_exact_text(text, field.dataType))
         else:
-            change = _change(field.name, "fill", new_text=text)
-        changes.append(F.when(is_missing(field), change))
+            change = _change(field.name, "fill", new_text=literal(text))
+        changes.append(f"if({is_missing(field)}, {change}, NULL)")
     return changes
 
 
-def _strips(fitted: FittedText) -> list[Column]:
+def _strips(fitted: FittedText) -> list[Sql]:
     changes = []
     for name, operation in fitted.operations.items():
         if operation != DROP_NULLS:
-            text = column(name)
+            text = quoted(name)
             change = _change(name, "strip", old_text=text, new_text=strip(text, fitted.keep))
-            changes.append(F.when(has_other_characters(text, fitted.keep), change))
+            changes.append(f"if({has_other_characters(text, fitted.keep)}, {change}, NULL)")
     return changes
 
 
 def _change(
-    name: str,
-    step: str,
-    old_text: Column | None = None,
-    new_text: Column | str | None = None,
-    new_number: Column | None = None,
-) -> Column:
-    values = map(F.lit, (name, step, old_text, new_text, new_number))
-    return F.struct(*values).cast(f"struct<{_CHANGE}>")
+    name: str, step: str, old_text: Sql = "NULL", new_text: Sql = "NULL", new_number: Sql = "NULL"
+) -> Sql:
+    fields = ", ".join([literal(name), literal(step), old_text, new_text, new_number])
+    return f"CAST(struct({fields}) AS {_CHANGE})"

@@ -6,8 +6,7 @@ may arrive in any order, and the figures up to any month are derived from the st
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tableprep.functions.columns import NUMERIC, fields_named, keep_columns
 from tableprep.operators.profile import profile_numeric_with_gaps

@@ -8,8 +8,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from tableprep.functions.columns import NUMERIC, fields_named, kind_of, name_list
 from tableprep.operators.dates import FittedDates, FittedDuration

@@ -3,8 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from tableprep.functions.columns import DATE, fields_named, require_unused
 from tableprep.plans.audit import change_log, dropped_columns

@@ -2,11 +2,10 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, types as T
 
-from tableprep.functions.columns import DATE, NUMERIC, column, fields_named
+from tableprep.functions.columns import DATE, NUMERIC, fields_named
+from tableprep.functions.sql import Sql, array, literal, quoted
 from tableprep.functions.values import from_exact_text, to_exact_text
 from tableprep.operators.select import conform
 from tableprep.plans.preparation import fit_once
@@ -52,14 +51,14 @@ def _split_by_arrival(
     updates: DataFrame, arrival: T.StructField, after: str | None, portions: int
 ) -> Iterator[tuple[DataFrame, str]]:
     """Cut what arrived after a time into portions of similar size, each with its last time."""
-    time, data_type = column(arrival.name), arrival.dataType
+    time, data_type = quoted(arrival.name), arrival.dataType
 
-    def later_than(text: str | None) -> DataFrame:
-        return updates if text is None else updates.where(time > from_exact_text(text, data_type))
+    def arrived_by(text: str | None) -> Sql:
+        return "false" if text is None else f"{time} <= {from_exact_text(text, data_type)}"
 
-    shares = [number / portions for number in range(1, portions + 1)]
-    ends = F.array_append(F.percentile_approx(time, shares, 100 * portions), F.max(time))
-    texts = F.transform(F.array_distinct(ends), lambda end: to_exact_text(end, data_type))
-    for end in later_than(after).agg(texts).first()[0] or []:
-        yield later_than(after).where(time <= from_exact_text(end, data_type)), end
+    shares = array((literal(number / portions) for number in range(1, portions + 1)), "double")
+    ends = f"array_union(percentile_approx({time}, {shares}, {100 * portions}), array(max({time})))"
+    as_text = f"transform({ends}, end -> {to_exact_text('end', data_type)})"
+    for end in updates.where(f"NOT {arrived_by(after)}").selectExpr(as_text).first()[0] or []:
+        yield updates.where(f"{arrived_by(end)} AND NOT {arrived_by(after)}"), end
         after = end

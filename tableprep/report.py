@@ -4,11 +4,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tableprep.functions.columns import quoted
+from tableprep.functions.sql import quoted
 
 _MAX_CELL_WIDTH = 80
 

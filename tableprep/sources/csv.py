@@ -7,9 +7,7 @@ A big export may also come as a folder ``file_name=<name>`` of parts, each with
 are then attributed to that name.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from tableprep.functions.columns import keep_columns

@@ -2,8 +2,7 @@
 
 import csv
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tableprep.sources.locations import Location, PathLike
 

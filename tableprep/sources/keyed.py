@@ -9,10 +9,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tableprep.functions.columns import keep_columns, quoted
+from tableprep.functions.columns import keep_columns
+from tableprep.functions.sql import quoted
 from tableprep.sources.locations import PathLike
 from tableprep.sources.versions import MAIN_TABLE, Version, VersionedFolder
 

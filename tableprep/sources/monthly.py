@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tableprep.functions.columns import DATE, add_columns, column, fields_named
+from tableprep.functions.columns import DATE, add_columns, fields_named
+from tableprep.functions.sql import quoted
 from tableprep.sources.locations import Location, PathLike, scratch_folder
 
 MONTH = "month"
@@ -35,7 +34,7 @@ def write_months(
     """
     fields_named(df.schema, time_column, DATE)
     target = Location(df.sparkSession, folder)
-    dated = add_columns(df, {MONTH: F.trunc(column(time_column).cast("date"), "month")})
+    dated = add_columns(df, {MONTH: f"trunc(date({quoted(time_column)}), 'month')"})
     label = F.coalesce(F.col(MONTH).cast("string"), F.lit(_NO_MONTH))
     done = stored_months(df.sparkSession, target)
     pending = dated.where(~label.isin(done)) if done else dated

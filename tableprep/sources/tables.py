@@ -1,7 +1,6 @@
 """Reading the tables of a data folder, each stored as a file or a folder ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -15,8 +15,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from tableprep.functions.columns import keep_columns
 from tableprep.sources.locations import Location, OwnFolder, PathLike
@@ -39,7 +38,9 @@ class Version:
         self, df: DataFrame, name: str = MAIN_TABLE, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Add a table to a version that is being published, and return it as stored."""
-        df.write.parquet((self.location / name).path, partitionBy=list(partition_by) or None)
+        # Parquet cannot hold rows without columns, which remain when every column was dropped.
+        storable = df if df.columns else df.selectExpr("true AS _row")
+        storable.write.parquet((self.location / name).path, partitionBy=list(partition_by) or None)
         self.schemas[name] = df.schema.jsonValue()
         return self.read(name)
 

@@ -7,12 +7,12 @@ counts by the difference between their old and new flags.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tableprep.functions.columns import fields_named, quoted
+from tableprep.functions.columns import aggregate, fields_named
 from tableprep.functions.missing import DEFAULT_THRESHOLD, is_missing, require_threshold
+from tableprep.functions.sql import array, quoted
 from tableprep.operators.aggregate import aggregate_columns
 from tableprep.operators.recommend import recommend_imputation
 from tableprep.sources.keyed import KeyedTable
@@ -44,10 +44,12 @@ def start_catalogue_profile(
     table = KeyedTable(spark, Location(spark, output) / _CATALOGUE, key, version_order)
 
     def publish_profile(version: Version, counts: DataFrame) -> None:
-        totals = counts.groupBy("column_name").agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("n_missing").alias("n_missing")
-        )
-        profile = totals.withColumn("missing_ratio", F.try_divide("n_missing", "n_rows"))
+        totals = {
+            "n_rows": "sum(n_rows)",
+            "n_missing": "sum(n_missing)",
+            "missing_ratio": "try_divide(sum(n_missing), sum(n_rows))",
+        }
+        profile = aggregate(counts, totals, ["column_name"])
         version.write(recommend_imputation(profile, threshold), _PROFILE)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
@@ -76,19 +78,18 @@ def read_catalogue_profile(spark: SparkSession, output: PathLike) -> DataFrame:
 
 
 def _flags(rows: DataFrame, identity: Sequence[str], names: Sequence[str]) -> DataFrame:
-    gaps = F.array(*map(is_missing, fields_named(rows.schema, names)))
-    return rows.select(*map(quoted, identity), gaps.alias("_gaps"))
+    gaps = array(map(is_missing, fields_named(rows.schema, names)), "boolean")
+    return rows.selectExpr(*map(quoted, identity), f"{gaps} AS _gaps")
 
 
 def _weighted(flags: DataFrame, weight: int) -> DataFrame:
-    return flags.select("_gaps", F.lit(weight).alias("weight"))
+    return flags.selectExpr("_gaps", f"{weight} AS weight")
 
 
 def _count_gaps(flags: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add up weighted flags into ``n_rows`` and ``n_missing`` per column."""
-    rows = F.expr("nvl(sum(weight), 0)")
     sums = {
-        name: [rows, F.expr(f"nvl(sum(if(_gaps[{i}], weight, 0)), 0)")]
+        name: ["nvl(sum(weight), 0)", f"nvl(sum(if(_gaps[{i}], weight, 0)), 0)"]
         for i, name in enumerate(names)
     }
     counts = aggregate_columns(flags, sums, "total bigint, n_missing bigint")

@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableprep.functions.columns import (
     DATE,
     NUMERIC,
     SCALAR_KINDS,
-    column,
+    add_columns,
     fields_named,
     keep_columns,
-    quoted,
+    project,
 )
 from tableprep.functions.missing import DEFAULT_THRESHOLD, require_threshold
+from tableprep.functions.sql import quoted
 from tableprep.operators.modes import ValueCounter
 from tableprep.operators.profile import profile_numeric_with_gaps, with_sparse_flag
 from tableprep.sources.locations import PathLike
@@ -42,7 +42,7 @@ def start_daily_profile(
     require_threshold(threshold)
     fields_named(rows.schema, time_column, DATE)
     fields_named(rows.schema, columns, NUMERIC)
-    dated = rows.select(column(time_column).cast("date").alias(day_name), *map(quoted, columns))
+    dated = project(rows, {day_name: f"date({quoted(time_column)})"} | {c: quoted(c) for c in columns})
     profile = with_sparse_flag(profile_numeric_with_gaps(dated, by=day_name), threshold)
     figures = ["column_name", "n_rows", "n_missing", "missing_ratio", "mean", "min", "max", "sparse"]
     published = summaries(rows.sparkSession, output)
@@ -63,13 +63,13 @@ def start_column_modes(
     either the previous one or a value that the batch touched: the rest of the state is never read.
     """
     fields = fields_named(rows.schema, columns, *SCALAR_KINDS)
-    marked = rows.withColumn("_every_row", F.lit(True))
+    marked = add_columns(rows, {"_every_row": "true"})
     every_row = marked.schema["_every_row"]
     counter = ValueCounter([every_row, *fields])
-    summary = [counter.mode_count(every_row).alias("n_rows")]
+    summary = {"n_rows": counter.mode_count(every_row)}
     for field in fields:
-        summary.append(counter.mode(field).alias(field.name))
-        summary.append(counter.mode_count(field).alias(f"{field.name}_count"))
+        summary[field.name] = counter.mode(field)
+        summary[f"{field.name}_count"] = counter.mode_count(field)
     published = summaries(rows.sparkSession, output)
 
     def publish(touched: DataFrame, batch: int) -> None:
@@ -77,7 +77,7 @@ def start_column_modes(
         candidates = touched.unionByName(previous.read(_LEADERS)) if previous else touched
         with published.publishing(batch=batch) as version:
             leaders = version.write(counter.best(candidates), _LEADERS)
-            version.write(leaders.agg(*summary))
+            version.write(project(leaders, summary))
 
     with state_on_disk(rows.sparkSession):
         return for_each_batch(counter.count(marked), output, interval, publish, "update")
