@@ -4,8 +4,10 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import tables
 
@@ -34,6 +36,33 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a table from a schema in DDL form and its rows. A lone value stands for a row."""
+
+    def build(ddl: str, *rows: object) -> DataFrame:
+        schema = T.StructType.fromDDL(ddl)
+        tuples = (row if isinstance(row, tuple) else (row,) for row in rows)
+        records = [dict(zip(schema.names, row, strict=True)) for row in tuples]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return build
+
+
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     """Gives the folder of a scale, such as ``sf0.01``, or of a variant of the smallest tables."""
