@@ -4,20 +4,26 @@ Inference, validation and loading share these rules, so a value that inference a
 always loads as that type. Fields are never trimmed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
-from tableprep.functions.dates import parse_day
+from tableprep.functions.dates import parse_date_text, parse_day
 from tableprep.functions.sql import Sql, case, literal, matches
 
 # Spark's CSV parser expects a backslash before an inner quote unless told that quotes are doubled.
-RFC_4180 = {"escape": '"'}
+# Without the second option it would take a NUL character before a quote for an escape.
+RFC_4180 = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _INTEGER = r"\A[-+]?\d+\z"
 _DECIMAL = r"\A(?:[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?|NaN)\z"
+_BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 # The types that inference tries, narrowest first. A set of them is held as a bit mask.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
+NUMBERS_AND_DATES = ("int", "bigint", "double", "date")
+INFERABLE_TYPES = (*NUMBERS_AND_DATES, "timestamp_ntz", "boolean")
+_TYPE_BITS = {name: 1 << place for place, name in enumerate(INFERABLE_TYPES)}
 
 
 def field_name(position: int) -> str:
@@ -41,6 +47,8 @@ def parse_field(text: Sql, data_type: T.DataType) -> Sql:
         return text
     if isinstance(data_type, T.DateType):
         return parse_day(text)
+    if isinstance(data_type, T.TimestampNTZType):
+        return parse_date_text(text)
     value = f"try_cast({text} AS {data_type.simpleString()})"
     if isinstance(data_type, T.NumericType):
         shape = _INTEGER if isinstance(data_type, T.IntegralType) else _DECIMAL
@@ -48,8 +56,8 @@ def parse_field(text: Sql, data_type: T.DataType) -> Sql:
     return value
 
 
-def fitting_types(text: Sql) -> Sql:
-    """The mask of the types that a field fits, null for null. ``bit_and`` combines masks."""
+def fitting_types(text: Sql, candidates: Sequence[str] = INFERABLE_TYPES) -> Sql:
+    """The mask of the candidates that a field fits, null for null. ``bit_and`` combines masks."""
     whole = f"try_cast({text} AS bigint)"
     is_int = f"octet_length({text}) <= 9 OR {whole} BETWEEN {-(2**31)} AND {2**31 - 1}"
     integer_types = [
@@ -60,9 +68,11 @@ def fitting_types(text: Sql) -> Sql:
         (f"isnull({text})", "NULL"),
         (matches(text, _INTEGER), case(integer_types, _mask("double"))),
         (matches(text, _DECIMAL), _mask("double")),
-        (f"isnotnull({parse_day(text)})", _mask("date")),
+        (f"isnotnull({parse_day(text)})", _mask("date", "timestamp_ntz")),
+        (f"isnotnull({parse_date_text(text)})", _mask("timestamp_ntz")),
+        (matches(text, _BOOLEAN), _mask("boolean")),
     ]
-    return case(shapes, _mask())
+    return f"({case(shapes, _mask())} & {_mask(*candidates)})"
 
 
 def narrowest_type(mask: Sql) -> Sql:

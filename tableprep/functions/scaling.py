@@ -37,7 +37,7 @@ class Scaler:
         return method if isinstance(method, Scaler) else cls(method)
 
     def origin_and_unit(self, statistics: Mapping[str, Sql]) -> tuple[Sql, Sql]:
-        """Derive both from ``min``, ``max``, ``mean`` and ``stddev``; null if there are no values."""
+        """Derive both from ``min``, ``max``, ``mean`` and ``stddev``; null without values."""
         low, high = statistics["min"], statistics["max"]
         if self.method == ZSCORE:
             return statistics["mean"], f"if({low} = {high}, 0, {statistics['stddev']})"

@@ -26,7 +26,7 @@ def recommend_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns of the film runs and of the reviews hold dates, whatever their names suggest."""
+    """Which columns of the film runs and the reviews hold dates, whatever their names suggest."""
 
     def advise(table: str) -> DataFrame:
         dates = profile.profile_dates(read_table(spark, data_dir, table))

@@ -75,7 +75,7 @@ def date_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday or weekend, where the weekend is Saturday and Sunday, and where it starts on Friday."""
+    """Weekday or weekend, for a Saturday-Sunday and for a Friday-Saturday weekend."""
     screenings = read_table(spark, data_dir, "screenings").select("screening_id", "starts_at")
     labelled = dates.date_day_type(screenings, "starts_at")
     return dates.date_day_type(labelled, "starts_at", FRIDAY_SATURDAY, "starts_at_weekday_fri_sat")

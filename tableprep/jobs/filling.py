@@ -17,7 +17,9 @@ def drop_sparse_columns(
 ) -> DataFrame:
     """Store the questionnaires without their mostly unanswered questions; list what was stored."""
     narrower = impute.drop_sparse_columns(read_table(spark, data_dir, "viewer_surveys"))
-    stored = VersionedFolder(spark, output_folder(spark, output, "questionnaires")).publish(narrower)
+    stored = VersionedFolder(
+        spark, output_folder(spark, output, "questionnaires")
+    ).publish(narrower)
     place = F.array_position(F.lit(stored.columns), F.col("column_name"))
     return profile_missing(stored).select(
         "column_name",

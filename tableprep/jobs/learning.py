@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.models.category_fill import CategoryFill
 from tableprep.models.chained_fill import ChainedFill
-from tableprep.models.column_advice import ColumnAdviser
+from tableprep.models.column_advice import ColumnAdviser, describe_columns
 from tableprep.models.numeric_fill import NumericFill
 from tableprep.sources.locations import cached
 from tableprep.sources.tables import read_table
@@ -44,6 +44,12 @@ def learned_column_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return advised.select("choice_id", "chosen_step", "advised_step")
 
 
+def learned_table_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step that analysts would likely choose for each column of the film runs."""
+    adviser = ColumnAdviser.fit(read_table(spark, data_dir, "column_choices"))
+    return adviser.advise(describe_columns(read_table(spark, data_dir, "film_runs")))
+
+
 def _split(df: DataFrame, time_column: str) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col(time_column).cast("date") < END_OF_TRAINING
     return df.where(is_earlier), df.where(~is_earlier)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableprep.functions.csv_fields import NUMBERS_AND_DATES
 from tableprep.jobs.schemas import FILMS, STRICT_FILMS
 from tableprep.operators import csv_records
 from tableprep.sources import csv, csv_archive
@@ -40,10 +41,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "film_csv_lines")
     header = csv_archive.first_header(archive)
     records = csv_records.split_lines(csv_archive.data_lines(archive), len(header))
-    return csv_records.infer_types(records, header)
+    return csv_records.infer_types(records, header, NUMBERS_AND_DATES)
 
 
 def csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's column types beside the folder's, to find the exports that spoil a column."""
     lines = csv_archive.data_lines(read_table(spark, data_dir, "film_csv_lines"))
-    return csv_records.type_drift(csv_records.split_lines(lines, len(FILMS)), len(FILMS))
+    records = csv_records.split_lines(lines, len(FILMS))
+    return csv_records.type_drift(records, len(FILMS), NUMBERS_AND_DATES)

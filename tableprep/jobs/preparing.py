@@ -143,7 +143,7 @@ def preparation_audit(
 def fit_preparation_state(
     spark: SparkSession, data_dir: str, *, output: PathLike | None = None
 ) -> DataFrame:
-    """Fit and save the catalogue's drop decisions, fill values and statistics; show them as loaded."""
+    """Save the catalogue's drop decisions, fill values and statistics, and show them as loaded."""
     films = read_table(spark, data_dir, "films")
     figures = select_numeric(films).drop("film_id").columns
     folder = output_folder(spark, output, "film_state")

@@ -76,7 +76,7 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_numeric_profile(
     spark: SparkSession, data_dir: str, *, output: PathLike | None = None
 ) -> DataFrame:
-    """File the reports by month of arrival, and add the months not yet counted to a stored profile."""
+    """File the reports by month of arrival, and add the uncounted months to a stored profile."""
     columns = [*SCREENING_FIGURES, "booking_fee"]
     folder = output_folder(spark, output, "running_profile")
     reports = read_table(spark, data_dir, "screenings").select("reported_at", *columns)

@@ -23,7 +23,7 @@ END_OF_HISTORY = date(2024, 1, 1)
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, *, output: PathLike | None = None
 ) -> DataFrame:
-    """Append the valid rows of arriving exports to a typed table, and quarantine the other lines."""
+    """Append the valid rows of arriving exports to a typed table; quarantine the rest."""
     folder = output_folder(spark, output, "ingested_films")
     exports = film_exports(spark, data_dir, folder)
     start_csv_ingest(spark, exports, schemas.STRICT_FILMS, folder).awaitTermination()

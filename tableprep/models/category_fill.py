@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from tableprep.functions.columns import (
     BOOLEAN,
@@ -17,8 +17,8 @@ from tableprep.functions.columns import (
     kind_of,
 )
 from tableprep.functions.missing import finite
-from tableprep.functions.sql import array, literal, quoted
-from tableprep.models.token_classifier import TokenClassifier
+from tableprep.functions.sql import Sql, array, literal, quoted
+from tableprep.models.token_classifier import TokenClassifier, token
 from tableprep.operators.profile import profile_numeric
 from tableprep.operators.text import drop_null_rows
 from tableprep.report import Report
@@ -49,15 +49,15 @@ class CategoryFill:
         return cls(target, features, numbers, classifier)
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Add ``predicted_<target>`` for every row, and ``filled_<target>``, which uses it in gaps."""
+        """Add ``predicted_<target>``, and ``filled_<target>``, which uses it in the gaps."""
         predicted = f"predicted_{self.target}"
         scored = self.classifier.predict(df, _tokens(df, self.features, self.numbers), predicted)
         filled = f"coalesce({quoted(self.target)}, {quoted(predicted)})"
         return add_columns(scored, {f"filled_{self.target}": filled})
 
 
-def _tokens(df: DataFrame, features: Sequence[str], numbers: Report) -> Column:
-    """One token ``<position>=<coarse value>`` for each feature that the row has."""
+def _tokens(df: DataFrame, features: Sequence[str], numbers: Report) -> Sql:
+    """One token per feature, made of its position and its coarse value."""
     statistics = numbers.by_column()
     tokens = []
     for position, field in enumerate(fields_named(df.schema, features)):
@@ -72,7 +72,5 @@ def _tokens(df: DataFrame, features: Sequence[str], numbers: Report) -> Column:
             value = f"width_bucket({finite(field)}, {low}, {high}, {bins})"
         elif kind == DATE:
             value = f"weekday({value})"
-        elif kind == TEXT:
-            value = f"nvl2({value}, xxhash64({value}), NULL)"
-        tokens.append(f"'{position}=' || string({value})")
-    return F.array_compact(F.expr(array(tokens, "string")))
+        tokens.append(token(literal(position), value))
+    return array(tokens, "bigint")

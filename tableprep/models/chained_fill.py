@@ -17,21 +17,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tableprep.functions.columns import (
+    DATE,
     NUMERIC,
     fields_named,
     fields_of_kind,
+    kind_of,
     project,
     replace_columns,
 )
 from tableprep.functions.missing import finite, present
-from tableprep.functions.sql import Sql, array, clamp, literal
+from tableprep.functions.sql import Sql, array, clamp, literal, quoted
 from tableprep.functions.values import nearest_value
-from tableprep.models import chained_kernels
-from tableprep.models.chained_kernels import condense, cross_products, refill, to_lists, to_matrix
+from tableprep.models.kernels import condense, products_after_refill, refill, to_lists, to_matrix
+from tableprep.models.regression import add_up, regress
 from tableprep.operators.modes import fit_modes
 from tableprep.operators.profile import profile_numeric_with_gaps
 from tableprep.report import Report
@@ -39,11 +40,6 @@ from tableprep.sources.locations import materialize, scratch_folder, shared_fold
 
 log = logging.getLogger(__name__)
 
-# The kernels travel with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(chained_kernels)
-
-_RIDGE = 1e-3
-
 # Added before taking a logarithm, as a share of the mean, so that zero has one too.
 _LOG_OFFSET = 0.01
 
@@ -96,7 +92,7 @@ class ChainedFill:
         tolerance: float = 0.01,
         max_iterations: int = 30,
     ) -> "ChainedFill":
-        """Fit on all numeric columns that have values.
+        """Fit on all numeric columns that have values. Dates help to predict, but are not filled.
 
         The fills have settled once an iteration moves those of every column by less than
         ``tolerance`` of its standard deviation, as a root mean square on the regression's scale.
@@ -120,7 +116,7 @@ class ChainedFill:
                 settled = bool(history) and _largest_move(axes, products, movement) < tolerance
                 if settled or len(history) >= max_iterations:
                     break
-                history.append(np.array([_regress(products[j], j) for j in range(width)]))
+                history.append(np.array([regress(products[j], j) for j in range(width)]))
         if not settled:
             log.warning("the fills were still moving after %d iterations", len(history))
         return cls(axes, history, settled)
@@ -138,14 +134,20 @@ class ChainedFill:
         filled = {}
         for j, axis in enumerate(self.axes):
             field = df.schema[axis.name]
-            value = nearest_value(axis.decode(f"_estimates[{j}]"), field.dataType)
-            filled[axis.name] = f"coalesce({present(field)}, {value})"
+            if kind_of(field.dataType) == NUMERIC:
+                value = nearest_value(axis.decode(f"_estimates[{j}]"), field.dataType)
+                filled[axis.name] = f"coalesce({present(field)}, {value})"
         estimated = df.withColumn("_estimates", estimate(*_encode(df, self.axes)))
         return replace_columns(estimated, filled).drop("_estimates")
 
 
+def _number(field: T.StructField) -> Sql:
+    is_date = kind_of(field.dataType) == DATE
+    return f"double(year({quoted(field.name)}))" if is_date else finite(field)
+
+
 def _fit_axes(df: DataFrame) -> list[Axis]:
-    numbers = project(df, {f.name: finite(f) for f in fields_of_kind(df.schema, NUMERIC)})
+    numbers = project(df, {f.name: _number(f) for f in fields_of_kind(df.schema, NUMERIC, DATE)})
     profile = Report.collect(profile_numeric_with_gaps(numbers)).by_column()
     modes = fit_modes(numbers, numbers.columns)
     return [
@@ -165,8 +167,8 @@ def _fit_axes(df: DataFrame) -> list[Axis]:
 
 def _encode(df: DataFrame, axes: Sequence[Axis]) -> tuple[Column, Column]:
     """A row's values with gaps at the mode, followed by the constant 1, and its flags for gaps."""
-    fields = fields_named(df.schema, [axis.name for axis in axes], NUMERIC)
-    numbers = [finite(field) for field in fields]
+    fields = fields_named(df.schema, [axis.name for axis in axes], NUMERIC, DATE)
+    numbers = list(map(_number, fields))
     values = [
         axis.encode(f"coalesce({number}, {literal(axis.mode)})")
         for axis, number in zip(axes, numbers, strict=True)
@@ -178,22 +180,10 @@ def _encode(df: DataFrame, axes: Sequence[Axis]) -> tuple[Column, Column]:
 def _measure(
     condensed: DataFrame, width: int, history: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Add up the tasks' sums. Their number depends on the columns alone."""
-    kernel = partial(cross_products, width=width, history=history)
-    sums = condensed.mapInArrow(kernel, "cell bigint, amount double").groupBy("cell").sum("amount")
-    amounts = np.zeros(width * (width + 1) ** 2 + width)
-    cells, totals = sums.toArrow().columns
-    amounts[cells.to_numpy()] = totals.to_numpy()
-    return amounts[:-width].reshape(width, width + 1, width + 1), amounts[-width:]
-
-
-def _regress(products: np.ndarray, target: int) -> np.ndarray:
-    """Solve the ridge regression of one column on the others. The intercept is not penalized."""
-    others = np.delete(np.arange(len(products)), target)
-    penalty = np.full(len(others), _RIDGE * products[-1, -1])
-    penalty[-1] = 0
-    system = products[np.ix_(others, others)] + np.diag(penalty)
-    return np.insert(np.linalg.solve(system, products[others, target]), target, 0.0)
+    """For each column, the cross products for its regression, and how far its fills last moved."""
+    kernel = partial(products_after_refill, width=width, history=history)
+    sums = add_up(condensed, kernel, width * (width + 1) ** 2 + width)
+    return sums[:-width].reshape(width, width + 1, width + 1), sums[-width:]
 
 
 def _largest_move(axes: Sequence[Axis], products: np.ndarray, movement: np.ndarray) -> float:

@@ -5,14 +5,19 @@ A row describes one column of some table by ``column_name``, ``data_type`` and `
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
-from tableprep.functions.columns import fields_named
-from tableprep.models.token_classifier import TokenClassifier
+from tableprep.functions.columns import DATE, NUMERIC, TEXT, fields_named, fields_of_kind, kind_of
+from tableprep.functions.missing import present
+from tableprep.functions.sql import Sql, array, literal
+from tableprep.models.token_classifier import TokenClassifier, token
+from tableprep.operators.aggregate import aggregate_columns
 
 STEPS = ("dates", "text", "scale", "none")
 
 _WORD_BOUNDARY = r"[^\p{L}]+|(?<=\p{Ll})(?=\p{Lu})"
+_WORDS = r"\p{L}[\p{L}\p{M} ]*"
+_DIGIT = r"(?!\A0\.)\d"
 
 
 @dataclass(frozen=True)
@@ -33,24 +38,48 @@ class ColumnAdviser:
         return self.classifier.predict(columns, _tokens(), output).fillna("none", subset=output)
 
 
-def _tokens() -> Column:
-    """The type, the words of the name and the samples' shapes, the last two paired with the type.
+def describe_columns(df: DataFrame, samples: int = 5) -> DataFrame:
+    """Describe a table's numeric, text and date columns the way past choices describe theirs.
 
-    The pairing matters: five digits are an amount in a number, but a postcode in text.
+    Each sample is the value whose hash is smallest under some seed. That draws evenly from the
+    distinct values of the whole column in one scan, and gives the same values every time.
     """
-    data_type = F.coalesce("data_type", F.lit(""))
-    words = F.array_remove(F.split(F.coalesce("column_name", F.lit("")), _WORD_BOUNDARY), "")
-    samples = F.array_compact(F.coalesce("sample_values", F.array()))
-    return F.concat(
-        F.array(data_type),
-        F.transform(words, lambda word: F.concat(data_type, F.lit(" named "), F.lower(word))),
-        F.array_distinct(
-            F.transform(samples, lambda text: F.concat(data_type, F.lit(" like "), _shape(text)))
-        ),
-    )
-
-
-def _shape(text: Column) -> Column:
+    measures = {}
+    for field in fields_of_kind(df.schema, NUMERIC, TEXT, DATE):
+        value = present(field)
+        drawn = (
+            f"string(min_by({value}, {token(literal(seed), value)}))" for seed in range(samples)
+        )
+        measures[field.name] = [literal(_type_name(field.dataType)), array(drawn, "string")]
+    schema = "data_type string, sample_values array<string>"
+    return aggregate_columns(df, measures, schema).drop("n_rows")
+
+
+def _type_name(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.IntegralType):
+        return "int"
+    return {NUMERIC: "double", TEXT: "string", DATE: "date"}[kind_of(data_type)]
+
+
+def _tokens() -> Sql:
+    """The type and, paired with it, the name's words, its last word and the samples' shape.
+
+    The pairing matters: five digits are an amount in a number, but a postcode in text. The samples
+    of a column resemble each other, so they give one token between them rather than one vote each.
+    """
+    words = f"array_remove(split(nvl(column_name, ''), {literal(_WORD_BOUNDARY)}), '')"
+    shapes = f"array_sort(transform(array_compact(sample_values), text -> {_shape('text')}))"
+    middle_shape = f"get({shapes}, int(array_size(array_compact(sample_values)) div 2))"
+    single = [
+        token("data_type"),
+        token("data_type", "'ending in'", f"lower(try_element_at({words}, -1))"),
+        token("data_type", "'like'", middle_shape),
+    ]
+    word = token("data_type", "'named'", "lower(word)")
+    return f"{array(single, 'bigint')} || transform({words}, word -> {word})"
+
+
+def _shape(text: Sql) -> Sql:
     """Turn each run of words into ``a`` and each digit into ``9``, but for the 0 of a fraction."""
-    letters_merged = F.regexp_replace(text, r"\p{L}[\p{L}\p{M} ]*", "a")
-    return F.regexp_replace(letters_merged, r"(?!\A0\.)\d", "9")
+    words_merged = f"regexp_replace({text}, {literal(_WORDS)}, 'a')"
+    return f"regexp_replace({words_merged}, {literal(_DIGIT)}, '9')"

@@ -1,8 +1,8 @@
-"""The matrix arithmetic that chained filling runs inside tasks.
+"""The matrix arithmetic that the regressions run inside tasks.
 
-A block of rows is a matrix of standardized ``values``, whose last column is the constant 1, and a
-matrix of flags for the ``gaps`` in the other columns. A set of ``models`` is a matrix whose row j
-holds the weights that predict column j.
+In chained filling, a block of rows is a matrix of ``values``, whose last column is the constant 1,
+and a matrix of flags for the ``gaps`` in the other columns. A set of ``models`` is a matrix whose
+row j holds the weights that predict column j.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,6 +24,16 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def products_with_flags(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
+    """Cross products of the ``values`` with 0 in their gaps, their flags for gaps, and 1."""
+    products = np.zeros((2 * width + 1, 2 * width + 1))
+    for batch in batches:
+        values = to_matrix(batch["values"], width)
+        rows = np.column_stack([np.nan_to_num(values), np.isnan(values), np.ones(len(values))])
+        products += rows.T @ rows
+    return products
+
+
 def refill(values: np.ndarray, gaps: np.ndarray, history: Sequence[np.ndarray]) -> np.ndarray:
     """Run each set of models in turn, predicting every gap from the row as filled so far."""
     values = values.copy()
@@ -48,10 +58,10 @@ def condense(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         yield _as_batch(*_condense_block(values, gaps))
 
 
-def cross_products(
+def products_after_refill(
     batches: Iterator[pa.RecordBatch], width: int, history: Sequence[np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """A task's sums, as ``cell`` and ``amount``.
+) -> np.ndarray:
+    """A task's sums after all models so far, in one flat array.
 
     First, for each column, the cross products of the rows in which it was observed. Then, for each
     column, the squared distance by which the last set of models moved its fills.
@@ -65,8 +75,7 @@ def cross_products(
         for j in range(width):
             observed = after[~gaps[:, j]]
             products[j] += observed.T @ observed
-    amounts = np.concatenate([products.ravel(), movement])
-    yield pa.record_batch({"cell": np.arange(len(amounts)), "amount": amounts})
+    return np.concatenate([products.ravel(), movement])
 
 
 def _condense_block(values: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

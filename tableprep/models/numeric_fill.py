@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, functions as F, types as T
+import numpy as np
+from pyspark.sql import DataFrame, types as T
 
 from tableprep.functions.columns import (
     DATE,
@@ -21,50 +22,50 @@ from tableprep.functions.missing import finite, present
 from tableprep.functions.sql import Sql, array, clamp, literal, quoted
 from tableprep.functions.text import parse_count
 from tableprep.functions.values import nearest_value
-from tableprep.operators.profile import profile_numeric
-from tableprep.report import Report
+from tableprep.models.kernels import products_with_flags
+from tableprep.models.regression import add_up, regress
 
-_RIDGE = 1e-3
+
+class Effect(NamedTuple):
+    """What a feature adds to the estimate: ``slope`` times its magnitude, or ``in_gap``."""
+
+    slope: float
+    in_gap: float
 
 
 @dataclass(frozen=True)
 class NumericFill:
     """A ridge regression between logarithms, which suits amounts with long tails.
 
-    Each feature enters twice: as its distance from the training mean, which is 0 in a gap, and as a
-    flag for the gap. Features and estimates are held within the ranges seen in training.
+    A gap counts as the feature's mean, plus whatever such gaps went with in training. Estimates are
+    held within the range of the training amounts, which is None if there were none.
     """
 
     target: str
-    statistics: dict[str, dict]
-    features: list[str]
-    intercept: float | None
-    weights: list[float]
+    seen_range: tuple[float, float] | None
+    intercept: float
+    effects: dict[str, Effect]
 
     @classmethod
     def fit(cls, df: DataFrame, target: str, exclude: Sequence[str] = ()) -> "NumericFill":
-        """Learn from the rows whose target is at least 0.
-
-        One scan profiles the features and one sums up the normal equations; nothing iterates.
-        """
-        (target_field,) = fields_named(df.schema, target, NUMERIC)
+        """Learn from the rows whose target is at least 0. Their features are scanned once."""
+        (amount,) = fields_named(df.schema, target, NUMERIC)
         fields_named(df.schema, exclude)
-        fields = [f for f in fields_of_kind(df.schema, NUMERIC, DATE, TEXT) if f.name not in exclude]
-        known = df.where(f"{finite(target_field)} >= 0")
-        magnitudes = project(known, {field.name: _magnitude(field) for field in fields})
-        statistics = Report.collect(profile_numeric(magnitudes)).by_column()
-        features = [f.name for f in fields if f.name != target and statistics[f.name]["stddev"]]
-        if not features or not statistics[target]["stddev"]:
-            return cls(target, statistics, [], statistics[target]["mean"], [])
-
-        inputs = [x for name in features for x in _inputs(quoted(name), statistics[name])]
-        vector = array_to_vector(F.expr(array(inputs, "double")))
-        examples = magnitudes.select(vector, quoted(target)).toDF("features", "label")
-        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-        return cls(target, statistics, features, model.intercept, model.coefficients.tolist())
+        known = df.where(f"{finite(amount)} >= 0")
+        low, high = known.selectExpr(f"min({finite(amount)})", f"max({finite(amount)})").first()
+        if low is None:
+            return cls(target, None, 0.0, {})
+
+        usable = fields_of_kind(df.schema, NUMERIC, DATE, TEXT)
+        features = [field for field in usable if field.name not in (target, *exclude)]
+        rows = project(known, {"values": array(map(_magnitude, [*features, amount]), "double")})
+        intercept, effects = _solve(rows, len(features))
+        return cls(
+            target, (low, high), intercept, {f.name: effects[i] for i, f in enumerate(features)}
+        )
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Add ``predicted_<target>`` for every row, and ``filled_<target>``, which uses it in gaps."""
+        """Add ``predicted_<target>``, and ``filled_<target>``, which uses it in the gaps."""
         (field,) = fields_named(df.schema, self.target, NUMERIC)
         predicted = f"predicted_{self.target}"
         filled = f"coalesce({present(field)}, {nearest_value(quoted(predicted), field.dataType)})"
@@ -72,14 +73,13 @@ class NumericFill:
         return add_columns(scored, {f"filled_{self.target}": filled})
 
     def _prediction(self, df: DataFrame) -> Sql:
-        if self.intercept is None:
+        if self.seen_range is None:
             return "double(NULL)"
-        fields = fields_named(df.schema, self.features)
-        inputs = [x for f in fields for x in _inputs(_magnitude(f), self.statistics[f.name])]
-        terms = (f"{x} * {literal(weight)}" for x, weight in zip(inputs, self.weights, strict=True))
-        estimate = " + ".join([literal(self.intercept), *terms])
-        seen = self.statistics[self.target]
-        return f"expm1({clamp(estimate, seen['min'], seen['max'])})"
+        terms = [literal(self.intercept)]
+        for field in fields_named(df.schema, self.effects):
+            slope, in_gap = map(literal, self.effects[field.name])
+            terms.append(f"coalesce({_magnitude(field)} * {slope}, {in_gap})")
+        return clamp(f"expm1({' + '.join(terms)})", *self.seen_range)
 
 
 def _magnitude(field: T.StructField) -> Sql:
@@ -89,10 +89,19 @@ def _magnitude(field: T.StructField) -> Sql:
         return f"double(year({value}))"
     if kind == TEXT:
         return f"log1p({parse_count(value)})"
-    return f"(signum({value}) * log1p(abs({finite(field)})))"
-
-
-def _inputs(magnitude: Sql, seen: dict) -> list[Sql]:
-    mean = literal(seen["mean"])
-    known = clamp(f"coalesce({magnitude}, {mean})", seen["min"], seen["max"])
-    return [f"({known} - {mean})", f"double(isnull({magnitude}))"]
+    return f"(signum({finite(field)}) * log1p(abs({finite(field)})))"
+
+
+def _solve(rows: DataFrame, n_features: int) -> tuple[float, list[Effect]]:
+    """Regress the last of the ``values`` on the others and on their flags for gaps."""
+    width = n_features + 1
+    side = 2 * width + 1
+    products = add_up(rows, partial(products_with_flags, width=width), side**2).reshape(side, side)
+
+    # The tasks put 0 in the gaps. Putting the mean there instead adds a multiple of the flag.
+    means = products[-1, :width] / np.maximum(products[-1, -1] - products[-1, width:-1], 1)
+    fill_with_means = np.eye(side)
+    fill_with_means[:width, width:-1] = np.diag(means)
+    weights = regress(fill_with_means @ products @ fill_with_means.T, target=n_features)
+    weights = (weights @ fill_with_means).tolist()
+    return weights[-1], [Effect(weights[i], weights[width + i]) for i in range(n_features)]

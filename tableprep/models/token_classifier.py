@@ -1,66 +1,85 @@
 """Predicting a text label from a row's tokens with multinomial naive Bayes.
 
-Training is counting, so it takes a fixed number of passes at any size. A value that is missing
-simply contributes no token.
+Training is one count of (label, token) pairs, so it takes a single pass at any size. A token is a
+64-bit hash, and a missing value is simply a null that contributes nothing.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F
 
-from tableprep.functions.columns import keep_columns, require_unused
-from tableprep.functions.sql import quoted
+from tableprep.functions.columns import add_columns, aggregate
+from tableprep.functions.sql import Sql, quoted, texts
 
-# These bound the model, not the data: it has one weight per label and token.
+# These bound the model, not the data. All rows are counted, and the most frequent pairs and labels
+# become weights; rarer ones could hardly ever tip a prediction.
+MAX_PAIRS = 50_000
 MAX_LABELS = 256
-MAX_TOKENS = 16_384
 
 _MIN_TOKEN_COUNT = 3
 _SMOOTHING = 0.5
 
+# Added to every training row, so that its pairs count the rows of each label.
+_EVERY_ROW = 0
+
+
+def token(*parts: Sql) -> Sql:
+    """A token for a combination of values; null if the last of them is."""
+    return f"nvl2({parts[-1]}, xxhash64({', '.join(parts)}), NULL)"
+
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """Labels from the most frequent down, and a model if there was anything to tell them apart."""
+    """Labels from the most frequent down, and log-probabilities of them and of the known tokens."""
 
     labels: list[str]
-    vectorizer: CountVectorizerModel | None = None
-    model: NaiveBayesModel | None = None
+    priors: np.ndarray
+    vocabulary: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, tokens: Column, label: str) -> "TokenClassifier":
-        """Learn from the rows that have a label."""
-        examples = df.select(tokens, quoted(label)).toDF("_tokens", "_name").dropna(subset="_name")
-        labels = _most_frequent(examples.select("_name"), 1, MAX_LABELS)
-        every_token = examples.select(F.explode("_tokens"))
-        vocabulary = _most_frequent(every_token, _MIN_TOKEN_COUNT, MAX_TOKENS)
-        if len(labels) < 2 or not vocabulary:
-            return cls(labels)
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_features")
-        number = F.array_position(F.lit(labels), F.col("_name")) - 1
-        training = vectorizer.transform(examples.withColumn("label", number).where("label >= 0"))
-        learner = NaiveBayes(
-            featuresCol="_features",
-            predictionCol="_label",
-            probabilityCol="",
-            rawPredictionCol="",
-            smoothing=_SMOOTHING,
+    def fit(cls, df: DataFrame, tokens: Sql, label: str) -> "TokenClassifier":
+        """Learn from the rows that have a label. ``tokens`` is an array of :func:`token`."""
+        pairs = df.selectExpr(
+            f"{quoted(label)} AS label", f"explode({tokens} || array({_EVERY_ROW}L)) AS token"
         )
-        return cls(labels, vectorizer, learner.fit(training))
+        counts = aggregate(pairs.dropna(), {"n": "count(*)"}, ["label", "token"])
+        order = (F.desc("n"), F.col("token") != _EVERY_ROW, "label", "token")
+        frequent = counts.orderBy(*order).take(MAX_PAIRS)
 
-    def predict(self, df: DataFrame, tokens: Column, output: str) -> DataFrame:
+        rows = dict([(p.label, p.n) for p in frequent if p.token == _EVERY_ROW][:MAX_LABELS])
+        place = {name: i for i, name in enumerate(rows)}
+        by_token = defaultdict(lambda: np.zeros(len(rows)))
+        for name, hashed, n in frequent:
+            if name in place and hashed != _EVERY_ROW:
+                by_token[hashed][place[name]] = n
+        vocabulary = [hashed for hashed, n in by_token.items() if n.sum() >= _MIN_TOKEN_COUNT]
+        table = np.reshape(
+            [by_token[hashed] for hashed in vocabulary], (len(vocabulary), len(rows))
+        )
+        table += _SMOOTHING
+        weights = np.log(table / table.sum(axis=0), dtype=np.float32)
+        return cls(list(rows), np.log(list(rows.values())), np.int64(vocabulary), weights)
+
+    def predict(self, df: DataFrame, tokens: Sql, output: str) -> DataFrame:
         """Add the likeliest label. It is null only if there were no training rows."""
-        require_unused(df.schema, [output])
-        labels = F.lit(self.labels).cast("array<string>")
-        if self.model is None:
-            return df.withColumn(output, F.get(labels, 0))
-        scored = self.model.transform(self.vectorizer.transform(df.withColumn("_tokens", tokens)))
-        named = scored.withColumn(output, F.get(labels, F.col("_label").cast("int")))
-        return keep_columns(named, [*df.columns, output])
-
-
-def _most_frequent(values: DataFrame, min_count: int, limit: int) -> list[str]:
-    counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
+        if not self.labels:
+            return add_columns(df, {output: "string(NULL)"})
+        priors, vocabulary = self.priors, self.vocabulary
+        with_unknown = np.pad(self.weights, [(0, 1), (0, 0)])
+
+        @F.arrow_udf("bigint")
+        def likeliest(rows: pa.Array) -> pa.Array:
+            found = pc.index_in(rows.flatten(), pa.array(vocabulary)).fill_null(len(vocabulary))
+            lengths = rows.value_lengths().to_numpy()
+            evidence = np.add.reduceat(with_unknown[found.to_numpy()], lengths.cumsum() - lengths)
+            return pa.array((priors + evidence).argmax(axis=1))
+
+        # The added token is unknown and weighs nothing, but it keeps every list from being empty.
+        scored = df.withColumn("_label", likeliest(F.expr(f"{tokens} || array({_EVERY_ROW}L)")))
+        named = add_columns(scored, {output: f"get({texts(self.labels)}, int(_label))"})
+        return named.drop("_label")

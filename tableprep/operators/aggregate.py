@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tableprep.functions.columns import aggregate
+from tableprep.functions.columns import aggregate, replace_columns
 from tableprep.functions.sql import Sql, array, literal, quoted, texts
 
 # Beyond about this many aggregates Spark stops fusing the scan and the aggregation into one loop.
@@ -40,20 +40,22 @@ def aggregate_numbers(
     """Like :func:`aggregate_columns`, for the same aggregates of many doubles.
 
     A wide table is turned into cells and grouped by column instead, which keeps the plan and the
-    generated code small however many columns there are. ``measure`` must ignore nulls.
+    generated code small however many columns there are.
     """
     keys = list(map(quoted, by))
     measures = measure("_value")
     if len(numbers) * len(measures) <= _MAX_SIDE_BY_SIDE:
         aliases = {name: f"_number_{i}" for i, name in enumerate(numbers)}
-        computed = df.selectExpr(*keys, *(f"{numbers[name]} AS {aliases[name]}" for name in numbers))
+        computed = df.selectExpr(
+            *keys, *(f"{numbers[name]} AS {aliases[name]}" for name in numbers)
+        )
         aggregates = {name: list(measure(alias).values()) for name, alias in aliases.items()}
         return aggregate_columns(computed, aggregates, schema, by)
 
-    cells = to_cells(df, list(numbers.values()), "double", by).selectExpr("*", "true AS _in_table")
+    cells = to_cells(df, list(numbers.values()), "double", by)
+    totals = aggregate(cells, {"n_rows": "count(*)", **measures}, [*by, "_position"])
     if not by:
-        cells = with_every_position(cells, len(numbers))
-    totals = aggregate(cells, {"n_rows": "count(_in_table)", **measures}, [*by, "_position"])
+        totals = with_every_position(totals, len(numbers))
     name = f"get({texts(numbers)}, _position) AS column_name"
     return totals.selectExpr(*keys, name, "n_rows", *measures)
 
@@ -66,7 +68,11 @@ def to_cells(
     return df.selectExpr(*map(quoted, keep), cell)
 
 
-def with_every_position(cells: DataFrame, width: int) -> DataFrame:
-    """Add an empty cell for each position, so that a table without rows still lists its columns."""
-    blanks = cells.sparkSession.range(0, width, 1, 1).selectExpr("int(id) AS _position")
-    return cells.unionByName(blanks, allowMissingColumns=True)
+def with_every_position(totals: DataFrame, width: int) -> DataFrame:
+    """Complete totals per ``_position``, so that a table without rows still lists its columns.
+
+    Counts, which are the totals that cannot be null, are 0 in the added rows.
+    """
+    positions = totals.sparkSession.range(0, width, 1, 1).selectExpr("int(id) AS _position")
+    counts = {field.name: f"nvl({field.name}, 0)" for field in totals.schema if not field.nullable}
+    return replace_columns(positions.join(totals.hint("shuffle_hash"), "_position", "left"), counts)

@@ -43,7 +43,7 @@ def approx_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def approx_numeric_quartiles(df: DataFrame, error: float = 0.001) -> DataFrame:
-    """Exact ``n``, ``min`` and ``max``, and quartiles whose rank is off by at most ``error * n``."""
+    """Exact ``n``, ``min`` and ``max``, and quartiles off in rank by at most ``error * n``."""
     _require_share("error", error)
 
     def measure(x: Sql) -> dict[str, Sql]:

@@ -16,6 +16,7 @@ from tableprep.functions.columns import (
     require_unused,
 )
 from tableprep.functions.csv_fields import (
+    INFERABLE_TYPES,
     RFC_4180,
     field_name,
     fitting_types,
@@ -47,10 +48,12 @@ def add_typed_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
     return add_columns(records, typed)
 
 
-def infer_types(records: DataFrame, header: Sequence[str]) -> DataFrame:
+def infer_types(
+    records: DataFrame, header: Sequence[str], candidates: Sequence[str] = INFERABLE_TYPES
+) -> DataFrame:
     """Each column's narrowest type that fits *all* its values, and how many values it has."""
-    cells = with_every_position(_cells(records, len(header)), len(header))
-    return _common_types(cells, "_position").selectExpr(
+    types = _common_types(records, len(header), candidates)
+    return with_every_position(types, len(header)).selectExpr(
         "_position + 1 AS column_no",
         f"get({texts(header)}, _position) AS column_name",
         f"{narrowest_type('types')} AS inferred_type",
@@ -58,13 +61,15 @@ def infer_types(records: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
-def type_drift(records: DataFrame, width: int) -> DataFrame:
+def type_drift(
+    records: DataFrame, width: int, candidates: Sequence[str] = INFERABLE_TYPES
+) -> DataFrame:
     """The type of each column within each file, beside its type over all files.
 
     The records are scanned once. The folder's types are derived from those of its files, and are
     safe to broadcast because there is one row per column.
     """
-    files = _common_types(_cells(records, width), "file_name", "_position").where("n_values > 0")
+    files = _common_types(records, width, candidates, by=["file_name"]).where("n_values > 0")
     folder = aggregate(files, {"folder_types": "bit_and(types)"}, ["_position"])
     return files.join(F.broadcast(folder), "_position").selectExpr(
         "file_name",
@@ -114,10 +119,11 @@ def quarantined_lines(validated: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_text", "outcome", "bad_column")
 
 
-def _cells(records: DataFrame, width: int) -> DataFrame:
-    return to_cells(records, [field_name(i) for i in range(width)], "string", keep=["file_name"])
-
-
-def _common_types(cells: DataFrame, *keys: str) -> DataFrame:
-    masks = cells.selectExpr(*keys, f"{fitting_types('_value')} AS types")
-    return aggregate(masks, {"types": "bit_and(types)", "n_values": "count(types)"}, keys)
+def _common_types(
+    records: DataFrame, width: int, candidates: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """For each position, the mask of the types that fit all its values, and their number."""
+    cells = to_cells(records, [field_name(i) for i in range(width)], "string", keep=by)
+    masks = cells.selectExpr(*by, "_position", f"{fitting_types('_value', candidates)} AS types")
+    totals = {"types": "bit_and(types)", "n_values": "count(types)"}
+    return aggregate(masks, totals, [*by, "_position"])

@@ -84,11 +84,13 @@ def text_cleaning_impact(df: DataFrame, keep: str = ASCII_LETTERS_AND_SPACE) ->
     by_value = cells.groupBy(*cells.columns).count()
     by_stripped_value = aggregate(by_value, counts, ["_position", "after"])
     totals = {name: f"nvl(sum({name}), 0)" for name in counts} | {"distinct_after": "count(after)"}
-    by_column = aggregate(with_every_position(by_stripped_value, len(names)), totals, ["_position"])
+    by_column = with_every_position(aggregate(by_stripped_value, totals, ["_position"]), len(names))
     return by_column.selectExpr(f"get({texts(names)}, _position) AS column_name", *totals)
 
 
-def profile_drift(old: DataFrame, new: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def profile_drift(
+    old: DataFrame, new: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Compare a later delivery with the table that decisions were fitted on, in one scan of each.
 
     For each numeric column of ``old``: both missing ratios, both means, ``n_outside`` for the new

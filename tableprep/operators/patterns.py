@@ -20,7 +20,9 @@ def count_patterns(df: DataFrame) -> DataFrame:
     Rows are grouped by a bit mask, and names are attached only to the groups.
     """
     words = {
-        f"word_{number}": " | ".join(f"if({is_missing(f)}, {1 << i}L, 0L)" for i, f in enumerate(part))
+        f"word_{number}": " | ".join(
+            f"if({is_missing(f)}, {1 << i}L, 0L)" for i, f in enumerate(part)
+        )
         for number, part in enumerate(batched(df.schema, _BITS_PER_WORD))
     }
     counts = aggregate(project(df, words), {"n_rows": "count(*)"}, words)

@@ -79,7 +79,9 @@ def recommend_scaling(
     limit = f"{deviations:g} standard deviations"
     return _advise(
         profile,
-        _Rule(matches("column_name", identifier_name), NONE, _say("it is named like an identifier")),
+        _Rule(
+            matches("column_name", identifier_name), NONE, _say("it is named like an identifier")
+        ),
         _Rule("n = 0", NONE, _say("it has no values")),
         _Rule("min = max", NONE, _say("all its values are equal")),
         _Rule("min >= 0 AND max <= 1", NONE, _say("it already lies between 0 and 1")),
@@ -134,7 +136,9 @@ def recommend_text(profile: DataFrame) -> DataFrame:
 
 
 def _say(wording: str, *figures: Sql) -> Sql:
-    return f"format_string({', '.join([literal(wording), *figures])})" if figures else literal(wording)
+    return f"format_string({', '.join([literal(wording), *figures])})" if figures else literal(
+        wording
+    )
 
 
 def _advise(profile: DataFrame, *rules: _Rule) -> DataFrame:

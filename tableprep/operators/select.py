@@ -52,7 +52,9 @@ def preview(
     return numbered.selectExpr("pos + 1 AS row_no", "col.row.*")
 
 
-def conform(df: DataFrame, schema: T.StructType, added: Mapping[str, str] | None = None) -> DataFrame:
+def conform(
+    df: DataFrame, schema: T.StructType, added: Mapping[str, str] | None = None
+) -> DataFrame:
     """Present a table as the columns of ``schema`` and then ``added``, with null for any it lacks.
 
     The data decides which columns a preparation drops or adds, while readers need a stable layout.

@@ -84,7 +84,7 @@ def auto_dates(
 
 
 def auto_duration(df: DataFrame, columns: Sequence[str], exclude: Sequence[str] = ()) -> Prepared:
-    """Report the columns that hold dates, and add the days between the two that the caller picks."""
+    """Report the columns that hold dates, and add the days between the two chosen ones."""
     return prepare(df, [Duration(columns)], exclude, always_advise=True)
 
 

@@ -63,7 +63,8 @@ def running_profile(monthly: DataFrame) -> DataFrame:
     ).selectExpr("*", "if(all_min < all_max, all_sum / all_n, all_min) AS all_mean")
     shifted = totals.withColumn("shift", F.col("mean") - F.lag("all_mean").over(in_order))
     added_squares = F.expr(
-        "nvl(stddev * stddev * (n - 1), 0) + nvl(shift * shift * n * try_divide(all_n - n, all_n), 0)"
+        "nvl(stddev * stddev * (n - 1), 0)"
+        " + nvl(shift * shift * n * try_divide(all_n - n, all_n), 0)"
     )
     return shifted.withColumn("squares", F.sum(added_squares).over(so_far)).selectExpr(
         f"{MONTH} AS batch_month",

@@ -76,7 +76,11 @@ class Preparation:
         types = {field.name: field.dataType.simpleString() for field in df.schema}
         stages, spared = [], set()
         for step in steps:
-            hidden = {*name_list(exclude), *name_list(step.exclude), *spared.difference(step.chosen)}
+            hidden = {
+                *name_list(exclude),
+                *name_list(step.exclude),
+                *spared.difference(step.chosen),
+            }
             fitted, advice = step.fit(df.drop(*hidden), always_advise)
             stages.append(Stage(step.name, fitted, advice))
             df = fitted.apply(df)
@@ -130,7 +134,9 @@ class Preparation:
                 for name, text in stage.fitted.values.items():
                     data_type = T.DataType.fromDDL(self.input_types.get(name, "string"))
                     is_number = kind_of(data_type) == NUMERIC
-                    row(name).update({"fill_number": float(text)} if is_number else {"fill_text": text})
+                    row(name).update(
+                        {"fill_number": float(text)} if is_number else {"fill_text": text}
+                    )
             elif isinstance(stage.fitted, FittedScale):
                 for name, statistics in stage.fitted.statistics.items():
                     row(name).update(statistics)
@@ -150,7 +156,7 @@ class Preparation:
         return cls(state["input_types"], stages)
 
     def save(self, spark: SparkSession, folder: PathLike, **notes: Any) -> None:
-        """Make this the folder's current state. If saving stops, the earlier state stays current."""
+        """Make this the folder's current state. If saving stops, the earlier one stays."""
         with VersionedFolder(spark, folder).publishing(preparation=self.to_json(), **notes):
             pass
 

@@ -55,7 +55,7 @@ class Step(ABC):
 
     @abstractmethod
     def fit(self, df: DataFrame, always_advise: bool) -> tuple[Fitted, Report]:
-        """Settle the open choices. Columns are profiled only as needed, unless ``always_advise``."""
+        """Settle the open choices. Profile only as needed, unless ``always_advise``."""
 
     def _still_in(self, df: DataFrame) -> list[str]:
         return [name for name in self.chosen if name in df.columns]

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-from tableprep.functions.columns import DATE, fields_named, require_unused
+from tableprep.functions.columns import DATE, fields_named, name_list, require_unused
 from tableprep.plans.audit import change_log, dropped_columns
 from tableprep.plans.guided import Prepared, prepare
 from tableprep.plans.preparation import Preparation, check_steps, fit_once
 from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Step
 from tableprep.report import Report
-from tableprep.sources.csv import read_csv, resolve_schema
+from tableprep.sources.csv import infer_and_read_csv
 from tableprep.sources.locations import (
     Location,
     PathLike,
@@ -42,7 +42,7 @@ def prepare_and_save(
     With an ``audit_key``, the tables ``changes`` and ``dropped_columns`` are published as well.
     """
     if audit_key is not None:
-        exclude = [*exclude, audit_key]
+        exclude = [*name_list(exclude), audit_key]
     prepared = prepare(df, steps, exclude)
     preparation = prepared.preparation
     previews = _show_previews(df, preparation, preview_rows) if preview_rows else []
@@ -69,12 +69,11 @@ def prepare_csv(
     Names come from the header and types are inferred, except where ``declared`` says otherwise.
     Fitting takes several passes, so the text is parsed once into a temporary Parquet table.
     """
-    schema, types = resolve_schema(spark, source, declared)
+    table, types = infer_and_read_csv(spark, source, declared)
     log.info("Column types\n%s", types)
-    check_steps(schema, steps, exclude)
+    check_steps(table.schema, steps, exclude)
     with scratch_folder(shared_folder(spark)) as scratch:
-        typed = materialize(read_csv(spark, source, schema), scratch)
-        return prepare_and_save(typed, output, steps, exclude, preview_rows)
+        return prepare_and_save(materialize(table, scratch), output, steps, exclude, preview_rows)
 
 
 def prepare_by_month(

@@ -38,7 +38,9 @@ class Report:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The rows as a DataFrame. Going through Arrow needs no Python worker to read it."""
         schema = T.StructType.fromDDL(self.schema)
-        return spark.createDataFrame(pa.Table.from_pylist(self.rows, to_arrow_schema(schema)), schema)
+        return spark.createDataFrame(
+            pa.Table.from_pylist(self.rows, to_arrow_schema(schema)), schema
+        )
 
     def __str__(self) -> str:
         if not self.rows:

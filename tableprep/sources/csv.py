@@ -1,7 +1,7 @@
 """Reading CSV files that have a header, RFC 4180 quoting and one record per line.
 
-Fields match by position across files. Blank lines are skipped, a short line is padded with nulls
-and surplus fields are ignored. Large files are split among tasks.
+Fields match by position across files. Lines of nothing but white space are skipped, a short line is
+padded with nulls and surplus fields are ignored. Large files are split among tasks.
 
 A big export may also come as a folder ``file_name=<name>`` of parts, each with the header. Its rows
 are then attributed to that name.
@@ -22,38 +22,15 @@ from tableprep.report import Report
 from tableprep.sources.locations import Location, PathLike
 from tableprep.sources.versions import VersionedFolder
 
-# With a separator that no line can hold and no quoting, the CSV reader returns whole lines. Unlike
+# With a separator and a quote that no line can hold, the CSV reader returns whole lines. Unlike
 # the text reader, it knows which line is a file's header.
-_WHOLE_LINES = {"sep": "\n", "quote": ""}
+_WHOLE_LINES = {"sep": "\n", "quote": "\r"}
 
 
 def read_header(spark: SparkSession, path: PathLike) -> list[str]:
-    """The column names. Spark makes empty and repeated ones unique."""
-    location = Location(spark, path)
-    if location.is_empty_folder():
-        return []
-    return spark.read.options(header=True, **RFC_4180).csv(location.path).columns
-
-
-def resolve_schema(
-    spark: SparkSession, path: PathLike, declared: T.StructType | None = None
-) -> tuple[T.StructType, Report]:
-    """Take names from the header and infer types from all lines; declared fields win by position.
-
-    The report sets each inferred type beside the one used. Where they differ, some values may load
-    as null.
-    """
-    header = read_header(spark, path)
-    inferred = Report.collect(infer_types(_read_records(spark, path, len(header)), header))
-    rows = sorted(inferred.rows, key=lambda row: row["column_no"])
-    fields = list(declared or [])
-    for row in rows[len(fields) :]:
-        fields.append(T.StructField(row["column_name"], T.DataType.fromDDL(row["inferred_type"])))
-    rows = [
-        row | {"loaded_as": f"{field.name} {field.dataType.simpleString()}"}
-        for row, field in zip(rows, fields, strict=False)
-    ]
-    return T.StructType(fields), Report(f"{inferred.schema}, loaded_as string", rows)
+    """The column names in the first file. Spark makes empty and repeated ones unique."""
+    first = Location(spark, path).first_file()
+    return spark.read.options(header=True, **RFC_4180).csv(first).columns if first else []
 
 
 def read_csv(
@@ -67,11 +44,31 @@ def read_csv(
     Without a schema, names come from the header and types are inferred, which costs one more scan.
     """
     if schema is None:
-        schema, _ = resolve_schema(spark, path)
-    records = _read_records(spark, path, len(schema))
-    if not with_file_name:
-        return keep_columns(add_typed_fields(records.drop("file_name"), schema), schema.names)
-    return keep_columns(add_typed_fields(records, schema), ["file_name", *schema.names])
+        return infer_and_read_csv(spark, path, with_file_name=with_file_name)[0]
+    return _typed(_read_records(spark, path, len(schema)), schema, with_file_name)
+
+
+def infer_and_read_csv(
+    spark: SparkSession,
+    path: PathLike,
+    declared: T.StructType | None = None,
+    with_file_name: bool = False,
+) -> tuple[DataFrame, Report]:
+    """Take names from the header and infer types from all lines; declared fields win by position.
+
+    The report sets each inferred type beside the one used. Where they differ, some values may load
+    as null.
+    """
+    header, fields = read_header(spark, path), list(declared or [])
+    records = _read_records(spark, path, max(len(header), len(fields)))
+    inferred = Report.collect(infer_types(records, header))
+    rows = sorted(inferred.rows, key=lambda row: row["column_no"])
+    for row in rows[len(fields) :]:
+        fields.append(T.StructField(row["column_name"], T.DataType.fromDDL(row["inferred_type"])))
+    for row, field in zip(rows, fields, strict=False):
+        row["loaded_as"] = f"{field.name} {field.dataType.simpleString()}"
+    report = Report(f"{inferred.schema}, loaded_as string", rows)
+    return _typed(records, T.StructType(fields), with_file_name), report
 
 
 def read_lines(spark: SparkSession, path: PathLike) -> DataFrame:
@@ -92,7 +89,7 @@ def load_validated(
     output: PathLike,
     keep_lines: bool = False,
 ) -> DataFrame:
-    """Store valid rows under ``destination=loaded`` and other lines under ``destination=quarantine``.
+    """Store valid rows in ``destination=loaded`` and other lines in ``destination=quarantine``.
 
     One pass writes both and they are published together, so each line is in exactly one of them.
     Returns both as stored; ``loaded_rows`` and ``quarantined_lines`` pick either.
@@ -102,13 +99,18 @@ def load_validated(
         return version.write(validated, partition_by=[DESTINATION])
 
 
+def _typed(records: DataFrame, schema: T.StructType, with_file_name: bool) -> DataFrame:
+    if with_file_name:
+        return keep_columns(add_typed_fields(records, schema), ["file_name", *schema.names])
+    return keep_columns(add_typed_fields(records.drop("file_name"), schema), schema.names)
+
+
 def _read_records(spark: SparkSession, path: PathLike, width: int) -> DataFrame:
     return _read(spark.read.options(**RFC_4180), Location(spark, path), text_schema(width))
 
 
 def _read(reader: DataFrameReader | DataStreamReader, source: Location, schema: str) -> DataFrame:
     if source.holds("file_name=*"):
-        return reader.csv(source.path, f"{schema}, file_name string", header=True).fillna(
-            "", subset="file_name"
-        )
+        parts = reader.csv(source.path, f"{schema}, file_name string", header=True)
+        return parts.fillna("", subset="file_name")
     return reader.csv(source.path, schema, header=True).select("*", "_metadata.file_name")

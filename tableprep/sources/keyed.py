@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tableprep.functions.columns import keep_columns
 from tableprep.functions.sql import quoted
 from tableprep.sources.locations import PathLike
-from tableprep.sources.versions import MAIN_TABLE, Version, VersionedFolder
-
-_PARTS = "parts"
+from tableprep.sources.versions import MAIN_TABLE, RECENT_VERSIONS, Version, VersionedFolder
 
 
 class KeyedTable:
@@ -34,7 +32,7 @@ class KeyedTable:
         order: Sequence[str],
         max_deliveries: int = 16,
     ):
-        self.versions = VersionedFolder(spark, path)
+        self.versions = VersionedFolder(spark, path, keep=RECENT_VERSIONS)
         self._key = key
         self._order = order
         self._max_deliveries = max_deliveries
@@ -63,7 +61,7 @@ class KeyedTable:
         delivery = keep_columns(delivery, schema.names)
         if delivery.schema.simpleString() != schema.simpleString():
             raise ValueError(f"the delivery's types differ from {schema.simpleString()}")
-        start, *deliveries = current.notes[_PARTS]
+        start, *deliveries = _parts(current)
         if len(deliveries) >= self._max_deliveries:
             folded = self.newest(self._read_parts(current, deliveries))
             with self._adding(folded, [start], current.notes, carry_over=current) as version:
@@ -90,7 +88,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Only keys that were ever delivered go through an aggregation."""
         current = self.versions.current()
-        start, *deliveries = current.notes[_PARTS]
+        start, *deliveries = _parts(current)
         rows = self._read_parts(current, [start])
         if not deliveries:
             return rows
@@ -102,7 +100,7 @@ class KeyedTable:
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of just the keys found in another table."""
         current = self.versions.current()
-        rows = self._read_parts(current, current.notes[_PARTS])
+        rows = self._read_parts(current, _parts(current))
         return self.newest(rows.join(keep_columns(keys, [self._key]), self._key, "left_semi"))
 
     @contextmanager
@@ -115,12 +113,18 @@ class KeyedTable:
     ) -> Iterator[Version]:
         with self.versions.publishing(**notes) as version:
             version.write(rows)
-            version.notes[_PARTS] = [*earlier_parts, version.location.name]
-            for name in carry_over.schemas.keys() - {MAIN_TABLE} if carry_over else ():
-                version.write(carry_over.read(name), name)
+            version.builds_on.extend(earlier_parts)
+            if carry_over:
+                for name in carry_over.schemas.keys() - {MAIN_TABLE}:
+                    version.write(carry_over.read(name), name)
             yield version
 
     def _read_parts(self, version: Version, parts: Sequence[str]) -> DataFrame:
         root = self.versions.location
         paths = [(root / part / MAIN_TABLE).path for part in parts]
         return root.spark.read.schema(version.schema()).parquet(*paths)
+
+
+def _parts(version: Version) -> list[str]:
+    """The versions that hold the rows: first the starting table, then the deliveries."""
+    return [*version.builds_on, version.location.name]

@@ -2,10 +2,12 @@
 
 import json
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 PathLike = str | os.PathLike[str]
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
@@ -21,8 +25,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
         self.path = os.fspath(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __fspath__(self) -> str:
         return self.path
@@ -39,17 +41,19 @@ class Location:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
 
-    def is_empty_folder(self) -> bool:
-        """Whether this is a folder with nothing in it that Spark would read."""
-        return self._files.isDirectory(self._path) and not self.holds("[^._]*")
+    def first_file(self) -> str | None:
+        """A pattern for the first non-empty file that Spark would read here, in order of name."""
+        return next(self._data_files(self.path), None)
 
     def holds(self, pattern: str) -> bool:
         """Whether any entry of this folder matches a glob pattern."""
         return len(self._matches(pattern)) > 0
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries of this folder that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
+    def names(self, pattern: str, descending: bool = False) -> Iterator[str]:
+        """The names of this folder's entries that match a glob pattern, in order."""
+        matches = self._matches(pattern)
+        for status in reversed(matches) if descending else matches:
+            yield status.getPath().getName()
 
     def move_to(self, target: "Location") -> None:
         """Rename, refusing to replace anything."""
@@ -69,7 +73,29 @@ class Location:
         draft.move_to(self)
 
     def _matches(self, pattern: str):
-        return self._files.globStatus((self / pattern)._path) or []
+        return self._glob(f"{self.path}/{pattern}")
+
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path(pattern)) or []
+
+    def _data_files(self, pattern: str) -> Iterator[str]:
+        for status in self._glob(pattern):
+            path = _GLOB_CHARACTER.sub(r"\\\g<0>", status.getPath().toString())
+            if status.isDirectory():
+                yield from self._data_files(f"{path}/[^._]*")
+            elif status.getLen() > 0:
+                yield path
+
+    def _hadoop_path(self, path: str):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+    @cached_property
+    def _path(self):
+        return self._hadoop_path(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnFolder(Location):

@@ -4,12 +4,13 @@ Spark's ``overwrite`` deletes the old result before the new one exists, so a sto
 nothing. Here each result goes into a new numbered folder of plain Parquet tables, and counts only
 once its manifest is there::
 
-    output/v000001-5d1c.../_manifest.json
-    output/v000001-5d1c.../table/part-....parquet
+    output/v00000001-5d1c.../_manifest.json
+    output/v00000001-5d1c.../table/part-....parquet
 
 The current result is the highest number that has a manifest. One job at a time may write.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -22,17 +23,24 @@ from tableprep.sources.locations import Location, OwnFolder, PathLike
 
 MAIN_TABLE = "table"
 
+# Enough to keep for a reader that began on a version just before it was replaced.
+RECENT_VERSIONS = 10
+
 _MANIFEST = "_manifest.json"
-_VERSION_PATTERN = "v" + "[0-9]" * 6 + "*-*"
+_DIGITS = 8
 
 
 @dataclass(frozen=True)
 class Version:
-    """Tables that were published together, and notes such as reports or a job's progress."""
+    """Tables that were published together, and notes such as reports or a job's progress.
+
+    ``builds_on`` names the earlier versions whose tables this one still needs.
+    """
 
     location: Location
     notes: dict[str, Any]
     schemas: dict[str, dict] = field(default_factory=dict)
+    builds_on: list[str] = field(default_factory=list)
 
     def write(
         self, df: DataFrame, name: str = MAIN_TABLE, partition_by: Sequence[str] = ()
@@ -58,20 +66,20 @@ class Version:
 class VersionedFolder:
     """The versions of one result.
 
-    A job that publishes often can set ``keep`` to remove all but its last few versions. Versions
-    from other runs are never removed.
+    A job that publishes often can set ``keep`` to remove all but its last few versions and
+    those they build on. Versions from other runs are never removed.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike, keep: int | None = None):
         if keep is not None and keep < 1:
             raise ValueError("at least the current version must be kept")
         self.location = Location(spark, path)
-        self._keep = keep
-        self._published: list[OwnFolder] = []
+        self._published: dict[str, OwnFolder] = {}
+        self._needed: deque[list[str]] = deque(maxlen=keep)
 
     def latest(self) -> Version | None:
         """The current version, or None if none was ever completed."""
-        for name in reversed(self._names()):
+        for name in self._newest_first():
             folder = self.location / name
             if (manifest := folder / _MANIFEST).exists():
                 return Version(folder, **manifest.read_json())
@@ -87,32 +95,35 @@ class VersionedFolder:
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator[Version]:
         """Collect tables and notes into a version that becomes current when the block succeeds."""
-        number = max(map(_number, self._names()), default=0) + 1
-        folder = OwnFolder(self.location, f"v{number:06d}")
+        last = next(self._newest_first(), "v0")
+        number = int(last[1 : 1 + _DIGITS]) + 1
+        folder = OwnFolder(self.location, f"v{number:0{_DIGITS}d}")
         version = Version(folder, notes)
         try:
             yield version
         except Exception:
             folder.remove()
             raise
-        (folder / _MANIFEST).write_json({"notes": version.notes, "schemas": version.schemas})
-        self._published.append(folder)
-        if self._keep is not None and len(self._published) > self._keep:
-            self._published.pop(0).remove()
+        manifest = {
+            "notes": version.notes,
+            "schemas": version.schemas,
+            "builds_on": version.builds_on,
+        }
+        (folder / _MANIFEST).write_json(manifest)
+        self._published[folder.name] = folder
+        self._needed.append([folder.name, *version.builds_on])
+        for name in set(self._published).difference(*self._needed):
+            self._published.pop(name).remove()
 
     def publish(self, df: DataFrame, **notes: Any) -> DataFrame:
         """Make one table the current version, and return it as stored."""
         with self.publishing(**notes) as version:
             return version.write(df)
 
-    def _names(self) -> list[str]:
-        return sorted(self.location.names(_VERSION_PATTERN), key=_number)
+    def _newest_first(self) -> Iterator[str]:
+        return self.location.names(f"v{'[0-9]' * _DIGITS}-*", descending=True)
 
 
 def read_result(spark: SparkSession, path: PathLike, name: str = MAIN_TABLE) -> DataFrame:
     """A table of the current version in an output folder."""
     return VersionedFolder(spark, path).current().read(name)
-
-
-def _number(name: str) -> int:
-    return int(name[1:].partition("-")[0])

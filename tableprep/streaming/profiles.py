@@ -42,9 +42,20 @@ def start_daily_profile(
     require_threshold(threshold)
     fields_named(rows.schema, time_column, DATE)
     fields_named(rows.schema, columns, NUMERIC)
-    dated = project(rows, {day_name: f"date({quoted(time_column)})"} | {c: quoted(c) for c in columns})
+    dated = project(
+        rows, {day_name: f"date({quoted(time_column)})"} | {c: quoted(c) for c in columns}
+    )
     profile = with_sparse_flag(profile_numeric_with_gaps(dated, by=day_name), threshold)
-    figures = ["column_name", "n_rows", "n_missing", "missing_ratio", "mean", "min", "max", "sparse"]
+    figures = [
+        "column_name",
+        "n_rows",
+        "n_missing",
+        "missing_ratio",
+        "mean",
+        "min",
+        "max",
+        "sparse",
+    ]
     published = summaries(rows.sparkSession, output)
 
     def publish(days: DataFrame, batch: int) -> None:

@@ -58,7 +58,7 @@ def start_cleaning(
     keep: str = ASCII_LETTERS_AND_SPACE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Store cleaned rows under ``destination=cleaned`` and the rest under ``destination=removed``."""
+    """Store cleaned rows in ``destination=cleaned`` and the rest in ``destination=removed``."""
     routed = clean_or_set_aside(rows, operations, DESTINATION, keep)
     return append_rows(routed, output, interval, partition_by=[DESTINATION])
 

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tableprep.functions.columns import keep_columns
 from tableprep.sources.locations import Location, PathLike
-from tableprep.sources.versions import VersionedFolder
+from tableprep.sources.versions import RECENT_VERSIONS, VersionedFolder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Readers that began on a summary just before it was replaced need a moment to finish.
-_SUMMARIES_KEPT = 10
+# Saving only each batch's changes, and not counting keys, spares work that grows with the state.
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def append_rows(
@@ -42,14 +43,14 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its number. After a stop it may get the last one again."""
+    """Call ``handle`` with each batch and its number. After a stop the last may come again."""
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     return _start(writer, Location(rows.sparkSession, output), interval)
 
 
 def summaries(spark: SparkSession, output: PathLike) -> VersionedFolder:
     """Where a stream publishes its summary after each batch."""
-    return VersionedFolder(spark, Location(spark, output) / "summary", keep=_SUMMARIES_KEPT)
+    return VersionedFolder(spark, Location(spark, output) / "summary", keep=RECENT_VERSIONS)
 
 
 def read_summary(spark: SparkSession, output: PathLike) -> DataFrame:
@@ -61,16 +62,17 @@ def read_summary(spark: SparkSession, output: PathLike) -> DataFrame:
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started in the block keep their state in RocksDB instead of on the heap.
 
-    A state store that the session names itself is left alone.
+    Settings that the session makes itself are left alone.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    settings = {f"spark.sql.streaming.stateStore.{key}": v for key, v in _STATE_ON_DISK.items()}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _start(writer: DataStreamWriter, folder: Location, interval: str | None) -> StreamingQuery:

@@ -20,7 +20,7 @@ _VARIANTS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone whose clocks have skipped midnight, which no result may depend on."""
+    """A session in a time zone whose clocks have skipped midnight; no result may notice."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")

@@ -52,7 +52,9 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(v is None, "" if isinstance(v, float) else _orderable(v)) for v in row]
-        rounded = [(math.isnan(v), 0 if math.isnan(v) else round(v, 9)) for v in row if _is_float(v)]
+        rounded = [
+            (math.isnan(v), 0 if math.isnan(v) else round(v, 9)) for v in row if _is_float(v)
+        ]
         return exact, rounded
 
     return sorted(map(tuple, rows), key=key)

@@ -37,7 +37,13 @@ _ODD_VALUES = {
     pa.string(): [
         *["", " ", "nan", "NULL", "it's", "back\\slash", "${spark.app.name}", "%s", "end\n"],
         *["\U0001f600", "￮", "é", "a\x00b", "long " * 100, "٣", "9" * 19, "1,2 3"],
-        *["2024-02-29", " 2023-02-28T23:59:59.9999999 ", "2023-02-29", "0000-01-01", "2023-01-01\n"],
+        *[
+            "2024-02-29",
+            " 2023-02-28T23:59:59.9999999 ",
+            "2023-02-29",
+            "0000-01-01",
+            "2023-01-01\n",
+        ],
         *["2023-01-01 24:00", "2023-01-01 10:00:60", "2023-01-01 10:00Z", "\t2023-01-01"],
     ],
 }

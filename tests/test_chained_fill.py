@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.jobs import learning
-from tableprep.models import chained_kernels
+from tableprep.models import kernels
 from tableprep.models.chained_fill import ChainedFill
-from tableprep.models.chained_kernels import condense, to_lists, to_matrix
+from tableprep.models.kernels import condense, to_lists, to_matrix
 from tableprep.operators.impute import impute_numeric
 from tableprep.operators.select import select_numeric
 from tableprep.sources.tables import read_table
@@ -56,12 +56,14 @@ def test_condensing_keeps_the_cross_products_of_every_pattern():
         pa.record_batch({"values": to_lists(v), "gaps": to_lists(g)})
         for v, g in zip(np.split(values, 9), np.split(gaps, 9), strict=True)
     )
-    with mock.patch.object(chained_kernels, "_BUFFER_ROWS", 200):
+    with mock.patch.object(kernels, "_BUFFER_ROWS", 200):
         (condensed,) = condense(batches, 3)
     few, few_gaps = to_matrix(condensed["values"], 4), to_matrix(condensed["gaps"], 3)
     assert len(few) <= 8 * 4
     for pattern in np.unique(gaps, axis=0):
-        before, after = values[(gaps == pattern).all(axis=1)], few[(few_gaps == pattern).all(axis=1)]
+        before, after = values[(gaps == pattern).all(axis=1)], few[
+            (few_gaps == pattern).all(axis=1)
+        ]
         assert after.T @ after == pytest.approx(before.T @ before)
 
 

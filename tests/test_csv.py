@@ -4,13 +4,13 @@ import csv
 import gzip
 import io
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import types as T
 
 from tableprep.operators.csv_records import loaded_rows, quarantined_lines, validate_lines
-from tableprep.sources.csv import load_validated, read_csv, read_lines, resolve_schema
+from tableprep.sources.csv import infer_and_read_csv, load_validated, read_csv, read_lines
 from tableprep.sources.csv_archive import unpack_files
 from tableprep.sources.versions import Version, read_result
 from tests.support.compare import assert_same_rows, rows_of
@@ -32,15 +32,24 @@ def write(folder, name, *lines):
 
 def test_names_come_from_the_header_and_one_stray_value_changes_a_type(spark, tmp_path):
     header = "Id,gross,Score,day,Likes,empty,a.b"
-    write(tmp_path, "a.csv", header, "1,5,7,2020-01-31,10,,-2147483648")
+    write(tmp_path, "0 empty.csv")
+    write(tmp_path, "a[1].csv", header, "1,5,7,2020-01-31,10,,-2147483648")
     write(tmp_path, "b.csv", header.lower(), '+2,2147483648,NaN,,"""475""","",7')
     write(tmp_path, "c.csv", header)
     table = read_csv(spark, tmp_path)
-    assert [name.lower() for name in table.columns] == header.lower().split(",")
+    assert table.columns == header.split(",")
     assert [kind for _, kind in table.dtypes] == "int bigint double date string string int".split()
     assert {row[4] for row in table.collect()} == {"10", '"475"'}
 
 
+def test_times_and_booleans_are_inferred_too(spark, tmp_path):
+    write(tmp_path, "a.csv", "at,ok,mixed", "2018-11-04 00:30,TRUE,true", "2018-11-05,false,1")
+    assert rows_of(read_csv(spark, tmp_path)) == [
+        (datetime(2018, 11, 4, 0, 30), True, "true"),
+        (datetime(2018, 11, 5), False, "1"),
+    ]
+
+
 def test_ragged_blank_and_ill_typed_lines(spark, tmp_path):
     lines = ["1", "", "   ", "2,b,2020-01-01,surplus", " 3, c ,2023-02-29", '"4","",', "n,t,d"]
     write(tmp_path, "a.csv", "n,t,d", *lines)
@@ -56,7 +65,7 @@ def test_ragged_blank_and_ill_typed_lines(spark, tmp_path):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_any_text_survives_a_round_trip(spark, tmp_path, quoting):
     chance = random.Random(7)
-    alphabet = ',""\\ \t#\'aé \U0001f600'
+    alphabet = ',""\\ \t\0#\'aé \U0001f600'
     rows = [
         (str(i), *("".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(2)))
         for i in range(2_000)
@@ -81,21 +90,26 @@ def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
         "2147483648,a,2023-02-29": ("bad_type", "n"),
         "1,a,2023-02-29": ("bad_type", "d"),
     }
-    source, output = write(tmp_path, "a.csv", "n,t,d", '1,"a,b",', ",,", *bad) / "a.csv", tmp_path / "out"
+    source, output = write(
+        tmp_path, "a.csv", "n,t,d", '1,"a,b",', ",,", *bad
+    ) / "a.csv", tmp_path / "out"
     with stopped_at(Version, "write", after=True):
         load_validated(spark, source, SCHEMA, output)
     for _ in range(2):
         load_validated(spark, source, SCHEMA, output)
         stored = read_result(spark, output)
-        assert rows_of(loaded_rows(stored, SCHEMA)) == [("a.csv", 1, "a,b", None), ("a.csv", None, None, None)]
+        assert rows_of(loaded_rows(stored, SCHEMA)) == [
+            ("a.csv", 1, "a,b", None),
+            ("a.csv", None, None, None),
+        ]
         expected = [("a.csv", line, *reason) for line, reason in bad.items()]
         assert_same_rows(quarantined_lines(stored).collect(), expected)
 
 
 def test_declared_fields_win_and_the_rest_is_inferred(spark, tmp_path):
     write(tmp_path, "a.csv", "ID,Price", "1,2.5")
-    schema, report = resolve_schema(spark, tmp_path, T.StructType.fromDDL("id string"))
-    assert schema.simpleString() == "struct<id:string,Price:double>"
+    table, report = infer_and_read_csv(spark, tmp_path, T.StructType.fromDDL("id string"))
+    assert table.schema.simpleString() == "struct<id:string,Price:double>"
     assert (report.rows[0]["inferred_type"], report.rows[0]["loaded_as"]) == ("int", "id string")
 
 

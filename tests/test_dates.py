@@ -40,7 +40,9 @@ def test_any_other_text_gives_null(frame):
 
 
 def test_parsing_accepts_nothing_but_a_real_day(frame):
-    table = frame("t string", "2024-02-29", "0001-01-01", "1900-02-29", " 2024-01-01", "2024-01-01 10:00")
+    table = frame(
+        "t string", "2024-02-29", "0001-01-01", "1900-02-29", " 2024-01-01", "2024-01-01 10:00"
+    )
     parsed = values_of(parse_dates(table, "t"), "t_parsed")
     assert parsed == [date(2024, 2, 29), date(1, 1, 1), None, None, None]
 

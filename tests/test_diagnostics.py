@@ -64,7 +64,9 @@ def test_outliers_are_set_aside_as_by_hand(frame):
     }
     rows = [*zip(*columns.values(), strict=True), (nan, inf, -inf, None)]
     table = frame(", ".join(f"{name} double" for name in columns), *rows)
-    fitted = by_column(fit_zscore_without_outliers(table, list(columns)), "n", "rounds", "n_kept", "mean", "stddev")
+    fitted = by_column(
+        fit_zscore_without_outliers(table, list(columns)), "n", "rounds", "n_kept", "mean", "stddev"
+    )
     assert fitted["endless"][1] == 20
     assert_same_rows(fitted.values(), map(clip_by_hand, columns.values()))
 
@@ -80,7 +82,9 @@ def test_compared_strategies_predict_the_filled_table(frame, strategy):
 
 def test_cleaning_impact_counts_code_points_and_merged_values(frame):
     long = "word " * 50
-    table = frame("t string", None, "", "a", "a1", "a1", "1 \U0001f600", long, long + "!", long + "?")
+    table = frame(
+        "t string", None, "", "a", "a1", "a1", "1 \U0001f600", long, long + "!", long + "?"
+    )
     assert rows_of(text_cleaning_impact(table)) == [("t", 1, 5, 1, 6, 7, 4)]
 
 

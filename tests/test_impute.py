@@ -66,7 +66,9 @@ def test_every_type_is_filled_with_its_exact_value(spark, strategy):
         "' it\\'s ${here} '",
     ]
     complete = spark.range(2).selectExpr(*(f"{value} AS c{i}" for i, value in enumerate(values)))
-    gaps = spark.range(2).selectExpr(*(f"if(id = 0, {v}, NULL) AS c{i}" for i, v in enumerate(values)))
+    gaps = spark.range(2).selectExpr(
+        *(f"if(id = 0, {v}, NULL) AS c{i}" for i, v in enumerate(values))
+    )
     filled = impute_table(gaps, strategy=strategy)
     assert filled.dtypes == gaps.dtypes
     assert filled.exceptAll(complete).count() == 0
@@ -95,7 +97,13 @@ def test_filling_twice_changes_nothing_more(offices):
 
 @pytest.mark.parametrize(
     "choice",
-    [{"threshold": -0.1}, {"threshold": 80}, {"threshold": nan}, {"threshold": "0.5"}, {"strategy": "mean"}],
+    [
+        {"threshold": -0.1},
+        {"threshold": 80},
+        {"threshold": nan},
+        {"threshold": "0.5"},
+        {"strategy": "mean"},
+    ],
 )
 def test_invalid_choices_are_rejected(offices, choice):
     with pytest.raises(ValueError, match="threshold|strategy"):

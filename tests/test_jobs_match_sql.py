@@ -1,5 +1,7 @@
 """Each job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tableprep.jobs import expected_sql, jobs_with_sql
@@ -7,10 +9,16 @@ from tableprep.jobs.registry import all_jobs
 from tests.support.compare import assert_matches_sql
 
 JOBS = all_jobs()
+TABLES = ("sf0.01", "hostile", "empty", "null")
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "hostile", "empty", "null"])
 @pytest.mark.parametrize("job", jobs_with_sql())
-def test_job_matches_its_sql(spark, data_dir, job, tables):
-    folder = data_dir(tables)
-    assert_matches_sql(JOBS[job](spark, folder), expected_sql(job), folder)
+def test_job_matches_its_sql(spark, data_dir, subtests, job):
+    def compare(folder):
+        assert_matches_sql(JOBS[job](spark, folder), expected_sql(job), folder)
+
+    with ThreadPoolExecutor() as pool:
+        runs = {tables: pool.submit(compare, data_dir(tables)) for tables in TABLES}
+    for tables, run in runs.items():
+        with subtests.test(tables):
+            run.result()

@@ -1,4 +1,4 @@
-"""Advice from a language model. All replies, the address and the token are made up for the tests."""
+"""Advice from a language model. The replies, address and token are made up for the tests."""
 
 import io
 import json
@@ -25,7 +25,9 @@ GOOD_REPLIES = [
 
 @pytest.fixture
 def table(frame):
-    return frame("title string, day string, gross int", ("Unseen 2", "2020-01-01", 5), (None, None, 9))
+    return frame(
+        "title string, day string, gross int", ("Unseen 2", "2020-01-01", 5), (None, None, 9)
+    )
 
 
 def test_the_model_is_asked_once_per_topic_and_sees_no_text_values(table):
@@ -48,7 +50,9 @@ def test_an_unusable_reply_is_sent_back_with_its_fault(table, bad):
     assert "was rejected" in model.call_args_list[1].args[0]
 
 
-@pytest.mark.parametrize("failure", [reply(column_name="invented", action="zscore"), TimeoutError()])
+@pytest.mark.parametrize(
+    "failure", [reply(column_name="invented", action="zscore"), TimeoutError()]
+)
 def test_the_rules_answer_a_topic_on_which_the_model_fails(table, failure):
     model = mock.Mock(side_effect=[*GOOD_REPLIES[:3], failure, failure])
     last = language_model_advice(table, model, attempts=2).collect()[-1]

@@ -7,10 +7,10 @@ import pytest
 
 from tableprep.jobs import learning
 from tableprep.models.category_fill import CategoryFill
-from tableprep.models.column_advice import STEPS, ColumnAdviser
+from tableprep.models.column_advice import STEPS, ColumnAdviser, describe_columns
 from tableprep.models.numeric_fill import NumericFill
 from tableprep.sources.tables import read_table
-from tests.support.compare import run_sql, values_of
+from tests.support.compare import by_column, run_sql, values_of
 
 AWKWARD = pytest.mark.parametrize("tables", ["hostile", "empty", "null"])
 
@@ -19,8 +19,12 @@ def test_takings_are_estimated_far_better_than_by_a_constant(spark, data_dir):
     folder = data_dir("sf0.01")
     ((constant,),) = run_sql("SELECT avg(ln(1 + gross)) FROM films", folder).fetchall()
     rows = learning.learned_numeric_fill(spark, folder).collect()
-    judged = [(math.log1p(r.gross), math.log1p(r.predicted_gross)) for r in rows if r.gross is not None]
-    assert sum(abs(y - guess) for y, guess in judged) < 0.6 * sum(abs(y - constant) for y, _ in judged)
+    judged = [
+        (math.log1p(r.gross), math.log1p(r.predicted_gross)) for r in rows if r.gross is not None
+    ]
+    assert sum(
+        abs(y - guess) for y, guess in judged
+    ) < 0.6 * sum(abs(y - constant) for y, _ in judged)
 
 
 @AWKWARD
@@ -36,7 +40,9 @@ def test_estimates_are_usable_on_awkward_tables(spark, data_dir, tables):
 
 
 def test_an_estimate_ignores_the_rows_own_amount(frame):
-    model = NumericFill.fit(frame("x int, y bigint", *((i, 10 * i) for i in range(1, 99)), (5, -1)), "y")
+    model = NumericFill.fit(
+        frame("x int, y bigint", *((i, 10 * i) for i in range(1, 99)), (5, -1)), "y"
+    )
     estimates = values_of(model.apply(frame("x int, y bigint", (50, None), (50, 1))), "predicted_y")
     assert estimates[0] == estimates[1] == pytest.approx(500, rel=0.1)
 
@@ -55,7 +61,9 @@ def test_formats_are_predicted_far_better_than_by_the_mode(spark, data_dir):
 
 def test_five_hundred_rows_are_enough_to_learn_formats(spark, data_dir):
     known = read_table(spark, data_dir("sf0.01"), "screenings").dropna(subset="projection")
-    model = CategoryFill.fit(known.orderBy("screening_id").limit(500), "projection", ["screening_id"])
+    model = CategoryFill.fit(
+        known.orderBy("screening_id").limit(500), "projection", ["screening_id"]
+    )
     judged = model.apply(known.where("screening_id > 5000")).collect()
     wrong = sum(row.predicted_projection != row.projection for row in judged)
     assert wrong < 0.5 * sum(row.projection != "Standard" for row in judged)
@@ -100,3 +108,21 @@ def test_advice_on_unseen_columns_goes_by_their_values(spark, frame, data_dir):
         ("", "date", None),
     )
     assert values_of(adviser.advise(columns), "advised_step") == ["dates", "none", "scale", "dates"]
+
+
+def test_a_real_tables_columns_get_sensible_advice(spark, data_dir):
+    advice = by_column(learning.learned_table_advice(spark, data_dir("sf0.01")), "advised_step")
+    expected = {"run_id": "none", "zipcode": "none", "city": "text", "start_datetime": "dates"}
+    assert {name: advice[name] for name in expected} == expected
+
+
+def test_samples_are_present_values_and_ignore_partitioning(frame):
+    table = frame(
+        "x double, none date, l array<int>", *((x, None, []) for x in (1.5, math.nan, None, 2.5))
+    )
+    described = by_column(describe_columns(table), "data_type", "sample_values")
+    assert described == by_column(
+        describe_columns(table.repartition(3)), "data_type", "sample_values"
+    )
+    assert described.keys() == {"x", "none"} and described["none"] == ("date", [None] * 5)
+    assert set(described["x"][1]) <= {"1.5", "2.5"}

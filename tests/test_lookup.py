@@ -44,7 +44,9 @@ def test_a_hot_key_is_never_gathered_in_one_task(spark, names, setting):
 
 
 def test_size_is_measured_uncompressed(frame):
-    assert size_in_memory(frame("t string, l array<string>", *[("x" * 1_000, ["y" * 1_000])] * 50)) > 100_000
+    assert size_in_memory(
+        frame("t string, l array<string>", *[("x" * 1_000, ["y" * 1_000])] * 50)
+    ) > 100_000
     assert size_in_memory(frame("t string")) == 0
 
 
@@ -55,13 +57,26 @@ def test_groups_fill_their_own_gaps_and_fall_back_on_the_table(frame, broadcast_
         *[(1, 5.0), (1, 4.0), (1, nan), (2, None), (None, None), (None, 8.0), (3, 9.0), (3, 9.0)],
     )
     filled = impute_by_group(table, "k", ["x"], broadcast_bytes)
-    assert rows_of(filled) == [(1, 4.0), (1, 4.0), (1, 5.0), (2, 9.0), (3, 9.0), (3, 9.0), (None, 8.0), (None, 9.0)]
+    assert rows_of(filled) == [
+        (1, 4.0),
+        (1, 4.0),
+        (1, 5.0),
+        (2, 9.0),
+        (3, 9.0),
+        (3, 9.0),
+        (None, 8.0),
+        (None, 9.0),
+    ]
 
 
 @SIZES
 def test_groups_are_scaled_apart(frame, broadcast_bytes):
-    table = frame("k int, x int", (1, 10), (1, 20), (1, 30), (2, 7), (2, None), (None, 1), (None, 3))
-    scaled = scale_by_group(table.withColumn("y", F.col("x")), "k", {"x": "zscore", "y": "minmax"}, broadcast_bytes)
+    table = frame(
+        "k int, x int", (1, 10), (1, 20), (1, 30), (2, 7), (2, None), (None, 1), (None, 3)
+    )
+    scaled = scale_by_group(
+        table.withColumn("y", F.col("x")), "k", {"x": "zscore", "y": "minmax"}, broadcast_bytes
+    )
     root = 0.5**0.5
     assert_same_rows(
         scaled.drop("x", "y").collect(),

@@ -61,7 +61,9 @@ def test_choices_win_over_advice(members):
     assert values_of(auto_scale(members, method="zscore").table, "normalized_age")[0] < 0
     assert auto_dates(members, "weekday").table.first()[5:] == ("weekend",)
     assert auto_dates(members, "day", ["city"]).table.columns[5:] == ["city_day_extracted"]
-    assert values_of(auto_text(members, {"city": "strip"}).table, "city") == ["St Ives"] * 2 + [None]
+    assert values_of(
+        auto_text(members, {"city": "strip"}).table, "city"
+    ) == ["St Ives"] * 2 + [None]
     assert auto_impute(members, threshold=0.3).table.columns == ["member_id"]
 
 
@@ -74,18 +76,32 @@ def test_columns_can_be_excluded_from_all_steps_or_from_one(members):
 
 def test_choices_for_a_dropped_column_are_passed_over(frame):
     table = frame("x int, t string, d date", (None, None, date(2020, 1, 1)))
-    steps = [Fill(), Dates("day", ["t"]), Duration(["t", "d"]), Text(["t"]), Scale(["x", "t_d_duration"])]
+    steps = [
+        Fill(),
+        Dates("day", ["t"]),
+        Duration(["t", "d"]),
+        Text(["t"]),
+        Scale(["x", "t_d_duration"]),
+    ]
     assert prepare(table, steps).table.columns == ["d"]
 
 
-@pytest.mark.parametrize("columns", [["joined"], ["joined", "city", "fax"], ["joined", "left"], "ab"])
+@pytest.mark.parametrize(
+    "columns", [["joined"], ["joined", "city", "fax"], ["joined", "left"], "ab"]
+)
 def test_a_duration_needs_exactly_two_existing_columns(members, columns):
     with pytest.raises(ValueError, match="exactly two|unknown column"):
         auto_duration(members, columns)
 
 
 @pytest.mark.parametrize(
-    "last", [Scale(["height"]), Scale(["city"]), Text(["age"]), Dates("day", ["age"]), Scale(["member_id"])]
+    "last", [
+        Scale(["height"]),
+        Scale(["city"]),
+        Text(["age"]),
+        Dates("day", ["age"]),
+        Scale(["member_id"]),
+    ]
 )
 def test_a_mistake_in_the_last_step_is_found_before_any_work(members, last):
     with mock.patch.object(Fill, "fit") as fit, pytest.raises(ValueError, match="column"):
@@ -94,12 +110,20 @@ def test_a_mistake_in_the_last_step_is_found_before_any_work(members, last):
 
 
 def test_a_saved_state_prepares_later_data_without_refitting(spark, frame, members, tmp_path):
-    steps = [Fill(include_complete=True), Dates(), Duration(["joined", "city"]), Text(["city"]), Scale({"age": Scaler("minmax", 0, 2)})]
+    steps = [
+        Fill(include_complete=True),
+        Dates(),
+        Duration(["joined", "city"]),
+        Text(["city"]),
+        Scale({"age": Scaler("minmax", 0, 2)}),
+    ]
     fitted = Preparation.fit(members, steps)
     fitted.save(spark, tmp_path)
     loaded = Preparation.load(spark, tmp_path)
     assert loaded == fitted
-    later = frame("member_id int, age int, city string, joined string, new int", (None, 60, "A1", None, 9))
+    later = frame(
+        "member_id int, age int, city string, joined string, new int", (None, 60, "A1", None, 9)
+    )
     assert rows_of(loaded.apply(later)) == [(1, 60, "A", "2020-01-04", 9, 2020, None, 4.0)]
 
 

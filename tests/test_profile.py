@@ -29,7 +29,12 @@ def test_missing_means_null_or_nan(frame):
 
 
 @pytest.mark.parametrize(
-    ("missing", "rows", "percent"), [(4, 6, 66.67), (1, 6, 16.67), (201, 20_000, 1.01), (1, 32, 3.13)]
+    ("missing", "rows", "percent"), [
+        (4, 6, 66.67),
+        (1, 6, 16.67),
+        (201, 20_000, 1.01),
+        (1, 32, 3.13),
+    ]
 )
 def test_percentages_round_half_up_exactly(spark, missing, rows, percent):
     table = spark.range(rows).selectExpr(f"if(id < {missing}, NULL, 1) AS x")

@@ -1,10 +1,14 @@
 """The properties of the physical plans that let the jobs scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from tableprep.jobs.registry import all_jobs
+from tableprep.plans.preparation import Preparation
+from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Fill, Scale
+from tableprep.sources.tables import read_table
 from tests.support.plans import executed_plan
 
 JOBS = all_jobs()
@@ -43,6 +47,19 @@ def test_a_summary_is_one_scan_that_aggregates_before_it_shuffles(plan_of, job):
     assert "partial_" in reading_stage
 
 
+@pytest.mark.parametrize(
+    ("steps", "scans"),
+    [([Fill()], 2), ([Fill(strategy="min")], 2), ([Scale()], 1), (ALL_STEPS_BY_ADVICE, 5)],
+)
+def test_the_scans_to_fit_do_not_grow_with_the_columns(spark, data_dir, steps, scans):
+    wide = read_table(spark, data_dir("sf0.001"), "viewer_surveys")
+    collect = type(wide).collect
+    with mock.patch.object(type(wide), "collect", autospec=True, side_effect=collect) as actions:
+        Preparation.fit(wide, steps)
+    plans = [executed_plan(call.args[0]) for call in actions.call_args_list]
+    assert sum(plan.count("FileScan") for plan in plans) == scans
+
+
 def test_null_filters_and_column_choices_reach_the_files(plan_of):
     plan = plan_of("clean_text")
     assert "PushedFilters: [IsNotNull(body)]" in plan

@@ -21,7 +21,9 @@ from tests.support.compare import by_column, rows_of, values_of
 @pytest.fixture
 def gaps(spark):
     columns = {"full": 0, "some": 2, "same": 2, "at": 8, "above": 9}
-    table = spark.range(10).selectExpr(*(f"if(id < {n}, NULL, 1) `{c}`" for c, n in columns.items()))
+    table = spark.range(10).selectExpr(
+        *(f"if(id < {n}, NULL, 1) `{c}`" for c, n in columns.items())
+    )
     return profile_missing(table)
 
 
@@ -48,7 +50,9 @@ def test_scaling_advice(spark):
         "if(id = 0, -1000, id) AS outlier",
     )
     actions = by_column(recommend_scaling(profile_numeric(table)), "action")
-    assert {c: a for c, a in actions.items() if a != "none"} == {"paid": "minmax", "outlier": "zscore"}
+    assert {
+        c: a for c, a in actions.items() if a != "none"
+    } == {"paid": "minmax", "outlier": "zscore"}
 
 
 def test_date_advice_goes_by_values_not_names(spark):
@@ -75,6 +79,8 @@ def test_date_advice_goes_by_values_not_names(spark):
 
 
 def test_text_advice(frame):
-    table = frame("a string, b string, c string, d string", ("1", "x", "1", "x"), (None, None, "", ""))
+    table = frame(
+        "a string, b string, c string, d string", ("1", "x", "1", "x"), (None, None, "", "")
+    )
     actions = values_of(recommend_text(profile_text(table)), "action")
     assert actions == ["both", "drop_nulls", "strip", "none"]

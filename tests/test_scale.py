@@ -70,7 +70,10 @@ def test_vectors_hold_zero_like_any_value(frame):
     assert vectors == [DenseVector([0.0]), None, None]
 
 
-@pytest.mark.parametrize("arguments", [("minmax", 1, 1), ("minmax", 2, 1), ("minmax", 0, nan), ("zscore", 2, 3), ("log",)])
+@pytest.mark.parametrize(
+    "arguments",
+    [("minmax", 1, 1), ("minmax", 2, 1), ("minmax", 0, nan), ("zscore", 2, 3), ("log",)],
+)
 def test_invalid_scalers_are_rejected(arguments):
     with pytest.raises(ValueError, match="range|method"):
         Scaler(*arguments)

@@ -23,7 +23,11 @@ def test_numbers_keep_every_digit(spark):
 
 
 def test_a_whole_preparation_copes_with_awkward_column_names(frame):
-    table = frame("a int, b string, c string", (1, "x1", "2020-01-02"), (None, None, None), (5, "y", None))
+    table = frame(
+        "a int, b string, c string", (1, "x1", "2020-01-02"), (None, None, None), (5, "y", None)
+    )
     prepared = prepare(table.toDF("a.b", "it's `odd`", "select *")).table
     assert prepared.columns[3:] == ["select *_year_extracted", "normalized_a.b"]
-    assert rows_of(prepared) == [(1, "x", "2020-01-02", 2020, 0.0)] * 2 + [(5, "y", "2020-01-02", 2020, 1.0)]
+    assert rows_of(prepared) == [
+        (1, "x", "2020-01-02", 2020, 0.0)
+    ] * 2 + [(5, "y", "2020-01-02", 2020, 1.0)]

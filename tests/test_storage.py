@@ -25,10 +25,16 @@ def test_a_new_version_replaces_the_last_only_once_it_is_complete(spark, frame,
 
 def test_only_a_runs_own_versions_are_ever_removed(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
-    for number, results in enumerate([VersionedFolder(spark, tmp_path)] + [VersionedFolder(spark, tmp_path, keep=2)] * 4):
-        with results.publishing(number=number):
-            pass
-    assert sorted(path.name[:7] for path in tmp_path.iterdir()) == ["notes.t", "v000001", "v000004", "v000005"]
+    with VersionedFolder(spark, tmp_path).publishing():
+        pass
+    this_run = VersionedFolder(spark, tmp_path, keep=2)
+    with this_run.publishing() as foundation:
+        pass
+    for _ in range(4):
+        with this_run.publishing() as version:
+            version.builds_on.append(foundation.location.name)
+    assert sorted(int(path.name[1:9]) for path in tmp_path.glob("v*")) == [1, 2, 5, 6]
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_working_space_lies_in_the_sessions_shared_folder(spark, frame):
@@ -48,7 +54,9 @@ def test_a_keyed_table_ignores_the_order_and_repetition_of_deliveries(spark, fra
     schema = "k int, version int, t string"
     table = KeyedTable(spark, tmp_path, "k", ["version"], max_deliveries=2)
     table.start(frame(schema, (1, None, "old"), (2, None, "untouched")))
-    newer, older = frame(schema, (1, 5, None), (1, 4, "b"), (3, 1, "c")), frame(schema, (1, 2, "late"))
+    newer, older = frame(
+        schema, (1, 5, None), (1, 4, "b"), (3, 1, "c")
+    ), frame(schema, (1, 2, "late"))
     expected = [(1, 5, None), (2, None, "untouched"), (3, 1, "c")]
     for delivery in (newer, older, newer):
         table.merge(delivery)

@@ -28,7 +28,13 @@ def test_the_csv_job_leaves_one_complete_copy_after_a_stop(spark, data_dir, tmp_
     (copy,) = tmp_path.glob("v*")
     assert "alt_title" not in spark.read.parquet(str(copy / "table")).columns
     previews = VersionedFolder(spark, tmp_path).current().notes["previews"]
-    assert [p["title"] for p in previews] == ["input", "after fill", "after dates", "after text", "after scale"]
+    assert [p["title"] for p in previews] == [
+        "input",
+        "after fill",
+        "after dates",
+        "after text",
+        "after scale",
+    ]
 
 
 def test_the_csv_job_rejects_unknown_columns_before_writing(spark, tmp_path):
@@ -42,7 +48,11 @@ def test_the_csv_job_rejects_unknown_columns_before_writing(spark, tmp_path):
 def test_the_monthly_job_resumes_with_the_same_state(spark, frame, tmp_path, months_per_pass):
     days = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 3, 1), None]
     table = frame("day date, x int", *zip(days, [5, 7, None, None], strict=True))
-    choices = {"steps": [Fill(strategy="min")], "exclude": ["day"], "months_per_pass": months_per_pass}
+    choices = {
+        "steps": [Fill(strategy="min")],
+        "exclude": ["day"],
+        "months_per_pass": months_per_pass,
+    }
     with stopped_at(Location, "move_to", call=3):
         prepare_by_month(table, tmp_path, "day", **choices)
     assert stored_months(spark, tmp_path / "table") == ["2024-01-01"]
@@ -57,7 +67,12 @@ def test_the_monthly_job_resumes_with_the_same_state(spark, frame, tmp_path, mon
 
 
 def test_the_change_log_turns_the_input_into_the_prepared_table(spark, frame, tmp_path):
-    table = frame("id int, x double, t string, fax int", (1, 2.5, "a1", None), (2, math.nan, None, None), (3, 4.0, "b", None))
+    table = frame(
+        "id int, x double, t string, fax int",
+        (1, 2.5, "a1", None),
+        (2, math.nan, None, None),
+        (3, 4.0, "b", None),
+    )
     prepared = prepare_and_save(table, tmp_path, [Fill(), Text()], audit_key="id")
     assert rows_of(read_result(spark, tmp_path, "dropped_columns")) == [("fax",)]
 

@@ -81,7 +81,12 @@ def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
 def test_modes_are_published_after_each_batch(spark, tmp_path):
     (tmp_path / "t.parquet").mkdir()
     rows = stream_table(spark, str(tmp_path), "t", "x bigint")
-    batches = [([5, 5, 9], (3, 5, 2)), ([None, 7], (5, 5, 2)), ([9, 9], (7, 9, 3)), ([5], (8, 5, 3))]
+    batches = [
+        ([5, 5, 9], (3, 5, 2)),
+        ([None, 7], (5, 5, 2)),
+        ([9, 9], (7, 9, 3)),
+        ([5], (8, 5, 3)),
+    ]
     for number, (values, expected) in enumerate(batches):
         pq.write_table(pa.table({"x": values}), tmp_path / "t.parquet" / f"{number}.parquet")
         start_column_modes(rows, ["x"], tmp_path / "output").awaitTermination()

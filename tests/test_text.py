@@ -39,11 +39,15 @@ def test_the_kept_characters_can_be_chosen(frame, keep, kept):
     [("drop_nulls", ["a1", "", "1"]), ("strip", ["a", None, "", ""]), ("both", ["a", "", ""])],
 )
 def test_operations(frame, operation, result):
-    assert values_of(clean_text(frame("t string", "a1", None, "", "1"), "t", operation), "t") == result
+    assert values_of(
+        clean_text(frame("t string", "a1", None, "", "1"), "t", operation), "t"
+    ) == result
 
 
 def test_each_column_has_its_own_operation(frame):
-    table = frame("a string, b string, c string", ("1", "x2", None), (None, "y", "z"), ("z", None, "z"))
+    table = frame(
+        "a string, b string, c string", ("1", "x2", None), (None, "y", "z"), ("z", None, "z")
+    )
     operations = {"a": "drop_nulls", "b": "both", "c": "strip"}
     assert rows_of(clean_text_columns(table, operations)) == [("1", "x", None)]
 
