@@ -24,7 +24,7 @@ from tableprep.plans.preparation import Preparation
 from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Dates, Duration, Fill, Scale, Step, Text
 from tableprep.plans.stored import prepare_and_save, prepare_csv
 from tableprep.report import Report
-from tableprep.sources.csv import read_csv
+from tableprep.sources.csv import read_csv, read_csv_as
 from tableprep.sources.versions import MAIN_TABLE, VersionedFolder
 
 
@@ -61,7 +61,11 @@ def _apply(options: argparse.Namespace) -> None:
     spark = _session()
     preparation = Preparation.load(spark, options.state)
     results = VersionedFolder(spark, options.output)
-    results.publish(preparation.apply(_read(spark, options)), preparation=preparation.to_json())
+    if options.format == "csv" and not options.schema:
+        delivery = read_csv_as(spark, options.input, preparation.input_types)
+    else:
+        delivery = _read(spark, options)
+    results.publish(preparation.apply(delivery), preparation=preparation.to_json())
     _announce(results)
 
 

@@ -1,6 +1,7 @@
 """Finding, checking and projecting the columns of a table."""
 
 from collections.abc import Collection, Iterable, Mapping
+from difflib import get_close_matches
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -49,8 +50,7 @@ def fields_named(
     known = {field.name: field for field in schema}
     names = name_list(names)
     for name in names:
-        if name not in known:
-            raise ValueError(f"unknown column {name!r}; choose from {list(known)}")
+        require_option("column", name, known)
         if kinds and kind_of(known[name].dataType) not in kinds:
             found = known[name].dataType.simpleString()
             raise ValueError(f"column {name!r} is {found}, but must be {' or '.join(kinds)}")
@@ -60,7 +60,9 @@ def fields_named(
 def require_option(what: str, value: object, options: Collection[object]) -> None:
     """Reject a value that is not among the options."""
     if value not in options:
-        raise ValueError(f"unknown {what} {value!r}; choose from {list(options)}")
+        similar = get_close_matches(str(value), map(str, options), n=1, cutoff=0.8)
+        hint = f"did you mean {similar[0]!r}?" if similar else f"choose from {list(options)}"
+        raise ValueError(f"unknown {what} {value!r}; {hint}")
 
 
 def require_unused(schema: T.StructType, names: Iterable[str]) -> None:

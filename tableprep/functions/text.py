@@ -5,6 +5,9 @@ A set of kept characters is written like the inside of a Java regular expression
 
 import string
 
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
+
 from tableprep.functions.sql import Sql, literal, matches
 
 # Spelled out on purpose. Java looks listed characters up in a table but tests ranges such as a-z
@@ -18,9 +21,13 @@ _COUNT = r"\A\d{1,18}\z"
 
 
 def require_kept_characters(keep: str) -> None:
-    """Reject an empty set of kept characters."""
-    if not isinstance(keep, str) or not keep:
-        raise ValueError(f"the kept characters must be non-empty text, not {keep!r}")
+    """Reject a set of kept characters now that would otherwise fail in the middle of a job."""
+    if keep == ASCII_LETTERS_AND_SPACE:
+        return
+    try:
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(f"[^{keep}]")
+    except IllegalArgumentException as fault:
+        raise ValueError(f"the kept characters {keep!r} are not a valid set: {fault}") from None
 
 
 def has_other_characters(text: Sql, keep: str = ASCII_LETTERS_AND_SPACE) -> Sql:

@@ -110,7 +110,7 @@ class ChainedFill:
 
         history: list[np.ndarray] = []
         with scratch_folder(shared_folder(df.sparkSession)) as scratch:
-            condensed = materialize(condensed, scratch)
+            condensed = materialize(condensed, scratch / "condensed")
             while True:
                 products, movement = _measure(condensed, width, history)
                 settled = bool(history) and _largest_move(axes, products, movement) < tolerance

@@ -56,7 +56,7 @@ def recommend_thresholds(profile: DataFrame, default: float = DEFAULT_THRESHOLD)
     wording = "drops %d and keeps %d columns, leaving %d values to fill"
     return (
         profile.selectExpr("collect_list(struct(missing_ratio, n_missing)) AS columns")
-        .selectExpr("columns", f"explode({thresholds}) AS threshold")
+        .selectExpr("columns", f"explode(sort_array({thresholds})) AS threshold")
         .selectExpr("*", "filter(columns, c -> nvl(c.missing_ratio, 0) <= threshold) AS kept")
         .selectExpr(
             "threshold",

@@ -32,7 +32,7 @@ class Prepared:
 
     def thresholds(self) -> DataFrame:
         """The drop thresholds to choose from. This reuses the profile and reads no data."""
-        return recommend_thresholds(self.advice(Fill.name)).orderBy("threshold")
+        return recommend_thresholds(self.advice(Fill.name))
 
     def report(self) -> str:
         """All advice as text."""

@@ -73,7 +73,9 @@ def prepare_csv(
     log.info("Column types\n%s", types)
     check_steps(table.schema, steps, exclude)
     with scratch_folder(shared_folder(spark)) as scratch:
-        return prepare_and_save(materialize(table, scratch), output, steps, exclude, preview_rows)
+        return prepare_and_save(
+            materialize(table, scratch / "typed"), output, steps, exclude, preview_rows
+        )
 
 
 def prepare_by_month(

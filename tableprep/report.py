@@ -54,5 +54,5 @@ class Report:
 def _cell(value: object) -> str:
     if value is None:
         return "NULL"
-    text = f"{value:.8g}" if isinstance(value, float) else " ".join(str(value).splitlines())
+    text = " ".join(str(value).splitlines())
     return text if len(text) <= _MAX_CELL_WIDTH else text[: _MAX_CELL_WIDTH - 3] + "..."

@@ -7,11 +7,14 @@ A big export may also come as a folder ``file_name=<name>`` of parts, each with
 are then attributed to that name.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from tableprep.functions.columns import keep_columns
-from tableprep.functions.csv_fields import RFC_4180, text_schema
+from tableprep.functions.csv_fields import RFC_4180, field_name
+from tableprep.functions.sql import quoted
 from tableprep.operators.csv_records import (
     DESTINATION,
     add_typed_fields,
@@ -45,7 +48,7 @@ def read_csv(
     """
     if schema is None:
         return infer_and_read_csv(spark, path, with_file_name=with_file_name)[0]
-    return _typed(_read_records(spark, path, len(schema)), schema, with_file_name)
+    return _typed(_read_records(spark, path, schema.names), schema, with_file_name)
 
 
 def infer_and_read_csv(
@@ -60,7 +63,7 @@ def infer_and_read_csv(
     as null.
     """
     header, fields = read_header(spark, path), list(declared or [])
-    records = _read_records(spark, path, max(len(header), len(fields)))
+    records = _read_records(spark, path, [field.name for field in fields] + header[len(fields) :])
     inferred = Report.collect(infer_types(records, header))
     rows = sorted(inferred.rows, key=lambda row: row["column_no"])
     for row in rows[len(fields) :]:
@@ -71,6 +74,15 @@ def infer_and_read_csv(
     return _typed(records, T.StructType(fields), with_file_name), report
 
 
+def read_csv_as(spark: SparkSession, path: PathLike, types: Mapping[str, str]) -> DataFrame:
+    """Load with the names in the header and known types by name. Other columns stay text.
+
+    A later delivery should be read this way: inference on it alone might find narrower types.
+    """
+    fields = (f"{quoted(name)} {types.get(name, 'string')}" for name in read_header(spark, path))
+    return read_csv(spark, path, T.StructType.fromDDL(f"struct<{', '.join(fields)}>"))
+
+
 def read_lines(spark: SparkSession, path: PathLike) -> DataFrame:
     """The data lines as ``file_name`` and ``line_text``."""
     return _read(spark.read.options(**_WHOLE_LINES), Location(spark, path), "line_text string")
@@ -105,8 +117,12 @@ def _typed(records: DataFrame, schema: T.StructType, with_file_name: bool) -> Da
     return keep_columns(add_typed_fields(records.drop("file_name"), schema), schema.names)
 
 
-def _read_records(spark: SparkSession, path: PathLike, width: int) -> DataFrame:
-    return _read(spark.read.options(**RFC_4180), Location(spark, path), text_schema(width))
+def _read_records(spark: SparkSession, path: PathLike, names: Sequence[str]) -> DataFrame:
+    """Read under the expected names, so that Spark warns of any file whose header differs."""
+    names = names or [field_name(0)]
+    as_text = ", ".join(f"{quoted(name)} string" for name in names)
+    records = _read(spark.read.options(**RFC_4180), Location(spark, path), as_text)
+    return records.toDF(*map(field_name, range(len(names))), "file_name")
 
 
 def _read(reader: DataFrameReader | DataStreamReader, source: Location, schema: str) -> DataFrame:
