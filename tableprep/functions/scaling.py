@@ -17,7 +17,8 @@ class Scaler:
     """A scaling method. ``low`` and ``high`` are the target range of ``minmax``.
 
     Both methods measure a value from an *origin* in *units*: from the minimum in lengths of the
-    range, or from the mean in sample standard deviations.
+    range, or from the mean in sample standard deviations. Everything is halved first, which is
+    exact and keeps the range between two huge doubles of opposite sign from overflowing.
     """
 
     method: str = MINMAX
@@ -36,20 +37,20 @@ class Scaler:
         """Accept a method's name in place of a scaler."""
         return method if isinstance(method, Scaler) else cls(method)
 
-    def origin_and_unit(self, statistics: Mapping[str, Sql]) -> tuple[Sql, Sql]:
+    def origin_and_half_unit(self, statistics: Mapping[str, Sql]) -> tuple[Sql, Sql]:
         """Derive both from ``min``, ``max``, ``mean`` and ``stddev``; null without values."""
         low, high = statistics["min"], statistics["max"]
         if self.method == ZSCORE:
-            return statistics["mean"], f"if({low} = {high}, 0, {statistics['stddev']})"
-        return low, f"({high} - {low})"
+            return statistics["mean"], f"if({low} = {high}, 0, {statistics['stddev']} / 2)"
+        return low, f"({high} / 2 - {low} / 2)"
 
-    def scale(self, number: Sql, origin: Sql, unit: Sql) -> Sql:
+    def scale(self, number: Sql, origin: Sql, half_unit: Sql) -> Sql:
         """Scale a double. A constant column, whose unit is 0, lands on the middle of the scale."""
-        position = f"({number} - {origin}) / {unit}"
+        position = f"({number} * 0.5D - {origin} * 0.5D) / {half_unit}"
         if (self.low, self.high) != (0, 1):
             position = f"{position} * {literal(self._width())} + {literal(float(self.low))}"
         middle = 0.0 if self.method == ZSCORE else (self.low + self.high) / 2
-        return f"if({unit} = 0, nvl2({number}, {literal(middle)}, NULL), {position})"
+        return f"if({half_unit} = 0, nvl2({number}, {literal(middle)}, NULL), {position})"
 
     def _width(self) -> float:
         """The range's width, rounded down if the maximum would otherwise overshoot the range."""

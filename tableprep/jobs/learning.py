@@ -8,7 +8,7 @@ from tableprep.models.category_fill import CategoryFill
 from tableprep.models.chained_fill import ChainedFill
 from tableprep.models.column_advice import ColumnAdviser, describe_columns
 from tableprep.models.numeric_fill import NumericFill
-from tableprep.sources.locations import cached
+from tableprep.sources.locations import staged
 from tableprep.sources.tables import read_table
 
 END_OF_TRAINING = date(2024, 7, 1)
@@ -30,7 +30,7 @@ def learned_numeric_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The format of each recent screening, predicted from earlier screenings where missing."""
     earlier, recent = _split(read_table(spark, data_dir, "screenings"), "reported_at")
-    with cached(earlier.dropna(subset="projection").distinct()) as training:
+    with staged(earlier.dropna(subset="projection").distinct()) as training:
         model = CategoryFill.fit(training, "projection", exclude=["screening_id"])
     filled = model.apply(recent)
     columns = ["screening_id", "projection", "predicted_projection", "filled_projection"]

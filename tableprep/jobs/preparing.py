@@ -16,7 +16,7 @@ from tableprep.plans.preparation import Preparation
 from tableprep.plans.steps import Dates, Duration, Fill, Scale, Text
 from tableprep.plans.stored import CHANGES, prepare_and_save, prepare_by_month, prepare_csv
 from tableprep.plans.upsert import upsert_prepared
-from tableprep.sources.locations import PathLike, cached, output_folder
+from tableprep.sources.locations import PathLike, output_folder, staged
 from tableprep.sources.tables import read_table
 from tableprep.sources.versions import read_result
 
@@ -104,8 +104,8 @@ def prepare_joined_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seats = weigh_lookup(reports, venues, "venue_id", "n_reports")
     tickets = reports.select("tickets_sold", F.lit(1).alias("n_reports"))
-    budgets = weigh_lookup(reports, films.select("film_id", "budget"), "film_id", "n_reports")
-    with cached(budgets):
+    shown = weigh_lookup(reports, films.select("film_id", "budget"), "film_id", "n_reports")
+    with staged(shown.drop("film_id")) as budgets:
         weighted = budgets.unionByName(seats, True).unionByName(tickets, True)
         fills = fit_modes(weighted, ["budget", "seats", "tickets_sold"], weight="n_reports")
         budget_scale = fit_scale(budgets, {"budget": "minmax"})

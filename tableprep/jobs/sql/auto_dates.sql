@@ -1,10 +1,12 @@
 WITH parsed AS (
     SELECT
         *,
-        CASE WHEN trim(COLUMNS(* EXCLUDE (run_id, film_id)), ' ') NOT LIKE '0000%' AND regexp_full_match(
+        CASE WHEN regexp_full_match(
             trim(COLUMNS(* EXCLUDE (run_id, film_id)), ' '),
             '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?'
-        ) THEN try_cast(trim(COLUMNS(* EXCLUDE (run_id, film_id)), ' ') AS TIMESTAMP) END AS "\0_moment"
+        ) AND trim(COLUMNS(* EXCLUDE (run_id, film_id)), ' ') NOT LIKE '0000%'
+            THEN try_cast(trim(COLUMNS(* EXCLUDE (run_id, film_id)), ' ') AS TIMESTAMP)
+        END AS "\0_moment"
     FROM film_runs
 )
 SELECT

@@ -4,24 +4,30 @@ WITH cells AS (
 ),
 ratios AS (
     SELECT
-        count(CASE WHEN trim(v, ' ') NOT LIKE '0000%' AND regexp_full_match(
+        count(CASE WHEN regexp_full_match(
             trim(v, ' '),
             '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?'
-        ) THEN try_cast(trim(v, ' ') AS TIMESTAMP) END) / nullif(count(v), 0) AS parse_ratio
+        ) AND trim(v, ' ') NOT LIKE '0000%'
+            THEN try_cast(trim(v, ' ') AS TIMESTAMP)
+        END) / nullif(count(v), 0) AS parse_ratio
     FROM cells
     GROUP BY column_name
 ),
 parsed AS (
     SELECT
         *,
-        CASE WHEN trim(start_date, ' ') NOT LIKE '0000%' AND regexp_full_match(
+        CASE WHEN regexp_full_match(
             trim(start_date, ' '),
             '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?'
-        ) THEN try_cast(trim(start_date, ' ') AS TIMESTAMP) END AS first_day,
-        CASE WHEN trim(end_date, ' ') NOT LIKE '0000%' AND regexp_full_match(
+        ) AND trim(start_date, ' ') NOT LIKE '0000%'
+            THEN try_cast(trim(start_date, ' ') AS TIMESTAMP)
+        END AS first_day,
+        CASE WHEN regexp_full_match(
             trim(end_date, ' '),
             '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?'
-        ) THEN try_cast(trim(end_date, ' ') AS TIMESTAMP) END AS last_day
+        ) AND trim(end_date, ' ') NOT LIKE '0000%'
+            THEN try_cast(trim(end_date, ' ') AS TIMESTAMP)
+        END AS last_day
     FROM film_runs
 )
 SELECT

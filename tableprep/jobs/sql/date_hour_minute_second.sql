@@ -1,10 +1,12 @@
 WITH parsed AS (
     SELECT
         *,
-        CASE WHEN trim(start_datetime, ' ') NOT LIKE '0000%' AND regexp_full_match(
+        CASE WHEN regexp_full_match(
             trim(start_datetime, ' '),
             '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?'
-        ) THEN try_cast(trim(start_datetime, ' ') AS TIMESTAMP) END AS moment
+        ) AND trim(start_datetime, ' ') NOT LIKE '0000%'
+            THEN try_cast(trim(start_datetime, ' ') AS TIMESTAMP)
+        END AS moment
     FROM film_runs
 )
 SELECT

@@ -1,6 +1,7 @@
 SELECT
     film_id,
-    coalesce(num_critic_for_reviews, mode(num_critic_for_reviews ORDER BY num_critic_for_reviews) OVER ())
+    coalesce(num_critic_for_reviews,
+        mode(num_critic_for_reviews ORDER BY num_critic_for_reviews) OVER ())
         AS num_critic_for_reviews,
     coalesce(duration, mode(duration ORDER BY duration) OVER ()) AS duration,
     coalesce(actor_3_likes, mode(actor_3_likes ORDER BY actor_3_likes) OVER ())

@@ -16,11 +16,12 @@ filled AS (
 parsed AS (
     SELECT
         *,
-        CASE WHEN trim(COLUMNS('city|state_code|joined_on'), ' ') NOT LIKE '0000%'
-            AND regexp_full_match(
+        CASE WHEN regexp_full_match(
             trim(COLUMNS('city|state_code|joined_on'), ' '),
             '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?'
-        ) THEN try_cast(trim(COLUMNS('city|state_code|joined_on'), ' ') AS TIMESTAMP) END AS "\0_moment"
+        ) AND trim(COLUMNS('city|state_code|joined_on'), ' ') NOT LIKE '0000%'
+            THEN try_cast(trim(COLUMNS('city|state_code|joined_on'), ' ') AS TIMESTAMP)
+        END AS "\0_moment"
     FROM filled
 ),
 judged AS (

@@ -14,10 +14,12 @@ cells AS (
 parsed AS (
     SELECT
         *,
-        CASE WHEN trim(v, ' ') NOT LIKE '0000%' AND regexp_full_match(
+        CASE WHEN regexp_full_match(
             trim(v, ' '),
             '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?'
-        ) THEN try_cast(trim(v, ' ') AS TIMESTAMP) END AS moment
+        ) AND trim(v, ' ') NOT LIKE '0000%'
+            THEN try_cast(trim(v, ' ') AS TIMESTAMP)
+        END AS moment
     FROM cells
 ),
 profile AS (

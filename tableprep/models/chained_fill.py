@@ -36,7 +36,7 @@ from tableprep.models.regression import add_up, regress
 from tableprep.operators.modes import fit_modes
 from tableprep.operators.profile import profile_numeric_with_gaps
 from tableprep.report import Report
-from tableprep.sources.locations import materialize, scratch_folder, shared_folder
+from tableprep.sources.locations import staged
 
 log = logging.getLogger(__name__)
 
@@ -106,11 +106,10 @@ class ChainedFill:
         rows = df.select(values.alias("values"), gaps.alias("gaps"))
         shrink = partial(condense, width=width)
         schema = "values array<double>, gaps array<boolean>"
-        condensed = rows.mapInArrow(shrink, schema).repartition("gaps").mapInArrow(shrink, schema)
+        per_task = rows.mapInArrow(shrink, schema)
 
         history: list[np.ndarray] = []
-        with scratch_folder(shared_folder(df.sparkSession)) as scratch:
-            condensed = materialize(condensed, scratch / "condensed")
+        with staged(per_task.repartition("gaps").mapInArrow(shrink, schema)) as condensed:
             while True:
                 products, movement = _measure(condensed, width, history)
                 settled = bool(history) and _largest_move(axes, products, movement) < tolerance

@@ -58,8 +58,8 @@ def scale_by_group(
     measures, scaled = {}, {}
     for i, field in enumerate(fields_named(df.schema, methods, NUMERIC)):
         scaler, number = Scaler.of(methods[field.name]), finite(field)
-        names = (f"_origin_{i}", f"_unit_{i}")
-        measures.update(zip(names, scaler.origin_and_unit(describe(number)), strict=True))
+        names = (f"_origin_{i}", f"_half_unit_{i}")
+        measures.update(zip(names, scaler.origin_and_half_unit(describe(number)), strict=True))
         scaled[scaled_name(field.name)] = scaler.scale(number, *names)
     if not scaled:
         return df

@@ -1,7 +1,7 @@
 """Dropping mostly empty columns and filling the gaps in the rest.
 
-Fitting takes at most two scans however wide the table is: one for missing counts and extremes, and
-one for the modes of just those columns that need one. Applying is a projection with constants.
+However wide the table is, fitting takes one scan for missing counts and extremes, and then finds
+the modes of just those columns that need one, together. Applying is a projection with constants.
 """
 
 from collections.abc import Mapping, Sequence

@@ -6,6 +6,8 @@ shuffle, the distinct values of a column spread over all tasks, and only each ta
 travels on. Missing values never count, and ties go to the smallest value.
 """
 
+import sys
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -23,7 +25,7 @@ from tableprep.functions.columns import (
     replace_columns,
 )
 from tableprep.functions.missing import present
-from tableprep.functions.sql import Sql, array, quoted
+from tableprep.functions.sql import Sql, array, case, quoted
 from tableprep.functions.values import to_exact_text
 
 LONG_TEXT_BYTES = 128
@@ -39,8 +41,8 @@ class Mode(NamedTuple):
 class ValueCounter:
     """Counts the values of columns of different types in one table.
 
-    A row of counts has the column's ``_position``, the count ``_n``, and one slot per data type, of
-    which only the column's own is set. Its width therefore does not grow with the table's.
+    A row of counts has the column's ``_position``, the count ``_n``, and a few typed slots, of
+    which one holds the value. Its width therefore does not grow with the table's.
     """
 
     def __init__(self, fields: Iterable[T.StructField]):
@@ -50,7 +52,7 @@ class ValueCounter:
         self._slot_types = {f"_slot_{i}": data_type for i, data_type in enumerate(by_type)}
         self._members = dict(zip(self._slot_types, by_type.values(), strict=True))
         self._slot_of = {f.name: slot for slot, members in self._members.items() for f in members}
-        self._names = list(self._slot_of)
+        self._fields = [field for members in by_type.values() for field in members]
 
     def count(self, df: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
         """How often each present value occurs. ``weight`` says how many rows a row stands for."""
@@ -58,8 +60,7 @@ class ValueCounter:
         packed, unpacked, offset = [], [], 0
         for slot, members in self._members.items():
             slot_type = self._slot_types[slot].simpleString()
-            values = (f"CAST({present(field)} AS {slot_type})" for field in members)
-            packed.append(f"{array(values, slot_type)} AS {slot}")
+            packed.append(f"{array(map(_to_slot, members), slot_type)} AS {slot}")
             unpacked.append(f"get({slot}, _position - {offset}) AS {slot}")
             offset += len(members)
         cells = (
@@ -81,7 +82,7 @@ class ValueCounter:
         """An aggregate over rows of counts: the column's mode in its own type."""
         slot = self._slot_of[field.name]
         rank = self._only(field, f"struct(-_n, {slot})")
-        return f"CAST(min({rank}).{slot} AS {field.dataType.simpleString()})"
+        return _from_slot(f"min({rank}).{slot}", field.dataType)
 
     def mode_count(self, field: T.StructField) -> Sql:
         """An aggregate over rows of counts: how often the column's mode occurs."""
@@ -89,12 +90,18 @@ class ValueCounter:
 
     def collect(self, counts: DataFrame) -> dict[str, Mode]:
         """Fetch one mode per column. Columns without present values are left out."""
-        as_text = ", ".join(to_exact_text(*slot) for slot in self._slot_types.items())
-        rows = self.best(counts).selectExpr("_position", f"coalesce({as_text})", "_n").collect()
-        return {self._names[position]: Mode(text, n) for position, text, n in rows}
+        positions = defaultdict(list)
+        for position, field in enumerate(self._fields):
+            value = _from_slot(self._slot_of[field.name], field.dataType)
+            positions[to_exact_text(value, field.dataType)].append(str(position))
+        as_text = case(
+            (f"_position IN ({', '.join(own)})", text) for text, own in positions.items()
+        )
+        rows = self.best(counts).selectExpr("_position", as_text, "_n").collect()
+        return {self._fields[position].name: Mode(text, n) for position, text, n in rows}
 
     def _only(self, field: T.StructField, value: Sql) -> Sql:
-        return f"if(_position = {self._names.index(field.name)}, {value}, NULL)"
+        return f"if(_position = {self._fields.index(field)}, {value}, NULL)"
 
 
 def column_modes(
@@ -115,30 +122,44 @@ def column_modes(
 
 
 def fit_modes(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, str]:
-    """Fetch the modes in exact text form, without shuffling long texts unless one could win.
+    """Fetch the modes in exact text form, shuffling no long text unless it could win.
 
     Long texts are first counted by their 8-byte hashes. A hash occurs at least as often as any text
-    behind it, so a short value that beats every hash is the mode for certain. Only the columns
-    where none does are counted again with their whole texts.
+    behind it, so a short value that beats every hash is the mode for certain. Where none does, a
+    second scan counts the whole texts behind the leading hashes.
     """
+    texts = [f.name for f in fields_of_kind(fields_named(df.schema, columns, *SCALAR_KINDS), TEXT)]
     short, hashes = {}, {}
-    for field in fields_of_kind(fields_named(df.schema, columns, *SCALAR_KINDS), TEXT):
-        text = quoted(field.name)
-        is_long = f"octet_length({text}) > {LONG_TEXT_BYTES}"
-        short[field.name] = f"if({is_long}, NULL, {text})"
-        hashes[f"_hash_of_{field.name}"] = f"if({is_long}, xxhash64({text}), NULL)"
+    for name in texts:
+        short[name] = f"if({_is_long(name)}, NULL, {quoted(name)})"
+        # Ties go to the smallest, so the mode of the inverted hashes is the largest leading hash.
+        hashes[f"_hash_of_{name}"] = f"if({_is_long(name)}, {_hash(name)}, NULL)"
+        hashes[f"_inverse_of_{name}"] = f"if({_is_long(name)}, ~{_hash(name)}, NULL)"
     split = replace_columns(add_columns(df, hashes), short)
     modes = _count_modes(split, [*columns, *hashes], weight)
 
-    undecided = []
-    for name, hash_name in zip(short, hashes, strict=True):
-        rival = modes.pop(hash_name, None)
-        if rival and (name not in modes or rival.n >= modes[name].n):
-            undecided.append(name)
-    modes |= _count_modes(df, undecided, weight)
+    contenders, lead = {}, {}
+    for name in texts:
+        first, last = modes.pop(f"_hash_of_{name}", None), modes.pop(f"_inverse_of_{name}", None)
+        if first and (name not in modes or first.n >= modes[name].n):
+            may_lead = f"{_hash(name)} BETWEEN {int(first.text)} AND {~int(last.text)}"
+            contenders[name] = f"if(NOT {_is_long(name)} OR {may_lead}, {quoted(name)}, NULL)"
+            lead[name] = first.n
+    modes |= _count_modes(replace_columns(df, contenders), list(contenders), weight)
+
+    # If different texts shared the leading hash, it proved nothing and all texts must be counted.
+    modes |= _count_modes(df, [name for name in lead if modes[name].n < lead[name]], weight)
     return {name: mode.text for name, mode in modes.items()}
 
 
+def _is_long(name: str) -> Sql:
+    return f"octet_length({quoted(name)}) > {LONG_TEXT_BYTES}"
+
+
+def _hash(name: str) -> Sql:
+    return f"xxhash64({quoted(name)})"
+
+
 def _count_modes(df: DataFrame, columns: Sequence[str], weight: str | None) -> dict[str, Mode]:
     if not columns:
         return {}
@@ -147,7 +168,24 @@ def _count_modes(df: DataFrame, columns: Sequence[str], weight: str | None) -> d
 
 
 def _slot_type(data_type: T.DataType) -> T.DataType:
-    """Integers of all widths share a slot, and text is compared byte by byte in any collation."""
-    if isinstance(data_type, T.IntegralType):
+    """Types share a slot where that keeps all values and their order. Short keys count faster."""
+    if isinstance(data_type, T.IntegralType | T.BooleanType | T.DateType):
         return T.LongType()
+    fits_double = isinstance(data_type, T.DecimalType) and data_type.precision <= sys.float_info.dig
+    if fits_double or isinstance(data_type, T.FloatType):
+        return T.DoubleType()
+    # Plain text is compared byte by byte, whatever the column's collation.
     return T.StringType() if kind_of(data_type) == TEXT else data_type
+
+
+def _to_slot(field: T.StructField) -> Sql:
+    value = present(field)
+    if isinstance(field.dataType, T.DateType):
+        value = f"unix_date({value})"
+    return f"CAST({value} AS {_slot_type(field.dataType).simpleString()})"
+
+
+def _from_slot(value: Sql, data_type: T.DataType) -> Sql:
+    if isinstance(data_type, T.DateType):
+        return f"date_from_unix_date(int({value}))"
+    return f"CAST({value} AS {data_type.simpleString()})"

@@ -11,7 +11,7 @@ from tableprep.functions.missing import finite
 from tableprep.functions.sql import array, literal
 from tableprep.operators.aggregate import to_cells
 from tableprep.report import Report
-from tableprep.sources.locations import cached
+from tableprep.sources.locations import staged
 
 _RESULT = "column_name string, n bigint, rounds int, n_kept bigint, mean double, stddev double"
 
@@ -59,7 +59,7 @@ def fit_zscore_without_outliers(
     fields = fields_named(df.schema, columns, NUMERIC)
     cells = to_cells(df, list(map(finite, fields)), "double").toDF("position", "x").dropna()
 
-    with cached(cells.groupBy("position", "x").count()) as counts:
+    with staged(cells.groupBy("position", "x").count()) as counts:
         windows = dict.fromkeys(range(len(fields)), _Window())
         at_start = _measure(counts, windows)
         kept, passes = dict(at_start), dict.fromkeys(windows, 0)

@@ -8,7 +8,7 @@ from tableprep.functions.columns import aggregate, project
 from tableprep.functions.missing import is_missing, require_threshold
 from tableprep.functions.sql import Sql, texts
 from tableprep.report import Report
-from tableprep.sources.locations import cached
+from tableprep.sources.locations import staged
 
 _BITS_PER_WORD = 63
 _DROPS = "round_no int, dropped_column string, n_complete bigint, n_rows bigint"
@@ -51,7 +51,7 @@ def choose_columns_to_drop(df: DataFrame, complete_share: float = 0.8) -> DataFr
     is one aggregation over its patterns.
     """
     require_threshold(complete_share)
-    with cached(count_patterns(df)) as patterns:
+    with staged(count_patterns(df)) as patterns:
         n_missing = _rows_by_name(patterns, "explode(array_prepend(missing, string(NULL)))")
         n_rows = n_missing.pop(None, 0)
         dropped, steps = [], []

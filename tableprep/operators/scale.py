@@ -59,7 +59,7 @@ class FittedScale:
         (field,) = fields_named(df.schema, name, NUMERIC)
         scaler = self.scalers[name]
         statistics = {key: f"double({literal(x)})" for key, x in self.statistics[name].items()}
-        return scaler.scale(finite(field), *scaler.origin_and_unit(statistics))
+        return scaler.scale(finite(field), *scaler.origin_and_half_unit(statistics))
 
 
 def fit_scale(df: DataFrame, methods: Mapping[str, str | Scaler]) -> FittedScale:

@@ -12,13 +12,7 @@ from tableprep.plans.preparation import Preparation, check_steps, fit_once
 from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Step
 from tableprep.report import Report
 from tableprep.sources.csv import infer_and_read_csv
-from tableprep.sources.locations import (
-    Location,
-    PathLike,
-    materialize,
-    scratch_folder,
-    shared_folder,
-)
+from tableprep.sources.locations import Location, PathLike, staged
 from tableprep.sources.monthly import MONTH, read_months, write_months
 from tableprep.sources.versions import VersionedFolder
 
@@ -72,10 +66,8 @@ def prepare_csv(
     table, types = infer_and_read_csv(spark, source, declared)
     log.info("Column types\n%s", types)
     check_steps(table.schema, steps, exclude)
-    with scratch_folder(shared_folder(spark)) as scratch:
-        return prepare_and_save(
-            materialize(table, scratch / "typed"), output, steps, exclude, preview_rows
-        )
+    with staged(table) as typed:
+        return prepare_and_save(typed, output, steps, exclude, preview_rows)
 
 
 def prepare_by_month(

@@ -58,7 +58,7 @@ def _split_by_arrival(
 
     shares = array((literal(number / portions) for number in range(1, portions + 1)), "double")
     ends = f"array_union(percentile_approx({time}, {shares}, {100 * portions}), array(max({time})))"
-    as_text = f"transform({ends}, end -> {to_exact_text('end', data_type)})"
+    as_text = f"transform({ends}, t -> {to_exact_text('t', data_type)})"
     for end in updates.where(f"NOT {arrived_by(after)}").selectExpr(as_text).first()[0] or []:
         yield updates.where(f"{arrived_by(end)} AND NOT {arrived_by(after)}"), end
         after = end

@@ -11,8 +11,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tableprep.functions.columns import keep_columns
+from tableprep.functions.columns import keep_columns, project
 from tableprep.functions.sql import quoted
+from tableprep.operators.lookup import BROADCAST_BYTES, size_in_memory
 from tableprep.sources.locations import PathLike
 from tableprep.sources.versions import MAIN_TABLE, RECENT_VERSIONS, Version, VersionedFolder
 
@@ -80,13 +81,17 @@ class KeyedTable:
             pass
 
     def compact(self) -> None:
-        """Rewrite the table as a single plain Parquet table. Worth it once deliveries are large."""
+        """Rewrite the table as a single plain Parquet table."""
         current = self.versions.current()
         with self._adding(self.read(), [], current.notes, carry_over=current):
             pass
 
-    def read(self) -> DataFrame:
-        """The current rows. Only keys that were ever delivered go through an aggregation."""
+    def read(self, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        """The current rows.
+
+        While the delivered keys are few enough to broadcast, all other rows pass without a shuffle.
+        Beyond that, reading shuffles the table once, and :meth:`compact` pays off.
+        """
         current = self.versions.current()
         start, *deliveries = _parts(current)
         rows = self._read_parts(current, [start])
@@ -94,14 +99,17 @@ class KeyedTable:
             return rows
         delivered = self._read_parts(current, deliveries)
         keys = keep_columns(delivered, [self._key])
-        changed = self.newest(delivered.unionByName(rows.join(keys, self._key, "left_semi")))
-        return changed.unionByName(rows.join(keys, self._key, "left_anti"))
+        if size_in_memory(keys) > broadcast_bytes:
+            return self.newest(rows.union(delivered))
+        touched = self._by_keys(rows, F.broadcast(keys), "left_semi")
+        untouched = self._by_keys(rows, F.broadcast(keys), "left_anti")
+        return self.newest(touched.union(delivered)).union(untouched)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of just the keys found in another table."""
         current = self.versions.current()
         rows = self._read_parts(current, _parts(current))
-        return self.newest(rows.join(keep_columns(keys, [self._key]), self._key, "left_semi"))
+        return self.newest(self._by_keys(rows, keys, "left_semi"))
 
     @contextmanager
     def _adding(
@@ -119,6 +127,10 @@ class KeyedTable:
                     version.write(carry_over.read(name), name)
             yield version
 
+    def _by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = project(others, {"_key": quoted(self._key)})
+        return rows.join(keys, F.expr(f"{quoted(self._key)} <=> _key"), how)
+
     def _read_parts(self, version: Version, parts: Sequence[str]) -> DataFrame:
         root = self.versions.location
         paths = [(root / part / MAIN_TABLE).path for part in parts]

@@ -78,13 +78,15 @@ class Location:
     def _glob(self, pattern: str):
         return self._files.globStatus(self._hadoop_path(pattern)) or []
 
-    def _data_files(self, pattern: str) -> Iterator[str]:
+    def _data_files(self, pattern: str, is_root: bool = True) -> Iterator[str]:
+        """Like Spark, skip hidden entries and any subfolder that is not a partition."""
         for status in self._glob(pattern):
-            path = _GLOB_CHARACTER.sub(r"\\\g<0>", status.getPath().toString())
-            if status.isDirectory():
-                yield from self._data_files(f"{path}/[^._]*")
-            elif status.getLen() > 0:
-                yield path
+            path = status.getPath()
+            escaped = _GLOB_CHARACTER.sub(r"\\\g<0>", path.toString())
+            if status.isFile() and status.getLen() > 0:
+                yield escaped
+            elif status.isDirectory() and (is_root or "=" in path.getName()):
+                yield from self._data_files(f"{escaped}/[^._]*", is_root=False)
 
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -151,10 +153,7 @@ def materialize(df: DataFrame, target: Location | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for the passes of one block. Its lineage stays, so lost parts are rebuilt."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute a table once for the passes of one block, and remove it afterwards."""
+    with scratch_folder(shared_folder(df.sparkSession)) as scratch:
+        yield materialize(df, scratch / "table")

@@ -36,7 +36,7 @@ def start_catalogue_profile(
     """Publish the profile of ``original`` with advice, and again after each batch of ``updates``.
 
     A key's current row is its update that is last by ``version_order``, or else its original row.
-    The flags, the profile and the batch's number are committed together.
+    Flags and profile are committed together, so a repeated batch finds nothing left to change.
     """
     require_threshold(threshold)
     spark = original.sparkSession
@@ -54,8 +54,6 @@ def start_catalogue_profile(
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
         previous = table.versions.current()
-        if batch <= previous.notes["batch"]:
-            return
         with table.merging(arrived, batch=batch) as version:
             delivered = version.read()
             before = table.look_up(delivered)
@@ -66,7 +64,7 @@ def start_catalogue_profile(
     if table.versions.latest() is None:
         order = fields_named(updates.schema, version_order)
         unversioned = original.withColumns({f.name: F.lit(None).cast(f.dataType) for f in order})
-        with table.starting(_flags(unversioned, [key, *version_order], names), batch=-1) as version:
+        with table.starting(_flags(unversioned, [key, *version_order], names)) as version:
             publish_profile(version, _count_gaps(_weighted(version.read(), 1), names))
     flags = _flags(updates, [key, *version_order], names)
     return for_each_batch(flags, output, interval, apply_batch)

@@ -11,7 +11,6 @@ from tableprep.functions.columns import (
     SCALAR_KINDS,
     add_columns,
     fields_named,
-    keep_columns,
     project,
 )
 from tableprep.functions.missing import DEFAULT_THRESHOLD, require_threshold
@@ -19,8 +18,10 @@ from tableprep.functions.sql import quoted
 from tableprep.operators.modes import ValueCounter
 from tableprep.operators.profile import profile_numeric_with_gaps, with_sparse_flag
 from tableprep.sources.locations import PathLike
-from tableprep.streaming.sinks import for_each_batch, state_on_disk, summaries
+from tableprep.streaming.sinks import for_each_batch, summaries
+from tableprep.streaming.state import large_state, small_state
 
+_DAILY_FIGURES = ("n_rows", "n_missing", "missing_ratio", "mean", "min", "max", "sparse")
 _LEADERS = "leaders"
 
 
@@ -46,23 +47,14 @@ def start_daily_profile(
         rows, {day_name: f"date({quoted(time_column)})"} | {c: quoted(c) for c in columns}
     )
     profile = with_sparse_flag(profile_numeric_with_gaps(dated, by=day_name), threshold)
-    figures = [
-        "column_name",
-        "n_rows",
-        "n_missing",
-        "missing_ratio",
-        "mean",
-        "min",
-        "max",
-        "sparse",
-    ]
     published = summaries(rows.sparkSession, output)
 
     def publish(days: DataFrame, batch: int) -> None:
         published.publish(days, batch=batch)
 
-    days = keep_columns(profile, [day_name, *figures])
-    return for_each_batch(days, output, interval, publish, "complete")
+    days = profile.selectExpr(quoted(day_name), "column_name", *_DAILY_FIGURES)
+    with small_state(rows.sparkSession):
+        return for_each_batch(days, output, interval, publish, "complete")
 
 
 def start_column_modes(
@@ -90,5 +82,5 @@ def start_column_modes(
             leaders = version.write(counter.best(candidates), _LEADERS)
             version.write(project(leaders, summary))
 
-    with state_on_disk(rows.sparkSession):
+    with large_state(rows.sparkSession):
         return for_each_batch(counter.count(marked), output, interval, publish, "update")

@@ -14,7 +14,8 @@ from tableprep.operators.text import clean_or_set_aside
 from tableprep.plans.preparation import Preparation
 from tableprep.sources.csv import stream_lines
 from tableprep.sources.locations import PathLike
-from tableprep.streaming.sinks import append_rows, state_on_disk
+from tableprep.streaming.sinks import append_rows
+from tableprep.streaming.state import large_state
 
 
 def start_csv_ingest(
@@ -47,7 +48,7 @@ def start_preparing(
     """
     fields_named(rows.schema, key)
     prepared = preparation.apply(_thin_out_copies(rows, key).dropDuplicates([key]))
-    with state_on_disk(rows.sparkSession):
+    with large_state(rows.sparkSession):
         return append_rows(prepared, output, interval)
 
 

@@ -1,7 +1,6 @@
 """The two kinds of streaming output: a table that grows, and a summary that is replaced."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,13 +9,6 @@ from tableprep.functions.columns import keep_columns
 from tableprep.sources.locations import Location, PathLike
 from tableprep.sources.versions import RECENT_VERSIONS, VersionedFolder
 
-# Saving only each batch's changes, and not counting keys, spares work that grows with the state.
-_STATE_ON_DISK = {
-    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.changelogCheckpointing.enabled": "true",
-    "rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def append_rows(
     rows: DataFrame, output: PathLike, interval: str | None, partition_by: Sequence[str] = ()
@@ -58,23 +50,6 @@ def read_summary(spark: SparkSession, output: PathLike) -> DataFrame:
     return summaries(spark, output).current().read()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block keep their state in RocksDB instead of on the heap.
-
-    Settings that the session makes itself are left alone.
-    """
-    settings = {f"spark.sql.streaming.stateStore.{key}": v for key, v in _STATE_ON_DISK.items()}
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _start(writer: DataStreamWriter, folder: Location, interval: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)

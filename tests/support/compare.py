@@ -35,10 +35,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The table has the columns and rows that the SQL gives on the tables of the folder."""
     expected = run_sql(sql, data_dir)
-    assert sorted(df.columns) == sorted(expected.columns)
+    assert df.columns == expected.columns
     columns = (column.to_pylist() for column in df.toArrow().columns)
-    in_same_order = expected.project(", ".join(f'"{name}"' for name in df.columns))
-    assert_same_rows(zip(*columns, strict=True), in_same_order.fetchall())
+    assert_same_rows(zip(*columns, strict=True), expected.fetchall())
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:

@@ -33,6 +33,8 @@ def write(folder, name, *lines):
 def test_names_come_from_the_header_and_one_stray_value_changes_a_type(spark, tmp_path):
     header = "Id,gross,Score,day,Likes,empty,a.b"
     write(tmp_path, "0 empty.csv")
+    (tmp_path / "1 unrelated").mkdir()
+    write(tmp_path / "1 unrelated", "a.csv", "other,columns")
     write(tmp_path, "a[1].csv", header, "1,5,7,2020-01-31,10,,-2147483648")
     write(tmp_path, "b.csv", header.lower(), '+2,2147483648,NaN,,"""475""","",7')
     write(tmp_path, "c.csv", header)

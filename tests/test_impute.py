@@ -56,6 +56,8 @@ def test_every_type_is_filled_with_its_exact_value(spark, strategy):
         "-128Y",
         "9007199254740993L",
         "12345678901234567890.123456789012345678BD",
+        "9999999999999.99BD",
+        "0.000000000000001BD",
         "DATE '0001-01-01'",
         "TIMESTAMP_NTZ '2018-11-04 00:30:00.000001'",
         "TIMESTAMP '2018-02-18 02:30:00Z'",

@@ -56,6 +56,12 @@ def test_long_texts_are_compared_whole(frame, values, mode):
     assert fit_modes(frame("t string", *values), ["t"]) == {"t": mode}
 
 
+def test_texts_that_share_a_hash_do_not_pass_for_one(frame, monkeypatch):
+    monkeypatch.setattr("tableprep.operators.modes._hash", lambda name: f"length({name})")
+    table = frame("t string", LONG + "a", LONG + "b", LONG + "c", LONG + "zz", LONG + "zz")
+    assert fit_modes(table, ["t"]) == {"t": LONG + "zz"}
+
+
 def test_text_is_compared_exactly_in_any_collation(frame):
     table = frame("t string", "a", "A", "b", "b").selectExpr("t COLLATE UTF8_LCASE AS t")
     assert fit_modes(table, ["t"]) == {"t": "b"}

@@ -61,6 +61,7 @@ def test_a_keyed_table_ignores_the_order_and_repetition_of_deliveries(spark, fra
     for delivery in (newer, older, newer):
         table.merge(delivery)
         assert rows_of(table.read()) == expected
+    assert rows_of(table.read(broadcast_bytes=0)) == expected
     assert rows_of(table.look_up(older)) == expected[:1]
 
     table.compact()
