@@ -41,15 +41,18 @@ def has_shape(line: Sql, width: int) -> Sql:
     return matches(line, rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z")
 
 
-def parse_field(text: Sql, data_type: T.DataType) -> Sql:
-    """The field's value in the given type, or null if it does not fit."""
-    if isinstance(data_type, T.StringType):
-        return text
+def parse_field(text: Sql, data_type: T.DataType, known_to_fit: bool = False) -> Sql:
+    """The field's value in the given type, or null if it does not fit.
+
+    Checking the text's shape costs more than the cast, and ``known_to_fit`` skips it.
+    """
+    value = f"try_cast({text} AS {data_type.simpleString()})"
+    if known_to_fit:
+        return value
     if isinstance(data_type, T.DateType):
         return parse_day(text)
     if isinstance(data_type, T.TimestampNTZType):
         return parse_date_text(text)
-    value = f"try_cast({text} AS {data_type.simpleString()})"
     if isinstance(data_type, T.NumericType):
         shape = _INTEGER if isinstance(data_type, T.IntegralType) else _DECIMAL
         return f"if({matches(text, shape)}, {value}, NULL)"

@@ -1,12 +1,14 @@
 """Dropping mostly empty columns and filling gaps."""
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tableprep.functions.sql import texts
 from tableprep.operators import grouped, impute
 from tableprep.operators.profile import profile_missing
 from tableprep.operators.scale import scale_minmax
 from tableprep.operators.select import conform, select_numeric
 from tableprep.plans import guided
+from tableprep.report import Report
 from tableprep.sources.locations import PathLike, output_folder
 from tableprep.sources.tables import read_table
 from tableprep.sources.versions import VersionedFolder
@@ -16,17 +18,16 @@ def drop_sparse_columns(
     spark: SparkSession, data_dir: str, *, output: PathLike | None = None
 ) -> DataFrame:
     """Store the questionnaires without their mostly unanswered questions; list what was stored."""
-    narrower = impute.drop_sparse_columns(read_table(spark, data_dir, "viewer_surveys"))
-    stored = VersionedFolder(
-        spark, output_folder(spark, output, "questionnaires")
-    ).publish(narrower)
-    place = F.array_position(F.lit(stored.columns), F.col("column_name"))
-    return profile_missing(stored).select(
+    answers = read_table(spark, data_dir, "viewer_surveys")
+    profile = Report.collect(profile_missing(answers)).to_frame(spark)
+    results = VersionedFolder(spark, output_folder(spark, output, "questionnaires"))
+    stored = results.publish(impute.drop_sparse_columns(answers, profile=profile))
+    return profile.selectExpr(
         "column_name",
-        place.cast("int").alias("column_no"),
+        f"int(array_position({texts(stored.columns)}, column_name)) AS column_no",
         "n_rows",
-        F.expr("n_rows - n_missing AS n_present"),
-    )
+        "n_rows - n_missing AS n_present",
+    ).where("column_no > 0")
 
 
 def impute_non_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,28 @@
 """Predicting a text label from a row's tokens with multinomial naive Bayes.
 
-Training is one count of (label, token) pairs, so it takes a single pass at any size. A token is a
+Training counts the labels and then the (label, token) pairs, so it never iterates. A token is a
 64-bit hash, and a missing value is simply a null that contributes nothing.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, functions as F
 
-from tableprep.functions.columns import add_columns, aggregate
+from tableprep.functions.columns import add_columns, aggregate, project
 from tableprep.functions.sql import Sql, quoted, texts
+from tableprep.operators.text import drop_null_rows
 
-# These bound the model, not the data. All rows are counted, and the most frequent pairs and labels
-# become weights; rarer ones could hardly ever tip a prediction.
-MAX_PAIRS = 50_000
+# These bound the model, not the data: it has a weight for each pair of the most frequent labels and
+# tokens. A label outside them holds under 0.4% of the rows and would hardly ever be the best guess.
 MAX_LABELS = 256
+MAX_TOKENS = 10_000
 
 _MIN_TOKEN_COUNT = 3
 _SMOOTHING = 0.5
 
-# Added to every training row, so that its pairs count the rows of each label.
-_EVERY_ROW = 0
-
 
 def token(*parts: Sql) -> Sql:
     """A token for a combination of values; null if the last of them is."""
@@ -44,26 +41,24 @@ class TokenClassifier:
     @classmethod
     def fit(cls, df: DataFrame, tokens: Sql, label: str) -> "TokenClassifier":
         """Learn from the rows that have a label. ``tokens`` is an array of :func:`token`."""
-        pairs = df.selectExpr(
-            f"{quoted(label)} AS label", f"explode({tokens} || array({_EVERY_ROW}L)) AS token"
-        )
-        counts = aggregate(pairs.dropna(), {"n": "count(*)"}, ["label", "token"])
-        order = (F.desc("n"), F.col("token") != _EVERY_ROW, "label", "token")
-        frequent = counts.orderBy(*order).take(MAX_PAIRS)
-
-        rows = dict([(p.label, p.n) for p in frequent if p.token == _EVERY_ROW][:MAX_LABELS])
-        place = {name: i for i, name in enumerate(rows)}
-        by_token = defaultdict(lambda: np.zeros(len(rows)))
-        for name, hashed, n in frequent:
-            if name in place and hashed != _EVERY_ROW:
-                by_token[hashed][place[name]] = n
-        vocabulary = [hashed for hashed, n in by_token.items() if n.sum() >= _MIN_TOKEN_COUNT]
-        table = np.reshape(
-            [by_token[hashed] for hashed in vocabulary], (len(vocabulary), len(rows))
+        examples = project(drop_null_rows(df, label), {"label": quoted(label), "tokens": tokens})
+        rows = dict(_most_frequent(aggregate(examples, {"n": "count(*)"}, ["label"]), MAX_LABELS))
+        pairs = (
+            examples.selectExpr(f"array_position({texts(rows)}, label) - 1 AS place", "tokens")
+            .selectExpr("place", "explode(tokens) AS token")
+            .where("place >= 0 AND isnotnull(token)")
         )
-        table += _SMOOTHING
+        counts = aggregate(pairs, {"n": "count(*)"}, ["token", "place"])
+        per_token = {"n": "sum(n)", "by_place": "map_from_entries(collect_list(struct(place, n)))"}
+        common = aggregate(counts, per_token, ["token"]).where(f"n >= {_MIN_TOKEN_COUNT}")
+        known = _most_frequent(common, MAX_TOKENS)
+
+        table = np.full((len(known), len(rows)), _SMOOTHING)
+        for smoothed, row in zip(table, known, strict=True):
+            smoothed[list(row.by_place)] += list(row.by_place.values())
         weights = np.log(table / table.sum(axis=0), dtype=np.float32)
-        return cls(list(rows), np.log(list(rows.values())), np.int64(vocabulary), weights)
+        vocabulary = np.array([row.token for row in known], dtype=np.int64)
+        return cls(list(rows), np.log(list(rows.values())), vocabulary, weights)
 
     def predict(self, df: DataFrame, tokens: Sql, output: str) -> DataFrame:
         """Add the likeliest label. It is null only if there were no training rows."""
@@ -79,7 +74,11 @@ class TokenClassifier:
             evidence = np.add.reduceat(with_unknown[found.to_numpy()], lengths.cumsum() - lengths)
             return pa.array((priors + evidence).argmax(axis=1))
 
-        # The added token is unknown and weighs nothing, but it keeps every list from being empty.
-        scored = df.withColumn("_label", likeliest(F.expr(f"{tokens} || array({_EVERY_ROW}L)")))
+        # The added null weighs nothing, but it keeps every list from being empty.
+        scored = df.withColumn("_label", likeliest(F.expr(f"{tokens} || array(NULL)")))
         named = add_columns(scored, {output: f"get({texts(self.labels)}, int(_label))"})
         return named.drop("_label")
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> list[Row]:
+    return counts.orderBy(F.desc("n"), counts.columns[0]).take(limit)

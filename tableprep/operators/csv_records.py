@@ -4,7 +4,7 @@ A table of *lines* has ``file_name`` and ``line_text``, without headers or blank
 *records* has ``file_name`` and one text column per field, as named by ``csv_fields.text_schema``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -42,9 +42,14 @@ def split_lines(lines: DataFrame, width: int) -> DataFrame:
     return records.selectExpr(*lines.columns, "_record.*")
 
 
-def add_typed_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
+def add_typed_fields(
+    records: DataFrame, schema: T.StructType, known_to_fit: Collection[str] = ()
+) -> DataFrame:
     """Add the schema's columns by position. A field that does not fit its type becomes null."""
-    typed = {f.name: parse_field(field_name(i), f.dataType) for i, f in enumerate(schema)}
+    typed = {
+        field.name: parse_field(field_name(i), field.dataType, field.name in known_to_fit)
+        for i, field in enumerate(schema)
+    }
     return add_columns(records, typed)
 
 

@@ -7,7 +7,7 @@ ones.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from tableprep.functions.columns import (
     NUMERIC,
@@ -15,9 +15,10 @@ from tableprep.functions.columns import (
     add_columns,
     aggregate,
     fields_named,
+    keep_columns,
     replace_columns,
 )
-from tableprep.functions.missing import finite, present
+from tableprep.functions.missing import finite, is_missing, present
 from tableprep.functions.scaling import Scaler
 from tableprep.functions.sql import quoted
 from tableprep.functions.statistics import describe
@@ -27,6 +28,8 @@ from tableprep.operators.modes import column_modes, fit_modes
 from tableprep.operators.scale import scaled_name
 from tableprep.sources.locations import materialize
 
+_GROUP = "_group"
+
 
 def impute_by_group(
     df: DataFrame, key: str, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
@@ -37,14 +40,17 @@ def impute_by_group(
     """
     fields = fields_named(df.schema, columns, *SCALAR_KINDS)
     fills = {field.name: f"_fill_{i}" for i, field in enumerate(fields)}
-    modes = column_modes(df, list(fills), by=key).where(F.isnotnull(quoted(key)))
-    modes = materialize(modes.withColumnsRenamed(fills))
-    joined = lookup_join(df, modes, key, broadcast_bytes=broadcast_bytes)
+    modes = column_modes(df, list(fills), by=key).withColumnsRenamed(fills | {key: _GROUP})
+
+    # Complete rows ask for no group. Null is then a hot key, which spares them any shuffle.
+    has_gap = " OR ".join(map(is_missing, fields))
+    asking = add_columns(df, {_GROUP: f"if({has_gap}, {quoted(key)}, NULL)"})
+    joined = lookup_join(asking, materialize(modes), _GROUP, broadcast_bytes=broadcast_bytes)
     filled = replace_columns(
         joined,
         {f.name: f"coalesce({present(f)}, {fills[f.name]}, {quoted(f.name)})" for f in fields},
     )
-    return fill_gaps(filled.drop(*fills.values()), fit_modes(df, list(fills)))
+    return fill_gaps(keep_columns(filled, df.columns), fit_modes(df, list(fills)))
 
 
 def scale_by_group(

@@ -102,9 +102,14 @@ def fit_fill(
     return FittedFill(dropped, values), Report(advice.schema, rows)
 
 
-def drop_sparse_columns(df: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Drop each column whose share of missing values is strictly above the threshold."""
-    advice = recommend_imputation(profile_missing(df), threshold)
+def drop_sparse_columns(
+    df: DataFrame, threshold: float = DEFAULT_THRESHOLD, profile: DataFrame | None = None
+) -> DataFrame:
+    """Drop each column whose share of missing values is strictly above the threshold.
+
+    Passing the table's missing-value ``profile`` saves the scan that would compute it.
+    """
+    advice = recommend_imputation(profile_missing(df) if profile is None else profile, threshold)
     sparse = advice.where(F.col("action") == DROP).select("column_name").collect()
     return df.drop(*(row.column_name for row in sparse))
 

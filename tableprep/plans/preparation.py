@@ -4,6 +4,7 @@ The state holds a few values per column and nothing that grows with the data. Ap
 filter and a projection with constants, so it works the same on a table and on a stream.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -29,6 +30,8 @@ from tableprep.report import Report
 from tableprep.sources.locations import PathLike
 from tableprep.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 _RESTORE = {
     Fill.name: FittedFill,
     Dates.name: FittedDates,
@@ -81,6 +84,8 @@ class Preparation:
                 *name_list(step.exclude),
                 *spared.difference(step.chosen),
             }
+            if gone := [name for name in step.chosen if name not in df.columns]:
+                log.warning("the %s step passes over %s: dropped or never made", step.name, gone)
             fitted, advice = step.fit(df.drop(*hidden), always_advise)
             stages.append(Stage(step.name, fitted, advice))
             df = fitted.apply(df)

@@ -61,7 +61,7 @@ def prepare_csv(
     """Load a CSV file or folder, prepare it and publish the result in ``output``.
 
     Names come from the header and types are inferred, except where ``declared`` says otherwise.
-    Fitting takes several passes, so the text is parsed once into a temporary Parquet table.
+    Fitting takes several passes, so they run on a temporary Parquet copy rather than on the text.
     """
     table, types = infer_and_read_csv(spark, source, declared)
     log.info("Column types\n%s", types)

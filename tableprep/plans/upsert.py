@@ -59,6 +59,10 @@ def _split_by_arrival(
     shares = array((literal(number / portions) for number in range(1, portions + 1)), "double")
     ends = f"array_union(percentile_approx({time}, {shares}, {100 * portions}), array(max({time})))"
     as_text = f"transform({ends}, t -> {to_exact_text('t', data_type)})"
-    for end in updates.where(f"NOT {arrived_by(after)}").selectExpr(as_text).first()[0] or []:
+    pending = updates.where(f"isnull({time}) OR NOT {arrived_by(after)}")
+    last_times, n_undated = pending.selectExpr(as_text, f"count_if(isnull({time}))").first()
+    if n_undated:
+        raise ValueError(f"{n_undated} updates have no {arrival.name!r}, so they fit no delivery")
+    for end in last_times or []:
         yield updates.where(f"{arrived_by(end)} AND NOT {arrived_by(after)}"), end
         after = end

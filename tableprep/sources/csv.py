@@ -68,10 +68,13 @@ def infer_and_read_csv(
     rows = sorted(inferred.rows, key=lambda row: row["column_no"])
     for row in rows[len(fields) :]:
         fields.append(T.StructField(row["column_name"], T.DataType.fromDDL(row["inferred_type"])))
+    as_inferred = []
     for row, field in zip(rows, fields, strict=False):
         row["loaded_as"] = f"{field.name} {field.dataType.simpleString()}"
+        if field.dataType.simpleString() == row["inferred_type"]:
+            as_inferred.append(field.name)
     report = Report(f"{inferred.schema}, loaded_as string", rows)
-    return _typed(records, T.StructType(fields), with_file_name), report
+    return _typed(records, T.StructType(fields), with_file_name, as_inferred), report
 
 
 def read_csv_as(spark: SparkSession, path: PathLike, types: Mapping[str, str]) -> DataFrame:
@@ -111,10 +114,12 @@ def load_validated(
         return version.write(validated, partition_by=[DESTINATION])
 
 
-def _typed(records: DataFrame, schema: T.StructType, with_file_name: bool) -> DataFrame:
-    if with_file_name:
-        return keep_columns(add_typed_fields(records, schema), ["file_name", *schema.names])
-    return keep_columns(add_typed_fields(records.drop("file_name"), schema), schema.names)
+def _typed(
+    records: DataFrame, schema: T.StructType, with_file_name: bool, known_to_fit: Sequence[str] = ()
+) -> DataFrame:
+    origin = ["file_name"] if with_file_name else []
+    fields = records if with_file_name else records.drop("file_name")
+    return keep_columns(add_typed_fields(fields, schema, known_to_fit), [*origin, *schema.names])
 
 
 def _read_records(spark: SparkSession, path: PathLike, names: Sequence[str]) -> DataFrame:

@@ -69,6 +69,14 @@ def test_five_hundred_rows_are_enough_to_learn_formats(spark, data_dir):
     assert wrong < 0.5 * sum(row.projection != "Standard" for row in judged)
 
 
+def test_noise_with_more_values_than_the_model_holds_does_no_harm(spark):
+    rows = spark.range(200_000).selectExpr(
+        "string(id % 3) AS kind", "id % 3 AS clue", "string(hash(id) % 20000) AS noise"
+    )
+    predicted = CategoryFill.fit(rows, "kind").apply(rows)
+    assert predicted.where("predicted_kind <> kind").isEmpty()
+
+
 @AWKWARD
 def test_each_recent_screening_gets_one_known_format(spark, data_dir, tables):
     def distinct(name, period):

@@ -10,6 +10,7 @@ from tableprep.jobs.schemas import FILM_VERSION_ORDER
 from tableprep.plans.incremental import update_numeric_profile
 from tableprep.plans.steps import Fill, Scale, Text
 from tableprep.plans.stored import prepare_and_save, prepare_by_month, prepare_csv
+from tableprep.plans.upsert import upsert_prepared
 from tableprep.sources.keyed import KeyedTable
 from tableprep.sources.locations import Location
 from tableprep.sources.monthly import stored_months, write_months
@@ -98,6 +99,20 @@ def test_the_upsert_resumes_and_a_rerun_changes_nothing(spark, data_dir, tmp_pat
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_later_run_merges_new_updates_but_never_an_older_version(frame, tmp_path):
+    def upsert(*updates):
+        delivered = frame("k int, x int, version int, at int", *updates)
+        original, steps = frame("k int, x int", (1, 5)), [Fill(include_complete=True)]
+        return rows_of(
+            upsert_prepared(original, delivered, tmp_path, steps, "k", ["version"], "at")
+        )
+
+    assert upsert((1, 6, 2, 10)) == [(1, 6, 2)]
+    assert upsert((1, 6, 2, 10), (1, 7, 1, 11), (2, None, 1, 11)) == [(1, 6, 2), (2, 5, 1)]
+    with pytest.raises(ValueError, match="fit no delivery"):
+        upsert((3, 1, 1, None))
+
+
 def test_the_running_profile_never_reads_or_counts_a_month_twice(spark, frame, tmp_path):
     batches, store = tmp_path / "batches", tmp_path / "store"
     values = {3: [1e9 + 3, 1e9 + 5], 1: [1e9 + 1, None], 2: [math.nan]}
