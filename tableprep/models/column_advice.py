@@ -7,14 +7,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from tableprep.functions.columns import DATE, NUMERIC, TEXT, fields_named, fields_of_kind, kind_of
+from tableprep.functions.columns import (
+    DATE,
+    NUMERIC,
+    TEXT,
+    fields_named,
+    fields_of_kind,
+    kind_of,
+    project,
+)
+from tableprep.functions.dates import parse_date_text
 from tableprep.functions.missing import present
-from tableprep.functions.sql import Sql, array, literal
-from tableprep.models.token_classifier import TokenClassifier, token
+from tableprep.functions.sql import Sql, array, literal, quoted
+from tableprep.models.token_classifier import TokenClassifier
 from tableprep.operators.aggregate import aggregate_columns
 
 STEPS = ("dates", "text", "scale", "none")
 
+_ROWS_DRAWN = 1_000
+
 _WORD_BOUNDARY = r"[^\p{L}]+|(?<=\p{Ll})(?=\p{Lu})"
 _WORDS = r"\p{L}[\p{L}\p{M} ]*"
 _DIGIT = r"(?!\A0\.)\d"
@@ -41,18 +52,20 @@ class ColumnAdviser:
 def describe_columns(df: DataFrame, samples: int = 5) -> DataFrame:
     """Describe a table's numeric, text and date columns the way past choices describe theirs.
 
-    Each sample is the value whose hash is smallest under some seed. That draws evenly from the
-    distinct values of the whole column in one scan, and gives the same values every time.
+    The samples are drawn from the rows with the smallest hashes, which are spread over the whole
+    table and the same every time. A nearly empty column may get fewer.
     """
+    fields = fields_of_kind(df.schema, NUMERIC, TEXT, DATE)
+    as_text = project(df, {field.name: f"string({present(field)})" for field in fields})
+    drawn = as_text.orderBy(F.xxhash64(F.lit(0), *map(quoted, as_text.columns))).limit(_ROWS_DRAWN)
     measures = {}
-    for field in fields_of_kind(df.schema, NUMERIC, TEXT, DATE):
-        value = present(field)
-        drawn = (
-            f"string(min_by({value}, {token(literal(seed), value)}))" for seed in range(samples)
-        )
-        measures[field.name] = [literal(_type_name(field.dataType)), array(drawn, "string")]
+    for field in fields:
+        name = quoted(field.name)
+        shuffled = f"sort_array(collect_set(nvl2({name}, struct(hash({name}), {name} AS v), NULL)))"
+        some = f"slice({shuffled}.v, 1, {int(samples)})"
+        measures[field.name] = [literal(_type_name(field.dataType)), some]
     schema = "data_type string, sample_values array<string>"
-    return aggregate_columns(df, measures, schema).drop("n_rows")
+    return aggregate_columns(drawn, measures, schema).drop("n_rows")
 
 
 def _type_name(data_type: T.DataType) -> str:
@@ -65,21 +78,25 @@ def _tokens() -> Sql:
     """The type and, paired with it, the name's words, its last word and the samples' shape.
 
     The pairing matters: five digits are an amount in a number, but a postcode in text. The samples
-    of a column resemble each other, so they give one token between them rather than one vote each.
+    of a column resemble each other, so the middle one speaks for them all.
     """
     words = f"array_remove(split(nvl(column_name, ''), {literal(_WORD_BOUNDARY)}), '')"
-    shapes = f"array_sort(transform(array_compact(sample_values), text -> {_shape('text')}))"
-    middle_shape = f"get({shapes}, int(array_size(array_compact(sample_values)) div 2))"
+    samples = "array_compact(sample_values)"
+    middle = f"get(sort_array({samples}), int(array_size({samples}) div 2))"
     single = [
-        token("data_type"),
-        token("data_type", "'ending in'", f"lower(try_element_at({words}, -1))"),
-        token("data_type", "'like'", middle_shape),
+        "xxhash64(data_type)",
+        f"xxhash64(data_type, 'ending in', lower(try_element_at({words}, -1)))",
+        f"xxhash64(data_type, 'like', {_shape(middle)})",
     ]
-    word = token("data_type", "'named'", "lower(word)")
+    word = "xxhash64(data_type, 'named', lower(word))"
     return f"{array(single, 'bigint')} || transform({words}, word -> {word})"
 
 
 def _shape(text: Sql) -> Sql:
-    """Turn each run of words into ``a`` and each digit into ``9``, but for the 0 of a fraction."""
+    """Turn each run of words into ``a`` and each digit into ``9``, but for the 0 of a fraction.
+
+    All date text has one shape, so that a way of writing the time need not have been seen before.
+    """
     words_merged = f"regexp_replace({text}, {literal(_WORDS)}, 'a')"
-    return f"regexp_replace({words_merged}, {literal(_DIGIT)}, '9')"
+    pattern = f"regexp_replace({words_merged}, {literal(_DIGIT)}, '9')"
+    return f"nvl2({parse_date_text(text)}, 'date', {pattern})"

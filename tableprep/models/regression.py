@@ -27,10 +27,8 @@ def add_up(
         yield pa.record_batch({"cell": np.arange(size), "amount": kernel(batches).ravel()})
 
     sums = df.mapInArrow(as_cells, "cell bigint, amount double").groupBy("cell").sum("amount")
-    total = np.zeros(size)
-    for cell, amount in sums.collect():
-        total[cell] = amount
-    return total
+    cells, amounts = sums.toArrow().columns
+    return np.bincount(cells.to_numpy(), amounts.to_numpy(), minlength=size)
 
 
 def regress(products: np.ndarray, target: int) -> np.ndarray:

@@ -41,16 +41,14 @@ class TokenClassifier:
     @classmethod
     def fit(cls, df: DataFrame, tokens: Sql, label: str) -> "TokenClassifier":
         """Learn from the rows that have a label. ``tokens`` is an array of :func:`token`."""
-        examples = project(drop_null_rows(df, label), {"label": quoted(label), "tokens": tokens})
-        rows = dict(_most_frequent(aggregate(examples, {"n": "count(*)"}, ["label"]), MAX_LABELS))
-        pairs = (
-            examples.selectExpr(f"array_position({texts(rows)}, label) - 1 AS place", "tokens")
-            .selectExpr("place", "explode(tokens) AS token")
-            .where("place >= 0 AND isnotnull(token)")
-        )
+        examples = drop_null_rows(df, label)
+        rows = dict(_most_frequent(aggregate(examples, {"_n": "count(*)"}, [label]), MAX_LABELS))
+        place = f"array_position({texts(rows)}, {quoted(label)}) - 1"
+        pairs = project(examples, {"place": place, "token": f"explode({tokens})"})
+        pairs = pairs.where("place >= 0 AND isnotnull(token)")
         counts = aggregate(pairs, {"n": "count(*)"}, ["token", "place"])
-        per_token = {"n": "sum(n)", "by_place": "map_from_entries(collect_list(struct(place, n)))"}
-        common = aggregate(counts, per_token, ["token"]).where(f"n >= {_MIN_TOKEN_COUNT}")
+        per_token = {"_n": "sum(n)", "by_place": "map_from_entries(collect_list(struct(place, n)))"}
+        common = aggregate(counts, per_token, ["token"]).where(f"_n >= {_MIN_TOKEN_COUNT}")
         known = _most_frequent(common, MAX_TOKENS)
 
         table = np.full((len(known), len(rows)), _SMOOTHING)
@@ -65,14 +63,15 @@ class TokenClassifier:
         if not self.labels:
             return add_columns(df, {output: "string(NULL)"})
         priors, vocabulary = self.priors, self.vocabulary
-        with_unknown = np.pad(self.weights, [(0, 1), (0, 0)])
+        with_unknown = np.pad(self.weights, [(0, 1), (0, 0)]).T.copy()
 
         @F.arrow_udf("bigint")
         def likeliest(rows: pa.Array) -> pa.Array:
             found = pc.index_in(rows.flatten(), pa.array(vocabulary)).fill_null(len(vocabulary))
             lengths = rows.value_lengths().to_numpy()
-            evidence = np.add.reduceat(with_unknown[found.to_numpy()], lengths.cumsum() - lengths)
-            return pa.array((priors + evidence).argmax(axis=1))
+            per_token = with_unknown.take(found.to_numpy(), axis=1)
+            evidence = np.add.reduceat(per_token, lengths.cumsum() - lengths, axis=1)
+            return pa.array((priors + evidence.T).argmax(axis=1))
 
         # The added null weighs nothing, but it keeps every list from being empty.
         scored = df.withColumn("_label", likeliest(F.expr(f"{tokens} || array(NULL)")))
@@ -81,4 +80,4 @@ class TokenClassifier:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> list[Row]:
-    return counts.orderBy(F.desc("n"), counts.columns[0]).take(limit)
+    return counts.orderBy(F.desc("_n"), counts.columns[0]).take(limit)

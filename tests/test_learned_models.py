@@ -132,5 +132,5 @@ def test_samples_are_present_values_and_ignore_partitioning(frame):
     assert described == by_column(
         describe_columns(table.repartition(3)), "data_type", "sample_values"
     )
-    assert described.keys() == {"x", "none"} and described["none"] == ("date", [None] * 5)
-    assert set(described["x"][1]) <= {"1.5", "2.5"}
+    assert described.keys() == {"x", "none"} and described["none"] == ("date", [])
+    assert set(described["x"][1]) == {"1.5", "2.5"}
