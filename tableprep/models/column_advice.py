@@ -11,21 +11,19 @@ from tableprep.functions.columns import (
     DATE,
     NUMERIC,
     TEXT,
+    aggregate,
     fields_named,
     fields_of_kind,
     kind_of,
-    project,
 )
 from tableprep.functions.dates import parse_date_text
 from tableprep.functions.missing import present
-from tableprep.functions.sql import Sql, array, literal, quoted
+from tableprep.functions.sql import Sql, literal, texts
 from tableprep.models.token_classifier import TokenClassifier
-from tableprep.operators.aggregate import aggregate_columns
+from tableprep.operators.aggregate import to_cells, with_every_position
 
 STEPS = ("dates", "text", "scale", "none")
 
-_ROWS_DRAWN = 1_000
-
 _WORD_BOUNDARY = r"[^\p{L}]+|(?<=\p{Ll})(?=\p{Lu})"
 _WORDS = r"\p{L}[\p{L}\p{M} ]*"
 _DIGIT = r"(?!\A0\.)\d"
@@ -52,20 +50,22 @@ class ColumnAdviser:
 def describe_columns(df: DataFrame, samples: int = 5) -> DataFrame:
     """Describe a table's numeric, text and date columns the way past choices describe theirs.
 
-    The samples are drawn from the rows with the smallest hashes, which are spread over the whole
-    table and the same every time. A nearly empty column may get fewer.
+    Each column's values are dealt into lots by their hash, and each lot's smallest hash is drawn.
+    That samples the distinct values of the whole column, however sparse or repetitive it is, and
+    gives the same values every time. Only the drawn hashes, a few per column, are broadcast.
     """
     fields = fields_of_kind(df.schema, NUMERIC, TEXT, DATE)
-    as_text = project(df, {field.name: f"string({present(field)})" for field in fields})
-    drawn = as_text.orderBy(F.xxhash64(F.lit(0), *map(quoted, as_text.columns))).limit(_ROWS_DRAWN)
-    measures = {}
-    for field in fields:
-        name = quoted(field.name)
-        shuffled = f"sort_array(collect_set(nvl2({name}, struct(hash({name}), {name} AS v), NULL)))"
-        some = f"slice({shuffled}.v, 1, {int(samples)})"
-        measures[field.name] = [literal(_type_name(field.dataType)), some]
-    schema = "data_type string, sample_values array<string>"
-    return aggregate_columns(drawn, measures, schema).drop("n_rows")
+    cells = to_cells(df, [f"string({present(field)})" for field in fields], "string").dropna()
+    hashed = cells.selectExpr("*", "xxhash64(_position, _value) AS hash")
+    lots = hashed.selectExpr("_position", "hash", f"pmod(hash, {int(samples)}) AS lot")
+    winners = aggregate(lots, {"winner": "min(hash)"}, ["_position", "lot"]).select("winner")
+    drawn = hashed.join(F.broadcast(winners), F.expr("hash = winner"), "left_semi")
+    found = aggregate(drawn, {"found": "sort_array(collect_set(_value))"}, ["_position"])
+    return with_every_position(found, len(fields)).selectExpr(
+        f"get({texts(field.name for field in fields)}, _position) AS column_name",
+        f"get({texts(_type_name(field.dataType) for field in fields)}, _position) AS data_type",
+        "nvl(found, array()) AS sample_values",
+    )
 
 
 def _type_name(data_type: T.DataType) -> str:
@@ -78,18 +78,21 @@ def _tokens() -> Sql:
     """The type and, paired with it, the name's words, its last word and the samples' shape.
 
     The pairing matters: five digits are an amount in a number, but a postcode in text. The samples
-    of a column resemble each other, so the middle one speaks for them all.
+    of a column resemble each other, so their middle shape speaks for them all.
     """
     words = f"array_remove(split(nvl(column_name, ''), {literal(_WORD_BOUNDARY)}), '')"
-    samples = "array_compact(sample_values)"
-    middle = f"get(sort_array({samples}), int(array_size({samples}) div 2))"
-    single = [
-        "xxhash64(data_type)",
-        f"xxhash64(data_type, 'ending in', lower(try_element_at({words}, -1)))",
-        f"xxhash64(data_type, 'like', {_shape(middle)})",
-    ]
-    word = "xxhash64(data_type, 'named', lower(word))"
-    return f"{array(single, 'bigint')} || transform({words}, word -> {word})"
+    samples = "array_compact(nvl(sample_values, array()))"
+    shapes = f"sort_array(transform({samples}, text -> {_shape('text')}))"
+    clues = {
+        "named": words,
+        "ending in": f"slice(reverse({words}), 1, 1)",
+        "like": f"slice({shapes}, int(size({samples}) div 2) + 1, 1)",
+    }
+    paired = (
+        f"transform({values}, clue -> xxhash64(data_type, {literal(role)}, lower(clue)))"
+        for role, values in clues.items()
+    )
+    return " || ".join(["array(xxhash64(data_type))", *paired])
 
 
 def _shape(text: Sql) -> Sql:

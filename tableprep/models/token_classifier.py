@@ -42,13 +42,14 @@ class TokenClassifier:
     def fit(cls, df: DataFrame, tokens: Sql, label: str) -> "TokenClassifier":
         """Learn from the rows that have a label. ``tokens`` is an array of :func:`token`."""
         examples = drop_null_rows(df, label)
-        rows = dict(_most_frequent(aggregate(examples, {"_n": "count(*)"}, [label]), MAX_LABELS))
+        labels = project(examples, {"label": quoted(label)})
+        rows = dict(_most_frequent(aggregate(labels, {"n": "count(*)"}, ["label"]), MAX_LABELS))
         place = f"array_position({texts(rows)}, {quoted(label)}) - 1"
         pairs = project(examples, {"place": place, "token": f"explode({tokens})"})
         pairs = pairs.where("place >= 0 AND isnotnull(token)")
         counts = aggregate(pairs, {"n": "count(*)"}, ["token", "place"])
-        per_token = {"_n": "sum(n)", "by_place": "map_from_entries(collect_list(struct(place, n)))"}
-        common = aggregate(counts, per_token, ["token"]).where(f"_n >= {_MIN_TOKEN_COUNT}")
+        per_token = {"n": "sum(n)", "by_place": "map_from_entries(collect_list(struct(place, n)))"}
+        common = aggregate(counts, per_token, ["token"]).where(f"n >= {_MIN_TOKEN_COUNT}")
         known = _most_frequent(common, MAX_TOKENS)
 
         table = np.full((len(known), len(rows)), _SMOOTHING)
@@ -80,4 +81,4 @@ class TokenClassifier:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> list[Row]:
-    return counts.orderBy(F.desc("_n"), counts.columns[0]).take(limit)
+    return counts.orderBy(F.desc("n"), counts.columns[0]).take(limit)

@@ -5,7 +5,7 @@ Either way, tasks send only their partial aggregates through the shuffle.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, types as T
 
 from tableprep.functions.columns import aggregate, replace_columns
 from tableprep.functions.sql import Sql, array, literal, quoted, texts
@@ -71,8 +71,12 @@ def to_cells(
 def with_every_position(totals: DataFrame, width: int) -> DataFrame:
     """Complete totals per ``_position``, so that a table without rows still lists its columns.
 
-    Counts, which are the totals that cannot be null, are 0 in the added rows.
+    Counts, which are the whole numbers that cannot be null, are 0 in the added rows.
     """
     positions = totals.sparkSession.range(0, width, 1, 1).selectExpr("int(id) AS _position")
-    counts = {field.name: f"nvl({field.name}, 0)" for field in totals.schema if not field.nullable}
+    counts = {
+        field.name: f"nvl({field.name}, 0)"
+        for field in totals.schema
+        if field.dataType == T.LongType() and not field.nullable
+    }
     return replace_columns(positions.join(totals.hint("shuffle_hash"), "_position", "left"), counts)

@@ -7,6 +7,7 @@ import pytest
 
 from tableprep.jobs import learning
 from tableprep.models.category_fill import CategoryFill
+from tableprep.models.chained_fill import ChainedFill
 from tableprep.models.column_advice import STEPS, ColumnAdviser, describe_columns
 from tableprep.models.numeric_fill import NumericFill
 from tableprep.sources.tables import read_table
@@ -114,8 +115,10 @@ def test_advice_on_unseen_columns_goes_by_their_values(spark, frame, data_dir):
         ("zzz", "double", ["0.25", "0.50"]),
         ("zzz", "double", ["125.25", "31.50"]),
         ("", "date", None),
+        ("zzz", "string", ["1999-01-01", "2001-05-06", "2010", "2015-03-04", "2020-01-01"]),
     )
-    assert values_of(adviser.advise(columns), "advised_step") == ["dates", "none", "scale", "dates"]
+    advised = values_of(adviser.advise(columns), "advised_step")
+    assert advised == ["dates", "none", "scale", "dates", "dates"]
 
 
 def test_a_real_tables_columns_get_sensible_advice(spark, data_dir):
@@ -134,3 +137,16 @@ def test_samples_are_present_values_and_ignore_partitioning(frame):
     )
     assert described.keys() == {"x", "none"} and described["none"] == ("date", [])
     assert set(described["x"][1]) == {"1.5", "2.5"}
+
+
+def test_a_sparse_column_among_many_copies_still_gets_its_sample(spark):
+    table = spark.range(50_000).selectExpr("if(id = 7, 'only', NULL) AS t")
+    assert by_column(describe_columns(table), "sample_values") == {"t": ["only"]}
+
+
+def test_models_cope_with_awkward_column_names(frame):
+    rows = [*[("low", 1, 10), ("high", 9, 90)] * 10, (None, 9, None)]
+    table = frame("a string, b int, c int", *rows).toDF("film.format", "it's `odd`", "n")
+    assert CategoryFill.fit(table, "film.format").apply(table).collect()[-1][-1] == "high"
+    assert NumericFill.fit(table, "n").apply(table).collect()[-1][-1] == 90
+    assert ChainedFill.fit(table).apply(table).collect()[-1][-1] == 90
