@@ -24,7 +24,7 @@ from tableprep.plans.preparation import Preparation
 from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Dates, Duration, Fill, Scale, Step, Text
 from tableprep.plans.stored import prepare_and_save, prepare_csv
 from tableprep.report import Report
-from tableprep.sources.csv import read_csv, read_csv_as
+from tableprep.sources.csv import infer_and_read_csv, read_csv_as
 from tableprep.sources.versions import MAIN_TABLE, VersionedFolder
 
 
@@ -61,8 +61,9 @@ def _apply(options: argparse.Namespace) -> None:
     spark = _session()
     preparation = Preparation.load(spark, options.state)
     results = VersionedFolder(spark, options.output)
-    if options.format == "csv" and not options.schema:
-        delivery = read_csv_as(spark, options.input, preparation.input_types)
+    if options.format == "csv":
+        names = [field.name for field in _declared(options) or []]
+        delivery = read_csv_as(spark, options.input, preparation.input_types, names)
     else:
         delivery = _read(spark, options)
     results.publish(preparation.apply(delivery), preparation=preparation.to_json())
@@ -112,9 +113,11 @@ def _per_column(choices: Sequence[str] | None, default: str) -> dict[str, str] |
 
 
 def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.schema and options.format != "csv":
+        raise ValueError("--schema applies to CSV only")
     if options.format == "csv":
-        return read_csv(spark, options.input, _declared(options))
-    return spark.read.load(options.input, options.format, _declared(options))
+        return infer_and_read_csv(spark, options.input, _declared(options))[0]
+    return spark.read.load(options.input, options.format)
 
 
 def _declared(options: argparse.Namespace) -> T.StructType | None:
@@ -152,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("input", help="a file or a folder of files")
     source.add_argument("--format", default="csv", help="csv (default), or any format Spark reads")
-    source.add_argument("--schema", help="columns and types by position, as 'id bigint, day date'")
+    source.add_argument("--schema", help="a CSV's leading columns, as 'id bigint, day date'")
 
     advise = commands.add_parser("advise", parents=[source], help="profile a table and advise")
     advise.set_defaults(run=_advise)

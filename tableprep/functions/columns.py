@@ -87,9 +87,8 @@ def keep_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def replace_columns(df: DataFrame, columns: Mapping[str, Sql]) -> DataFrame:
     """Change columns in place, in one projection."""
-    return project(
-        df, {name: quoted(name) for name in df.columns} | dict(columns)
-    ) if columns else df
+    unchanged = {name: quoted(name) for name in df.columns}
+    return project(df, unchanged | dict(columns)) if columns else df
 
 
 def add_columns(df: DataFrame, columns: Mapping[str, Sql]) -> DataFrame:

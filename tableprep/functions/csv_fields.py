@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import types as T
 
-from tableprep.functions.dates import parse_date_text, parse_day
+from tableprep.functions.dates import parse_date_text, parse_day, parse_instant
 from tableprep.functions.sql import Sql, case, literal, matches
 
 # Spark's CSV parser expects a backslash before an inner quote unless told that quotes are doubled.
@@ -20,6 +20,12 @@ _INTEGER = r"\A[-+]?\d+\z"
 _DECIMAL = r"\A(?:[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?|NaN)\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
+_DATE_PARSERS = {
+    T.DateType(): parse_day,
+    T.TimestampNTZType(): parse_date_text,
+    T.TimestampType(): parse_instant,
+}
+
 # The types that inference tries, narrowest first. A set of them is held as a bit mask.
 NUMBERS_AND_DATES = ("int", "bigint", "double", "date")
 INFERABLE_TYPES = (*NUMBERS_AND_DATES, "timestamp_ntz", "boolean")
@@ -49,10 +55,8 @@ def parse_field(text: Sql, data_type: T.DataType, known_to_fit: bool = False) ->
     value = f"try_cast({text} AS {data_type.simpleString()})"
     if known_to_fit:
         return value
-    if isinstance(data_type, T.DateType):
-        return parse_day(text)
-    if isinstance(data_type, T.TimestampNTZType):
-        return parse_date_text(text)
+    if data_type in _DATE_PARSERS:
+        return _DATE_PARSERS[data_type](text)
     if isinstance(data_type, T.NumericType):
         shape = _INTEGER if isinstance(data_type, T.IntegralType) else _DECIMAL
         return f"if({matches(text, shape)}, {value}, NULL)"

@@ -23,6 +23,7 @@ _DAY = r"(?!0000)\d{4}-(?:0[123456789]|1[012])-(?!00)(?:[012]\d|3[01])"
 _TIME = r"(?:[01]\d|2[0123]):[012345]\d(?::[012345]\d(?:\.\d+)?)?"
 _ONLY_DAY = rf"\A{_DAY}\z"
 _DATE_TEXT = rf"\A *{_DAY}(?:[ T]{_TIME})? *\z"
+_INSTANT = rf"\A *{_DAY}(?:[ T]{_TIME}(?:Z|[-+]\d\d:\d\d)?)? *\z"
 
 
 def require_feature(feature: str, weekend: Collection[int] = SATURDAY_SUNDAY) -> None:
@@ -46,6 +47,11 @@ def parse_date_text(text: Sql) -> Sql:
     return f"if({matches(text, _DATE_TEXT)}, try_cast({text} AS timestamp_ntz), NULL)"
 
 
+def parse_instant(text: Sql) -> Sql:
+    """Date text as a point in time. The time may end in ``Z`` or an offset such as ``+01:00``."""
+    return f"if({matches(text, _INSTANT)}, try_cast({text} AS timestamp_ltz), NULL)"
+
+
 def moment(field: T.StructField) -> Sql:
     """A date or timestamp column as it is, or a text column parsed as date text."""
     value = quoted(field.name)

@@ -6,7 +6,7 @@ from tableprep.jobs.schemas import SCREENING_FIGURES, SCREENING_IDS
 from tableprep.operators import approximate, impact, modes, patterns, profile
 from tableprep.plans.incremental import update_numeric_profile
 from tableprep.sources.locations import PathLike, output_folder
-from tableprep.sources.monthly import write_months
+from tableprep.sources.monthly import with_month, write_months
 from tableprep.sources.tables import read_table
 from tableprep.sources.versions import VersionedFolder
 
@@ -80,7 +80,7 @@ def incremental_numeric_profile(
     columns = [*SCREENING_FIGURES, "booking_fee"]
     folder = output_folder(spark, output, "running_profile")
     reports = read_table(spark, data_dir, "screenings").select("reported_at", *columns)
-    write_months(reports, folder / "batches", "reported_at")
+    write_months(with_month(reports, "reported_at").drop("reported_at"), folder / "batches")
     return update_numeric_profile(spark, folder / "batches", folder / "profile", columns)
 
 

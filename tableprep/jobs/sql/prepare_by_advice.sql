@@ -24,7 +24,7 @@ parsed AS (
         END AS "\0_moment"
     FROM filled
 ),
-judged AS (
+advised AS (
     SELECT
         *,
         avg((COLUMNS('(.*)_moment') IS NOT NULL)::DOUBLE) OVER () >= 0.9 AS "\1_is_date"
@@ -46,7 +46,7 @@ cleaned AS (
         card_fee,
         referrals,
         if(joined_on_is_date, year(joined_on_moment)::INT, NULL) AS joined_on_year_extracted
-    FROM judged
+    FROM advised
 ),
 finite AS (
     SELECT

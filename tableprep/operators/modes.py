@@ -8,7 +8,7 @@ travels on. Missing values never count, and ties go to the smallest value.
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, types as T
@@ -22,6 +22,7 @@ from tableprep.functions.columns import (
     fields_of_kind,
     kind_of,
     name_list,
+    project,
     replace_columns,
 )
 from tableprep.functions.missing import present
@@ -38,6 +39,14 @@ class Mode(NamedTuple):
     n: int
 
 
+class _Lead(NamedTuple):
+    """How often a column's most frequent hashes occur, and the range that they lie in."""
+
+    n: int
+    first_hash: int
+    last_hash: int
+
+
 class ValueCounter:
     """Counts the values of columns of different types in one table.
 
@@ -138,18 +147,30 @@ def fit_modes(df: DataFrame, columns: Sequence[str], weight: str | None = None)
     split = replace_columns(add_columns(df, hashes), short)
     modes = _count_modes(split, [*columns, *hashes], weight)
 
-    contenders, lead = {}, {}
+    leads = {}
     for name in texts:
         first, last = modes.pop(f"_hash_of_{name}", None), modes.pop(f"_inverse_of_{name}", None)
         if first and (name not in modes or first.n >= modes[name].n):
-            may_lead = f"{_hash(name)} BETWEEN {int(first.text)} AND {~int(last.text)}"
+            leads[name] = _Lead(first.n, int(first.text), ~int(last.text))
+    return {name: mode.text for name, mode in modes.items()} | _settle_leads(df, leads, weight)
+
+
+def _settle_leads(df: DataFrame, leads: Mapping[str, _Lead], weight: str | None) -> dict[str, str]:
+    """The modes of the columns in which a long text could win."""
+    smallest, contenders = {}, {}
+    for name, lead in leads.items():
+        if lead.n == 1:
+            # No value occurs twice, so there is nothing to count.
+            smallest[name] = f"min(CAST({quoted(name)} AS string))"
+        else:
+            may_lead = f"{_hash(name)} BETWEEN {lead.first_hash} AND {lead.last_hash}"
             contenders[name] = f"if(NOT {_is_long(name)} OR {may_lead}, {quoted(name)}, NULL)"
-            lead[name] = first.n
-    modes |= _count_modes(replace_columns(df, contenders), list(contenders), weight)
+    modes = _count_modes(replace_columns(df, contenders), list(contenders), weight)
 
     # If different texts shared the leading hash, it proved nothing and all texts must be counted.
-    modes |= _count_modes(df, [name for name in lead if modes[name].n < lead[name]], weight)
-    return {name: mode.text for name, mode in modes.items()}
+    modes |= _count_modes(df, [name for name in modes if modes[name].n < leads[name].n], weight)
+    unique = project(df, smallest).first().asDict() if smallest else {}
+    return {name: mode.text for name, mode in modes.items()} | unique
 
 
 def _is_long(name: str) -> Sql:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-from tableprep.functions.columns import DATE, fields_named, name_list, require_unused
+from tableprep.functions.columns import name_list
 from tableprep.plans.audit import change_log, dropped_columns
 from tableprep.plans.guided import Prepared, prepare
 from tableprep.plans.preparation import Preparation, check_steps, fit_once
@@ -13,7 +13,7 @@ from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Step
 from tableprep.report import Report
 from tableprep.sources.csv import infer_and_read_csv
 from tableprep.sources.locations import Location, PathLike, staged
-from tableprep.sources.monthly import MONTH, read_months, write_months
+from tableprep.sources.monthly import MONTH, read_months, with_month, write_months
 from tableprep.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -81,14 +81,14 @@ def prepare_by_month(
     """Prepare a table into ``output/table``, with one folder per month of ``time_column``.
 
     The state is saved in ``output/state`` before any row is written. Run again after a stop, the
-    job loads it and writes just the months that are still absent.
+    job loads it and writes just the months that are still absent. Rows are filed by the time they
+    came with, even if a step fills or drops that column.
     """
-    fields_named(df.schema, time_column, DATE)
-    require_unused(df.schema, [MONTH])
+    dated = with_month(df, time_column)
     folder = Location(df.sparkSession, output)
     preparation = fit_once(df, steps, folder / "state", exclude)
-    table = preparation.apply(df)
-    write_months(table, folder / "table", time_column, months_per_pass)
+    table = preparation.apply(dated)
+    write_months(table, folder / "table", months_per_pass)
     stored = read_months(df.sparkSession, folder / "table", table.schema)
     return Prepared(stored.drop(MONTH), preparation)
 

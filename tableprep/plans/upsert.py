@@ -1,11 +1,14 @@
 """Keeping a prepared table current as new and corrected rows are delivered."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, types as T
 
 from tableprep.functions.columns import DATE, NUMERIC, fields_named
+from tableprep.functions.missing import is_missing
 from tableprep.functions.sql import Sql, array, literal, quoted
+from tableprep.functions.statistics import count_where
 from tableprep.functions.values import from_exact_text, to_exact_text
 from tableprep.operators.select import conform
 from tableprep.plans.preparation import fit_once
@@ -14,6 +17,13 @@ from tableprep.sources.keyed import KeyedTable
 from tableprep.sources.locations import Location, PathLike
 
 
+class _Progress(NamedTuple):
+    """The time up to which updates were merged, and a fingerprint of exactly those updates."""
+
+    until: str | None = None
+    fingerprint: str | None = None
+
+
 def upsert_prepared(
     original: DataFrame,
     updates: DataFrame,
@@ -26,43 +36,66 @@ def upsert_prepared(
 ) -> DataFrame:
     """Store the prepared ``original``, merge prepared ``updates`` into it, and return the table.
 
-    The preparation is fitted on ``original`` alone. An update replaces a whole row unless the
-    stored one is later by ``version_order``. Updates are merged in up to ``deliveries`` portions in
-    order of ``received``, and each portion is committed with the time it reaches. A rerun, whether
-    after a stop or with more updates, goes on from that time.
+    The preparation is fitted on ``original`` alone. An update replaces a whole row if it is later
+    by ``version_order``, which must tell a key's versions apart. Updates are merged in up to
+    ``deliveries`` portions in order of ``received``, and each portion is committed with the time it
+    reaches. A rerun, whether after a stop or with more updates, goes on from that time. If updates
+    have turned up behind it, all are merged again, which does no harm.
     """
     order = fields_named(updates.schema, version_order)
     (arrival,) = fields_named(updates.schema, received, DATE, NUMERIC)
+    identity = [key, *version_order]
     folder = Location(original.sparkSession, output)
-    preparation = fit_once(original, steps, folder / "state", exclude=[key])
+    untouched = [key, *(name for name in version_order if name in original.columns)]
+    preparation = fit_once(original, steps, folder / "state", exclude=untouched)
     preparation.check_input(updates.schema)
 
     table = KeyedTable(original.sparkSession, folder / "table", key, version_order)
     if table.versions.latest() is None:
         start = preparation.apply(original)
-        table.start(conform(start, T.StructType([*start.schema, *order])), merged_until=None)
-    merged_until = table.versions.current().notes["merged_until"]
-    for delivery, until in _split_by_arrival(updates, arrival, merged_until, deliveries):
-        table.merge(preparation.apply(delivery), merged_until=until)
+        table.start(conform(start, T.StructType([*start.schema, *order])))
+    done = _Progress(**table.versions.current().notes)
+    for delivery, progress in _pending_deliveries(updates, arrival, identity, done, deliveries):
+        table.merge(preparation.apply(delivery), **progress._asdict())
     return table.read()
 
 
-def _split_by_arrival(
-    updates: DataFrame, arrival: T.StructField, after: str | None, portions: int
-) -> Iterator[tuple[DataFrame, str]]:
-    """Cut what arrived after a time into portions of similar size, each with its last time."""
-    time, data_type = quoted(arrival.name), arrival.dataType
+def _pending_deliveries(
+    updates: DataFrame,
+    arrival: T.StructField,
+    identity: Sequence[str],
+    done: _Progress,
+    portions: int,
+) -> Iterator[tuple[DataFrame, _Progress]]:
+    """Cut the updates not yet merged into portions, each with the progress that it completes."""
+    time, version = quoted(arrival.name), f"xxhash64({', '.join(map(quoted, identity))})"
+
+    def arrived_by(until: str | None) -> Sql:
+        if until is None:
+            return "false"
+        return f"(isnotnull({time}) AND {time} <= {from_exact_text(until, arrival.dataType)})"
+
+    def fingerprint(until: str) -> Sql:
+        covered = f"if({arrived_by(until)}, {version}, NULL)"
+        return f"concat(count({covered}), ':', bit_xor({covered}))"
+
+    after = done.until
+    if after is not None and updates.selectExpr(fingerprint(after)).first()[0] != done.fingerprint:
+        after = None
+    ends = _portion_ends(updates.where(f"NOT {arrived_by(after)}"), arrival, portions)
+    fingerprints = updates.selectExpr(*map(fingerprint, ends)).first() if ends else ()
+    for progress in map(_Progress, ends, fingerprints):
+        yield updates.where(f"{arrived_by(progress.until)} AND NOT {arrived_by(after)}"), progress
+        after = progress.until
 
-    def arrived_by(text: str | None) -> Sql:
-        return "false" if text is None else f"{time} <= {from_exact_text(text, data_type)}"
 
+def _portion_ends(updates: DataFrame, arrival: T.StructField, portions: int) -> list[str]:
+    """The last times of portions of similar size, in exact text form."""
+    time = quoted(arrival.name)
     shares = array((literal(number / portions) for number in range(1, portions + 1)), "double")
     ends = f"array_union(percentile_approx({time}, {shares}, {100 * portions}), array(max({time})))"
-    as_text = f"transform({ends}, t -> {to_exact_text('t', data_type)})"
-    pending = updates.where(f"isnull({time}) OR NOT {arrived_by(after)}")
-    last_times, n_undated = pending.selectExpr(as_text, f"count_if(isnull({time}))").first()
+    as_text = f"transform({ends}, t -> {to_exact_text('t', arrival.dataType)})"
+    last_times, n_undated = updates.selectExpr(as_text, count_where(is_missing(arrival))).first()
     if n_undated:
         raise ValueError(f"{n_undated} updates have no {arrival.name!r}, so they fit no delivery")
-    for end in last_times or []:
-        yield updates.where(f"{arrived_by(end)} AND NOT {arrived_by(after)}"), end
-        after = end
+    return last_times or []

@@ -77,13 +77,23 @@ def infer_and_read_csv(
     return _typed(records, T.StructType(fields), with_file_name, as_inferred), report
 
 
-def read_csv_as(spark: SparkSession, path: PathLike, types: Mapping[str, str]) -> DataFrame:
-    """Load with the names in the header and known types by name. Other columns stay text.
+def read_csv_as(
+    spark: SparkSession, path: PathLike, types: Mapping[str, str], names: Sequence[str] = ()
+) -> DataFrame:
+    """Load a later delivery with known types by name, rejecting it if any value does not fit.
 
-    A later delivery should be read this way: inference on it alone might find narrower types.
+    Inference on the delivery alone might find narrower types, and loading a misfit as null would
+    let a fill value take its place. Other columns stay text. ``names`` replace the header's first.
     """
-    fields = (f"{quoted(name)} {types.get(name, 'string')}" for name in read_header(spark, path))
-    return read_csv(spark, path, T.StructType.fromDDL(f"struct<{', '.join(fields)}>"))
+    names = [*names, *read_header(spark, path)[len(names) :]]
+    fields = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in names)
+    records = _read_records(spark, path, names).drop("file_name")
+    typed = add_typed_fields(records, T.StructType.fromDDL(f"struct<{fields}>"))
+    lost = [f"count({field_name(i)}) - count({quoted(name)})" for i, name in enumerate(names)]
+    misfits = typed.selectExpr(*lost).first() if names else ()
+    if faults := [f"{n} in {name!r}" for name, n in zip(names, misfits, strict=True) if n]:
+        raise ValueError(f"some values do not fit their column's type: {', '.join(faults)}")
+    return keep_columns(typed, names)
 
 
 def read_lines(spark: SparkSession, path: PathLike) -> DataFrame:

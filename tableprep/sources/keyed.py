@@ -21,8 +21,9 @@ from tableprep.sources.versions import MAIN_TABLE, RECENT_VERSIONS, Version, Ver
 class KeyedTable:
     """Among the rows of a key, the one with the greatest ``order`` columns is current.
 
-    Null orders first, so rows without a version lose to any update. After ``max_deliveries`` the
-    deliveries are folded into one, which keeps the number of folders to read bounded.
+    Rows that agree in key and order must be copies. Null orders first, so rows without a version
+    lose to any update. After ``max_deliveries`` the deliveries are folded into one, which keeps
+    the number of folders to read bounded.
     """
 
     def __init__(

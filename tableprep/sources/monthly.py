@@ -20,10 +20,14 @@ def stored_months(spark: SparkSession, folder: PathLike) -> list[str]:
     return [name.partition("=")[2] for name in Location(spark, folder).names(f"{MONTH}=*")]
 
 
-def write_months(
-    df: DataFrame, folder: PathLike, time_column: str, months_per_pass: int | None = None
-) -> None:
-    """Write the months of ``df`` that the folder lacks, as ``month=yyyy-MM-01``.
+def with_month(df: DataFrame, time_column: str) -> DataFrame:
+    """Add ``month``, the first day of the month of a date or timestamp column."""
+    fields_named(df.schema, time_column, DATE)
+    return add_columns(df, {MONTH: f"trunc(date({quoted(time_column)}), 'month')"})
+
+
+def write_months(df: DataFrame, folder: PathLike, months_per_pass: int | None = None) -> None:
+    """Write each ``month`` of the table that the folder lacks, as ``month=yyyy-MM-01``.
 
     A month is written aside and then renamed into place, so on a file system with atomic renames
     it is there whole or not at all. All tasks write their own files: there is no shuffle, and a
@@ -32,12 +36,11 @@ def write_months(
     One pass over the input writes all months. With ``months_per_pass`` there are several passes,
     and a stop loses only the work of the current one.
     """
-    fields_named(df.schema, time_column, DATE)
+    fields_named(df.schema, MONTH, DATE)
     target = Location(df.sparkSession, folder)
-    dated = add_columns(df, {MONTH: f"trunc(date({quoted(time_column)}), 'month')"})
     label = F.coalesce(F.col(MONTH).cast("string"), F.lit(_NO_MONTH))
     done = stored_months(df.sparkSession, target)
-    pending = dated.where(~label.isin(done)) if done else dated
+    pending = df.where(~label.isin(done)) if done else df
 
     passes = [pending]
     if months_per_pass is not None:
@@ -60,6 +63,6 @@ def read_months(
     root = Location(spark, folder).path
     reader = spark.read.option("basePath", root)
     if schema is not None:
-        reader = reader.schema(T.StructType([*schema, T.StructField(MONTH, T.DateType())]))
+        reader = reader.schema(schema)
     paths = [root] if months is None else [f"{root}/{MONTH}={month}" for month in months]
     return reader.parquet(*paths)

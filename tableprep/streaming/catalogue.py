@@ -7,7 +7,7 @@ counts by the difference between their old and new flags.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tableprep.functions.columns import aggregate, fields_named
@@ -15,6 +15,7 @@ from tableprep.functions.missing import DEFAULT_THRESHOLD, is_missing, require_t
 from tableprep.functions.sql import array, quoted
 from tableprep.operators.aggregate import aggregate_columns
 from tableprep.operators.recommend import recommend_imputation
+from tableprep.operators.select import conform
 from tableprep.sources.keyed import KeyedTable
 from tableprep.sources.locations import Location, PathLike
 from tableprep.sources.versions import Version, read_result
@@ -61,12 +62,11 @@ def start_catalogue_profile(
             change = _count_gaps(_weighted(after, 1).union(_weighted(before, -1)), names)
             publish_profile(version, change.union(previous.read(_PROFILE).select(*change.columns)))
 
+    fields_named(updates.schema, [key, *version_order])
+    flags = _flags(updates, [key, *version_order], names)
     if table.versions.latest() is None:
-        order = fields_named(updates.schema, version_order)
-        unversioned = original.withColumns({f.name: F.lit(None).cast(f.dataType) for f in order})
-        with table.starting(_flags(unversioned, [key, *version_order], names)) as version:
+        with table.starting(conform(_flags(original, [key], names), flags.schema)) as version:
             publish_profile(version, _count_gaps(_weighted(version.read(), 1), names))
-    flags = _flags(updates, [key, *version_order], names)
     return for_each_batch(flags, output, interval, apply_batch)
 
 

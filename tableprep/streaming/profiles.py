@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tableprep.functions.columns import (
@@ -11,7 +11,9 @@ from tableprep.functions.columns import (
     SCALAR_KINDS,
     add_columns,
     fields_named,
+    keep_columns,
     project,
+    require_unused,
 )
 from tableprep.functions.missing import DEFAULT_THRESHOLD, require_threshold
 from tableprep.functions.sql import quoted
@@ -43,9 +45,8 @@ def start_daily_profile(
     require_threshold(threshold)
     fields_named(rows.schema, time_column, DATE)
     fields_named(rows.schema, columns, NUMERIC)
-    dated = project(
-        rows, {day_name: f"date({quoted(time_column)})"} | {c: quoted(c) for c in columns}
-    )
+    used = keep_columns(rows, [time_column, *columns])
+    dated = add_columns(used, {day_name: f"date({quoted(time_column)})"}).drop(time_column)
     profile = with_sparse_flag(profile_numeric_with_gaps(dated, by=day_name), threshold)
     published = summaries(rows.sparkSession, output)
 
@@ -66,6 +67,7 @@ def start_column_modes(
     either the previous one or a value that the batch touched: the rest of the state is never read.
     """
     fields = fields_named(rows.schema, columns, *SCALAR_KINDS)
+    require_unused(T.StructType(fields), ["n_rows", *(f"{f.name}_count" for f in fields)])
     marked = add_columns(rows, {"_every_row": "true"})
     every_row = marked.schema["_every_row"]
     counter = ValueCounter([every_row, *fields])

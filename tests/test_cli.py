@@ -50,6 +50,14 @@ def test_apply_reads_a_later_delivery_with_the_fitted_types(spark, run, tmp_path
     assert rows_of(read_result(spark, tmp_path / "out2")) == [expected]
 
 
+def test_apply_rejects_values_that_the_fitted_types_cannot_hold(run, capsys, tmp_path):
+    run("prepare @films.csv @out --skip dates text scale")
+    (tmp_path / "later.csv").write_text("title,released,budget\nUp,,12.5\n")
+    with pytest.raises(SystemExit):
+        run("apply @later.csv @out2 --state @out")
+    assert "1 in 'budget'" in capsys.readouterr().err
+
+
 def test_advise_changes_nothing(run, tmp_path):
     assert "it has a date or timestamp type" in run("advise @films.csv")
     assert [path.name for path in tmp_path.iterdir()] == ["films.csv"]

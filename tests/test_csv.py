@@ -52,6 +52,12 @@ def test_times_and_booleans_are_inferred_too(spark, tmp_path):
     ]
 
 
+def test_a_zoned_timestamp_is_not_invented_from_a_year_or_a_time(spark, tmp_path):
+    write(tmp_path, "a.csv", "at", "1970-01-01T01:00:07+01:00", "2020", "10:30")
+    table = read_csv(spark, tmp_path, T.StructType.fromDDL("at timestamp"))
+    assert rows_of(table.selectExpr("unix_seconds(at)")) == [(7,), (None,), (None,)]
+
+
 def test_ragged_blank_and_ill_typed_lines(spark, tmp_path):
     lines = ["1", "", "   ", "2,b,2020-01-01,surplus", " 3, c ,2023-02-29", '"4","",', "n,t,d"]
     write(tmp_path, "a.csv", "n,t,d", *lines)

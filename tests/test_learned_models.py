@@ -1,8 +1,9 @@
-"""Learned fills and advice, judged on rows that they were not trained on."""
+"""Learned fills and advice, measured on rows that they were not trained on."""
 
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tableprep.jobs import learning
@@ -20,12 +21,9 @@ def test_takings_are_estimated_far_better_than_by_a_constant(spark, data_dir):
     folder = data_dir("sf0.01")
     ((constant,),) = run_sql("SELECT avg(ln(1 + gross)) FROM films", folder).fetchall()
     rows = learning.learned_numeric_fill(spark, folder).collect()
-    judged = [
-        (math.log1p(r.gross), math.log1p(r.predicted_gross)) for r in rows if r.gross is not None
-    ]
-    assert sum(
-        abs(y - guess) for y, guess in judged
-    ) < 0.6 * sum(abs(y - constant) for y, _ in judged)
+    known = [row for row in rows if row.gross is not None]
+    truth, guess = np.log1p([(row.gross, row.predicted_gross) for row in known]).T
+    assert np.abs(truth - guess).mean() < 0.6 * np.abs(truth - constant).mean()
 
 
 @AWKWARD
@@ -55,9 +53,9 @@ def test_a_single_training_row_gives_a_constant_estimate(frame):
 
 def test_formats_are_predicted_far_better_than_by_the_mode(spark, data_dir):
     rows = learning.learned_category_fill(spark, data_dir("sf0.01")).collect()
-    judged = [row for row in rows if row.projection is not None]
-    wrong = sum(row.predicted_projection != row.projection for row in judged)
-    assert wrong < 0.5 * sum(row.projection != "Standard" for row in judged)
+    known = [row for row in rows if row.projection is not None]
+    wrong = sum(row.predicted_projection != row.projection for row in known)
+    assert wrong < 0.5 * sum(row.projection != "Standard" for row in known)
 
 
 def test_five_hundred_rows_are_enough_to_learn_formats(spark, data_dir):
@@ -65,9 +63,9 @@ def test_five_hundred_rows_are_enough_to_learn_formats(spark, data_dir):
     model = CategoryFill.fit(
         known.orderBy("screening_id").limit(500), "projection", ["screening_id"]
     )
-    judged = model.apply(known.where("screening_id > 5000")).collect()
-    wrong = sum(row.predicted_projection != row.projection for row in judged)
-    assert wrong < 0.5 * sum(row.projection != "Standard" for row in judged)
+    known = model.apply(known.where("screening_id > 5000")).collect()
+    wrong = sum(row.predicted_projection != row.projection for row in known)
+    assert wrong < 0.5 * sum(row.projection != "Standard" for row in known)
 
 
 def test_noise_with_more_values_than_the_model_holds_does_no_harm(spark):
@@ -93,10 +91,10 @@ def test_each_recent_screening_gets_one_known_format(spark, data_dir, tables):
 
 def test_steps_are_advised_far_better_than_by_the_most_common_choice(spark, data_dir):
     rows = learning.learned_column_advice(spark, data_dir("sf0.01")).collect()
-    judged = [row for row in rows if row.chosen_step is not None]
-    ((_, most_common),) = Counter(row.chosen_step for row in judged).most_common(1)
-    wrong = sum(row.advised_step != row.chosen_step for row in judged)
-    assert wrong < 0.5 * (len(judged) - most_common)
+    known = [row for row in rows if row.chosen_step is not None]
+    ((_, most_common),) = Counter(row.chosen_step for row in known).most_common(1)
+    wrong = sum(row.advised_step != row.chosen_step for row in known)
+    assert wrong < 0.5 * (len(known) - most_common)
 
 
 @AWKWARD

@@ -49,8 +49,9 @@ def test_a_wide_table_matches_counting_by_hand(frame):
         (["z", LONG + "b", LONG + "a"], LONG + "a"),
         (["a", LONG], "a"),
         ([LONG, None], LONG),
+        (["z", *(LONG + end for end in "dcbae")] * 2 + [LONG], LONG + "a"),
     ],
-    ids=["short wins", "long wins", "tie goes to long", "tie goes to short", "only long"],
+    ids=["short wins", "long wins", "tie to long", "tie to short", "only long", "repeated ties"],
 )
 def test_long_texts_are_compared_whole(frame, values, mode):
     assert fit_modes(frame("t string", *values), ["t"]) == {"t": mode}

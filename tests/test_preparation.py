@@ -61,9 +61,8 @@ def test_choices_win_over_advice(members):
     assert values_of(auto_scale(members, method="zscore").table, "normalized_age")[0] < 0
     assert auto_dates(members, "weekday").table.first()[5:] == ("weekend",)
     assert auto_dates(members, "day", ["city"]).table.columns[5:] == ["city_day_extracted"]
-    assert values_of(
-        auto_text(members, {"city": "strip"}).table, "city"
-    ) == ["St Ives"] * 2 + [None]
+    only_stripped = auto_text(members, {"city": "strip"}).table
+    assert values_of(only_stripped, "city") == ["St Ives", "St Ives", None]
     assert auto_impute(members, threshold=0.3).table.columns == ["member_id"]
 
 

@@ -54,9 +54,8 @@ def test_a_keyed_table_ignores_the_order_and_repetition_of_deliveries(spark, fra
     schema = "k int, version int, t string"
     table = KeyedTable(spark, tmp_path, "k", ["version"], max_deliveries=2)
     table.start(frame(schema, (1, None, "old"), (2, None, "untouched")))
-    newer, older = frame(
-        schema, (1, 5, None), (1, 4, "b"), (3, 1, "c")
-    ), frame(schema, (1, 2, "late"))
+    newer = frame(schema, (1, 5, None), (1, 4, "b"), (3, 1, "c"))
+    older = frame(schema, (1, 2, "late"))
     expected = [(1, 5, None), (2, None, "untouched"), (3, 1, "c")]
     for delivery in (newer, older, newer):
         table.merge(delivery)

@@ -13,7 +13,7 @@ from tableprep.plans.stored import prepare_and_save, prepare_by_month, prepare_c
 from tableprep.plans.upsert import upsert_prepared
 from tableprep.sources.keyed import KeyedTable
 from tableprep.sources.locations import Location
-from tableprep.sources.monthly import stored_months, write_months
+from tableprep.sources.monthly import stored_months, with_month, write_months
 from tableprep.sources.versions import Version, VersionedFolder, read_result
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, values_of
 from tests.support.faults import stopped_at
@@ -109,17 +109,34 @@ def test_a_later_run_merges_new_updates_but_never_an_older_version(frame, tmp_pa
 
     assert upsert((1, 6, 2, 10)) == [(1, 6, 2)]
     assert upsert((1, 6, 2, 10), (1, 7, 1, 11), (2, None, 1, 11)) == [(1, 6, 2), (2, 5, 1)]
+    behind_the_mark = upsert((1, 6, 2, 10), (1, 7, 1, 11), (2, 8, 2, 11))
+    assert behind_the_mark == [(1, 6, 2), (2, 8, 2)]
     with pytest.raises(ValueError, match="fit no delivery"):
         upsert((3, 1, 1, None))
 
 
+def test_no_step_touches_the_columns_that_order_versions(frame, tmp_path):
+    original = frame("k int, t string, revision string", (1, "old", "r1"))
+    updates = frame(
+        "k int, t string, revision string, at int", (1, "c", "r3", 1), (1, "b", "r2", 2)
+    )
+    table = upsert_prepared(original, updates, tmp_path, [Text()], "k", ["revision"], "at")
+    assert rows_of(table) == [(1, "c", "r3")]
+
+
+def test_rows_are_filed_by_month_even_if_their_time_is_dropped(spark, frame, tmp_path):
+    table = frame("day date, x int", (date(2024, 1, 5), 1), (None, 2))
+    assert prepare_by_month(table, tmp_path, "day", [Fill(0.4)]).table.columns == ["x"]
+    assert len(stored_months(spark, tmp_path / "table")) == 2
+
+
 def test_the_running_profile_never_reads_or_counts_a_month_twice(spark, frame, tmp_path):
     batches, store = tmp_path / "batches", tmp_path / "store"
     values = {3: [1e9 + 3, 1e9 + 5], 1: [1e9 + 1, None], 2: [math.nan]}
 
     def deliver(month):
         rows = ((date(2024, month, 9), x) for x in values[month])
-        write_months(frame("day date, x double", *rows), batches, "day")
+        write_months(with_month(frame("day date, x double", *rows), "day"), batches)
 
     deliver(3)
     update_numeric_profile(spark, batches, store, ["x"])

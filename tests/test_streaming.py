@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 from tableprep.jobs import expected_sql, streams
 from tableprep.operators.csv_records import loaded_rows, quarantined_lines
 from tableprep.sources.tables import stream_table
-from tableprep.streaming.profiles import start_column_modes
+from tableprep.streaming.catalogue import read_catalogue_profile, start_catalogue_profile
+from tableprep.streaming.profiles import start_column_modes, start_daily_profile
 from tableprep.streaming.rows import start_csv_ingest
 from tableprep.streaming.sinks import read_appended, read_summary
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, by_column, rows_of
 
 STREAMED_TABLES = {
     "stream_prepare_screenings": "screenings",
@@ -92,3 +93,20 @@ def test_modes_are_published_after_each_batch(spark, tmp_path):
         start_column_modes(rows, ["x"], tmp_path / "output").awaitTermination()
         assert rows_of(read_summary(spark, tmp_path / "output")) == [expected]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_catalogues_own_version_column_is_profiled_like_any_other(spark, frame, tmp_path):
+    (tmp_path / "t.parquet").mkdir()
+    original = frame("k int, edited int, x int", (1, 5, None))
+    updates = stream_table(spark, str(tmp_path), "t", original.schema)
+    start_catalogue_profile(original, updates, "k", ["edited"], tmp_path / "out").awaitTermination()
+    profile = read_catalogue_profile(spark, tmp_path / "out")
+    assert by_column(profile, "n_missing") == {"edited": 0, "x": 1}
+
+
+def test_result_names_that_would_collide_are_rejected(spark, tmp_path):
+    rows = stream_table(spark, str(tmp_path), "t", "at date, day int, day_count int")
+    with pytest.raises(ValueError, match="'day_count'"):
+        start_column_modes(rows, ["day", "day_count"], tmp_path)
+    with pytest.raises(ValueError, match="'day'"):
+        start_daily_profile(rows, "at", ["day"], tmp_path)

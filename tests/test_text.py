@@ -39,9 +39,8 @@ def test_the_kept_characters_can_be_chosen(frame, keep, kept):
     [("drop_nulls", ["a1", "", "1"]), ("strip", ["a", None, "", ""]), ("both", ["a", "", ""])],
 )
 def test_operations(frame, operation, result):
-    assert values_of(
-        clean_text(frame("t string", "a1", None, "", "1"), "t", operation), "t"
-    ) == result
+    cleaned = clean_text(frame("t string", "a1", None, "", "1"), "t", operation)
+    assert values_of(cleaned, "t") == result
 
 
 def test_each_column_has_its_own_operation(frame):
