@@ -11,12 +11,15 @@ from tableprep.sources.tables import read_table
 
 
 def film_exports(spark: SparkSession, data_dir: str, folder: Location) -> Location:
-    """The archive as CSV files in ``folder/exports``, unpacked unless an earlier run did so."""
+    """The archive as CSV files in ``folder/exports``. Files that are there already stay."""
     exports = folder / "exports"
-    if not exports.exists():
-        with scratch_folder(folder) as scratch:
-            csv_archive.unpack_files(read_table(spark, data_dir, "film_csv_lines"), scratch)
-            scratch.move_to(exports)
+    with scratch_folder(folder) as unpacked:
+        csv_archive.unpack_files(read_table(spark, data_dir, "film_csv_lines"), unpacked)
+        if exports.exists():
+            for name in set(unpacked.names("file_name=*")).difference(exports.names("*")):
+                (unpacked / name).move_to(exports / name)
+        else:
+            unpacked.move_to(exports)
     return exports
 
 

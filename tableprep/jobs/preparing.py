@@ -40,7 +40,7 @@ def prepare_film_csv(
     steps = [Fill(), RELEASE_YEAR, STRIP_TITLE, Scale(["budget", "gross"], "minmax")]
     folder = output_folder(spark, output, "prepared_films")
     exports = film_exports(spark, data_dir, folder)
-    prepared = prepare_csv(spark, exports, folder, steps, declared=FILMS)
+    prepared = prepare_csv(spark, exports, folder, steps, declared=FILMS, width=len(FILMS))
     return conform(prepared.table, FILMS, _ADDED_TO_FILMS)
 
 
@@ -74,9 +74,16 @@ def prepare_by_advice(
 
 
 def prepare_screenings(
-    spark: SparkSession, data_dir: str, *, output: PathLike | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: PathLike | None = None,
+    months_per_pass: int | None = None,
 ) -> DataFrame:
-    """Prepare the box-office reports and store them by month, so that a stopped run can resume."""
+    """Prepare the box-office reports and store them by month, so that a stopped run can resume.
+
+    ``months_per_pass`` commits months sooner, at the price of one scan per pass.
+    """
     screenings = read_table(spark, data_dir, "screenings")
     scaled = ["tickets_sold", "snack_revenue"]
     steps = [
@@ -86,7 +93,9 @@ def prepare_screenings(
         Scale(scaled, "zscore"),
     ]
     folder = output_folder(spark, output, "prepared_screenings")
-    prepared = prepare_by_month(screenings, folder, "reported_at", steps, exclude=SCREENING_IDS)
+    prepared = prepare_by_month(
+        screenings, folder, "reported_at", steps, SCREENING_IDS, months_per_pass
+    )
     added = {"starts_at_weekday_extracted": "string"} | {scaled_name(n): "double" for n in scaled}
     return conform(prepared.table, screenings.schema, added)
 

@@ -74,7 +74,10 @@ class ChatModel:
         if self.token:
             request.add_unredirected_header("Authorization", f"Bearer {self.token}")
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+            match json.load(response):
+                case {"choices": [{"message": {"content": str(reply)}}, *_]}:
+                    return reply
+        raise ValueError("the response holds no reply")
 
 
 @dataclass(frozen=True)

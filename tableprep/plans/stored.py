@@ -56,14 +56,16 @@ def prepare_csv(
     steps: Sequence[Step] = ALL_STEPS_BY_ADVICE,
     exclude: Sequence[str] = (),
     declared: T.StructType | None = None,
+    width: int | None = None,
     preview_rows: int = 3,
 ) -> Prepared:
     """Load a CSV file or folder, prepare it and publish the result in ``output``.
 
     Names come from the header and types are inferred, except where ``declared`` says otherwise.
-    Fitting takes several passes, so they run on a temporary Parquet copy rather than on the text.
+    Fields beyond ``width`` are ignored. Fitting takes several passes, so they run on a temporary
+    Parquet copy rather than on the text.
     """
-    table, types = infer_and_read_csv(spark, source, declared)
+    table, types = infer_and_read_csv(spark, source, declared, width=width)
     log.info("Column types\n%s", types)
     check_steps(table.schema, steps, exclude)
     with staged(table) as typed:

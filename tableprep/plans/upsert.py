@@ -16,6 +16,9 @@ from tableprep.plans.steps import Step
 from tableprep.sources.keyed import KeyedTable
 from tableprep.sources.locations import Location, PathLike
 
+# Rewriting only after this much change keeps its cost in proportion to the updates.
+_SHARE_WORTH_A_REWRITE = 0.1
+
 
 class _Progress(NamedTuple):
     """The time up to which updates were merged, and a fingerprint of exactly those updates."""
@@ -57,6 +60,7 @@ def upsert_prepared(
     done = _Progress(**table.versions.current().notes)
     for delivery, progress in _pending_deliveries(updates, arrival, identity, done, deliveries):
         table.merge(preparation.apply(delivery), **progress._asdict())
+    table.compact(min_share=_SHARE_WORTH_A_REWRITE)
     return table.read()
 
 

@@ -23,6 +23,7 @@ from tableprep.operators.csv_records import (
 )
 from tableprep.report import Report
 from tableprep.sources.locations import Location, PathLike
+from tableprep.sources.tables import arriving_files
 from tableprep.sources.versions import VersionedFolder
 
 # With a separator and a quote that no line can hold, the CSV reader returns whole lines. Unlike
@@ -56,13 +57,14 @@ def infer_and_read_csv(
     path: PathLike,
     declared: T.StructType | None = None,
     with_file_name: bool = False,
+    width: int | None = None,
 ) -> tuple[DataFrame, Report]:
     """Take names from the header and infer types from all lines; declared fields win by position.
 
     The report sets each inferred type beside the one used. Where they differ, some values may load
-    as null.
+    as null. Columns beyond ``width`` are ignored even if the header names them.
     """
-    header, fields = read_header(spark, path), list(declared or [])
+    header, fields = read_header(spark, path)[:width], list(declared or [])
     records = _read_records(spark, path, [field.name for field in fields] + header[len(fields) :])
     inferred = Report.collect(infer_types(records, header))
     rows = sorted(inferred.rows, key=lambda row: row["column_no"])
@@ -103,7 +105,7 @@ def read_lines(spark: SparkSession, path: PathLike) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: PathLike, files_per_batch: int = 10_000) -> DataFrame:
     """:func:`read_lines` as a stream of the files that arrive in a folder."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_WHOLE_LINES)
+    reader = arriving_files(spark, files_per_batch).options(**_WHOLE_LINES)
     return _read(reader, Location(spark, folder), "line_text string")
 
 

@@ -81,11 +81,16 @@ class KeyedTable:
         with self.merging(delivery, **notes):
             pass
 
-    def compact(self) -> None:
-        """Rewrite the table as a single plain Parquet table."""
+    def compact(self, min_share: float = 0.0) -> None:
+        """Rewrite the table as one plain Parquet table, if deliveries have reached that share."""
         current = self.versions.current()
-        with self._adding(self.read(), [], current.notes, carry_over=current):
-            pass
+        start, *deliveries = _parts(current)
+        if not deliveries:
+            return
+        rows, delivered = self._read_parts(current, [start]), self._read_parts(current, deliveries)
+        if delivered.count() >= min_share * rows.count():
+            with self._adding(self.read(), [], current.notes, carry_over=current):
+                pass
 
     def read(self, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """The current rows.

@@ -34,13 +34,19 @@ def write_months(df: DataFrame, folder: PathLike, months_per_pass: int | None =
     month with most of the rows is no slower than the others.
 
     One pass over the input writes all months. With ``months_per_pass`` there are several passes,
-    and a stop loses only the work of the current one.
+    and a stop loses only the work of the current one. A stored month is final: offering it again
+    with more or fewer rows is an error rather than a silent loss.
     """
     fields_named(df.schema, MONTH, DATE)
     target = Location(df.sparkSession, folder)
     label = F.coalesce(F.col(MONTH).cast("string"), F.lit(_NO_MONTH))
     done = stored_months(df.sparkSession, target)
-    pending = df.where(~label.isin(done)) if done else df
+    pending = df
+    if done:
+        _require_unchanged(
+            df.where(label.isin(done)), read_months(df.sparkSession, target, df.schema)
+        )
+        pending = df.where(~label.isin(done))
 
     passes = [pending]
     if months_per_pass is not None:
@@ -66,3 +72,13 @@ def read_months(
         reader = reader.schema(schema)
     paths = [root] if months is None else [f"{root}/{MONTH}={month}" for month in months]
     return reader.parquet(*paths)
+
+
+def _require_unchanged(offered: DataFrame, stored: DataFrame) -> None:
+    offered_rows, stored_rows = (
+        dict(df.groupBy(MONTH).count().collect()) for df in (offered, stored)
+    )
+    if changed := sorted(
+        str(month) for month, n in offered_rows.items() if n != stored_rows[month]
+    ):
+        raise ValueError(f"these months were stored with another number of rows: {changed}")

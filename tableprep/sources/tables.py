@@ -1,6 +1,7 @@
 """Reading the tables of a data folder, each stored as a file or a folder ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql.streaming import DataStreamReader
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,5 +19,9 @@ def stream_table(
     """The table as a stream: first the files it has, then any that are added to it."""
     # A stream needs a folder or a pattern. The braces make a pattern that matches a file as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return arriving_files(spark, files_per_batch).schema(schema).parquet(pattern)
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one written over a week ago."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -97,7 +97,7 @@ def _odd_export(archive: list[dict]) -> list[dict]:
     """A file with each odd field in a column of each type, a repeated header and ragged lines."""
     header = next(row["line_text"] for row in archive if row["line_no"] == 1)
     sound = "1,Title,2,3,4,5,6,7,8,9,1,2,3,2020-01-31,4,5.5,2020,Other".split(",")
-    lines = [header, header, "", "   ", "7", "," * 30]
+    lines = [header, header, "", "   ", "\ufeff7,a", "7", "," * 30]
     for field in _ODD_FIELDS:
         lines.extend(",".join([*sound[:i], field, *sound[i + 1 :]]) for i in (0, 1, 3, 13, 15, 17))
     return [

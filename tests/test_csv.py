@@ -59,7 +59,8 @@ def test_a_zoned_timestamp_is_not_invented_from_a_year_or_a_time(spark, tmp_path
 
 
 def test_ragged_blank_and_ill_typed_lines(spark, tmp_path):
-    lines = ["1", "", "   ", "2,b,2020-01-01,surplus", " 3, c ,2023-02-29", '"4","",', "n,t,d"]
+    blank = ["", "   ", "\t"]
+    lines = ["1", *blank, "2,b,2020-01-01,surplus", " 3, c ,2023-02-29", '"4","",', "n,t,d"]
     write(tmp_path, "a.csv", "n,t,d", *lines)
     assert rows_of(read_csv(spark, tmp_path / "a.csv", SCHEMA)) == [
         (1, None, None),

@@ -63,6 +63,8 @@ def test_the_monthly_job_resumes_with_the_same_state(spark, frame, tmp_path, mon
     expected = [(days[0], 5), (days[1], 7), (days[2], 5), (date(2024, 4, 1), 1), (None, 5)]
     for _ in range(2):
         assert rows_of(prepare_by_month(grown, tmp_path, "day", **choices).table) == expected
+    with pytest.raises(ValueError, match="another number of rows"):
+        prepare_by_month(grown.union(table.limit(1)), tmp_path, "day", **choices)
     with pytest.raises(ValueError, match="other choices"):
         prepare_by_month(grown, tmp_path, "day", [Fill()])
 
@@ -140,10 +142,10 @@ def test_the_running_profile_never_reads_or_counts_a_month_twice(spark, frame, t
 
     deliver(3)
     update_numeric_profile(spark, batches, store, ["x"])
-    for file in batches.rglob("*.parquet"):
-        file.write_text("made unreadable for the test")
     deliver(1)
     deliver(2)
+    for file in (batches / "month=2024-03-01").glob("*.parquet"):
+        file.write_text("made unreadable for the test")
     with stopped_at(Location, "write_json"):
         update_numeric_profile(spark, batches, store, ["x"])
     for _ in range(2):

@@ -1,7 +1,9 @@
 """Streams give the same result however their input is batched, ordered or interrupted."""
 
+import os
 import random
 import shutil
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -69,6 +71,7 @@ def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
         running.stop()
     forget_last_commit(output)
     (inbox / "b.csv").write_text("N,T\n2,\n3\n")
+    os.utime(inbox / "b.csv", (0, datetime(2020, 1, 1).timestamp()))
     start_csv_ingest(spark, inbox, schema, output).awaitTermination()
 
     stored = read_appended(spark, output)
@@ -79,6 +82,16 @@ def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
     ]
 
 
+def test_files_added_to_the_archive_are_ingested_by_the_next_run(spark, data_dir, tmp_path):
+    whole = data_dir("hostile")
+    archive = pq.read_table(f"{whole}/film_csv_lines.parquet")
+    is_odd = pa.array([name.startswith("odd") for name in archive["file_name"].to_pylist()])
+    for lines in (archive.filter(is_odd), archive):
+        pq.write_table(lines, tmp_path / "film_csv_lines.parquet")
+        result = streams.stream_csv_ingest(spark, str(tmp_path), output=tmp_path / "output")
+    assert_matches_sql(result, expected_sql("stream_csv_ingest"), whole)
+
+
 def test_modes_are_published_after_each_batch(spark, tmp_path):
     (tmp_path / "t.parquet").mkdir()
     rows = stream_table(spark, str(tmp_path), "t", "x bigint")
