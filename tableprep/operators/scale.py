@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tableprep.functions.columns import (
     NUMERIC,
@@ -15,11 +15,12 @@ from tableprep.functions.columns import (
     fields_named,
     keep_columns,
     name_list,
+    project,
     require_unused,
 )
 from tableprep.functions.missing import finite, present
 from tableprep.functions.scaling import MINMAX, ZSCORE, Scaler
-from tableprep.functions.sql import Sql, literal
+from tableprep.functions.sql import Sql, literal, quoted
 from tableprep.operators.profile import profile_numeric
 from tableprep.report import Report
 
@@ -33,22 +34,44 @@ def scaled_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class FittedScale:
-    """Each scaled column's scaler and the statistics it was fitted on."""
+    """Each scaled column's scaler and the statistics it was fitted on.
+
+    Doubles cannot tell huge integers apart. Such a column has an exact offset, and its statistics
+    describe the distances from it.
+    """
 
     scalers: dict[str, Scaler]
     statistics: dict[str, dict[str, float | None]]
+    offsets: dict[str, int]
 
     @classmethod
-    def from_profile(cls, scalers: Mapping[str, Scaler], profile: Report) -> "FittedScale":
-        """Take the statistics from a numeric profile that has been collected already."""
+    def from_profile(
+        cls, df: DataFrame, scalers: Mapping[str, Scaler], profile: Report
+    ) -> "FittedScale":
+        """Use the table's numeric profile. Only columns that need an offset are read again."""
         rows = profile.by_column()
+        offsets = {
+            field.name: int(rows[field.name]["mean"])
+            for field in fields_named(df.schema, scalers)
+            if _needs_offset(field, rows[field.name])
+        }
+        if offsets:
+            distances = project(df, {name: _distance(name, by) for name, by in offsets.items()})
+            rows |= Report.collect(profile_numeric(distances)).by_column()
         statistics = {name: {key: rows[name][key] for key in STATISTICS} for name in scalers}
-        return cls(dict(scalers), statistics)
+        return cls(dict(scalers), statistics, offsets)
 
     @classmethod
-    def from_json(cls, scalers: Mapping[str, dict], statistics: dict) -> "FittedScale":
+    def from_json(cls, scalers: Mapping[str, dict], **figures: dict) -> "FittedScale":
         """Rebuild the state from the plain dictionaries that it is saved as."""
-        return cls({name: Scaler(**scaler) for name, scaler in scalers.items()}, statistics)
+        return cls({name: Scaler(**scaler) for name, scaler in scalers.items()}, **figures)
+
+    def describe(self, name: str) -> dict[str, float | None]:
+        """The statistics of a column's own values, with any offset added back."""
+        figures, offset = self.statistics[name], self.offsets.get(name)
+        if offset is None:
+            return figures
+        return figures | {key: figures[key] + offset for key in ("min", "max", "mean")}
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add ``normalized_<column>``. Values outside the fitted range are not clipped."""
@@ -57,9 +80,10 @@ class FittedScale:
     def scaled(self, df: DataFrame, name: str) -> Sql:
         """One column's scaled value; null throughout if there was nothing to fit on."""
         (field,) = fields_named(df.schema, name, NUMERIC)
+        number = _distance(name, self.offsets[name]) if name in self.offsets else finite(field)
         scaler = self.scalers[name]
         statistics = {key: f"double({literal(x)})" for key, x in self.statistics[name].items()}
-        return scaler.scale(finite(field), *scaler.origin_and_half_unit(statistics))
+        return scaler.scale(number, *scaler.origin_and_half_unit(statistics))
 
 
 def fit_scale(df: DataFrame, methods: Mapping[str, str | Scaler]) -> FittedScale:
@@ -67,7 +91,7 @@ def fit_scale(df: DataFrame, methods: Mapping[str, str | Scaler]) -> FittedScale
     scalers = {name: Scaler.of(method) for name, method in methods.items()}
     fields_named(df.schema, scalers, NUMERIC)
     profile = Report.collect(profile_numeric(keep_columns(df, scalers)))
-    return FittedScale.from_profile(scalers, profile)
+    return FittedScale.from_profile(df, scalers, profile)
 
 
 def scale_columns(
@@ -107,3 +131,14 @@ def to_vector(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
 def _scale_one(df: DataFrame, name: str, scaler: Scaler, output: str | None) -> DataFrame:
     scaled = fit_scale(df, {name: scaler}).scaled(df, name)
     return add_columns(df, {output or scaled_name(name): scaled})
+
+
+def _needs_offset(field: T.StructField, profile: Mapping[str, float | None]) -> bool:
+    """Whether the column holds integers that all lie where doubles begin to skip some."""
+    if field.dataType != T.LongType() or not profile["n"]:
+        return False
+    return profile["min"] > 2**52 or profile["max"] < -(2**52)
+
+
+def _distance(name: str, offset: int) -> Sql:
+    return f"double(CAST({quoted(name)} AS decimal(20, 0)) - {literal(offset)})"

@@ -143,8 +143,8 @@ class Preparation:
                         {"fill_number": float(text)} if is_number else {"fill_text": text}
                     )
             elif isinstance(stage.fitted, FittedScale):
-                for name, statistics in stage.fitted.statistics.items():
-                    row(name).update(statistics)
+                for name in stage.fitted.scalers:
+                    row(name).update(stage.fitted.describe(name))
         return Report(_COLUMN_STATE, list(columns.values())).to_frame(spark)
 
     def to_json(self) -> dict[str, Any]:

@@ -200,7 +200,7 @@ class Scale(Step):
             defaults = {name: defaults.get(name, MINMAX) for name in self._still_in(df)}
         methods = _override(defaults, self.columns, self.method)
         scalers = {name: Scaler.of(method) for name, method in methods.items()}
-        return FittedScale.from_profile(scalers, advice), advice
+        return FittedScale.from_profile(df, scalers, advice), advice
 
 
 def _date_advice(df: DataFrame) -> Report:

@@ -54,6 +54,15 @@ def test_extreme_integers_do_not_overflow(frame):
     assert values_of(scaled, "normalized_x") == [0.0, 0.5, 1.0]
 
 
+@pytest.mark.parametrize("first", [2**63 - 3, 10**18, -(2**63)])
+def test_huge_neighbouring_integers_are_told_apart(frame, first):
+    table = frame("x bigint", first, first + 1, first + 2, None)
+    assert values_of(scale_minmax(table, "x"), "normalized_x") == [0.0, 0.5, 1.0, None]
+    assert values_of(scale_zscore(table, "x"), "normalized_x") == [-1.0, 0.0, 1.0, None]
+    described = fit_scale(table, {"x": "zscore"}).describe("x")
+    assert (described["mean"], described["stddev"]) == (float(first), 1.0)
+
+
 @pytest.mark.parametrize(("low", "high"), [(0.3, 0.9), (-0.1, 0.2), (0.1, 0.3)])
 def test_results_never_leave_the_range(frame, low, high):
     first, last = values_of(scale_minmax(frame("x int", 1, 8), "x", low, high), "normalized_x")
