@@ -7,7 +7,7 @@ import pytest
 from tableprep.sources.keyed import KeyedTable
 from tableprep.sources.locations import Location, materialize, shared_folder
 from tableprep.sources.versions import VersionedFolder, read_result
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, values_of
 from tests.support.faults import stopped_at
 
 
@@ -50,6 +50,26 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local, chosen = mock.Mock(), []
+    local.conf.get.return_value = None
+    local.sparkContext.master = "local[2]"
+    local.sparkContext.setCheckpointDir = chosen.append
+    local.sparkContext.getCheckpointDir = lambda: chosen[-1] if chosen else None
+    assert shared_folder(local).path == shared_folder(local).path
+    assert chosen == [str(folder) for folder in tmp_path.iterdir()]
+
+
+def test_a_keyed_table_stays_whole_while_superseded_versions_are_removed(spark, frame, tmp_path):
+    table = KeyedTable(spark, tmp_path, "k", ["version"], max_deliveries=2)
+    table.start(frame("k int, version int", (-1, None)))
+    for number in range(9):
+        table.merge(frame("k int, version int", (number, 1)))
+    assert sorted(values_of(table.read(), "k")) == list(range(-1, 9))
+    assert not list(tmp_path.glob("v00000002-*"))
+
+
 def test_a_keyed_table_ignores_the_order_and_repetition_of_deliveries(spark, frame, tmp_path):
     schema = "k int, version int, t string"
     table = KeyedTable(spark, tmp_path, "k", ["version"], max_deliveries=2)
