@@ -1,7 +1,7 @@
 """Running array code over a text column, in slices that bound a worker's memory.
 
 A slice holds whole texts, so a worker needs memory in proportion to the larger of the slice size
-and the longest text. The code sees a null text as empty, and invalid UTF-8 as U+FFFD.
+and the longest text.
 """
 
 import os
@@ -15,24 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tableprep.functions.sql import quoted
-
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 # What a row costs beyond its text. It keeps slices of empty texts bounded too.
 _ROW_BYTES = 256
 
 
-def column(name: str) -> Column:
-    """A top-level column by its literal name."""
-    return F.col(quoted(name))
-
-
-def text_of(name: str) -> Column:
-    """A text column as the operators read it."""
-    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
-
-
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Send an object of bounded size to each Python worker once, for all the tasks it runs.
 
@@ -47,43 +35,51 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return context.broadcast(value)
 
 
-def with_computed(
-    df: DataFrame,
+def computed(
+    spark: SparkSession,
     source: Column,
     compute: Callable[[pa.Array], Sequence],
     schema: str,
     slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """Add the columns that ``compute`` returns for a column of texts or lists.
-
-    They replace any columns of the same names. No other column is sent to Python.
-    """
+) -> Column:
+    """A struct of the columns that ``compute`` returns for a column of texts or lists."""
     struct = T.StructType.fromDDL(schema)
-    layout, shared = to_arrow_schema(struct), share(df.sparkSession, compute)
+    layout, shared = to_arrow_schema(struct), share(spark, compute)
 
     @F.arrow_udf(struct)
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in _slices(batch, slice_bytes):
                 yield _record_batch(shared.value(batch[rows]), layout).to_struct_array()
 
-    result = computed(source)
-    return df.withColumns({name: result[name] for name in struct.names})
+    return by_slices(source)
+
+
+def with_computed(
+    df: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Add or replace the fields of :func:`computed`. No other column is sent to Python."""
+    result = computed(df.sparkSession, source, compute, schema, slice_bytes)
+    return df.withColumns({name: result[name] for name in T.StructType.fromDDL(schema).names})
 
 
 def flat_map(
     df: DataFrame, compute: Callable[..., Sequence], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """Any number of rows for each slice. ``compute`` takes the columns, the first being texts."""
+    """Any number of rows per slice. ``compute`` takes all columns; the first sizes the slices."""
     struct = T.StructType.fromDDL(schema)
     layout, shared = to_arrow_schema(struct), share(df.sparkSession, compute)
 
-    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _slices(batch.column(0), slice_bytes):
                 yield _record_batch(shared.value(*batch[rows].columns), layout)
 
-    return df.mapInArrow(computed, struct)
+    return df.mapInArrow(by_slices, struct)
 
 
 def python_values(values: pa.Array) -> list:

@@ -13,11 +13,9 @@ Everything here is a Spark SQL expression over one row: no Python and no shuffle
 its occupied cells and is built by sorting, so n paragraphs cost O(n log n).
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tableprep.llm.batches import column
+from tableprep.llm.expressions import column, let, struct_of
 
 DEFAULT_WIDTH = 16
 
@@ -28,6 +26,10 @@ _PEELING_PASSES = 24
 
 _PARAGRAPH = r"\S(?:[^\n]*\S)?"
 
+_STATE = """struct<
+    cells: array<struct<cell: long, n: int, digests: long, checksums: long>>,
+    removed: array<long>, added: array<long>, width: long, finished: boolean>"""
+
 
 def fingerprint(text: Column, width: int = DEFAULT_WIDTH) -> Column:
     """A text's table of ``3 * width`` cells as a string; its size does not grow with the text.
@@ -60,10 +62,10 @@ def compare_fingerprints(old: Column, new: Column) -> Column:
 
     def compare(before: Column, after: Column) -> Column:
         entries = F.aggregate(before, F.lit(0), lambda total, cell: total + cell["n"])
-        peeled = _let(lambda w: _peel(_subtract(before, after), w), width)
-        return _let(lambda state: _outcome(state, entries / _HASHES), peeled)
+        peeled = let(lambda w: _peel(_subtract(before, after), w), width)
+        return let(lambda state: _outcome(state, entries / _HASHES), peeled)
 
-    return F.when(width == _stored_width(new), _let(compare, _stored_cells(old), _stored_cells(new)))
+    return F.when(width == _stored_width(new), let(compare, _stored_cells(old), _stored_cells(new)))
 
 
 def compare_texts(old: Column, new: Column, width: int = DEFAULT_WIDTH) -> Column:
@@ -84,7 +86,7 @@ def compare_texts(old: Column, new: Column, width: int = DEFAULT_WIDTH) -> Colum
         untried = F.lit(None).cast(_STATE)
         return F.aggregate(sizes, untried, attempt, lambda state: _outcome(state, F.size(before)))
 
-    return _let(compare, paragraph_digests(old), paragraph_digests(new))
+    return let(compare, paragraph_digests(old), paragraph_digests(new))
 
 
 def compare_versions(
@@ -103,26 +105,8 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
-_STATE = """struct<
-    cells: array<struct<cell: long, n: int, digests: long, checksums: long>>,
-    removed: array<long>, added: array<long>, width: long, finished: boolean>"""
-
-
-def _let(body: Callable[..., Column], *values: Column) -> Column:
-    """Evaluate values once. Written inside a lambda, Spark would evaluate them for each element."""
-    if len(values) == 1:
-        return F.transform(F.array(*values), lambda value: body(value))[0]
-    names = [f"v{n}" for n in range(len(values))]
-    bound = _struct(**dict(zip(names, values, strict=True)))
-    return _let(lambda all_values: body(*(all_values[name] for name in names)), bound)
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
 def _cell(place: Column, n: Column, digests: Column, checksums: Column) -> Column:
-    return _struct(cell=place, n=n, digests=digests, checksums=checksums)
+    return struct_of(cell=place, n=n, digests=digests, checksums=checksums)
 
 
 def _entries(digests: Column, width: Column, sign: int) -> Column:
@@ -151,14 +135,14 @@ def _sum_by_cell(entries: Column) -> Column:
         def end_of_run(entry: Column, i: Column) -> Column:
             return F.when(~entry["cell"].eqNullSafe(F.get(ordered, i + 1)["cell"]), i + 1)
 
-        return _let(
+        return let(
             lambda ends: F.transform(
                 ends, lambda end, i: run_sum(F.coalesce(F.get(ends, i - 1), F.lit(0)), end)
             ),
             F.array_compact(F.transform(ordered, end_of_run)),
         )
 
-    sums = _let(sum_runs, F.sort_array(entries))
+    sums = let(sum_runs, F.sort_array(entries))
     return F.filter(sums, lambda c: (c["n"] != 0) | (c["digests"] != 0) | (c["checksums"] != 0))
 
 
@@ -183,7 +167,7 @@ def _peel(difference: Column, width: Column) -> Column:
         def take_out(removed: Column, added: Column) -> Column:
             undone = F.concat(state["cells"], _entries(removed, width, -1), _entries(added, width, 1))
             is_stuck = F.size(removed) + F.size(added) == 0
-            return _struct(
+            return struct_of(
                 cells=F.when(is_stuck, state["cells"]).otherwise(_sum_by_cell(undone)),
                 removed=F.concat(state["removed"], removed),
                 added=F.concat(state["added"], added),
@@ -192,17 +176,17 @@ def _peel(difference: Column, width: Column) -> Column:
             )
 
         lone = (_lone_digests(state["cells"], sign) for sign in (1, -1))
-        return F.when(state["finished"], state).otherwise(_let(take_out, *lone))
+        return F.when(state["finished"], state).otherwise(let(take_out, *lone))
 
     none = F.array().cast("array<long>")
-    start = _struct(cells=difference, removed=none, added=none, width=width, finished=F.lit(False))
+    start = struct_of(cells=difference, removed=none, added=none, width=width, finished=F.lit(False))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_PASSES)), start, peel_once)
 
 
 def _outcome(state: Column, n_before: Column) -> Column:
     decoded = F.size(state["cells"]) == 0
     shared = F.try_divide(n_before - F.size(state["removed"]), n_before + F.size(state["added"]))
-    return _struct(
+    return struct_of(
         removed=F.sort_array(state["removed"]),
         added=F.sort_array(state["added"]),
         likeness=F.when(decoded, F.coalesce(shared, F.lit(1.0))),
@@ -221,4 +205,4 @@ def _stored_cells(stored: Column) -> Column:
         return _cell(fields[0].cast("long"), fields[1].cast("int"), digests, checksums)
 
     cells = F.regexp_extract_all(stored, F.lit(";([^;]+)"), 1)
-    return F.transform(cells, lambda cell: _let(parse, F.split(cell, ":")))
+    return F.transform(cells, lambda cell: let(parse, F.split(cell, ":")))

@@ -2,17 +2,26 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tableprep.llm.decontamination import flag_contamination
+from tableprep.llm.language import LanguageIdentifier
 from tableprep.llm.pieces import encode_pieces
+from tableprep.llm.pii import PiiTagger, find_pii
+from tableprep.llm.pii_examples import planted_examples
+from tableprep.llm.pii_patterns import PATTERN_KINDS
+from tableprep.llm.quality import score_quality
 from tableprep.llm.sharding import assign_shards
+from tableprep.llm.simhash import near_duplicate_groups
 from tableprep.llm.token_counts import count_tokens
+from tableprep.llm.toxicity import score_toxicity
 from tableprep.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 N_SHARDS = 40
+SCORE_THRESHOLD = 0.3
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,3 +67,73 @@ def token_counts(spark: SparkSession, data_dir: str, *, tokenizers: str | None =
     counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER, tokenizers))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, and why. A quarter of the labels is held out for testing."""
+    held_out = _in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out, "score", _predicted(), "evidence")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, learned from the good labels alone, less a fifth for testing."""
+    held_out = _in_fold(0, of=5)
+    trusted = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    scored = score_quality(read_table(spark, data_dir, "documents"), trusted)
+    return scored.select("doc_id", held_out, "score", _predicted(), "class_prior")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them."""
+    held_out = _in_fold(0, of=5)
+    docs = read_table(spark, data_dir, "documents")
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "ambiguous")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the ``benchmark`` table, and where."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the smallest id in its group of near-duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, as ``kind:start:end`` joined by commas.
+
+    The counts and ``base_sha256`` cover the pattern matches only, so they stay the same when the
+    tagger is trained again.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = find_pii(docs, PiiTagger.fit(planted_examples(docs)))
+    return found.select(
+        "doc_id",
+        *(_count_of(kind, "pattern_spans").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed("pattern_spans"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    checksum = F.crc32(F.col("doc_id").cast("string"))
+    return (checksum % of).eqNullSafe(fold).alias("held_out")
+
+
+def _predicted() -> Column:
+    return (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+
+
+def _count_of(kind: str, spans: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def _listed(spans: str) -> Column:
+    spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(spelled, ",")

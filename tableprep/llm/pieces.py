@@ -20,16 +20,15 @@ from tokenizers import Tokenizer
 from tableprep.llm.batches import (
     bounds_of,
     bytes_and_bounds,
-    column,
     cut_bytes,
     cut_lists,
     python_values,
     ranges,
     sums_between,
-    text_of,
     values_and_bounds,
     with_computed,
 )
+from tableprep.llm.expressions import column, text_of
 from tableprep.llm.piece_model import MARKER, PieceKind, PieceModel, without_normaliser
 from tableprep.llm.word_cache import DistinctWords, WordCache
 from tableprep.sources.locations import PathLike

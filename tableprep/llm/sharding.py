@@ -10,7 +10,7 @@ the counts of the earlier ranges are added.
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tableprep.llm.batches import column
+from tableprep.llm.expressions import column, uniform
 from tableprep.sources.locations import Location, PathLike, materialize
 
 _ROWS_PER_RANGE = 50_000
@@ -36,7 +36,7 @@ def assign_shards(
     n_rows = max(docs.count(), 1)
     n_ranges = max(_FEWEST_RANGES, n_rows // _ROWS_PER_RANGE)
 
-    draw = _uniform(F.lit(seed), column(key))
+    draw = uniform(F.lit(seed), column(key))
     rows = docs.select(
         F.struct("*").alias("row"),
         F.to_json(F.array(column(source))).alias("stratum"),
@@ -100,13 +100,9 @@ def _fraction_ranges(draw_ranges: DataFrame, seed: int, n_ranges: int) -> DataFr
 
 def _with_fraction(ranked: DataFrame, seed: int, n_ranges: int) -> DataFrame:
     """A phase of its own keeps each small source from meeting all others at one half."""
-    fraction = (F.col("rank") + _uniform(F.lit(seed), F.col("stratum"))) / F.col("stratum_rows")
+    fraction = (F.col("rank") + uniform(F.lit(seed), F.col("stratum"))) / F.col("stratum_rows")
     return ranked.withColumns({"fraction": fraction, "fraction_range": F.floor(fraction * n_ranges)})
 
 
 def _place(within: list[str], order: list[str | Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order)) - 1
-
-
-def _uniform(*values: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

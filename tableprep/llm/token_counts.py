@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tableprep.llm.batches import sums_between, text_of, with_computed
+from tableprep.llm.batches import sums_between, with_computed
+from tableprep.llm.expressions import text_of
 from tableprep.llm.word_cache import DistinctWords, WordCache
 from tableprep.sources.locations import PathLike
 
