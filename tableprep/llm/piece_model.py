@@ -21,7 +21,7 @@ _UNIGRAM, _BPE = 1, 2
 # Protobuf wire types.
 _VARINT, _EIGHT_BYTES, _SIZED, _FOUR_BYTES = 0, 1, 2, 5
 
-# A score so low that a text which spells out a piece like "<s>" is segmented in any other way.
+# A score so low that a text which spells out a piece like "<0x41>" is segmented otherwise.
 _NEVER = -1e6
 
 
@@ -43,6 +43,11 @@ class Piece(NamedTuple):
     score: float
     kind: PieceKind
 
+    @property
+    def name(self) -> str:
+        """The text, with a space before it if no input may match it. Marked input has no spaces."""
+        return self.text if self.kind in (PieceKind.NORMAL, PieceKind.BYTE) else f" {self.text}"
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -97,20 +102,28 @@ class PieceModel:
         """A tokenizer for normalised text that already has its leading space."""
         unknown = next(i for i, piece in enumerate(self.pieces) if piece.kind == PieceKind.UNKNOWN)
         tokenizer = Tokenizer(self._unigram(unknown) if self.is_unigram else self._bpe(unknown))
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Metaspace(MARKER, "never", split=False), *self._byte_name_splitters()]
+        )
         tokenizer.decoder = decoders.Sequence(
             [
+                decoders.Replace(self.pieces[unknown].name, self.unknown_text),
                 decoders.Replace(MARKER, " "),
-                decoders.Replace(self.pieces[unknown].text, self.unknown_text),
                 decoders.ByteFallback(),
             ]
         )
         return tokenizer
 
     def _unigram(self, unknown: int) -> models.Model:
-        scores = [(p.text, p.score if p.kind == PieceKind.NORMAL else _NEVER) for p in self.pieces]
+        scores = [(p.name, _NEVER if p.kind == PieceKind.BYTE else p.score) for p in self.pieces]
         return models.Unigram(scores, unknown, self.byte_fallback)
 
+    def _byte_name_splitters(self) -> list[pre_tokenizers.PreTokenizer]:
+        """A text that spells a byte's name in unknown characters would match it at any score."""
+        names = "".join(piece.text for piece in self.pieces if piece.kind == PieceKind.BYTE)
+        unknown = set(names).difference(piece.text for piece in self.pieces)
+        return [pre_tokenizers.Split(character, "isolated") for character in sorted(unknown)]
+
     def _bpe(self, unknown: int) -> models.Model:
         """The file lists no merges: any two pieces that spell a third may merge, by its score.
 
@@ -122,7 +135,7 @@ class PieceModel:
         merges = [(left, right) for left, right in splits if left in scores and right in scores]
         merges.sort(key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
         return models.BPE(
-            {piece.text: i for i, piece in enumerate(self.pieces)},
+            {piece.name: i for i, piece in enumerate(self.pieces)},
             merges,
             cache_capacity=0,
             unk_token=self.pieces[unknown].text,
