@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tableprep.functions.sql import literal, quoted
 from tableprep.llm.expressions import column
 from tableprep.llm.rows import bounded_sample
 from tableprep.llm.text_statistics import N_STATISTICS, with_statistics
@@ -53,7 +54,7 @@ def score_quality(
         model = QualityClassifier.fit(corpus, max_examples)
     return described.select(
         F.col("id").alias(doc_id),
-        model.score(F.col("statistics")).alias("score"),
+        model.score().alias("score"),
         F.lit(model.prior).alias("class_prior"),
     )
 
@@ -74,29 +75,31 @@ class QualityClassifier:
         The weights are fitted on at most ``max_examples`` trusted rows and as many of the corpus.
         The prior is estimated from all rows. Without trusted rows, it and every score are 0.5.
         """
-        good = _sample(corpus.where("trusted"), max_examples)
+        good, good_folds = _sample(corpus.where("trusted"), max_examples)
         if not len(good):
             ones = np.ones(N_STATISTICS)
             return cls(ones, ones, np.zeros(2 * N_STATISTICS + 1), 0.5)
-        mixed = _sample(corpus, max_examples)
+        mixed, mixed_folds = _sample(corpus, max_examples)
         centre, spread = np.median(good, axis=0), np.maximum(mixed.std(axis=0), _LEAST_SPREAD)
         good, mixed = (_features((rows - centre) / spread) for rows in (good, mixed))
 
-        def contrast(weights: np.ndarray) -> np.ndarray:
-            return (_loss(good, weights, 1)[1] + _loss(mixed, weights, -1)[1]) / 2
-
-        first = cls(centre, spread, _descend(contrast), 0.5)
-        prior = estimate_prior(*_score_histograms(corpus, first))
+        # A classifier favours the trusted rows it was fitted on, so each half scores the other.
+        contrasts = (_contrast(good[good_folds != n], mixed[mixed_folds != n]) for n in (0, 1))
+        first, second = (cls(centre, spread, w, 0.5).score() for w in contrasts)
+        score = F.when(_fold() == 0, first).otherwise(second)
+        prior = estimate_prior(*_score_histograms(corpus, score))
         weights = _descend(lambda weights: non_negative_gradient(good, mixed, prior, weights))
         return cls(centre, spread, weights, prior)
 
-    def score(self, statistics: Column) -> Column:
+    def score(self, statistics: str = "statistics") -> Column:
         """The chance that a text with these statistics is good, as a plain expression."""
-        margin = F.lit(float(self.weights[-1]))
-        for i, (above, below) in enumerate(self.weights[:-1].reshape(2, -1).T.tolist()):
-            z = (statistics[i] - float(self.centre[i])) / float(self.spread[i])
-            margin += z * F.when(z > 0, above).otherwise(-below)
-        return 1 / (1 + F.exp(-margin))
+        above, below = self.weights[:-1].reshape(2, -1) / self.spread
+        terms = []
+        for i, centre in enumerate(map(literal, self.centre)):
+            value = f"{quoted(statistics)}[{i}]"
+            slope = f"if({value} > {centre}, {literal(above[i])}, {literal(-below[i])})"
+            terms.append(f"({value} - {centre}) * {slope}")
+        return 1 / (1 + F.exp(-F.expr(" + ".join([*terms, literal(self.weights[-1])]))))
 
 
 def non_negative_gradient(
@@ -121,15 +124,25 @@ def estimate_prior(trusted_counts: np.ndarray, all_counts: np.ndarray) -> float:
     return float(min(tail[reached][best] / trusted_tail[reached][best], 1))
 
 
-def _sample(corpus: DataFrame, limit: int) -> np.ndarray:
-    sample = bounded_sample(corpus, limit, F.struct("id", "statistics")).select("statistics")
-    values = sample.toArrow()["statistics"].combine_chunks().flatten().to_numpy()
-    rows = values.reshape(-1, N_STATISTICS).astype(float)
-    return rows[np.lexsort(rows.T)]
+def _fold() -> Column:
+    return F.pmod(F.hash("statistics"), 2)
+
+
+def _sample(corpus: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    sample = bounded_sample(corpus, limit, F.struct("id", "statistics"))
+    statistics, folds = sample.select("statistics", _fold()).toArrow().columns
+    rows = statistics.combine_chunks().flatten().to_numpy().reshape(-1, N_STATISTICS).astype(float)
+    order = np.lexsort(rows.T)
+    return rows[order], folds.to_numpy()[order]
+
+
+def _contrast(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """Weights that tell trusted rows from the corpus, with both counting equally."""
+    return _descend(lambda weights: (_loss(good, weights, 1)[1] + _loss(mixed, weights, -1)[1]) / 2)
 
 
-def _score_histograms(corpus: DataFrame, model: QualityClassifier) -> np.ndarray:
-    place = F.floor(model.score(F.col("statistics")) * _SCORE_BINS)
+def _score_histograms(corpus: DataFrame, score: Column) -> np.ndarray:
+    place = F.floor(score * _SCORE_BINS)
     counts = np.zeros((2, _SCORE_BINS + 1))
     for at, *found in corpus.groupBy(place).agg(F.count_if("trusted"), F.count("*")).collect():
         counts[:, at] = found
@@ -143,7 +156,8 @@ def _features(z: np.ndarray) -> np.ndarray:
 def _loss(rows: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
     """The mean sigmoid loss if all rows had one label, and its gradient."""
     wrong = (1 - np.tanh(label * (rows @ weights) / 2)) / 2
-    return wrong.mean(), -label * (wrong * (1 - wrong)) @ rows / len(rows)
+    n_rows = max(len(rows), 1)
+    return wrong.sum() / n_rows, -label * (wrong * (1 - wrong)) @ rows / n_rows
 
 
 def _descend(gradient_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
