@@ -1,7 +1,11 @@
-"""Predicting a text label from a row's tokens with multinomial naive Bayes.
+"""Predicting a text label from a row's tokens with naive Bayes.
 
-Training counts the labels and then the (label, token) pairs, so it never iterates. A token is a
-64-bit hash, and a missing value is simply a null that contributes nothing.
+Training counts the labels and the (token, label) pairs, so it never iterates, and every label and
+token takes part. A token is a 64-bit hash, and a missing value is a null that contributes nothing.
+
+Each token's labels are smoothed towards those of the whole table. A pair that never occurred then
+adds exactly nothing to its label's score, so the model is a sparse table. It stays in Spark, and is
+fetched for scoring without a shuffle only if it proves small.
 """
 
 from dataclasses import dataclass
@@ -9,19 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tableprep.functions.columns import add_columns, aggregate, project
-from tableprep.functions.sql import Sql, quoted, texts
+from tableprep.functions.sql import Sql, literal, quoted
+from tableprep.operators.lookup import lookup_join, size_in_memory
 from tableprep.operators.text import drop_null_rows
+from tableprep.sources.locations import materialize
 
-# These bound the model, not the data: it has a weight for each pair of the most frequent labels and
-# tokens. A label outside them holds under 0.4% of the rows and would hardly ever be the best guess.
-MAX_LABELS = 256
-MAX_TOKENS = 10_000
+LOCAL_MODEL_BYTES = 32 * 2**20
 
-_MIN_TOKEN_COUNT = 3
-_SMOOTHING = 0.5
+# Each token counts as if it had also occurred in this many rows drawn from the whole table.
+_SMOOTHING_ROWS = 4
 
 
 def token(*parts: Sql) -> Sql:
@@ -31,54 +34,83 @@ def token(*parts: Sql) -> Sql:
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """Labels from the most frequent down, and log-probabilities of them and of the known tokens."""
+    """Stored tables of each ``label`` with its ``prior``, and of its ``gain`` from each ``token``.
+
+    A label's score is its prior plus its gains. Both are logarithms in millionths, whose sums do
+    not depend on the order in which they are taken.
+    """
 
-    labels: list[str]
-    priors: np.ndarray
-    vocabulary: np.ndarray
-    weights: np.ndarray
+    priors: DataFrame
+    gains: DataFrame
 
     @classmethod
     def fit(cls, df: DataFrame, tokens: Sql, label: str) -> "TokenClassifier":
         """Learn from the rows that have a label. ``tokens`` is an array of :func:`token`."""
-        examples = drop_null_rows(df, label)
-        labels = project(examples, {"label": quoted(label)})
-        rows = dict(_most_frequent(aggregate(labels, {"n": "count(*)"}, ["label"]), MAX_LABELS))
-        place = f"array_position({texts(rows)}, {quoted(label)}) - 1"
-        pairs = project(examples, {"place": place, "token": f"explode({tokens})"})
-        pairs = pairs.where("place >= 0 AND isnotnull(token)")
-        counts = aggregate(pairs, {"n": "count(*)"}, ["token", "place"])
-        per_token = {"n": "sum(n)", "by_place": "map_from_entries(collect_list(struct(place, n)))"}
-        common = aggregate(counts, per_token, ["token"]).where(f"n >= {_MIN_TOKEN_COUNT}")
-        known = _most_frequent(common, MAX_TOKENS)
-
-        table = np.full((len(known), len(rows)), _SMOOTHING)
-        for smoothed, row in zip(table, known, strict=True):
-            smoothed[list(row.by_place)] += list(row.by_place.values())
-        weights = np.log(table / table.sum(axis=0), dtype=np.float32)
-        vocabulary = np.array([row.token for row in known], dtype=np.int64)
-        return cls(list(rows), np.log(list(rows.values())), vocabulary, weights)
+        examples = project(drop_null_rows(df, label), {"label": quoted(label), "tokens": tokens})
+        labels = materialize(aggregate(examples, {"n_rows": "count(*)"}, ["label"]))
+        (total,) = labels.selectExpr("nvl(sum(n_rows), 1)").first()
+        share = f"(n_rows / {total})"
+
+        pairs = examples.select("label", F.explode("tokens").alias("token")).dropna()
+        counts = aggregate(pairs, {"n": "count(*)"}, ["token", "label"])
+        gain = _millionths(f"log1p(n / ({_SMOOTHING_ROWS} * {share}))")
+        gains = lookup_join(counts, labels, "label").selectExpr("token", "label", f"{gain} AS gain")
+        priors = labels.selectExpr("label", f"{_millionths(f'ln({share})')} AS prior")
+        return cls(priors, materialize(gains))
 
     def predict(self, df: DataFrame, tokens: Sql, output: str) -> DataFrame:
-        """Add the likeliest label. It is null only if there were no training rows."""
-        if not self.labels:
+        """Add the likeliest label, ties to the smallest. It is null only without training rows."""
+        n_labels = self.priors.count()
+        if not n_labels:
             return add_columns(df, {output: "string(NULL)"})
-        priors, vocabulary = self.priors, self.vocabulary
-        with_unknown = np.pad(self.weights, [(0, 1), (0, 0)]).T.copy()
-
-        @F.arrow_udf("bigint")
+        dense_bytes = 8 * (n_labels + 1) * self.gains.select("token").distinct().count()
+        size = max(dense_bytes, size_in_memory(self.priors.unionByName(self.gains, True)))
+        listed = add_columns(df, {"_tokens": tokens})
+        scored = self._in_tasks(listed) if size <= LOCAL_MODEL_BYTES else self._by_joins(listed)
+        return add_columns(scored, {output: "_label"}).drop("_tokens", "_label")
+
+    def _in_tasks(self, listed: DataFrame) -> DataFrame:
+        known, pairs = self.priors.toArrow().sort_by("label"), self.gains.toArrow()
+        labels, priors = known["label"].combine_chunks(), known["prior"].to_numpy()
+        vocabulary = pairs["token"].unique()
+        gains = np.zeros((len(labels), len(vocabulary) + 1), np.int64)
+        places = pc.index_in(pairs["label"], labels), pc.index_in(pairs["token"], vocabulary)
+        gains[places[0].to_numpy(), places[1].to_numpy()] = pairs["gain"].to_numpy()
+
+        @F.arrow_udf("string")
         def likeliest(rows: pa.Array) -> pa.Array:
-            found = pc.index_in(rows.flatten(), pa.array(vocabulary)).fill_null(len(vocabulary))
-            lengths = rows.value_lengths().to_numpy()
-            per_token = with_unknown.take(found.to_numpy(), axis=1)
-            evidence = np.add.reduceat(per_token, lengths.cumsum() - lengths, axis=1)
-            return pa.array((priors + evidence.T).argmax(axis=1))
-
-        # The added null weighs nothing, but it keeps every list from being empty.
-        scored = df.withColumn("_label", likeliest(F.expr(f"{tokens} || array(NULL)")))
-        named = add_columns(scored, {output: f"get({texts(self.labels)}, int(_label))"})
-        return named.drop("_label")
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> list[Row]:
-    return counts.orderBy(F.desc("n"), counts.columns[0]).take(limit)
+            found = pc.index_in(rows.flatten(), vocabulary).fill_null(len(vocabulary)).to_numpy()
+            owners = np.repeat(np.arange(len(rows)), rows.value_lengths().fill_null(0))
+            best, winners = np.full(len(rows), -np.inf), np.zeros(len(rows), np.int64)
+            for place, prior in enumerate(priors):
+                scores = prior + np.bincount(owners, gains[place][found], len(rows))
+                winners[scores > best] = place
+                best = np.maximum(best, scores)
+            return labels.take(winners)
+
+        return listed.withColumn("_label", likeliest("_tokens"))
+
+    def _by_joins(self, listed: DataFrame) -> DataFrame:
+        """Score each distinct list of tokens once. Spark splits the join on a very common token.
+
+        Among the labels that gain nothing, only the most frequent can win.
+        """
+        usual = self.priors.orderBy(F.desc("prior"), "label").first()
+        lists = listed.select("_tokens").distinct().withColumn("token", F.explode("_tokens"))
+        model = materialize(lookup_join(self.gains, self.priors, "label"))
+        matched = lists.join(model, "token").withColumn("_list", _digest("_tokens"))
+        scores = aggregate(matched, {"score": "max(prior) + sum(gain)"}, ["_list", "label"])
+        unaided = f"struct({-usual.prior}L AS rank, {literal(usual.label)} AS label)"
+        best = f"least(min(struct(-score AS rank, label)), {unaided}).label"
+        winners = materialize(aggregate(scores, {"_label": best}, ["_list"]))
+        scored = lookup_join(listed.withColumn("_list", _digest("_tokens")), winners, "_list")
+        return scored.withColumn("_label", F.coalesce("_label", F.lit(usual.label))).drop("_list")
+
+
+def _millionths(number: Sql) -> Sql:
+    return f"bigint(round({number} * 1e6))"
+
+
+def _digest(tokens: str) -> Column:
+    """A short key for a list of tokens, long enough that no two lists share it."""
+    return F.unhex(F.md5(F.col(tokens).cast("string")))

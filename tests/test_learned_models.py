@@ -12,7 +12,8 @@ from tableprep.models.chained_fill import ChainedFill
 from tableprep.models.column_advice import STEPS, ColumnAdviser, describe_columns
 from tableprep.models.numeric_fill import NumericFill
 from tableprep.sources.tables import read_table
-from tests.support.compare import by_column, run_sql, values_of
+from tests.support.compare import by_column, rows_of, run_sql, values_of
+from tests.support.plans import executed_plan
 
 AWKWARD = pytest.mark.parametrize("tables", ["hostile", "empty", "null"])
 
@@ -68,7 +69,7 @@ def test_five_hundred_rows_are_enough_to_learn_formats(spark, data_dir):
     assert wrong < 0.5 * sum(row.projection != "Standard" for row in known)
 
 
-def test_noise_with_more_values_than_the_model_holds_does_no_harm(spark):
+def test_noise_with_very_many_values_does_no_harm(spark):
     rows = spark.range(200_000).selectExpr(
         "string(id % 3) AS kind", "id % 3 AS clue", "string(hash(id) % 20000) AS noise"
     )
@@ -76,6 +77,26 @@ def test_noise_with_more_values_than_the_model_holds_does_no_harm(spark):
     assert predicted.where("predicted_kind <> kind").isEmpty()
 
 
+@pytest.mark.parametrize(("n_labels", "n_values"), [(600, 600), (5, 40_000), (600, 40_000)])
+def test_every_label_and_every_informative_value_counts(spark, n_labels, n_values):
+    rows = spark.range(80_000).selectExpr(
+        f"string(id % {n_values}) AS clue", f"string(pmod(hash(clue), {n_labels})) AS kind"
+    )
+    predicted = CategoryFill.fit(rows, "kind").apply(rows)
+    assert predicted.where("predicted_kind = kind").count() == 80_000
+
+
+def test_a_model_too_large_to_fetch_predicts_the_same_by_joins(spark, data_dir, monkeypatch):
+    reports = read_table(spark, data_dir("hostile"), "screenings")
+    model = CategoryFill.fit(reports.where("screening_id % 2 = 0"), "projection", ["screening_id"])
+    reports = reports.unionByName(reports.select("screening_id").limit(1), True)
+    in_tasks = model.apply(reports)
+    monkeypatch.setattr("tableprep.models.token_classifier.LOCAL_MODEL_BYTES", 0)
+    by_joins = model.apply(reports).select("screening_id", "predicted_projection")
+    assert rows_of(by_joins) == rows_of(in_tasks, *by_joins.columns)
+    assert "Python" not in executed_plan(by_joins)
+
+
 @AWKWARD
 def test_each_recent_screening_gets_one_known_format(spark, data_dir, tables):
     def distinct(name, period):
