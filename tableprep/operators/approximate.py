@@ -8,20 +8,23 @@ from tableprep.functions.columns import (
     NUMERIC,
     SCALAR_KINDS,
     TEXT,
+    add_columns,
     aggregate,
     fields_of_kind,
     project,
 )
 from tableprep.functions.missing import DEFAULT_THRESHOLD, finite, present, require_threshold
 from tableprep.functions.sql import Sql, case, literal, quoted
-from tableprep.operators.aggregate import aggregate_columns, aggregate_numbers, to_cells
+from tableprep.operators.aggregate import aggregate_columns, to_cells
 from tableprep.operators.modes import LONG_TEXT_BYTES
 from tableprep.operators.profile import profile_missing
 from tableprep.report import Report
 
-# Every task builds a sketch per column, and these meet in one task. With more input splits than
-# this, a task reads several, so that the final merge does not grow with the table.
-MAX_SKETCHES = 8_192
+# Every task builds a sketch per column. Those of this many tasks are merged first and the results
+# then with each other, so that no task merges more than a few thousand even after a million splits.
+SKETCHES_PER_MERGE = 512
+
+_LARGEST_QUANTILE_SKETCH = 65_535
 
 _ITSELF, _DIGEST = "0", "1"
 _MODES = "column_name string, n_present bigint, mode_value string, mode_count bigint"
@@ -32,27 +35,37 @@ def approx_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
 
     The standard error is ``1.04 / sqrt(2 ** precision)``, by default 0.8%.
     """
-    measures = {}
-    for field in fields_of_kind(df.schema, *SCALAR_KINDS):
+    partial, merged = {}, {}
+    for i, field in enumerate(fields_of_kind(df.schema, *SCALAR_KINDS)):
         value = present(field)
         sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {int(precision)})"
-        estimate = f"least(hll_sketch_estimate({sketch}), count({value}))"
-        measures[field.name] = [f"count({value})", estimate]
+        partial |= {f"n{i}": f"count({value})", f"sketch{i}": sketch}
+        n = f"nvl(sum(n{i}), 0)"
+        merged[field.name] = [n, f"least(hll_sketch_estimate(hll_union_agg(sketch{i})), {n})"]
     schema = "n_present bigint, n_distinct bigint"
-    return aggregate_columns(df.coalesce(MAX_SKETCHES), measures, schema).drop("n_rows")
+    return aggregate_columns(_merge_nearby(df, partial), merged, schema).drop("n_rows")
 
 
 def approx_numeric_quartiles(df: DataFrame, error: float = 0.001) -> DataFrame:
-    """Exact ``n``, ``min`` and ``max``, and quartiles off in rank by at most ``error * n``."""
-    _require_share("error", error)
+    """Exact ``n``, ``min`` and ``max``, and quartiles off in rank by at most ``error * n``.
 
-    def measure(x: Sql) -> dict[str, Sql]:
-        quartiles = f"percentile_approx({x}, array(0.25, 0.5, 0.75), {math.ceil(2 / error)})"
-        return {"n": f"count({x})", "min": f"min({x})", "q": quartiles, "max": f"max({x})"}
-
-    numbers = {field.name: finite(field) for field in fields_of_kind(df.schema, NUMERIC)}
+    The quartiles are values of the column, from a randomised KLL sketch. It is sized for a third of
+    the error at 99% confidence, which makes a miss of the whole error vanishingly unlikely.
+    """
+    _require_share("error", error)
+    size = max(math.ceil(10 / error), 200)
+    if size > _LARGEST_QUANTILE_SKETCH:
+        raise ValueError(f"error must be at least {10 / _LARGEST_QUANTILE_SKETCH:.5f}")
+    partial, merged = {}, {}
+    for i, field in enumerate(fields_of_kind(df.schema, NUMERIC)):
+        x, n = finite(field), f"nvl(sum(n{i}), 0)"
+        partial |= {f"n{i}": f"count({x})", f"min{i}": f"min({x})", f"max{i}": f"max({x})"}
+        partial[f"sketch{i}"] = f"kll_sketch_agg_double({x}, {size})"
+        sketch = f"kll_merge_agg_double(sketch{i}, {size})"
+        quartiles = f"kll_sketch_get_quantile_double({sketch}, array(0.25D, 0.5D, 0.75D))"
+        merged[field.name] = [n, f"min(min{i})", f"if({n} > 0, {quartiles}, NULL)", f"max(max{i})"]
     schema = "n bigint, min double, q array<double>, max double"
-    return aggregate_numbers(df.coalesce(MAX_SKETCHES), numbers, measure, schema).selectExpr(
+    return aggregate_columns(_merge_nearby(df, partial), merged, schema).selectExpr(
         "column_name", "n", "min", "q[0] AS q25", "q[1] AS median", "q[2] AS q75", "max"
     )
 
@@ -68,10 +81,13 @@ def approx_column_modes(df: DataFrame, error: float = 0.001) -> DataFrame:
     # The sketch errs by at most 3.5 n / capacity, and hides values up to twice that frequent.
     capacity = math.ceil(7 / error)
     names = [field.name for field in fields_of_kind(df.schema, TEXT)]
-    cells = to_cells(df.coalesce(MAX_SKETCHES), list(map(quoted, names)), "string").dropna()
+    cells = to_cells(df, list(map(quoted, names)), "string").dropna()
     items = cells.selectExpr("_position", f"{_sketch_item('_value')} AS item")
-    top = f"get(approx_top_k(item, 1, {capacity}), 0)"
-    sketched = aggregate(items, {"n": "count(*)", "top": top, "any": "min(item)"}, ["_position"])
+    sketch = f"approx_top_k_accumulate(item, {capacity})"
+    partial = {"n": "count(*)", "sketch": sketch, "first": "min(item)"}
+    top = f"get(approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), 1), 0)"
+    merged = {"n": "sum(n)", "top": top, "first": "min(first)"}
+    sketched = aggregate(_merge_nearby(items, partial, "_position"), merged, ["_position"])
 
     rows = {name: {"column_name": name, "n_present": 0, "mode_count": 0} for name in names}
     digests = {}
@@ -110,6 +126,11 @@ def sampled_missing_profile(
     )
 
 
+def _merge_nearby(df: DataFrame, aggregates: dict[str, Sql], *by: str) -> DataFrame:
+    grouped = add_columns(df, {"_tasks": f"spark_partition_id() div {SKETCHES_PER_MERGE}"})
+    return aggregate(grouped, aggregates, ["_tasks", *by])
+
+
 def _sketch_item(text: Sql) -> Sql:
     is_long = f"octet_length({text}) > {LONG_TEXT_BYTES}"
     return f"if({is_long}, '{_DIGEST}' || sha2({text}, 256), '{_ITSELF}' || {text})"

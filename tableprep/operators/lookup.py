@@ -1,13 +1,14 @@
 """Adding the columns of a lookup table to many rows, when a few keys may hold most of them."""
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from tableprep.functions.columns import NESTED, aggregate, keep_columns, kind_of, require_unused
-from tableprep.functions.sql import quoted
+from tableprep.functions.columns import NESTED, aggregate, kind_of, require_unused
+from tableprep.functions.sql import Sql, quoted
 from tableprep.sources.locations import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 10_000
+HOT_BYTES = 32 * 2**20
 
 _KEY = "_lookup_key"
 
@@ -19,13 +20,14 @@ def lookup_join(
     match_null: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
     hot_keys: int = HOT_KEYS,
+    hot_bytes: int = HOT_BYTES,
 ) -> DataFrame:
     """Left-join a table with distinct keys, without ever sending a frequent key to one task.
 
     The lookup table is measured first, so it should be cheap to read. If it is small it is
-    broadcast. Otherwise only its rows for the ``hot_keys`` most frequent keys are, and the rows
-    with those keys stay where they are. The rest is shuffled, and no key in it holds more than one
-    in ``hot_keys`` rows. Null counts as a key here, and finds a partner only with ``match_null``.
+    broadcast. Otherwise only its rows for the ``hot_keys`` most frequent keys are, as many of them
+    as fit into ``hot_bytes``, and the rows with those keys stay where they are. The rest is
+    shuffled. Null counts as a key here, and finds a partner only with ``match_null``.
     """
     lookup = lookup.withColumnRenamed(key, _KEY)
     require_unused(rows.schema, lookup.columns)
@@ -35,11 +37,12 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), matches, "left").drop(_KEY)
 
     frequent = _count_keys(rows, key, "_n").orderBy(F.desc("_n"), quoted(key)).limit(hot_keys)
-    frequent = materialize(keep_columns(frequent, [key]))
+    frequent = materialize(_first_within(hot_bytes, frequent, key))
     found = lookup.join(F.broadcast(frequent), matches, "left_semi")
-    hot = frequent.join(found, matches, "left").drop(_KEY).withColumnRenamed(key, _KEY)
+    hot = _first_within(hot_bytes, frequent.join(found, matches, "left").drop(_KEY), key)
+    hot = materialize(hot.drop("_n").withColumnRenamed(key, _KEY))
     hot_rows = rows.join(F.broadcast(hot), is_key)
-    other_rows = rows.join(F.broadcast(frequent.toDF(_KEY)), is_key, "left_anti")
+    other_rows = rows.join(F.broadcast(hot.select(_KEY)), is_key, "left_anti")
     return other_rows.join(lookup, matches, "left").unionByName(hot_rows).drop(_KEY)
 
 
@@ -53,13 +56,23 @@ def weigh_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> D
 
 def size_in_memory(df: DataFrame) -> int:
     """Measure how many bytes the rows take uncompressed. File sizes can be far smaller."""
+    return df.selectExpr(f"nvl(sum({_row_bytes(df)}), 0)").collect()[0][0]
+
+
+def _first_within(limit: int, frequent: DataFrame, key: str) -> DataFrame:
+    """Of a bounded number of rows, the most frequent ones that together fit into so many bytes."""
+    so_far = F.sum(F.expr(_row_bytes(frequent))).over(Window.orderBy(F.desc("_n"), quoted(key)))
+    return frequent.withColumn("_bytes", so_far).where(F.col("_bytes") <= limit).drop("_bytes")
+
+
+def _row_bytes(df: DataFrame) -> Sql:
     parts = [f"{16 + 8 * len(df.columns)}L"]
     for field in df.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
             parts.append(f"nvl(octet_length({quoted(field.name)}), 0)")
         elif kind_of(field.dataType) == NESTED:
             parts.append(f"nvl(octet_length(string({quoted(field.name)})), 0) * 8L")
-    return df.selectExpr(f"nvl(sum({' + '.join(parts)}), 0)").collect()[0][0]
+    return " + ".join(parts)
 
 
 def _count_keys(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -8,7 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tableprep.jobs import profiling
-from tableprep.operators.approximate import approx_column_modes, sampled_missing_profile
+from tableprep.operators.approximate import (
+    approx_column_modes,
+    approx_distinct_counts,
+    approx_numeric_quartiles,
+    sampled_missing_profile,
+)
 from tableprep.operators.profile import profile_missing
 from tableprep.sources.tables import read_table
 from tests.support.compare import by_column
@@ -51,6 +56,16 @@ def test_modes_among_more_values_than_the_sketch_holds(spark):
         assert_near_mode(row, values[row.column_name])
 
 
+def test_the_errors_hold_when_sketches_are_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr("tableprep.operators.approximate.SKETCHES_PER_MERGE", 8)
+    n = 400_000
+    table = spark.range(0, n, 1, 64).selectExpr("id", "if(id % 400 = 0, '', string(id)) AS t")
+    assert_near_mode(approx_column_modes(table).first(), table.toArrow()["t"].to_pylist())
+    assert approx_distinct_counts(table).first()[1:] == (n, pytest.approx(n, rel=0.03))
+    expected = pytest.approx((n, 0, n / 4, n / 2, 3 * n / 4, n - 1), abs=n / 1000)
+    assert approx_numeric_quartiles(table).first()[1:] == expected
+
+
 @TABLES
 def test_distinct_counts(spark, data_dir, tables):
     rows = profiling.approx_distinct_counts(spark, data_dir(tables)).collect()

@@ -83,3 +83,11 @@ def test_groups_are_scaled_apart(frame, broadcast_bytes):
         [(1, -1.0, 0.0), (1, 0.0, 0.5), (1, 1.0, 1.0), (2, 0.0, 0.5), (2, None, None)]
         + [(None, -root, 0.0), (None, root, 1.0)],
     )
+
+
+def test_a_hot_row_too_large_to_broadcast_is_shuffled_instead(rows, frame):
+    names = frame("k bigint, name string", (7, "short"), (99, "x" * 5_000))
+    joined = lookup_join(rows, names, "k", broadcast_bytes=0, hot_bytes=1_000)
+    assert_same_rows(joined.collect(), rows.join(names, "k", "left").collect())
+    broadcast = rows.sparkSession.read.parquet(*joined.inputFiles())
+    assert rows_of(broadcast) == [(7, "short"), (None, None)]
