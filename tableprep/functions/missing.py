@@ -10,6 +10,8 @@ from tableprep.functions.sql import Sql, quoted
 
 DEFAULT_THRESHOLD = 0.8
 
+_FLOATING = (T.FloatType(), T.DoubleType())
+
 
 def require_threshold(threshold: float) -> None:
     """Reject a drop threshold that is not a share of rows."""
@@ -20,13 +22,17 @@ def require_threshold(threshold: float) -> None:
 
 def is_floating(field: T.StructField) -> bool:
     """Whether the column can hold NaN and infinities."""
-    return isinstance(field.dataType, T.FloatType | T.DoubleType)
+    return field.dataType in _FLOATING
 
 
 def present(field: T.StructField) -> Sql:
     """The column in its own type, with null for every missing value."""
-    value = quoted(field.name)
-    return f"if(isnan({value}), NULL, {value})" if is_floating(field) else value
+    return without_nan(quoted(field.name), field.dataType)
+
+
+def without_nan(value: Sql, data_type: T.DataType) -> Sql:
+    """A value of any type, with null in place of NaN."""
+    return f"if(isnan({value}), NULL, {value})" if data_type in _FLOATING else value
 
 
 def is_missing(field: T.StructField) -> Sql:
@@ -42,5 +48,10 @@ def only_finite(number: Sql) -> Sql:
 
 def finite(field: T.StructField) -> Sql:
     """A numeric column as a double, with null unless the value is finite."""
-    number = f"double({quoted(field.name)})"
-    return only_finite(number) if is_floating(field) else number
+    return finite_value(quoted(field.name), field.dataType)
+
+
+def finite_value(value: Sql, data_type: T.DataType) -> Sql:
+    """:func:`finite` for any numeric expression."""
+    number = f"double({value})"
+    return only_finite(number) if data_type in _FLOATING else number

@@ -1,21 +1,33 @@
 """Aggregate expressions that several profiles share."""
 
-from tableprep.functions.sql import Sql
+from tableprep.functions.missing import only_finite
+from tableprep.functions.sql import Sql, literal
 
 DESCRIPTION = "n bigint, mean double, stddev double, min double, max double"
 
+_SUM_UNIT = 2.0**48
+_SQUARE_UNIT = 2.0**540
+
 
 def describe(number: Sql) -> dict[str, Sql]:
-    """Count, mean, sample standard deviation and range of a double.
+    """Count, mean, sample standard deviation and range of a finite double.
 
     Rounding leaves a constant column with a deviation near 1e-17, which would blow its z-scores
     up. Equal extremes are the reliable sign of a constant, so they decide.
+
+    Sums are taken in larger units, which is exact and keeps them from overflowing. Squares overflow
+    beyond about 1e154, and the deviation is then taken from those of the huge values alone.
     """
-    varies = f"min({number}) < max({number})"
+    varies, n = f"min({number}) < max({number})", f"count({number})"
+    mean = f"(sum({number} * {literal(1 / _SUM_UNIT)}) / {n} * {literal(_SUM_UNIT)})"
+    unit = literal(_SQUARE_UNIT)
+    squares = f"sum(if(abs({number}) > 1e100, power({number} / {unit}, 2), 0))"
+    of_huge = f"sqrt(greatest({squares} - {n} * power({mean} / {unit}, 2), 0) / ({n} - 1)) * {unit}"
+    stddev = f"coalesce({only_finite(f'stddev_samp({number})')}, {of_huge})"
     return {
-        "n": f"count({number})",
-        "mean": f"if({varies}, avg({number}), min({number}))",
-        "stddev": f"if({varies}, stddev_samp({number}), if(count({number}) > 1, 0, NULL))",
+        "n": n,
+        "mean": f"if({varies}, {mean}, min({number}))",
+        "stddev": f"if({varies}, {stddev}, if({n} > 1, 0, NULL))",
         "min": f"min({number})",
         "max": f"max({number})",
     }

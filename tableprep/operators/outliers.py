@@ -18,17 +18,22 @@ _RESULT = "column_name string, n bigint, rounds int, n_kept bigint, mean double,
 # Sums of squares lose digits when taken around a point many deviations away from the mean.
 _MAX_OFF_CENTRE = 30
 
-# The second measurement is centred within the values, and the third on their mean.
+# The second measurement has the right unit and a centre within the values, the third their mean.
 _MAX_MEASUREMENTS = 3
 
+# The squares of values beyond the first bound are taken in the second as their unit, or they would
+# overflow.
+_HUGE, _HUGE_UNIT = 2.0**450, 2.0**560
+
 
 @dataclass(frozen=True)
 class _Window:
-    """The interval of a column's values that is still kept, and a guess at their mean."""
+    """The interval of a column's values that is still kept, a guess at their mean, and a unit."""
 
     low: float = -math.inf
     high: float = math.inf
     centre: float = 0.0
+    unit: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -103,16 +108,21 @@ def _measure(counts: DataFrame, windows: Mapping[int, _Window]) -> dict[int, _Ke
             break
         kept |= _measure_around_centres(counts, windows)
         windows = {
-            i: replace(window, centre=kept[i].mean)
+            i: replace(window, centre=kept[i].mean, unit=_unit_for(kept[i]))
             for i, window in windows.items()
-            if kept[i].smallest != kept[i].largest and not _is_near(window.centre, kept[i])
+            if kept[i].smallest != kept[i].largest and not _suits(window, kept[i])
         }
     return kept
 
 
-def _is_near(centre: float, kept: _Kept) -> bool:
+def _unit_for(kept: _Kept) -> float:
+    return _HUGE_UNIT if max(-kept.smallest, kept.largest) > _HUGE else 1.0
+
+
+def _suits(window: _Window, kept: _Kept) -> bool:
     spread = min(kept.stddev, kept.largest - kept.smallest)
-    return abs(kept.mean - centre) <= _MAX_OFF_CENTRE * spread
+    is_near = abs(kept.mean - window.centre) <= _MAX_OFF_CENTRE * spread
+    return is_near and window.unit == _unit_for(kept)
 
 
 def _measure_around_centres(counts: DataFrame, windows: Mapping[int, _Window]) -> dict[int, _Kept]:
@@ -123,7 +133,7 @@ def _measure_around_centres(counts: DataFrame, windows: Mapping[int, _Window]) -
     sums = (
         counts.selectExpr("*", f"map({entries})[position] AS window")
         .where("x BETWEEN window[0] AND window[1]")
-        .selectExpr("position", "x", "count", "x - window[2] AS d")
+        .selectExpr("position", "x", "count", "x / window[3] - window[2] / window[3] AS d")
         .groupBy("position")
         .agg(F.expr("struct(sum(count), sum(count * d), sum(count * d * d), min(x), max(x))"))
     )
@@ -132,7 +142,8 @@ def _measure_around_centres(counts: DataFrame, windows: Mapping[int, _Window]) -
         if smallest == largest:
             mean, stddev = smallest, 0.0 if n > 1 else None
         else:
-            mean = min(max(windows[i].centre + first / n, smallest), largest)
-            stddev = math.sqrt(max(second - first * first / n, 0.0) / (n - 1))
+            centre, unit = windows[i].centre, windows[i].unit
+            mean = min(max(smallest, centre + first / n * unit), largest)
+            stddev = math.sqrt(max(0.0, second - first * first / n) / (n - 1)) * unit
         kept[i] = _Kept(n, mean, stddev, smallest, largest)
     return kept

@@ -18,7 +18,7 @@ from tableprep.functions.columns import (
     project,
     require_unused,
 )
-from tableprep.functions.missing import finite, present
+from tableprep.functions.missing import finite_value, present
 from tableprep.functions.scaling import MINMAX, ZSCORE, Scaler
 from tableprep.functions.sql import Sql, literal, quoted
 from tableprep.operators.profile import profile_numeric
@@ -56,7 +56,7 @@ class FittedScale:
             if _needs_offset(field, rows[field.name])
         }
         if offsets:
-            distances = project(df, {name: _distance(name, by) for name, by in offsets.items()})
+            distances = project(df, {n: _distance(quoted(n), by) for n, by in offsets.items()})
             rows |= Report.collect(profile_numeric(distances)).by_column()
         statistics = {name: {key: rows[name][key] for key in STATISTICS} for name in scalers}
         return cls(dict(scalers), statistics, offsets)
@@ -80,7 +80,12 @@ class FittedScale:
     def scaled(self, df: DataFrame, name: str) -> Sql:
         """One column's scaled value; null throughout if there was nothing to fit on."""
         (field,) = fields_named(df.schema, name, NUMERIC)
-        number = _distance(name, self.offsets[name]) if name in self.offsets else finite(field)
+        return self.of_value(name, quoted(name), field.dataType)
+
+    def of_value(self, name: str, value: Sql, data_type: T.DataType) -> Sql:
+        """Any numeric expression on the scale that was fitted under a name."""
+        offset = self.offsets.get(name)
+        number = finite_value(value, data_type) if offset is None else _distance(value, offset)
         scaler = self.scalers[name]
         statistics = {key: f"double({literal(x)})" for key, x in self.statistics[name].items()}
         return scaler.scale(number, *scaler.origin_and_half_unit(statistics))
@@ -140,5 +145,5 @@ def _needs_offset(field: T.StructField, profile: Mapping[str, float | None]) ->
     return profile["min"] > 2**52 or profile["max"] < -(2**52)
 
 
-def _distance(name: str, offset: int) -> Sql:
-    return f"double(CAST({quoted(name)} AS decimal(20, 0)) - {literal(offset)})"
+def _distance(value: Sql, offset: int) -> Sql:
+    return f"double(CAST({value} AS decimal(20, 0)) - {literal(offset)})"

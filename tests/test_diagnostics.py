@@ -95,3 +95,9 @@ def test_drift_counts_values_outside_the_old_range(frame):
         ("x", 0.0, 0.25, 2.0, 1.5, 1, False),
         ("y", 1.0, 0.0, None, 1.0, 0, True),
     ]
+
+
+def test_an_outlier_whose_square_overflows_is_set_aside(frame):
+    table = frame("x double", *[1.0, 3.0] * 20, 1e200, -1.7e308)
+    fitted = fit_zscore_without_outliers(table, ["x"]).first()
+    assert (fitted.rounds, fitted.n_kept, fitted.mean) == (2, 40, 2)

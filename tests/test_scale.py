@@ -1,6 +1,7 @@
 """Scaling numbers."""
 
 import random
+import statistics
 from math import inf, nan
 
 import pytest
@@ -91,3 +92,10 @@ def test_invalid_scalers_are_rejected(arguments):
 def test_an_existing_column_is_never_replaced(frame):
     with pytest.raises(ValueError, match="already has"):
         scale_minmax(frame("x int, Normalized_X int", (1, 1)), "x")
+
+
+@pytest.mark.parametrize("values", [[1.0, 2.0, 1e200], [1.5e308, 1.7e308, 0.0, -1e308]])
+def test_values_whose_squares_overflow_are_standardized(frame, values):
+    mean, deviation = statistics.mean(values), statistics.stdev(values)
+    scaled = values_of(scale_zscore(frame("x double", *values), "x"), "normalized_x")
+    assert scaled == pytest.approx([x / deviation - mean / deviation for x in values])
