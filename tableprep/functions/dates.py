@@ -4,12 +4,13 @@ Text is matched against a strict shape before it is cast, because Spark's cast a
 postcode such as ``12345`` as a year and ignore whatever follows a date.
 """
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import types as T
 
 from tableprep.functions.columns import TEXT, kind_of, require_option
-from tableprep.functions.sql import Sql, matches, quoted, texts
+from tableprep.functions.sql import Sql, case, literal, matches, quoted, texts
 
 # ISO day numbers, from Monday = 1 to Sunday = 7.
 SATURDAY_SUNDAY = (6, 7)
@@ -23,7 +24,17 @@ _DAY = r"(?!0000)\d{4}-(?:0[123456789]|1[012])-(?!00)(?:[012]\d|3[01])"
 _TIME = r"(?:[01]\d|2[0123]):[012345]\d(?::[012345]\d(?:\.\d+)?)?"
 _ONLY_DAY = rf"\A{_DAY}\z"
 _DATE_TEXT = rf"\A *{_DAY}(?:[ T]{_TIME})? *\z"
-_INSTANT = rf"\A *{_DAY}(?:[ T]{_TIME}(?:Z|[-+]\d\d:\d\d)?)? *\z"
+_OFFSET = r"[-+](?:[01]\d|2[0123]):[012345]\d"
+_INSTANT = rf"\A *{_DAY}(?:[ T]{_TIME}(?:Z|{_OFFSET})?)? *\z"
+
+# What each run of letters in a format stands for.
+_FORMAT_FIELDS = {
+    "yyyy": r"(?!0000)(?<y>\d{4})",
+    "MM": r"(?<M>\d\d)",
+    "M": r"(?<M>\d\d?)",
+    "dd": r"(?<d>\d\d)",
+    "d": r"(?<d>\d\d?)",
+}
 
 
 def require_feature(feature: str, weekend: Collection[int] = SATURDAY_SUNDAY) -> None:
@@ -33,6 +44,12 @@ def require_feature(feature: str, weekend: Collection[int] = SATURDAY_SUNDAY) ->
         require_option("weekend day", day, range(1, 8))
 
 
+def require_formats(formats: Sequence[str]) -> None:
+    """Reject a format that :func:`parse_formats` does not understand."""
+    for day_format in formats:
+        _format_pattern(day_format)
+
+
 def parse_day(text: Sql) -> Sql:
     """The date, if the whole text is a real ``yyyy-MM-dd`` day; otherwise null."""
     return f"if({matches(text, _ONLY_DAY)}, try_cast({text} AS date), NULL)"
@@ -52,21 +69,47 @@ def parse_instant(text: Sql) -> Sql:
     return f"if({matches(text, _INSTANT)}, try_cast({text} AS timestamp_ltz), NULL)"
 
 
-def moment(field: T.StructField) -> Sql:
-    """A date or timestamp column as it is, or a text column parsed as date text."""
+def parse_formats(text: Sql, formats: Sequence[str]) -> Sql:
+    """The time that a text names in the first of the formats that gives a real day; else null.
+
+    A format arranges ``yyyy``, ``MM`` or ``M``, and ``dd`` or ``d``, as in ``d.M.yyyy``. The day may
+    be followed by a time as in date text, and that by ``Z`` or an offset. Zoned times become UTC
+    and others stay as written, so the session's time zone plays no part.
+    """
+    readings = []
+    for pattern in map(_format_pattern, formats):
+        as_iso = f"regexp_replace({text}, {literal(pattern)}, {literal('${y}-${M}-${d}${time}')})"
+        readings.append(case([(matches(text, pattern), f"try_cast({as_iso} AS timestamp_ntz)")]))
+    offset = f"regexp_extract({text}, {literal(rf'[ T]{_TIME}({_OFFSET}) *\z')})"
+    shift = f"CAST(nvl(nullif({offset}, ''), '0:00') AS INTERVAL HOUR TO MINUTE)"
+    return f"(coalesce({', '.join(readings)}) - {shift})"
+
+
+def parse_utc(text: Sql) -> Sql:
+    """Date text as a time without a zone: in UTC if it names a zone, and otherwise as written."""
+    return parse_formats(text, ["yyyy-MM-dd"])
+
+
+def moment(field: T.StructField, formats: Sequence[str] = ()) -> Sql:
+    """A date or timestamp column as it is, or text parsed by the formats or else as date text."""
     value = quoted(field.name)
-    return parse_date_text(value) if kind_of(field.dataType) == TEXT else value
+    if kind_of(field.dataType) != TEXT:
+        return value
+    return parse_formats(value, formats) if formats else parse_date_text(value)
 
 
 def date_feature(
-    field: T.StructField, feature: str, weekend: Collection[int] = SATURDAY_SUNDAY
+    field: T.StructField,
+    feature: str,
+    weekend: Collection[int] = SATURDAY_SUNDAY,
+    formats: Sequence[str] = (),
 ) -> Sql:
     """One of :data:`FEATURES`, or null where the column holds no date.
 
     ``weekday`` is the label ``weekday`` or ``weekend``; the other features are numbers.
     """
     require_feature(feature, weekend)
-    value = moment(field)
+    value = moment(field, formats)
     if feature == DAY_TYPE:
         labels = texts("weekend" if day in weekend else "weekday" for day in range(1, 8))
         return f"get({labels}, weekday({value}))"
@@ -76,6 +119,15 @@ def date_feature(
     return f"{feature}({value})"
 
 
-def days_between(start: T.StructField, end: T.StructField) -> Sql:
+def days_between(start: T.StructField, end: T.StructField, formats: Sequence[str] = ()) -> Sql:
     """Calendar days from start to end, ignoring the time of day; negative if the end is earlier."""
-    return f"datediff({moment(end)}, {moment(start)})"
+    return f"datediff({moment(end, formats)}, {moment(start, formats)})"
+
+
+def _format_pattern(day_format: str) -> str:
+    parts = re.findall(r"y+|M+|d+|[^yMd]", day_format)
+    fields = [part for part in parts if part.isalpha()]
+    if sorted(part[0] for part in fields) != ["M", "d", "y"] or set(fields) - set(_FORMAT_FIELDS):
+        raise ValueError(f"a date format needs yyyy, MM or M, and dd or d, not {day_format!r}")
+    day = "".join(_FORMAT_FIELDS.get(part) or re.escape(part) for part in parts)
+    return rf"\A *{day}(?:(?<time>[ T]{_TIME})(?:Z|{_OFFSET})?)? *\z"

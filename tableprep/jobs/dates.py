@@ -88,6 +88,19 @@ def extract_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.extract_date_columns(screenings, columns, "hour")
 
 
+def recover_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates of the film runs however they were typed, with an hour and a length from them."""
+    columns = ["start_date", "start_datetime", "end_date", "agreed", "paid_date"]
+    runs = read_table(spark, data_dir, "film_runs").select("run_id", *columns)
+    parsed = dates.recover_dates(runs, columns, ["yyyy-M-d", "dd/MM/yyyy", "yyyyMMdd"])
+    hour, length = "start_datetime_hour_extracted", "start_date_end_date_duration"
+    return (
+        parsed.drop(*columns)
+        .transform(dates.extract_date_feature, "start_datetime_parsed", "hour", hour)
+        .transform(dates.date_duration, "start_date_parsed", "end_date_parsed", length)
+    )
+
+
 def auto_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film runs, with the year of each text column that turns out to hold dates."""
     runs = read_table(spark, data_dir, "film_runs")

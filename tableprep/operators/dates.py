@@ -1,7 +1,10 @@
-"""Adding date features. Each operator is one projection, and bad text gives null, not an error."""
+"""Adding date features. Each operator is one projection, and bad text gives null, not an error.
+
+Text is read as strict date text unless the caller names ``formats``, such as ``dd/MM/yyyy``.
+"""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +15,7 @@ from tableprep.functions.dates import (
     date_feature,
     days_between,
     parse_day,
+    parse_formats,
     require_feature,
 )
 from tableprep.functions.sql import quoted
@@ -24,10 +28,13 @@ class FittedDates:
     columns: list[str]
     feature: str
     weekend: list[int]
+    formats: list[str] = field(default_factory=list)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the feature of each column."""
-        return extract_date_columns(df, self.columns, self.feature, weekend=self.weekend)
+        return extract_date_columns(
+            df, self.columns, self.feature, weekend=self.weekend, formats=self.formats
+        )
 
     def involved(self) -> list[str]:
         """The columns that are read or added."""
@@ -39,11 +46,12 @@ class FittedDuration:
     """The start and end columns between which to count days."""
 
     pairs: list[list[str]]
+    formats: list[str] = field(default_factory=list)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the duration of each pair."""
         for start, end in self.pairs:
-            df = date_duration(df, start, end)
+            df = date_duration(df, start, end, formats=self.formats)
         return df
 
     def involved(self) -> list[str]:
@@ -67,16 +75,32 @@ def parse_dates(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
     return add_columns(df, {f"{f.name}_parsed": parse_day(quoted(f.name)) for f in fields})
 
 
+def recover_dates(
+    df: DataFrame, columns: str | Sequence[str], formats: Sequence[str], unread: str = "n_unread"
+) -> DataFrame:
+    """Add ``<column>_parsed`` for times typed in any of the formats, in UTC if they have a zone.
+
+    The column ``unread`` counts a row's texts that are present but fit none of the formats.
+    """
+    if not formats:
+        raise ValueError("name at least one date format")
+    names = [text.name for text in fields_named(df.schema, columns, TEXT)]
+    parsed = add_columns(df, {f"{n}_parsed": parse_formats(quoted(n), formats) for n in names})
+    lost = (f"int(isnotnull({quoted(n)}) AND isnull({quoted(f'{n}_parsed')}))" for n in names)
+    return add_columns(parsed, {unread: " + ".join(lost) or "0"})
+
+
 def extract_date_feature(
     df: DataFrame,
     name: str,
     feature: str,
     output: str | None = None,
     weekend: Collection[int] = SATURDAY_SUNDAY,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Add the year, month, day, hour, minute, second or weekday label of one column."""
-    (field,) = fields_named(df.schema, name, DATE, TEXT)
-    value = date_feature(field, feature, weekend)
+    (column,) = fields_named(df.schema, name, DATE, TEXT)
+    value = date_feature(column, feature, weekend, formats)
     return add_columns(df, {output or feature_name(name, feature): value})
 
 
@@ -85,6 +109,7 @@ def extract_date_columns(
     columns: str | Sequence[str],
     *features: str,
     weekend: Collection[int] = SATURDAY_SUNDAY,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<column>_<feature>_extracted`` for each date, timestamp or text column and feature."""
     if not features:
@@ -92,21 +117,28 @@ def extract_date_columns(
     for feature in features:
         require_feature(feature, weekend)
     extracted = {
-        feature_name(field.name, feature): date_feature(field, feature, weekend)
-        for field in fields_named(df.schema, columns, DATE, TEXT)
+        feature_name(column.name, feature): date_feature(column, feature, weekend, formats)
+        for column in fields_named(df.schema, columns, DATE, TEXT)
         for feature in features
     }
     return add_columns(df, extracted)
 
 
 def date_day_type(
-    df: DataFrame, name: str, weekend: Collection[int] = SATURDAY_SUNDAY, output: str | None = None
+    df: DataFrame,
+    name: str,
+    weekend: Collection[int] = SATURDAY_SUNDAY,
+    output: str | None = None,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Label each row ``weekday`` or ``weekend``. The weekend is a set of ISO day numbers."""
-    return extract_date_feature(df, name, DAY_TYPE, output, weekend)
+    return extract_date_feature(df, name, DAY_TYPE, output, weekend, formats)
 
 
-def date_duration(df: DataFrame, start: str, end: str, output: str | None = None) -> DataFrame:
+def date_duration(
+    df: DataFrame, start: str, end: str, output: str | None = None, formats: Sequence[str] = ()
+) -> DataFrame:
     """Add the signed number of calendar days from one column to another."""
     (first,), (second,) = (fields_named(df.schema, name, DATE, TEXT) for name in (start, end))
-    return add_columns(df, {output or duration_name(start, end): days_between(first, second)})
+    days = days_between(first, second, formats)
+    return add_columns(df, {output or duration_name(start, end): days})

@@ -11,6 +11,7 @@ from tableprep.operators.dates import (
     extract_date_columns,
     extract_date_feature,
     parse_dates,
+    recover_dates,
 )
 from tests.support.compare import rows_of, values_of
 
@@ -74,3 +75,26 @@ def test_unknown_features_days_and_numeric_columns_are_rejected(frame):
         date_day_type(table, "d", weekend=[0])
     with pytest.raises(ValueError, match="must be date or text"):
         extract_date_columns(table, "n", "year")
+
+
+def test_named_formats_are_read_and_zoned_times_become_utc(frame):
+    expected = {
+        "2021-3-4": datetime(2021, 3, 4),
+        " 04.11.2018 00:30 ": datetime(2018, 11, 4, 0, 30),
+        "12.31.2020T23:59:59.1234567-01:30": datetime(2021, 1, 1, 1, 29, 59, 123456),
+        "2021-03-04T05:06Z": datetime(2021, 3, 4, 5, 6),
+        **dict.fromkeys(["2021", "04x11x2018", "2021-2-30", "2021-3-4Z", "2021-3-4 24:00", None]),
+    }
+    table = frame("t string", *expected)
+    recovered = recover_dates(table, "t", ["yyyy-M-d", "dd.MM.yyyy", "MM.dd.yyyy"])
+    assert values_of(recovered, "t_parsed") == list(expected.values())
+    assert values_of(recovered, "n_unread") == [0] * 4 + [1] * 5 + [0]
+
+
+def test_features_take_formats_but_stay_strict_without_them(frame):
+    table = frame("a string, b string", ("4/3/2021", "14/3/2021"))
+    assert extract_date_feature(table, "a", "month").first()[-1] is None
+    assert extract_date_feature(table, "a", "month", formats=["d/M/yyyy"]).first()[-1] == 3
+    assert date_duration(table, "a", "b", formats=["d/M/yyyy"]).first()[-1] == 10
+    with pytest.raises(ValueError, match="date format"):
+        extract_date_columns(table, "a", "day", formats=["dd MMM yy"])
