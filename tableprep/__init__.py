@@ -3,12 +3,15 @@
 from tableprep.functions.dates import FRIDAY_SATURDAY, SATURDAY_SUNDAY
 from tableprep.functions.scaling import Scaler
 from tableprep.functions.text import ANY_LETTERS_DIGITS_AND_SPACE, ASCII_LETTERS_AND_SPACE
+from tableprep.models.column_advice import LearnedAdviser
+from tableprep.models.language_model import ChatModel, LanguageModelAdviser
 from tableprep.operators.dates import (
     date_day_type,
     date_duration,
     extract_date_columns,
     extract_date_feature,
     parse_dates,
+    recover_dates,
 )
 from tableprep.operators.grouped import impute_by_group, scale_by_group
 from tableprep.operators.impute import (
@@ -18,6 +21,7 @@ from tableprep.operators.impute import (
     impute_table,
 )
 from tableprep.operators.modes import column_modes
+from tableprep.operators.nested import prepare_nested
 from tableprep.operators.profile import (
     column_extremes,
     profile_dates,
@@ -41,7 +45,13 @@ from tableprep.operators.select import (
     select_numeric,
     select_text,
 )
-from tableprep.operators.text import clean_text, clean_text_columns, drop_null_rows, strip_non_alpha
+from tableprep.operators.text import (
+    clean_text,
+    clean_text_columns,
+    drop_null_rows,
+    recover_numbers,
+    strip_non_alpha,
+)
 from tableprep.plans.guided import (
     auto_dates,
     auto_duration,
@@ -51,7 +61,7 @@ from tableprep.plans.guided import (
     prepare,
 )
 from tableprep.plans.preparation import Preparation
-from tableprep.plans.steps import Dates, Duration, Fill, Scale, Text
+from tableprep.plans.steps import Dates, Duration, Fill, Numbers, Scale, Text
 from tableprep.plans.stored import prepare_and_save, prepare_by_month, prepare_csv
 from tableprep.sources.csv import read_csv
 from tableprep.sources.versions import read_result
@@ -61,9 +71,13 @@ __all__ = [
     "ASCII_LETTERS_AND_SPACE",
     "FRIDAY_SATURDAY",
     "SATURDAY_SUNDAY",
+    "ChatModel",
     "Dates",
     "Duration",
     "Fill",
+    "LanguageModelAdviser",
+    "LearnedAdviser",
+    "Numbers",
     "Preparation",
     "Scale",
     "Scaler",
@@ -94,6 +108,7 @@ __all__ = [
     "prepare_and_save",
     "prepare_by_month",
     "prepare_csv",
+    "prepare_nested",
     "preview",
     "profile_dates",
     "profile_missing",
@@ -107,6 +122,8 @@ __all__ = [
     "recommend_scaling",
     "recommend_text",
     "recommend_thresholds",
+    "recover_dates",
+    "recover_numbers",
     "scale_by_group",
     "scale_columns",
     "scale_minmax",

@@ -14,13 +14,20 @@ from tableprep.functions.columns import (
     aggregate,
     fields_named,
     fields_of_kind,
+    keep_columns,
     kind_of,
 )
 from tableprep.functions.dates import parse_date_text
 from tableprep.functions.missing import present
-from tableprep.functions.sql import Sql, literal, texts
+from tableprep.functions.scaling import MINMAX
+from tableprep.functions.sql import Sql, case, literal, quoted, texts
 from tableprep.models.token_classifier import TokenClassifier
 from tableprep.operators.aggregate import to_cells, with_every_position
+from tableprep.operators.recommend import EXTRACT
+from tableprep.operators.text import STRIP
+from tableprep.plans.advisers import overruled
+from tableprep.report import Report
+from tableprep.sources.locations import materialize
 
 STEPS = ("dates", "text", "scale", "none")
 
@@ -28,6 +35,8 @@ _WORD_BOUNDARY = r"[^\p{L}]+|(?<=\p{Ll})(?=\p{Lu})"
 _WORDS = r"\p{L}[\p{L}\p{M} ]*"
 _DIGIT = r"(?!\A0\.)\d"
 
+_ENDING = "substring_index(column_name, '_', -1)"
+
 
 @dataclass(frozen=True)
 class ColumnAdviser:
@@ -47,6 +56,57 @@ class ColumnAdviser:
         return self.classifier.predict(columns, _tokens(), output).fillna("none", subset=output)
 
 
+@dataclass(frozen=True)
+class LearnedAdviser:
+    """Advises the steps of a preparation as analysts would: by precedent, or else by the model.
+
+    It strips text and scales to the range from 0 to 1. Without ``dates_in_text``, only columns of a
+    date or timestamp type can be picked as dates.
+    """
+
+    model: ColumnAdviser
+    precedents: DataFrame
+    dates_in_text: bool = True
+
+    @classmethod
+    def fit(
+        cls,
+        choices: DataFrame,
+        label: str = "chosen_step",
+        min_cases: int = 10,
+        min_agreement: float = 0.8,
+        dates_in_text: bool = True,
+    ) -> "LearnedAdviser":
+        """A precedent is a step on which enough cases of one type and last word of a name agree."""
+        model = ColumnAdviser.fit(choices, label)
+        cases = choices.selectExpr("data_type", f"{_ENDING} AS ending", f"{quoted(label)} AS step")
+        known = f"count_if(array_contains({texts(STEPS)}, step))"
+        agreed = case(
+            (f"try_divide(count_if(step = {s}), {known}) >= {literal(min_agreement)}", s)
+            for s in map(literal, STEPS)
+        )
+        found = aggregate(cases, {"precedent": agreed, "n": known}, ["data_type", "ending"])
+        precedents = found.where(f"isnotnull(precedent) AND n >= {int(min_cases)}").drop("n")
+        return cls(model, materialize(precedents), dates_in_text)
+
+    def advise(self, step: str, df: DataFrame, by_rules: Report) -> Report:
+        """Pick the columns of the step's kind for which analysts would choose that step."""
+        kinds, action = {
+            "dates": ((DATE, TEXT) if self.dates_in_text else (DATE,), EXTRACT),
+            "text": ((TEXT,), STRIP),
+            "scale": ((NUMERIC,), MINMAX),
+        }[step]
+        eligible = keep_columns(df, (field.name for field in fields_of_kind(df.schema, *kinds)))
+        described = describe_columns(eligible).withColumn("ending", F.expr(_ENDING))
+        advised = self.model.advise(described)
+        choices = {}
+        for row in advised.join(self.precedents, ["data_type", "ending"], "left").collect():
+            if (row.precedent or row.advised_step) == step:
+                like = f"names ending in {row.ending!r}" if row.precedent else "similar columns"
+                choices[row.column_name] = action, f"analysts chose this step for {like}"
+        return overruled(by_rules, "learned", choices)
+
+
 def describe_columns(df: DataFrame, samples: int = 5) -> DataFrame:
     """Describe a table's numeric, text and date columns the way past choices describe theirs.
 

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableprep.functions.columns import DATE, NUMERIC, TEXT
+from tableprep.functions.columns import DATE, NUMERIC, TEXT, kind_of
 from tableprep.functions.scaling import METHODS
 from tableprep.operators.profile import profile_dates, profile_table
 from tableprep.operators.recommend import (
@@ -26,6 +26,7 @@ from tableprep.operators.recommend import (
     recommend_thresholds,
 )
 from tableprep.operators.text import OPERATIONS
+from tableprep.plans.advisers import overruled
 from tableprep.report import Report
 
 log = logging.getLogger(__name__)
@@ -98,7 +99,7 @@ class Topic:
         else:
             choice = f'"column_name": <name>, "action": <one of {json.dumps(self.actions)}>'
         keys = ("column_name", "kind", *self.figures)
-        profile = "\n".join(json.dumps({key: row[key] for key in keys}) for row in columns)
+        profile = "\n".join(json.dumps({k: row[k] for k in keys if k in row}) for row in columns)
         return (
             f"A table is being prepared for analysis. {self.question}\n"
             f'Answer only with JSON: {{"advice": [{{{choice}, "explanation": <one sentence>}}]}}.\n'
@@ -163,6 +164,26 @@ TOPICS = (
 )
 
 
+@dataclass(frozen=True)
+class LanguageModelAdviser:
+    """Puts each step's question to a model. The rules stand if it gives no usable answer."""
+
+    model: LanguageModel
+    attempts: int = 3
+
+    def advise(self, step: str, df: DataFrame, by_rules: Report) -> Report:
+        """Show the model the profile that the step has made of its input; no data is read again."""
+        topic = next(t for t in TOPICS if t.name == {"scale": "scaling"}.get(step, step))
+        kinds = {column.name: kind_of(column.dataType) for column in df.schema}
+        profile = (row | {"kind": kinds[row["column_name"]]} for row in by_rules.rows)
+        columns = [row for row in profile if row["kind"] in topic.kinds]
+        answer = _ask(self.model, topic, columns, self.attempts) if columns else None
+        if answer is None:
+            return by_rules
+        choices = {item["column_name"]: (item["action"], item["explanation"]) for item in answer}
+        return overruled(by_rules, "model", choices)
+
+
 def language_model_advice(
     df: DataFrame, model: LanguageModel | None = None, attempts: int = 3
 ) -> DataFrame:

@@ -14,11 +14,11 @@ from tableprep.functions.columns import (
     name_list,
     project,
 )
-from tableprep.functions.dates import parse_date_text
+from tableprep.functions.dates import moment
 from tableprep.functions.missing import DEFAULT_THRESHOLD, finite, only_finite, present
 from tableprep.functions.sql import Sql, literal, quoted, texts
 from tableprep.functions.statistics import DESCRIPTION, count_where, describe, percentage
-from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, has_other_characters
+from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, has_other_characters, parse_count
 from tableprep.operators.aggregate import aggregate_columns, aggregate_numbers
 
 
@@ -78,7 +78,7 @@ def profile_text(df: DataFrame, keep: str = ASCII_LETTERS_AND_SPACE) -> DataFram
     return aggregate_columns(df, counts, "n_null bigint, n_non_alpha bigint").drop("n_rows")
 
 
-def profile_dates(df: DataFrame) -> DataFrame:
+def profile_dates(df: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Each column's ``kind`` and, for text, ``parse_ratio``: the share of values that are dates.
 
     Only the text columns are read.
@@ -86,11 +86,20 @@ def profile_dates(df: DataFrame) -> DataFrame:
     measures = {}
     for field in df.schema:
         kind, text = kind_of(field.dataType), quoted(field.name)
-        ratio = f"try_divide(count({parse_date_text(text)}), count({text}))"
+        ratio = f"try_divide(count({moment(field, formats)}), count({text}))"
         measures[field.name] = [literal(kind), ratio if kind == TEXT else "NULL"]
     return aggregate_columns(df, measures, "kind string, parse_ratio double").drop("n_rows")
 
 
+def profile_numbers_in_text(df: DataFrame) -> DataFrame:
+    """Each text column's ``n_present``, and ``n_numbers``: the values that read as a count."""
+    counts = {}
+    for field in fields_of_kind(df.schema, TEXT):
+        text = quoted(field.name)
+        counts[field.name] = [f"count({text})", f"count({parse_count(text)})"]
+    return aggregate_columns(df, counts, "n_present bigint, n_numbers bigint").drop("n_rows")
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """Gaps, numbers and text of every column in one scan; null where a figure does not apply."""
 

@@ -18,6 +18,7 @@ NONE = "none"
 DROP = "drop"
 IMPUTE = "impute"
 EXTRACT = "extract"
+RECOVER = "recover"
 
 IDENTIFIER_NAME = r"(?i)(\Aid|_id|key)\z"
 DATE_LIKE_NAME = "(?i)date|time|year"
@@ -122,6 +123,16 @@ def recommend_dates(profile: DataFrame, min_ratio: float = 0.9) -> DataFrame:
     )
 
 
+def recommend_numbers(profile: DataFrame, min_ratio: float = 0.9) -> DataFrame:
+    """From a profile of numbers in text: ``recover`` where nearly all values are numbers."""
+    counts = _say("%d of its %d values are numbers", "n_numbers", "n_present")
+    return _advise(
+        profile,
+        _Rule(f"try_divide(n_numbers, n_present) >= {literal(min_ratio)}", RECOVER, counts),
+        _Rule("true", NONE, counts),
+    )
+
+
 def recommend_text(profile: DataFrame) -> DataFrame:
     """From a text profile: ``drop_nulls``, ``strip``, ``both`` or ``none``."""
     wording = "%d rows are null and %d hold characters that are not kept"
@@ -136,9 +147,8 @@ def recommend_text(profile: DataFrame) -> DataFrame:
 
 
 def _say(wording: str, *figures: Sql) -> Sql:
-    return f"format_string({', '.join([literal(wording), *figures])})" if figures else literal(
-        wording
-    )
+    arguments = ", ".join([literal(wording), *figures])
+    return f"format_string({arguments})" if figures else arguments
 
 
 def _advise(profile: DataFrame, *rules: _Rule) -> DataFrame:

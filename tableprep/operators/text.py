@@ -1,6 +1,6 @@
 """Cleaning text columns in place. These operators filter and project; they never shuffle."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from tableprep.functions.columns import (
     require_option,
 )
 from tableprep.functions.sql import Sql, quoted
-from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, strip
+from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, parse_count, strip
 
 DROP_NULLS = "drop_nulls"
 STRIP = "strip"
@@ -33,6 +33,23 @@ class FittedText:
         return clean_text_columns(df, self.operations, self.keep)
 
 
+@dataclass(frozen=True)
+class FittedNumbers:
+    """The text columns that were found or chosen to hold counts."""
+
+    columns: list[str]
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Turn them into numbers in place."""
+        return recover_numbers(df, self.columns)
+
+
+def recover_numbers(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
+    """Replace counts that quotes, commas or spaces made text by bigints; other text by null."""
+    fields = fields_named(df.schema, columns, TEXT)
+    return replace_columns(df, {field.name: parse_count(quoted(field.name)) for field in fields})
+
+
 def clean_text_columns(
     df: DataFrame, operations: Mapping[str, str], keep: str = ASCII_LETTERS_AND_SPACE
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from tableprep.functions.scaling import Scaler
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE
 from tableprep.operators.impute import MODE
 from tableprep.operators.recommend import recommend_thresholds
+from tableprep.plans.advisers import RULES, Adviser
 from tableprep.plans.preparation import Preparation
 from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Dates, Duration, Fill, Scale, Step, Text
 from tableprep.report import Report
@@ -50,12 +51,15 @@ def prepare(
     steps: Sequence[Step] = ALL_STEPS_BY_ADVICE,
     exclude: Sequence[str] = (),
     always_advise: bool = False,
+    adviser: Adviser = RULES,
 ) -> Prepared:
-    """Run steps in order, by default fill, dates, text and scale, each following its own advice.
+    """Run steps in order, by default numbers, fill, dates, text and scale, all by advice.
 
-    To skip a step, leave it out of ``steps``. The report is logged at level INFO.
+    To skip a step, leave it out of ``steps``. The ``adviser`` is the rules, a ``LearnedAdviser`` or
+    a ``LanguageModelAdviser``, and choices made in a step win over it. The report is logged at level
+    INFO.
     """
-    preparation = Preparation.fit(df, steps, exclude, always_advise)
+    preparation = Preparation.fit(df, steps, exclude, always_advise, adviser)
     prepared = Prepared(preparation.apply(df), preparation)
     if log.isEnabledFor(logging.INFO):
         log.info("%s", prepared.report())
@@ -78,9 +82,12 @@ def auto_dates(
     columns: Sequence[str] | None = None,
     weekend: Collection[int] = SATURDAY_SUNDAY,
     exclude: Sequence[str] = (),
+    adviser: Adviser = RULES,
+    formats: Sequence[str] = (),
 ) -> Prepared:
     """Find the columns that hold dates and add one feature of each."""
-    return prepare(df, [Dates(feature, columns, weekend)], exclude, always_advise=True)
+    step = Dates(feature, columns, weekend, formats)
+    return prepare(df, [step], exclude, always_advise=True, adviser=adviser)
 
 
 def auto_duration(df: DataFrame, columns: Sequence[str], exclude: Sequence[str] = ()) -> Prepared:
@@ -94,9 +101,11 @@ def auto_text(
     operation: str | None = None,
     keep: str = ASCII_LETTERS_AND_SPACE,
     exclude: Sequence[str] = (),
+    adviser: Adviser = RULES,
 ) -> Prepared:
     """Profile the text columns, then remove null rows and strip characters where advised."""
-    return prepare(df, [Text(columns, operation, keep)], exclude, always_advise=True)
+    step = Text(columns, operation, keep)
+    return prepare(df, [step], exclude, always_advise=True, adviser=adviser)
 
 
 def auto_scale(
@@ -104,6 +113,7 @@ def auto_scale(
     columns: Sequence[str] | Mapping[str, str | Scaler] | None = None,
     method: str | Scaler | None = None,
     exclude: Sequence[str] = (),
+    adviser: Adviser = RULES,
 ) -> Prepared:
     """Profile the numeric columns and add a scaled version of those that need one."""
-    return prepare(df, [Scale(columns, method)], exclude, always_advise=True)
+    return prepare(df, [Scale(columns, method)], exclude, always_advise=True, adviser=adviser)

@@ -5,7 +5,7 @@ filter and a projection with constants, so it works the same on a table and on a
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -15,13 +15,15 @@ from tableprep.functions.columns import NUMERIC, fields_named, kind_of, name_lis
 from tableprep.operators.dates import FittedDates, FittedDuration
 from tableprep.operators.impute import FittedFill
 from tableprep.operators.scale import FittedScale
-from tableprep.operators.text import FittedText
+from tableprep.operators.text import FittedNumbers, FittedText
+from tableprep.plans.advisers import RULES, Adviser
 from tableprep.plans.steps import (
     ALL_STEPS_BY_ADVICE,
     Dates,
     Duration,
     Fill,
     Fitted,
+    Numbers,
     Scale,
     Step,
     Text,
@@ -33,6 +35,7 @@ from tableprep.sources.versions import VersionedFolder
 log = logging.getLogger(__name__)
 
 _RESTORE = {
+    Numbers.name: FittedNumbers,
     Fill.name: FittedFill,
     Dates.name: FittedDates,
     Duration.name: FittedDuration,
@@ -69,16 +72,20 @@ class Preparation:
         steps: Sequence[Step] = ALL_STEPS_BY_ADVICE,
         exclude: Sequence[str] = (),
         always_advise: bool = False,
+        adviser: Adviser = RULES,
     ) -> "Preparation":
         """Fit each step on the output of the one before. No step touches the excluded columns.
 
-        Later advice also passes over the columns that a date step read or added, since stripping
-        would destroy date text and a calendar year needs no scaling. Naming them overrides that.
+        Advice on text passes over the columns that a date step read or added, since stripping would
+        destroy them. Advice on numbers passes over those that another step names as text or dates.
+        Naming a column in the step itself overrides that.
         """
         check_steps(df.schema, steps, exclude)
         types = {field.name: field.dataType.simpleString() for field in df.schema}
-        stages, spared = [], set()
+        stages, dated = [], set()
+        as_text = {n for s in steps if isinstance(s, Dates | Duration | Text) for n in s.chosen}
         for step in steps:
+            spared = {Text.name: dated, Numbers.name: as_text}.get(step.name, set())
             hidden = {
                 *name_list(exclude),
                 *name_list(step.exclude),
@@ -86,11 +93,11 @@ class Preparation:
             }
             if gone := [name for name in step.chosen if name not in df.columns]:
                 log.warning("the %s step passes over %s: dropped or never made", step.name, gone)
-            fitted, advice = step.fit(df.drop(*hidden), always_advise)
+            fitted, advice = step.fit(df.drop(*hidden), adviser, always_advise)
             stages.append(Stage(step.name, fitted, advice))
             df = fitted.apply(df)
             if isinstance(fitted, FittedDates | FittedDuration):
-                spared.update(fitted.involved())
+                dated.update(fitted.involved())
         return cls({name: types[name] for name in df.columns if name in types}, stages)
 
     def apply(self, df: DataFrame) -> DataFrame:
@@ -132,13 +139,16 @@ class Preparation:
         def row(name: str) -> dict[str, Any]:
             return columns.setdefault(name, {"column_name": name, "dropped": False})
 
+        recovered = set()
         for stage in self.stages:
-            if isinstance(stage.fitted, FittedFill):
+            if isinstance(stage.fitted, FittedNumbers):
+                recovered.update(stage.fitted.columns)
+            elif isinstance(stage.fitted, FittedFill):
                 for name in stage.advice.by_column():
                     row(name)["dropped"] = name in stage.fitted.dropped
                 for name, text in stage.fitted.values.items():
                     data_type = T.DataType.fromDDL(self.input_types.get(name, "string"))
-                    is_number = kind_of(data_type) == NUMERIC
+                    is_number = kind_of(data_type) == NUMERIC or name in recovered
                     row(name).update(
                         {"fill_number": float(text)} if is_number else {"fill_text": text}
                     )
@@ -183,6 +193,18 @@ def check_steps(schema: T.StructType, steps: Sequence[Step], exclude: Sequence[s
         types |= step.check(schema)
 
 
+def check_names(
+    types: Mapping[str, T.DataType | None], steps: Sequence[Step], exclude: Sequence[str] = ()
+) -> None:
+    """:func:`check_steps` before all types are known, taking the others to suit the steps."""
+    schema = T.StructType()
+    for name, data_type in types.items():
+        users = (step.name for step in steps if name in step.chosen and step.name != Fill.name)
+        assumed = T.DoubleType() if next(users, None) == Scale.name else T.StringType()
+        schema.add(name, data_type or assumed)
+    check_steps(schema, steps, exclude)
+
+
 def fit_once(
     df: DataFrame, steps: Sequence[Step], folder: PathLike, exclude: Sequence[str] = ()
 ) -> Preparation:

@@ -22,19 +22,31 @@ from tableprep.functions.columns import (
     require_option,
     require_unused,
 )
-from tableprep.functions.dates import DAY_TYPE, SATURDAY_SUNDAY, require_feature
+from tableprep.functions.dates import DAY_TYPE, SATURDAY_SUNDAY, require_feature, require_formats
 from tableprep.functions.missing import DEFAULT_THRESHOLD, require_threshold
 from tableprep.functions.scaling import MINMAX, Scaler
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, require_kept_characters
 from tableprep.operators.dates import FittedDates, FittedDuration, duration_name, feature_name
 from tableprep.operators.impute import MODE, STRATEGIES, FittedFill, fit_fill
-from tableprep.operators.profile import profile_dates, profile_numeric, profile_text
-from tableprep.operators.recommend import NONE, recommend_dates, recommend_scaling, recommend_text
+from tableprep.operators.profile import (
+    profile_dates,
+    profile_numbers_in_text,
+    profile_numeric,
+    profile_text,
+)
+from tableprep.operators.recommend import (
+    NONE,
+    recommend_dates,
+    recommend_numbers,
+    recommend_scaling,
+    recommend_text,
+)
 from tableprep.operators.scale import FittedScale, scaled_name
-from tableprep.operators.text import BOTH, OPERATIONS, FittedText
+from tableprep.operators.text import BOTH, OPERATIONS, FittedNumbers, FittedText
+from tableprep.plans.advisers import RULES, Adviser, from_rules
 from tableprep.report import Report
 
-Fitted = FittedFill | FittedDates | FittedDuration | FittedText | FittedScale
+Fitted = FittedNumbers | FittedFill | FittedDates | FittedDuration | FittedText | FittedScale
 
 
 @dataclass(frozen=True)
@@ -51,15 +63,39 @@ class Step(ABC):
 
     @abstractmethod
     def check(self, schema: T.StructType) -> dict[str, T.DataType]:
-        """Reject columns that are unknown or of the wrong kind. Returns those the step may add."""
+        """Reject columns that are unknown or of the wrong kind. Returns those it may make."""
 
     @abstractmethod
-    def fit(self, df: DataFrame, always_advise: bool) -> tuple[Fitted, Report]:
+    def fit(self, df: DataFrame, adviser: Adviser, always_advise: bool) -> tuple[Fitted, Report]:
         """Settle the open choices. Profile only as needed, unless ``always_advise``."""
 
     def _still_in(self, df: DataFrame) -> list[str]:
         return [name for name in self.chosen if name in df.columns]
 
+    def _consult(self, adviser: Adviser, df: DataFrame, by_rules: DataFrame) -> Report:
+        return adviser.advise(self.name, df, from_rules(Report.collect(by_rules)))
+
+
+@dataclass(frozen=True)
+class Numbers(Step):
+    """Turn text columns that hold counts into numbers, so that they are not stripped to nothing.
+
+    By advice these are the columns in which 90% of the values are digits, apart from quotes, commas
+    and spaces. Their other values become null. Exclude codes whose leading zeros matter.
+    """
+
+    name = "numbers"
+    columns: Sequence[str] | None = None
+
+    def check(self, schema: T.StructType) -> dict[str, T.DataType]:
+        return {text.name: T.LongType() for text in fields_named(schema, self.chosen, TEXT)}
+
+    def fit(self, df: DataFrame, adviser: Adviser, always_advise: bool) -> tuple[Fitted, Report]:
+        by_advice, advice = self.columns is None, Report()
+        if by_advice or always_advise:
+            advice = self._consult(RULES, df, recommend_numbers(profile_numbers_in_text(df)))
+        return FittedNumbers(list(_advised(advice)) if by_advice else self._still_in(df)), advice
+
 
 @dataclass(frozen=True)
 class Fill(Step):
@@ -83,22 +119,28 @@ class Fill(Step):
         fields_named(schema, self.chosen)
         return {}
 
-    def fit(self, df: DataFrame, always_advise: bool) -> tuple[FittedFill, Report]:
+    def fit(self, df: DataFrame, adviser: Adviser, always_advise: bool) -> tuple[Fitted, Report]:
         columns = None if self.columns is None else self._still_in(df)
-        return fit_fill(df, self.threshold, self.strategy, columns, self.include_complete)
+        fitted, advice = fit_fill(df, self.threshold, self.strategy, columns, self.include_complete)
+        return fitted, from_rules(advice)
 
 
 @dataclass(frozen=True)
 class Dates(Step):
-    """Add one feature of each date column: year, month, day, hour, minute, second or weekday."""
+    """Add one feature of each date column: year, month, day, hour, minute, second or weekday.
+
+    Text must be strict date text, unless ``formats`` names the ways in which its days are written.
+    """
 
     name = "dates"
     feature: str = "year"
     columns: Sequence[str] | None = None
     weekend: Collection[int] = SATURDAY_SUNDAY
+    formats: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         require_feature(self.feature, self.weekend)
+        require_formats(self.formats)
 
     def check(self, schema: T.StructType) -> dict[str, T.DataType]:
         fields = fields_named(schema, self.chosen, DATE, TEXT)
@@ -108,11 +150,12 @@ class Dates(Step):
         data_type = T.StringType() if self.feature == DAY_TYPE else T.IntegerType()
         return {feature_name(f.name, self.feature): data_type for f in fields}
 
-    def fit(self, df: DataFrame, always_advise: bool) -> tuple[FittedDates, Report]:
-        by_advice = self.columns is None
-        advice = _date_advice(df) if by_advice or always_advise else Report()
+    def fit(self, df: DataFrame, adviser: Adviser, always_advise: bool) -> tuple[Fitted, Report]:
+        by_advice, advice = self.columns is None, Report()
+        if by_advice or always_advise:
+            advice = self._consult(adviser, df, recommend_dates(profile_dates(df, self.formats)))
         columns = list(_advised(advice)) if by_advice else self._still_in(df)
-        return FittedDates(columns, self.feature, list(self.weekend)), advice
+        return FittedDates(columns, self.feature, list(self.weekend), list(self.formats)), advice
 
 
 @dataclass(frozen=True)
@@ -121,8 +164,10 @@ class Duration(Step):
 
     name = "duration"
     columns: Sequence[str]
+    formats: Sequence[str] = ()
 
     def __post_init__(self) -> None:
+        require_formats(self.formats)
         if len(self.chosen) != 2 or len(self.columns) != 2:
             raise ValueError(f"a duration needs exactly two columns, not {self.columns!r}")
 
@@ -132,9 +177,12 @@ class Duration(Step):
         require_unused(schema, added)
         return added
 
-    def fit(self, df: DataFrame, always_advise: bool) -> tuple[FittedDuration, Report]:
+    def fit(self, df: DataFrame, adviser: Adviser, always_advise: bool) -> tuple[Fitted, Report]:
         pairs = [self.chosen] if self._still_in(df) == self.chosen else []
-        return FittedDuration(pairs), _date_advice(df) if always_advise else Report()
+        advice = Report()
+        if always_advise:
+            advice = self._consult(RULES, df, recommend_dates(profile_dates(df, self.formats)))
+        return FittedDuration(pairs, list(self.formats)), advice
 
 
 @dataclass(frozen=True)
@@ -159,10 +207,10 @@ class Text(Step):
         fields_named(schema, self.chosen, TEXT)
         return {}
 
-    def fit(self, df: DataFrame, always_advise: bool) -> tuple[FittedText, Report]:
+    def fit(self, df: DataFrame, adviser: Adviser, always_advise: bool) -> tuple[Fitted, Report]:
         advice = Report()
         if self.columns is None or always_advise:
-            advice = Report.collect(recommend_text(profile_text(df, self.keep)))
+            advice = self._consult(adviser, df, recommend_text(profile_text(df, self.keep)))
         if self.columns is None:
             defaults = _advised(advice)
         else:
@@ -191,10 +239,10 @@ class Scale(Step):
         require_unused(schema, added)
         return added
 
-    def fit(self, df: DataFrame, always_advise: bool) -> tuple[FittedScale, Report]:
+    def fit(self, df: DataFrame, adviser: Adviser, always_advise: bool) -> tuple[Fitted, Report]:
         by_advice = self.columns is None
         measured = df if by_advice or always_advise else keep_columns(df, self._still_in(df))
-        advice = Report.collect(recommend_scaling(profile_numeric(measured)))
+        advice = self._consult(adviser, measured, recommend_scaling(profile_numeric(measured)))
         defaults = _advised(advice)
         if not by_advice:
             defaults = {name: defaults.get(name, MINMAX) for name in self._still_in(df)}
@@ -203,10 +251,6 @@ class Scale(Step):
         return FittedScale.from_profile(df, scalers, advice), advice
 
 
-def _date_advice(df: DataFrame) -> Report:
-    return Report.collect(recommend_dates(profile_dates(df)))
-
-
 def _advised(advice: Report) -> dict[str, str]:
     """The action for each column that needs one."""
     return {row["column_name"]: row["action"] for row in advice.rows if row["action"] != NONE}
@@ -224,4 +268,5 @@ def _override(defaults: Mapping[str, str], columns: object, common: object) -> d
     return {name: own.get(name) or common or default for name, default in defaults.items()}
 
 
-ALL_STEPS_BY_ADVICE = (Fill(), Dates(), Text(), Scale())
+STEPS_KEEPING_TYPES = (Fill(), Dates(), Text(), Scale())
+ALL_STEPS_BY_ADVICE = (Numbers(), *STEPS_KEEPING_TYPES)

@@ -16,8 +16,9 @@ from tableprep.plans.guided import (
     prepare,
 )
 from tableprep.plans.preparation import Preparation
-from tableprep.plans.steps import Dates, Duration, Fill, Scale, Text
+from tableprep.plans.steps import Dates, Duration, Fill, Numbers, Scale, Text
 from tableprep.sources.locations import Location
+from tableprep.sources.tables import read_table
 from tests.support.compare import by_column, rows_of, values_of
 from tests.support.faults import stopped_at
 
@@ -34,11 +35,12 @@ def members(frame):
 
 def test_with_no_choices_each_step_follows_its_advice(members):
     prepared = prepare(members)
-    assert prepared.table.columns[4:] == ["joined_year_extracted", "normalized_age"]
+    year = "joined_year_extracted"
+    assert prepared.table.columns[4:] == [year, "normalized_age", f"normalized_{year}"]
     assert rows_of(prepared.table) == [
-        (1, 20, "St Ives", "2020-01-04", 2020, 0.0),
-        (2, 20, "St Ives", "2020-01-04", 2020, 0.0),
-        (3, 40, "St Ives", "2021-06-07 10:00", 2021, 1.0),
+        (1, 20, "St Ives", "2020-01-04", 2020, 0.0, 0.0),
+        (2, 20, "St Ives", "2020-01-04", 2020, 0.0, 0.0),
+        (3, 40, "St Ives", "2021-06-07 10:00", 2021, 1.0, 1.0),
     ]
 
 
@@ -142,3 +144,19 @@ def test_a_stopped_save_leaves_the_earlier_state(spark, members, tmp_path):
     assert Preparation.load(spark, tmp_path) == first
     second.save(spark, tmp_path)
     assert Preparation.load(spark, tmp_path) == second
+
+
+def test_counts_held_as_text_are_filled_and_scaled_instead_of_stripped(spark, data_dir, tmp_path):
+    films = read_table(spark, data_dir("sf0.01"), "films")
+    prepare(films, exclude=["film_id"]).preparation.save(spark, tmp_path)
+    table = Preparation.load(spark, tmp_path).apply(films)
+    likes, scaled = zip(*rows_of(table, "director_likes", "normalized_director_likes"), strict=True)
+    assert dict(table.dtypes)["director_likes"] == "bigint" and len(set(likes)) > 100
+    assert None not in likes and list(scaled) == sorted(scaled)
+
+
+def test_digits_stay_text_where_another_step_names_them(frame):
+    table = frame("day string, n string", ("20240131", '"1,200"'), ("20231201", "many"))
+    by_advice = prepare(table, [Numbers(), Dates("month", ["day"], formats=["yyyyMMdd"])])
+    assert by_advice.table.first() == ("20240131", '"1,200"', 1)
+    assert values_of(prepare(table, [Numbers(["n"]), Scale(["n"])]).table, "n") == [1200, None]

@@ -7,7 +7,7 @@ import pytest
 
 from tableprep.jobs.registry import all_jobs
 from tableprep.plans.preparation import Preparation
-from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Fill, Scale
+from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, STEPS_KEEPING_TYPES, Fill, Scale
 from tableprep.sources.tables import read_table
 from tests.support.plans import executed_plan
 
@@ -16,6 +16,7 @@ JOBS = all_jobs()
 ROW_BY_ROW = (
     "auto_dates auto_duration auto_impute auto_scale auto_text clean_text_columns date_duration"
     " impute_max impute_mode parse_date prepare scale_columns scale_minmax strip_non_alpha"
+    " recover_mixed_dates"
 ).split()
 
 SUMMARIES = (
@@ -49,7 +50,13 @@ def test_a_summary_is_one_scan_that_aggregates_before_it_shuffles(plan_of, job):
 
 @pytest.mark.parametrize(
     ("steps", "scans"),
-    [([Fill()], 2), ([Fill(strategy="min")], 2), ([Scale()], 1), (ALL_STEPS_BY_ADVICE, 5)],
+    [
+        ([Fill()], 2),
+        ([Fill(strategy="min")], 2),
+        ([Scale()], 1),
+        (STEPS_KEEPING_TYPES, 5),
+        (ALL_STEPS_BY_ADVICE, 6),
+    ],
 )
 def test_the_scans_to_fit_do_not_grow_with_the_columns(spark, data_dir, steps, scans):
     wide = read_table(spark, data_dir("sf0.001"), "viewer_surveys")
