@@ -16,15 +16,27 @@ from tableprep.functions.missing import DEFAULT_THRESHOLD
 from tableprep.functions.scaling import METHODS, MINMAX, Scaler
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE
 from tableprep.jobs.registry import all_jobs
-from tableprep.models.language_model import ChatModel, language_model_advice
+from tableprep.models.column_advice import LearnedAdviser
+from tableprep.models.language_model import ChatModel, LanguageModelAdviser, language_model_advice
 from tableprep.operators.impute import MODE, STRATEGIES
 from tableprep.operators.profile import profile_table
 from tableprep.operators.text import BOTH, OPERATIONS
+from tableprep.plans.advisers import RULES, Adviser
 from tableprep.plans.preparation import Preparation
-from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Dates, Duration, Fill, Scale, Step, Text
+from tableprep.plans.steps import (
+    ALL_STEPS_BY_ADVICE,
+    Dates,
+    Duration,
+    Fill,
+    Numbers,
+    Scale,
+    Step,
+    Text,
+)
 from tableprep.plans.stored import prepare_and_save, prepare_csv
 from tableprep.report import Report
-from tableprep.sources.csv import infer_and_read_csv, read_csv_as
+from tableprep.sources.csv import CsvTable, read_csv_as
+from tableprep.sources.csv_files import BY_POSITION, HEADER_RULES, CsvFiles
 from tableprep.sources.versions import MAIN_TABLE, VersionedFolder
 
 
@@ -49,9 +61,15 @@ def _advise(options: argparse.Namespace) -> None:
 def _prepare(options: argparse.Namespace) -> None:
     steps = _steps(options)
     spark = _session()
-    choices = {"steps": steps, "exclude": options.exclude, "preview_rows": options.preview_rows}
+    choices = {
+        "steps": steps,
+        "exclude": options.exclude,
+        "preview_rows": options.preview_rows,
+        "adviser": _adviser(spark, options),
+    }
     if options.format == "csv":
-        prepare_csv(spark, options.input, options.output, declared=_declared(options), **choices)
+        layout = {"declared": _declared(options), "headers": options.headers}
+        prepare_csv(spark, options.input, options.output, **layout, **choices)
     else:
         prepare_and_save(_read(spark, options), options.output, **choices)
     _announce(VersionedFolder(spark, options.output))
@@ -63,7 +81,7 @@ def _apply(options: argparse.Namespace) -> None:
     results = VersionedFolder(spark, options.output)
     if options.format == "csv":
         names = [field.name for field in _declared(options) or []]
-        delivery = read_csv_as(spark, options.input, preparation.input_types, names)
+        delivery = read_csv_as(_files(spark, options), preparation.input_types, names)
     else:
         delivery = _read(spark, options)
     results.publish(preparation.apply(delivery), preparation=preparation.to_json())
@@ -87,16 +105,17 @@ def _job(options: argparse.Namespace) -> None:
 
 
 def _steps(options: argparse.Namespace) -> list[Step]:
-    """The four steps in their usual order, without those to skip."""
+    """The steps in their usual order, without those to skip."""
     if options.duration:
-        dates = Duration(options.duration)
+        dates = Duration(options.duration, options.date_formats)
     else:
-        dates = Dates(options.date_feature, options.dates, options.weekend)
+        dates = Dates(options.date_feature, options.dates, options.weekend, options.date_formats)
     minmax = Scaler(MINMAX, *options.range)
     if minmax != Scaler(MINMAX) and not options.scale:
         raise ValueError("--range applies to the columns named with --scale")
     methods = _per_column(options.scale, MINMAX)
     steps = [
+        Numbers(options.numbers),
         Fill(options.threshold, options.strategy, include_complete=options.reusable),
         dates,
         Text(_per_column(options.text, BOTH), keep=options.keep),
@@ -116,10 +135,24 @@ def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.schema and options.format != "csv":
         raise ValueError("--schema applies to CSV only")
     if options.format == "csv":
-        return infer_and_read_csv(spark, options.input, _declared(options))[0]
+        return CsvTable(_files(spark, options), _declared(options)).infer_and_read()[0]
     return spark.read.load(options.input, options.format)
 
 
+def _files(spark: SparkSession, options: argparse.Namespace) -> CsvFiles:
+    return CsvFiles(spark, options.input, options.headers)
+
+
+def _adviser(spark: SparkSession, options: argparse.Namespace) -> Adviser:
+    if options.learn_from:
+        return LearnedAdviser.fit(spark.read.parquet(options.learn_from))
+    if not options.ask_model:
+        return RULES
+    if model := ChatModel.from_session(spark):
+        return LanguageModelAdviser(model)
+    raise ValueError("--ask-model needs a language model in the session's settings")
+
+
 def _declared(options: argparse.Namespace) -> T.StructType | None:
     return T.StructType.fromDDL(options.schema) if options.schema else None
 
@@ -156,6 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("input", help="a file or a folder of files")
     source.add_argument("--format", default="csv", help="csv (default), or any format Spark reads")
     source.add_argument("--schema", help="a CSV's leading columns, as 'id bigint, day date'")
+    source.add_argument(
+        "--headers",
+        choices=HEADER_RULES,
+        default=BY_POSITION,
+        help="match the fields of CSV files by position or by name, or require alike headers",
+    )
 
     advise = commands.add_parser("advise", parents=[source], help="profile a table and advise")
     advise.set_defaults(run=_advise)
@@ -184,10 +223,14 @@ def _add_choices(parser: argparse.ArgumentParser) -> None:
     step_names = [step.name for step in ALL_STEPS_BY_ADVICE]
     add("--skip", nargs="+", default=[], choices=step_names, help="steps to leave out")
     add("--exclude", nargs="+", default=[], metavar="COLUMN", help="columns to pass on unchanged")
+    add("--learn-from", metavar="TABLE", help="advise like the past choices in a Parquet table")
+    add("--ask-model", action="store_true", help="let the configured language model advise")
+    add("--numbers", nargs="+", metavar="COLUMN", help="the text columns that hold counts")
     add("--threshold", type=float, default=DEFAULT_THRESHOLD, help="drop above this missing share")
     add("--strategy", choices=STRATEGIES, default=MODE, help="what fills the gaps in numbers")
     add("--reusable", action="store_true", help="also fit fills for columns without gaps today")
     add("--dates", nargs="+", metavar="COLUMN", help="the columns that hold dates")
+    add("--date-formats", nargs="+", default=[], metavar="FORMAT", help="such as dd/MM/yyyy")
     add("--date-feature", choices=FEATURES, default="year", help="what to extract from them")
     add("--weekend", nargs="+", type=int, default=SATURDAY_SUNDAY, help="days, from Monday = 1")
     add("--duration", nargs=2, metavar=("START", "END"), help="count days instead of extracting")

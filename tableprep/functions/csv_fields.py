@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import types as T
 
-from tableprep.functions.dates import parse_date_text, parse_day, parse_instant
+from tableprep.functions.dates import parse_date_text, parse_day, parse_instant, parse_utc
 from tableprep.functions.sql import Sql, case, literal, matches
 
 # Spark's CSV parser expects a backslash before an inner quote unless told that quotes are doubled.
@@ -22,13 +22,13 @@ _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 _DATE_PARSERS = {
     T.DateType(): parse_day,
-    T.TimestampNTZType(): parse_date_text,
+    T.TimestampNTZType(): parse_utc,
     T.TimestampType(): parse_instant,
 }
 
 # The types that inference tries, narrowest first. A set of them is held as a bit mask.
 NUMBERS_AND_DATES = ("int", "bigint", "double", "date")
-INFERABLE_TYPES = (*NUMBERS_AND_DATES, "timestamp_ntz", "boolean")
+INFERABLE_TYPES = (*NUMBERS_AND_DATES, "timestamp_ntz", "timestamp", "boolean")
 _TYPE_BITS = {name: 1 << place for place, name in enumerate(INFERABLE_TYPES)}
 
 
@@ -37,6 +37,11 @@ def field_name(position: int) -> str:
     return f"_field_{position}"
 
 
+def is_field_name(name: str) -> bool:
+    """Whether :func:`field_name` gives such a name."""
+    return name.startswith("_field_") and name.removeprefix("_field_").isdigit()
+
+
 def text_schema(width: int) -> str:
     """A schema of ``width`` text fields named by position. Spark needs at least one."""
     return ", ".join(f"{field_name(position)} string" for position in range(max(width, 1)))
@@ -75,8 +80,9 @@ def fitting_types(text: Sql, candidates: Sequence[str] = INFERABLE_TYPES) -> Sql
         (f"isnull({text})", "NULL"),
         (matches(text, _INTEGER), case(integer_types, _mask("double"))),
         (matches(text, _DECIMAL), _mask("double")),
-        (f"isnotnull({parse_day(text)})", _mask("date", "timestamp_ntz")),
-        (f"isnotnull({parse_date_text(text)})", _mask("timestamp_ntz")),
+        (f"isnotnull({parse_day(text)})", _mask("date", "timestamp_ntz", "timestamp")),
+        (f"isnotnull({parse_date_text(text)})", _mask("timestamp_ntz", "timestamp")),
+        (f"isnotnull({parse_instant(text)})", _mask("timestamp")),
         (matches(text, _BOOLEAN), _mask("boolean")),
     ]
     return f"({case(shapes, _mask())} & {_mask(*candidates)})"

@@ -1,31 +1,40 @@
 """Loading the film CSV exports, which are archived line by line in ``film_csv_lines``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.functions.csv_fields import NUMBERS_AND_DATES
 from tableprep.jobs.schemas import FILMS, STRICT_FILMS
 from tableprep.operators import csv_records
 from tableprep.sources import csv, csv_archive
-from tableprep.sources.locations import Location, PathLike, output_folder, scratch_folder
+from tableprep.sources.locations import (
+    Location,
+    OwnFolder,
+    PathLike,
+    output_folder,
+    scratch_folder,
+    shared_folder,
+)
 from tableprep.sources.tables import read_table
 
 
-def film_exports(spark: SparkSession, data_dir: str, folder: Location) -> Location:
-    """The archive as CSV files in ``folder/exports``. Files that are there already stay."""
-    exports = folder / "exports"
-    with scratch_folder(folder) as unpacked:
-        csv_archive.unpack_files(read_table(spark, data_dir, "film_csv_lines"), unpacked)
-        if exports.exists():
-            for name in set(unpacked.names("file_name=*")).difference(exports.names("*")):
-                (unpacked / name).move_to(exports / name)
-        else:
-            unpacked.move_to(exports)
-    return exports
+@contextmanager
+def film_exports(spark: SparkSession, data_dir: str) -> Iterator[Location]:
+    """The archive as it is now, as CSV files that last until the block ends."""
+    with scratch_folder(shared_folder(spark)) as scratch:
+        csv_archive.unpack_files(read_table(spark, data_dir, "film_csv_lines"), scratch / "exports")
+        yield scratch / "exports"
 
 
 def read_csv(spark: SparkSession, data_dir: str, *, output: PathLike | None = None) -> DataFrame:
-    """All exports as one typed table, with each row's file. Ragged lines are tolerated."""
-    exports = film_exports(spark, data_dir, output_folder(spark, output, "film_exports"))
+    """All exports as one typed table, with each row's file. Ragged lines are tolerated.
+
+    Each run unpacks the archive into a new subfolder of ``output``, which the table then reads.
+    """
+    exports = OwnFolder(output_folder(spark, output, "film_exports"), "exports")
+    csv_archive.unpack_files(read_table(spark, data_dir, "film_csv_lines"), exports)
     return csv.read_csv(spark, exports, FILMS, with_file_name=True)
 
 
@@ -34,8 +43,8 @@ def read_csv_validated(
 ) -> DataFrame:
     """Store the exports' valid rows, quarantine the other lines, and list each line's outcome."""
     folder = output_folder(spark, output, "validated_films")
-    exports = film_exports(spark, data_dir, folder)
-    stored = csv.load_validated(spark, exports, STRICT_FILMS, folder, keep_lines=True)
+    with film_exports(spark, data_dir) as exports:
+        stored = csv.load_validated(spark, exports, STRICT_FILMS, folder, keep_lines=True)
     return stored.select("file_name", "line_text", "outcome", "bad_column")
 
 

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.jobs.loading import film_exports
 from tableprep.jobs.schemas import FILM_VERSION_ORDER, FILMS, SCREENING_IDS
+from tableprep.models.column_advice import LearnedAdviser
 from tableprep.operators.dates import date_duration
 from tableprep.operators.impute import KEEP_ALL, fill_gaps
 from tableprep.operators.lookup import lookup_join, weigh_lookup
 from tableprep.operators.modes import fit_modes
+from tableprep.operators.nested import prepare_nested
+from tableprep.operators.recommend import NONE
 from tableprep.operators.scale import fit_scale, scaled_name
 from tableprep.operators.select import conform, select_numeric
 from tableprep.operators.text import strip_non_alpha
 from tableprep.plans import guided
 from tableprep.plans.preparation import Preparation
-from tableprep.plans.steps import Dates, Duration, Fill, Scale, Text
+from tableprep.plans.steps import STEPS_KEEPING_TYPES, Dates, Duration, Fill, Numbers, Scale, Text
 from tableprep.plans.stored import CHANGES, prepare_and_save, prepare_by_month, prepare_csv
 from tableprep.plans.upsert import upsert_prepared
 from tableprep.sources.locations import PathLike, output_folder, staged
+from tableprep.sources.monthly import MONTHS_PER_PASS
 from tableprep.sources.tables import read_table
-from tableprep.sources.versions import read_result
+from tableprep.sources.versions import VersionedFolder, read_result
 
 RELEASE_YEAR = Dates("year", ["title_date"])
 STRIP_TITLE = Text({"movie_title": "strip"})
@@ -39,8 +43,10 @@ def prepare_film_csv(
     """
     steps = [Fill(), RELEASE_YEAR, STRIP_TITLE, Scale(["budget", "gross"], "minmax")]
     folder = output_folder(spark, output, "prepared_films")
-    exports = film_exports(spark, data_dir, folder)
-    prepared = prepare_csv(spark, exports, folder, steps, declared=FILMS, width=len(FILMS))
+    with film_exports(spark, data_dir) as exports:
+        prepared = prepare_csv(
+            spark, exports, folder, steps, declared=FILMS, width=len(FILMS), keep_control_lines=True
+        )
     return conform(prepared.table, FILMS, _ADDED_TO_FILMS)
 
 
@@ -67,22 +73,69 @@ def prepare_by_advice(
     """Prepare and store the club members with no choices given: each step follows its advice."""
     viewers = read_table(spark, data_dir, "viewers")
     folder = output_folder(spark, output, "prepared_viewers")
-    prepared = prepare_and_save(viewers, folder, exclude=["viewer_id"])
-    figures = select_numeric(viewers).drop("viewer_id").columns
+    prepared = prepare_and_save(viewers, folder, STEPS_KEEPING_TYPES, exclude=["viewer_id"])
+    figures = [*select_numeric(viewers).drop("viewer_id").columns, "joined_on_year_extracted"]
     added = {"joined_on_year_extracted": "int"} | {scaled_name(name): "double" for name in figures}
     return conform(prepared.table, viewers.schema, added)
 
 
+def prepare_recovering_numbers(
+    spark: SparkSession, data_dir: str, *, output: PathLike | None = None
+) -> DataFrame:
+    """Prepare the catalogue by advice that first finds the counts held as text.
+
+    They are then filled and scaled like other numbers instead of being stripped to nothing. The
+    fitted steps are saved in ``output/state``, and the stored table is made from that state.
+    """
+    films = read_table(spark, data_dir, "films")
+    folder = output_folder(spark, output, "recovered_films")
+    steps = [Numbers(), Fill(), RELEASE_YEAR, Text(operation="strip"), Scale()]
+    guided.prepare(films, steps, exclude=["film_id"]).preparation.save(spark, folder / "state")
+    prepared = Preparation.load(spark, folder / "state").apply(films)
+    stored = VersionedFolder(spark, folder).publish(prepared)
+
+    layout = films.withColumn("director_likes", F.lit(None).cast("bigint"))
+    retyped = [name for name, kind in layout.dtypes if (name, kind) not in stored.dtypes]
+    return conform(stored.drop(*retyped), layout.schema, _year_and_scaled_figures(layout))
+
+
+def prepare_by_learned_advice(
+    spark: SparkSession, data_dir: str, *, output: PathLike | None = None
+) -> DataFrame:
+    """Prepare and store the catalogue as the analysts behind ``column_choices`` would.
+
+    ``treated_columns`` lists the columns that the adviser picked for dates, text or scaling.
+    """
+    films = read_table(spark, data_dir, "films")
+    adviser = LearnedAdviser.fit(read_table(spark, data_dir, "column_choices"), dates_in_text=False)
+    folder = output_folder(spark, output, "advised_films")
+    prepared = prepare_and_save(films, folder, STEPS_KEEPING_TYPES, ["film_id"], adviser=adviser)
+    advice = (row for stage in prepared.preparation.stages[1:] for row in stage.advice.rows)
+    treated = sorted(row["column_name"] for row in advice if row["action"] != NONE)
+    table = conform(prepared.table, films.schema, _year_and_scaled_figures(films))
+    return table.withColumn("treated_columns", F.lit(treated).cast("array<string>"))
+
+
+def prepare_nested_fields(
+    spark: SparkSession, data_dir: str, *, output: PathLike | None = None
+) -> DataFrame:
+    """Store the reviews with their tags and devices filled, cleaned and scaled; show those."""
+    results = VersionedFolder(spark, output_folder(spark, output, "nested_reviews"))
+    stored = results.publish(prepare_nested(read_table(spark, data_dir, "reviews")))
+    device = (F.col("device")[name].alias(f"device_{name}") for name in ("kind", "app_build"))
+    return stored.select("review_id", "tags", *device, "normalized_device_app_build")
+
+
 def prepare_screenings(
     spark: SparkSession,
     data_dir: str,
     *,
     output: PathLike | None = None,
-    months_per_pass: int | None = None,
+    months_per_pass: int = MONTHS_PER_PASS,
 ) -> DataFrame:
     """Prepare the box-office reports and store them by month, so that a stopped run can resume.
 
-    ``months_per_pass`` commits months sooner, at the price of one scan per pass.
+    A stop loses at most the ``months_per_pass`` months that were being written.
     """
     screenings = read_table(spark, data_dir, "screenings")
     scaled = ["tickets_sold", "snack_revenue"]
@@ -193,3 +246,9 @@ def upsert_prepared_films(
     )
     added = ["title_date_year_extracted", "normalized_budget"]
     return catalogue.select("film_id", "update_id", *columns, *added)
+
+
+def _year_and_scaled_figures(films: DataFrame) -> dict[str, str]:
+    year = "title_date_year_extracted"
+    figures = [*select_numeric(films).drop("film_id").columns, year]
+    return {year: "int"} | {scaled_name(name): "double" for name in figures}

@@ -6,7 +6,7 @@ from tableprep.jobs.schemas import SCREENING_FIGURES, SCREENING_IDS
 from tableprep.operators import approximate, impact, modes, patterns, profile
 from tableprep.plans.incremental import update_numeric_profile
 from tableprep.sources.locations import PathLike, output_folder
-from tableprep.sources.monthly import with_month, write_months
+from tableprep.sources.monthly import write_months
 from tableprep.sources.tables import read_table
 from tableprep.sources.versions import VersionedFolder
 
@@ -76,11 +76,15 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_numeric_profile(
     spark: SparkSession, data_dir: str, *, output: PathLike | None = None
 ) -> DataFrame:
-    """File the reports by month of arrival, and add the uncounted months to a stored profile."""
+    """File the reports by month of arrival, and add the uncounted months to a stored profile.
+
+    A later run asks the source only for the times outside the filed months, and opens no batch that
+    it has counted.
+    """
     columns = [*SCREENING_FIGURES, "booking_fee"]
     folder = output_folder(spark, output, "running_profile")
     reports = read_table(spark, data_dir, "screenings").select("reported_at", *columns)
-    write_months(with_month(reports, "reported_at").drop("reported_at"), folder / "batches")
+    write_months(reports, "reported_at", folder / "batches", lambda rows: rows.drop("reported_at"))
     return update_numeric_profile(spark, folder / "batches", folder / "profile", columns)
 
 

@@ -56,7 +56,8 @@ finite AS (
         if(isfinite(spend::DOUBLE), spend::DOUBLE, NULL) AS x_spend,
         if(isfinite(loyalty::DOUBLE), loyalty::DOUBLE, NULL) AS x_loyalty,
         if(isfinite(card_fee::DOUBLE), card_fee::DOUBLE, NULL) AS x_card_fee,
-        if(isfinite(referrals::DOUBLE), referrals::DOUBLE, NULL) AS x_referrals
+        if(isfinite(referrals::DOUBLE), referrals::DOUBLE, NULL) AS x_referrals,
+        joined_on_year_extracted::DOUBLE AS x_joined_on_year_extracted
     FROM cleaned
 )
 SELECT

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.jobs import schemas
-from tableprep.jobs.loading import film_exports
 from tableprep.operators.csv_records import loaded_rows
 from tableprep.operators.impute import KEEP_ALL
 from tableprep.plans.preparation import fit_once
 from tableprep.plans.steps import Dates, Fill, Scale, Text
+from tableprep.sources.csv_archive import deliver_new_files
 from tableprep.sources.locations import PathLike, output_folder
 from tableprep.sources.tables import read_table, stream_table
 from tableprep.streaming.catalogue import read_catalogue_profile, start_catalogue_profile
@@ -25,8 +25,8 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append the valid rows of arriving exports to a typed table; quarantine the rest."""
     folder = output_folder(spark, output, "ingested_films")
-    exports = film_exports(spark, data_dir, folder)
-    start_csv_ingest(spark, exports, schemas.STRICT_FILMS, folder).awaitTermination()
+    deliver_new_files(read_table(spark, data_dir, "film_csv_lines"), folder / "exports")
+    start_csv_ingest(spark, folder / "exports", schemas.STRICT_FILMS, folder).awaitTermination()
     return loaded_rows(read_appended(spark, folder), schemas.STRICT_FILMS)
 
 

@@ -25,7 +25,7 @@ from tableprep.functions.csv_fields import (
     parse_field,
     text_schema,
 )
-from tableprep.functions.sql import case, literal, quoted, texts
+from tableprep.functions.sql import Sql, array, case, literal, quoted, texts
 from tableprep.operators.aggregate import to_cells, with_every_position
 
 LOADED = "loaded"
@@ -57,13 +57,19 @@ def infer_types(
     records: DataFrame, header: Sequence[str], candidates: Sequence[str] = INFERABLE_TYPES
 ) -> DataFrame:
     """Each column's narrowest type that fits *all* its values, and how many values it has."""
-    types = _common_types(records, len(header), candidates)
-    return with_every_position(types, len(header)).selectExpr(
-        "_position + 1 AS column_no",
-        f"get({texts(header)}, _position) AS column_name",
-        f"{narrowest_type('types')} AS inferred_type",
-        "n_values",
-    )
+    return _name_types(_common_types(records, len(header), candidates), header)
+
+
+def type_masks(width: int) -> Sql:
+    """The types that each field of a record fits, which can be stored in place of its text."""
+    fields = array(map(field_name, range(width)), "string")
+    return f"transform({fields}, _text -> {fitting_types('_text')})"
+
+
+def types_from_masks(df: DataFrame, masks: str, header: Sequence[str]) -> DataFrame:
+    """:func:`infer_types` from a column of :func:`type_masks`."""
+    cells = df.selectExpr(f"posexplode({quoted(masks)}) AS (_position, types)")
+    return _name_types(_combine_masks(cells), header)
 
 
 def type_drift(
@@ -130,5 +136,18 @@ def _common_types(
     """For each position, the mask of the types that fit all its values, and their number."""
     cells = to_cells(records, [field_name(i) for i in range(width)], "string", keep=by)
     masks = cells.selectExpr(*by, "_position", f"{fitting_types('_value', candidates)} AS types")
+    return _combine_masks(masks, by)
+
+
+def _combine_masks(masks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = {"types": "bit_and(types)", "n_values": "count(types)"}
     return aggregate(masks, totals, [*by, "_position"])
+
+
+def _name_types(types: DataFrame, header: Sequence[str]) -> DataFrame:
+    return with_every_position(types, len(header)).selectExpr(
+        "_position + 1 AS column_no",
+        f"get({texts(header)}, _position) AS column_name",
+        f"{narrowest_type('types')} AS inferred_type",
+        "n_values",
+    )

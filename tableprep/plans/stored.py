@@ -6,14 +6,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from tableprep.functions.columns import name_list
+from tableprep.plans.advisers import RULES, Adviser
 from tableprep.plans.audit import change_log, dropped_columns
 from tableprep.plans.guided import Prepared, prepare
-from tableprep.plans.preparation import Preparation, check_steps, fit_once
+from tableprep.plans.preparation import Preparation, check_names, fit_once
 from tableprep.plans.steps import ALL_STEPS_BY_ADVICE, Step
 from tableprep.report import Report
-from tableprep.sources.csv import infer_and_read_csv
-from tableprep.sources.locations import Location, PathLike, staged
-from tableprep.sources.monthly import MONTH, read_months, with_month, write_months
+from tableprep.sources.csv import CsvTable
+from tableprep.sources.csv_files import BY_POSITION, CsvFiles
+from tableprep.sources.locations import Location, PathLike
+from tableprep.sources.monthly import (
+    MONTH,
+    MONTHS_PER_PASS,
+    audit_months,
+    read_months,
+    with_month,
+    write_months,
+)
 from tableprep.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -29,6 +38,7 @@ def prepare_and_save(
     exclude: Sequence[str] = (),
     preview_rows: int = 0,
     audit_key: str | None = None,
+    adviser: Adviser = RULES,
 ) -> Prepared:
     """Prepare a table and publish it in ``output``, together with its state and advice.
 
@@ -37,7 +47,7 @@ def prepare_and_save(
     """
     if audit_key is not None:
         exclude = [*name_list(exclude), audit_key]
-    prepared = prepare(df, steps, exclude)
+    prepared = prepare(df, steps, exclude, adviser=adviser)
     preparation = prepared.preparation
     previews = _show_previews(df, preparation, preview_rows) if preview_rows else []
     results = VersionedFolder(df.sparkSession, output)
@@ -58,18 +68,22 @@ def prepare_csv(
     declared: T.StructType | None = None,
     width: int | None = None,
     preview_rows: int = 3,
+    headers: str = BY_POSITION,
+    keep_control_lines: bool = False,
+    adviser: Adviser = RULES,
 ) -> Prepared:
     """Load a CSV file or folder, prepare it and publish the result in ``output``.
 
     Names come from the header and types are inferred, except where ``declared`` says otherwise.
-    Fields beyond ``width`` are ignored. Fitting takes several passes, so they run on a temporary
-    Parquet copy rather than on the text.
+    Fields beyond ``width`` are ignored. ``headers`` is ``position``, ``name`` or ``alike``; see
+    :class:`CsvFiles`. Fitting takes several passes, so they run on a temporary Parquet copy rather
+    than on the text.
     """
-    table, types = infer_and_read_csv(spark, source, declared, width=width)
-    log.info("Column types\n%s", types)
-    check_steps(table.schema, steps, exclude)
-    with staged(table) as typed:
-        return prepare_and_save(typed, output, steps, exclude, preview_rows)
+    table = CsvTable(CsvFiles(spark, source, headers, keep_control_lines), declared, width)
+    check_names(table.known_types(), steps, exclude)
+    with table.staged() as (typed, types):
+        log.info("Column types\n%s", types)
+        return prepare_and_save(typed, output, steps, exclude, preview_rows, adviser=adviser)
 
 
 def prepare_by_month(
@@ -78,20 +92,25 @@ def prepare_by_month(
     time_column: str,
     steps: Sequence[Step] = ALL_STEPS_BY_ADVICE,
     exclude: Sequence[str] = (),
-    months_per_pass: int | None = None,
+    months_per_pass: int = MONTHS_PER_PASS,
+    audit: bool = True,
 ) -> Prepared:
     """Prepare a table into ``output/table``, with one folder per month of ``time_column``.
 
     The state is saved in ``output/state`` before any row is written. Run again after a stop, the
     job loads it and writes just the months that are still absent. Rows are filed by the time they
     came with, even if a step fills or drops that column.
+
+    A stored month is final. With ``audit``, which reads the times of the stored months, offering it
+    again with more or fewer rows is an error rather than a silent loss.
     """
     dated = with_month(df, time_column)
     folder = Location(df.sparkSession, output)
     preparation = fit_once(df, steps, folder / "state", exclude)
-    table = preparation.apply(dated)
-    write_months(table, folder / "table", months_per_pass)
-    stored = read_months(df.sparkSession, folder / "table", table.schema)
+    if audit:
+        audit_months(df, time_column, folder / "table", preparation.apply)
+    write_months(df, time_column, folder / "table", preparation.apply, months_per_pass)
+    stored = read_months(df.sparkSession, folder / "table", preparation.apply(dated).schema)
     return Prepared(stored.drop(MONTH), preparation)
 
 

@@ -1,112 +1,136 @@
-"""Reading CSV files that have a header, RFC 4180 quoting and one record per line.
+"""Loading CSV files as typed tables. They have a header, RFC 4180 quoting and one record per line.
 
-Fields match by position across files. Lines of nothing but white space are skipped, a short line is
-padded with nulls and surplus fields are ignored. Large files are split among tasks.
-
-A big export may also come as a folder ``file_name=<name>`` of parts, each with the header. Its rows
-are then attributed to that name.
+:class:`~tableprep.sources.csv_files.CsvFiles` says which lines are data and how the fields of
+different files are matched.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, types as T
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession, types as T
 
-from tableprep.functions.columns import keep_columns
-from tableprep.functions.csv_fields import RFC_4180, field_name
+from tableprep.functions.columns import add_columns, keep_columns
+from tableprep.functions.csv_fields import field_name, is_field_name
 from tableprep.functions.sql import quoted
 from tableprep.operators.csv_records import (
     DESTINATION,
     add_typed_fields,
     infer_types,
+    type_masks,
+    types_from_masks,
     validate_lines,
 )
 from tableprep.report import Report
-from tableprep.sources.locations import Location, PathLike
+from tableprep.sources.csv_files import BY_NAME, BY_POSITION, CsvFiles
+from tableprep.sources.locations import PathLike, staged
 from tableprep.sources.tables import arriving_files
 from tableprep.sources.versions import VersionedFolder
 
-# With a separator and a quote that no line can hold, the CSV reader returns whole lines. Unlike
-# the text reader, it knows which line is a file's header.
-_WHOLE_LINES = {"sep": "\n", "quote": "\r"}
-
-
-def read_header(spark: SparkSession, path: PathLike) -> list[str]:
-    """The column names in the first file. Spark makes empty and repeated ones unique."""
-    first = Location(spark, path).first_file()
-    return spark.read.options(header=True, **RFC_4180).csv(first).columns if first else []
-
 
 def read_csv(
     spark: SparkSession,
     path: PathLike,
     schema: T.StructType | None = None,
     with_file_name: bool = False,
+    headers: str = BY_POSITION,
 ) -> DataFrame:
     """Load a file or a folder as a typed table. Empty fields and misfits are null.
 
     Without a schema, names come from the header and types are inferred, which costs one more scan.
+    The columns of subfolders such as ``year=2024`` come last.
     """
+    files = CsvFiles(spark, path, headers)
     if schema is None:
-        return infer_and_read_csv(spark, path, with_file_name=with_file_name)[0]
-    return _typed(_read_records(spark, path, schema.names), schema, with_file_name)
+        return CsvTable(files).infer_and_read(with_file_name)[0]
+    return _typed(files.records(schema.names), schema, with_file_name)
 
 
-def infer_and_read_csv(
-    spark: SparkSession,
-    path: PathLike,
-    declared: T.StructType | None = None,
-    with_file_name: bool = False,
-    width: int | None = None,
-) -> tuple[DataFrame, Report]:
-    """Take names from the header and infer types from all lines; declared fields win by position.
+class CsvTable:
+    """Files whose column names come from the header and whose types are inferred from all lines.
 
-    The report sets each inferred type beside the one used. Where they differ, some values may load
-    as null. Columns beyond ``width`` are ignored even if the header names them.
+    ``declared`` fields win over the leading columns or, if the files are matched by name, over those
+    of their names. Columns beyond ``width`` are ignored even if the header names them. Each way of
+    reading also gives a report that sets the inferred types beside those used; where they differ,
+    some values may have loaded as null.
     """
-    header, fields = read_header(spark, path)[:width], list(declared or [])
-    records = _read_records(spark, path, [field.name for field in fields] + header[len(fields) :])
-    inferred = Report.collect(infer_types(records, header))
-    rows = sorted(inferred.rows, key=lambda row: row["column_no"])
-    for row in rows[len(fields) :]:
-        fields.append(T.StructField(row["column_name"], T.DataType.fromDDL(row["inferred_type"])))
-    as_inferred = []
-    for row, field in zip(rows, fields, strict=False):
-        row["loaded_as"] = f"{field.name} {field.dataType.simpleString()}"
-        if field.dataType.simpleString() == row["inferred_type"]:
-            as_inferred.append(field.name)
-    report = Report(f"{inferred.schema}, loaded_as string", rows)
-    return _typed(records, T.StructType(fields), with_file_name, as_inferred), report
-
-
-def read_csv_as(
-    spark: SparkSession, path: PathLike, types: Mapping[str, str], names: Sequence[str] = ()
-) -> DataFrame:
+
+    def __init__(
+        self, files: CsvFiles, declared: T.StructType | None = None, width: int | None = None
+    ):
+        self._declared = list(declared or [])
+        known, header = [field.name for field in self._declared], files.names
+        if files.headers == BY_NAME:
+            header = known + [name for name in header if name.lower() not in map(str.lower, known)]
+        self._header = header[:width]
+        self._undeclared = self._header[len(known) :]
+        self._records = files.records(known + self._undeclared)
+
+    def known_types(self) -> dict[str, T.DataType | None]:
+        """Every column, with its type if that is known without inference."""
+        known = _typed(self._records, T.StructType(self._declared)).schema
+        return dict.fromkeys(self._undeclared) | {field.name: field.dataType for field in known}
+
+    def infer_and_read(self, with_file_name: bool = False) -> tuple[DataFrame, Report]:
+        """Scan the files for their types, and return a table that reads them again."""
+        schema, report = self._settle(infer_types(self._records, self._header))
+        as_inferred = [
+            field.name
+            for field, row in zip(schema, report.rows, strict=False)
+            if field.dataType.simpleString() == row["inferred_type"]
+        ]
+        return _typed(self._records, schema, with_file_name, as_inferred), report
+
+    @contextmanager
+    def staged(self) -> Iterator[tuple[DataFrame, Report]]:
+        """A temporary Parquet copy. If all columns are declared, the text is parsed only once."""
+        if self._undeclared:
+            table, report = self.infer_and_read()
+            with staged(table) as stored:
+                yield stored, report
+            return
+        masked = add_columns(self._records, {"_masks": type_masks(len(self._header))})
+        with staged(_typed(masked, T.StructType(self._declared))) as stored:
+            _, report = self._settle(types_from_masks(stored, "_masks", self._header))
+            yield stored.drop("_masks"), report
+
+    def _settle(self, inferred_types: DataFrame) -> tuple[T.StructType, Report]:
+        inferred, fields = Report.collect(inferred_types), list(self._declared)
+        rows = sorted(inferred.rows, key=lambda row: row["column_no"])
+        for row in rows[len(fields) :]:
+            data_type = T.DataType.fromDDL(row["inferred_type"])
+            fields.append(T.StructField(row["column_name"], data_type))
+        for row, field in zip(rows, fields, strict=False):
+            row["loaded_as"] = f"{field.name} {field.dataType.simpleString()}"
+        return T.StructType(fields), Report(f"{inferred.schema}, loaded_as string", rows)
+
+
+def read_csv_as(files: CsvFiles, types: Mapping[str, str], names: Sequence[str] = ()) -> DataFrame:
     """Load a later delivery with known types by name, rejecting it if any value does not fit.
 
     Inference on the delivery alone might find narrower types, and loading a misfit as null would
-    let a fill value take its place. Other columns stay text. ``names`` replace the header's first.
+    let a fill value take its place. Other columns stay text. Unless the files are matched by name,
+    ``names`` replace the header's first.
     """
-    names = [*names, *read_header(spark, path)[len(names) :]]
+    names = files.names if files.headers == BY_NAME else [*names, *files.names[len(names) :]]
     fields = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in names)
-    records = _read_records(spark, path, names).drop("file_name")
-    typed = add_typed_fields(records, T.StructType.fromDDL(f"struct<{fields}>"))
+    schema, records = T.StructType.fromDDL(f"struct<{fields}>"), files.records(names)
+    both = add_typed_fields(records.drop("file_name"), schema)
     lost = [f"count({field_name(i)}) - count({quoted(name)})" for i, name in enumerate(names)]
-    misfits = typed.selectExpr(*lost).first() if names else ()
+    misfits = both.selectExpr(*lost).first() if names else ()
     if faults := [f"{n} in {name!r}" for name, n in zip(names, misfits, strict=True) if n]:
         raise ValueError(f"some values do not fit their column's type: {', '.join(faults)}")
-    return keep_columns(typed, names)
+    return _typed(records, schema)
 
 
 def read_lines(spark: SparkSession, path: PathLike) -> DataFrame:
-    """The data lines as ``file_name`` and ``line_text``."""
-    return _read(spark.read.options(**_WHOLE_LINES), Location(spark, path), "line_text string")
+    """All lines but the headers and those of only spaces, as ``file_name`` and ``line_text``."""
+    return CsvFiles(spark, path).lines().select("file_name", "line_text")
 
 
 def stream_lines(spark: SparkSession, folder: PathLike, files_per_batch: int = 10_000) -> DataFrame:
     """:func:`read_lines` as a stream of the files that arrive in a folder."""
-    reader = arriving_files(spark, files_per_batch).options(**_WHOLE_LINES)
-    return _read(reader, Location(spark, folder), "line_text string")
+    lines = CsvFiles(spark, folder).lines(arriving_files(spark, files_per_batch))
+    return lines.select("file_name", "line_text")
 
 
 def load_validated(
@@ -127,23 +151,13 @@ def load_validated(
 
 
 def _typed(
-    records: DataFrame, schema: T.StructType, with_file_name: bool, known_to_fit: Sequence[str] = ()
+    records: DataFrame,
+    schema: T.StructType,
+    with_file_name: bool = False,
+    known_to_fit: Sequence[str] = (),
 ) -> DataFrame:
     origin = ["file_name"] if with_file_name else []
+    others = [name for name in records.drop("file_name").columns if not is_field_name(name)]
     fields = records if with_file_name else records.drop("file_name")
-    return keep_columns(add_typed_fields(fields, schema, known_to_fit), [*origin, *schema.names])
-
-
-def _read_records(spark: SparkSession, path: PathLike, names: Sequence[str]) -> DataFrame:
-    """Read under the expected names, so that Spark warns of any file whose header differs."""
-    names = names or [field_name(0)]
-    as_text = ", ".join(f"{quoted(name)} string" for name in names)
-    records = _read(spark.read.options(**RFC_4180), Location(spark, path), as_text)
-    return records.toDF(*map(field_name, range(len(names))), "file_name")
-
-
-def _read(reader: DataFrameReader | DataStreamReader, source: Location, schema: str) -> DataFrame:
-    if source.holds("file_name=*"):
-        parts = reader.csv(source.path, f"{schema}, file_name string", header=True)
-        return parts.fillna("", subset="file_name")
-    return reader.csv(source.path, schema, header=True).select("*", "_metadata.file_name")
+    typed = add_typed_fields(fields, schema, known_to_fit)
+    return keep_columns(typed, [*origin, *schema.names, *others])

@@ -4,7 +4,10 @@ import csv
 
 from pyspark.sql import DataFrame, functions as F
 
-from tableprep.sources.locations import Location, PathLike
+from tableprep.sources.locations import Location, PathLike, scratch_folder
+
+_DELIVERY = "delivery"
+_LEDGER = "_files"
 
 
 def data_lines(archive: DataFrame) -> DataFrame:
@@ -46,3 +49,29 @@ def unpack_files(archive: DataFrame, folder: PathLike, lines_per_part: int = 10_
         .write.partitionBy("file_name")
         .text(Location(spark, folder).path)
     )
+
+
+def deliver_new_files(archive: DataFrame, inbox: PathLike) -> None:
+    """Unpack the files that a stream's inbox has not had yet, as one subfolder that appears whole.
+
+    Each delivery keeps a checksum of its files. A stream cannot take rows back, so a file that has
+    changed since it was delivered raises ``ValueError``.
+    """
+    folder = Location(archive.sparkSession, inbox)
+    checksum = F.struct(F.count("*"), F.bit_xor(F.xxhash64("line_no", "line_text")))
+    files = archive.groupBy("file_name").agg(F.xxhash64(checksum).alias("checksum"))
+    if earlier := list(folder.names(f"{_DELIVERY}=*")):
+        ledgers = (f"{(folder / name / _LEDGER).path}/*.parquet" for name in earlier)
+        known = archive.sparkSession.read.parquet(*ledgers).toDF("file_name", "delivered")
+        compared = files.join(known, "file_name", "left")
+        first_changed = F.min(F.when(F.col("checksum") != F.col("delivered"), F.col("file_name")))
+        changed, n_new = compared.agg(first_changed, F.count_if(F.isnull("delivered"))).first()
+        if changed is not None:
+            raise ValueError(f"the file {changed!r} has changed since it was delivered")
+        if not n_new:
+            return
+        archive, files = (df.join(known, "file_name", "left_anti") for df in (archive, files))
+    with scratch_folder(folder) as delivery:
+        unpack_files(archive, delivery)
+        files.write.parquet((delivery / _LEDGER).path)
+        delivery.move_to(folder / f"{_DELIVERY}={len(earlier)}")

@@ -3,27 +3,36 @@
 Rewriting a large table for every small delivery would cost as much as building it. So the starting
 table is written once, each delivery is added beside it, and reading picks each key's newest row.
 That choice does not depend on the order of deliveries or on how often one was merged.
+
+All parts are bucketed by the key. Reading and compacting shuffle the deliveries but never the table,
+and looking up some keys opens only the buckets that they fall into.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tableprep.functions.columns import keep_columns, project
-from tableprep.functions.sql import quoted
-from tableprep.operators.lookup import BROADCAST_BYTES, size_in_memory
+from tableprep.functions.columns import keep_columns, replace_columns
+from tableprep.functions.sql import literal, quoted
+from tableprep.operators.lookup import size_in_memory
+from tableprep.sources.buckets import Buckets
 from tableprep.sources.locations import PathLike
 from tableprep.sources.versions import MAIN_TABLE, RECENT_VERSIONS, Version, VersionedFolder
 
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 100_000
+_GROWTH_BEFORE_MORE_BUCKETS = 4
+_HASHED_BYTES_PER_BUCKET = 64 * 2**20
+
 
 class KeyedTable:
     """Among the rows of a key, the one with the greatest ``order`` columns is current.
 
-    Rows that agree in key and order must be copies. Null orders first, so rows without a version
-    lose to any update. After ``max_deliveries`` the deliveries are folded into one, which keeps
-    the number of folders to read bounded.
+    Keys must not be null, and rows that agree in key and order must be copies. Null orders first,
+    so rows without a version lose to any update. After ``max_deliveries`` the deliveries are folded
+    into one, which keeps the number of folders to read bounded.
     """
 
     def __init__(
@@ -33,22 +42,24 @@ class KeyedTable:
         key: str,
         order: Sequence[str],
         max_deliveries: int = 16,
+        rows_per_bucket: int = 1_000_000,
     ):
         self.versions = VersionedFolder(spark, path, keep=RECENT_VERSIONS)
         self._key = key
         self._order = order
         self._max_deliveries = max_deliveries
+        self._rows_per_bucket = rows_per_bucket
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Each key's newest row. Tasks choose before the shuffle, so a busy key stays small."""
-        row, order = F.struct(*map(quoted, rows.columns)), F.struct(*map(quoted, self._order))
-        newest = rows.groupBy(quoted(self._key)).agg(F.max_by(row, order).alias("_row"))
-        return newest.select("_row.*")
+        newest = F.max_by(F.struct(*map(quoted, rows.columns)), self._version())
+        return rows.groupBy(quoted(self._key)).agg(newest.alias("_row")).select("_row.*")
 
     @contextmanager
     def starting(self, rows: DataFrame, **notes: Any) -> Iterator[Version]:
         """Store rows with distinct keys as the whole table, once the block succeeds."""
-        with self._adding(rows, [], notes) as version:
+        buckets = self._buckets_for(rows.count())
+        with self._adding(buckets.deal(self._checked(rows)), buckets, [], notes) as version:
             yield version
 
     @contextmanager
@@ -59,16 +70,17 @@ class KeyedTable:
         newest rows. Tables that the block adds to the version are published together with them.
         """
         current = self.versions.current()
-        schema = current.schema()
+        schema, buckets = current.schema(), _buckets_of(current)
         delivery = keep_columns(delivery, schema.names)
         if delivery.schema.simpleString() != schema.simpleString():
             raise ValueError(f"the delivery's types differ from {schema.simpleString()}")
         start, *deliveries = _parts(current)
         if len(deliveries) >= self._max_deliveries:
-            folded = self.newest(self._read_parts(current, deliveries))
-            with self._adding(folded, [start], current.notes, carry_over=current) as version:
+            folded = buckets.deal(self.newest(self._read_parts(current, deliveries)))
+            with self._adding(folded, buckets, [start], current.notes, current) as version:
                 deliveries = [version.location.name]
-        with self._adding(self.newest(delivery), [start, *deliveries], notes) as version:
+        rows = buckets.deal(self.newest(self._checked(delivery)))
+        with self._adding(rows, buckets, [start, *deliveries], notes) as version:
             yield version
 
     def start(self, rows: DataFrame, **notes: Any) -> None:
@@ -82,60 +94,80 @@ class KeyedTable:
             pass
 
     def compact(self, min_share: float = 0.0) -> None:
-        """Rewrite the table as one plain Parquet table, if deliveries have reached that share."""
+        """Rewrite the table as one Parquet table, if deliveries have reached that share of it.
+
+        Each task rewrites one bucket. Only a table that has far outgrown its buckets is dealt anew.
+        """
         current = self.versions.current()
         start, *deliveries = _parts(current)
         if not deliveries:
             return
-        rows, delivered = self._read_parts(current, [start]), self._read_parts(current, deliveries)
-        if delivered.count() >= min_share * rows.count():
-            with self._adding(self.read(), [], current.notes, carry_over=current):
-                pass
-
-    def read(self, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-        """The current rows.
+        n_rows, n_delivered = (self._read_parts(current, p).count() for p in ([start], deliveries))
+        if n_delivered < min_share * n_rows:
+            return
+        rows, buckets = self.read(), _buckets_of(current)
+        wanted = self._buckets_for(n_rows + n_delivered)
+        if wanted.n >= _GROWTH_BEFORE_MORE_BUCKETS * buckets.n:
+            rows, buckets = wanted.deal(rows), wanted
+        with self._adding(rows, buckets, [], current.notes, current):
+            pass
 
-        While the delivered keys are few enough to broadcast, all other rows pass without a shuffle.
-        Beyond that, reading shuffles the table once, and :meth:`compact` pays off.
-        """
+    def read(self) -> DataFrame:
+        """The current rows: one scan, joined bucket by bucket with the newest delivered rows."""
         current = self.versions.current()
         start, *deliveries = _parts(current)
-        rows = self._read_parts(current, [start])
         if not deliveries:
-            return rows
-        delivered = self._read_parts(current, deliveries)
-        keys = keep_columns(delivered, [self._key])
-        if size_in_memory(keys) > broadcast_bytes:
-            return self.newest(rows.union(delivered))
-        touched = self._by_keys(rows, F.broadcast(keys), "left_semi")
-        untouched = self._by_keys(rows, F.broadcast(keys), "left_anti")
-        return self.newest(touched.union(delivered)).union(untouched)
+            return current.read()
+        buckets, delivered = _buckets_of(current), self._read_parts(current, deliveries)
+        stored = buckets.read(self.versions.location / start / MAIN_TABLE, current.schema())
+        old = self._packed(stored, "old")
+        new = self._packed(buckets.deal(self.newest(delivered)), "new")
+        if size_in_memory(delivered) <= _HASHED_BYTES_PER_BUCKET * buckets.n:
+            new = new.hint("shuffle_hash")
+        stays = "isnull(new_row) OR old_version > new_version"
+        joined = old.join(new, F.expr("old_key = new_key"), "full")
+        return joined.selectExpr(f"if({stays}, old_row, new_row) AS row").select("row.*")
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of just the keys found in another table."""
         current = self.versions.current()
-        rows = self._read_parts(current, _parts(current))
-        return self.newest(self._by_keys(rows, keys, "left_semi"))
+        files = self._read_parts(current, _parts(current))
+        key = F.col(quoted(self._key))
+        keys = keys.select(key.cast(files.schema[self._key].dataType))
+        rows = _buckets_of(current).touched_by(keys, files)
+        return self.newest(rows.join(keys.toDF("_key"), key == F.col("_key"), "left_semi"))
 
     @contextmanager
     def _adding(
         self,
-        rows: DataFrame,
+        dealt: DataFrame,
+        buckets: Buckets,
         earlier_parts: list[str],
         notes: dict[str, Any],
         carry_over: Version | None = None,
     ) -> Iterator[Version]:
         with self.versions.publishing(**notes) as version:
-            version.write(rows)
+            version.write_buckets(dealt, buckets)
             version.builds_on.extend(earlier_parts)
             if carry_over:
                 for name in carry_over.schemas.keys() - {MAIN_TABLE}:
                     version.write(carry_over.read(name), name)
             yield version
 
-    def _by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = project(others, {"_key": quoted(self._key)})
-        return rows.join(keys, F.expr(f"{quoted(self._key)} <=> _key"), how)
+    def _buckets_for(self, n_rows: int) -> Buckets:
+        n = math.ceil(n_rows / self._rows_per_bucket)
+        return Buckets(self._key, min(max(n, _FEWEST_BUCKETS), _MOST_BUCKETS))
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        fault = f"raise_error({literal(f'the key {self._key} must not be null')})"
+        return replace_columns(rows, {self._key: f"coalesce({quoted(self._key)}, {fault})"})
+
+    def _version(self) -> Column:
+        return F.struct(*map(quoted, self._order))
+
+    def _packed(self, rows: DataFrame, side: str) -> DataFrame:
+        packed = rows.select(quoted(self._key), self._version(), F.struct("*"))
+        return packed.toDF(f"{side}_key", f"{side}_version", f"{side}_row")
 
     def _read_parts(self, version: Version, parts: Sequence[str]) -> DataFrame:
         root = self.versions.location
@@ -146,3 +178,7 @@ class KeyedTable:
 def _parts(version: Version) -> list[str]:
     """The versions that hold the rows: first the starting table, then the deliveries."""
     return [*version.builds_on, version.location.name]
+
+
+def _buckets_of(version: Version) -> Buckets:
+    return Buckets(*version.bucketing[MAIN_TABLE])

@@ -37,6 +37,11 @@ class Location:
         """The last part of the path."""
         return self._path.getName()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
@@ -45,13 +50,9 @@ class Location:
         """A pattern for the first non-empty file that Spark would read here, in order of name."""
         return next(self._data_files(self.path), None)
 
-    def holds(self, pattern: str) -> bool:
-        """Whether any entry of this folder matches a glob pattern."""
-        return len(self._matches(pattern)) > 0
-
     def names(self, pattern: str, descending: bool = False) -> Iterator[str]:
         """The names of this folder's entries that match a glob pattern, in order."""
-        matches = self._matches(pattern)
+        matches = self._glob(f"{self.path}/{pattern}")
         for status in reversed(matches) if descending else matches:
             yield status.getPath().getName()
 
@@ -72,9 +73,6 @@ class Location:
             stream.write(json.dumps(content, indent=1).encode())
         draft.move_to(self)
 
-    def _matches(self, pattern: str):
-        return self._glob(f"{self.path}/{pattern}")
-
     def _glob(self, pattern: str):
         return self._files.globStatus(self._hadoop_path(pattern)) or []
 

@@ -1,15 +1,16 @@
 """A Parquet table with one folder per month, written so that a stopped job can carry on."""
 
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Callable, Sequence
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from tableprep.functions.columns import DATE, add_columns, fields_named
-from tableprep.functions.sql import quoted
+from tableprep.functions.sql import Sql, literal, quoted
 from tableprep.sources.locations import Location, PathLike, scratch_folder
 
 MONTH = "month"
+MONTHS_PER_PASS = 6
 
 # Spark's folder name for rows whose partition value is null.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -26,39 +27,70 @@ def with_month(df: DataFrame, time_column: str) -> DataFrame:
     return add_columns(df, {MONTH: f"trunc(date({quoted(time_column)}), 'month')"})
 
 
-def write_months(df: DataFrame, folder: PathLike, months_per_pass: int | None = None) -> None:
-    """Write each ``month`` of the table that the folder lacks, as ``month=yyyy-MM-01``.
+def in_months(df: DataFrame, time_column: str, months: Sequence[str]) -> Sql:
+    """Whether a row lies in the months, as ranges of its time that a scan can skip files by."""
+    (field,) = fields_named(df.schema, time_column, DATE)
+    time = quoted(field.name)
 
-    A month is written aside and then renamed into place, so on a file system with atomic renames
-    it is there whole or not at all. All tasks write their own files: there is no shuffle, and a
-    month with most of the rows is no slower than the others.
+    def start_of(month: str, later: int) -> Sql:
+        return f"CAST(add_months({literal(month)}, {later}) AS {field.dataType.simpleString()})"
 
-    One pass over the input writes all months. With ``months_per_pass`` there are several passes,
-    and a stop loses only the work of the current one. A stored month is final: offering it again
-    with more or fewer rows is an error rather than a silent loss.
+    ranges = [f"isnull({time})"] if _NO_MONTH in months else []
+    dated = sorted(set(months) - {_NO_MONTH}, key=_number_of)
+    for _, run in groupby(enumerate(dated), lambda entry: _number_of(entry[1]) - entry[0]):
+        adjacent = [month for _, month in run]
+        start, end = start_of(adjacent[0], 0), start_of(adjacent[-1], 1)
+        ranges.append(f"(isnotnull({time}) AND {time} >= {start} AND {time} < {end})")
+    return f"({' OR '.join(ranges) or 'false'})"
+
+
+def write_months(
+    df: DataFrame,
+    time_column: str,
+    folder: PathLike,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    months_per_pass: int = MONTHS_PER_PASS,
+) -> None:
+    """Write each month of ``time_column`` that the folder lacks, as ``month=yyyy-MM-01``.
+
+    Each pass selects a few months by their range of times, gives them to ``finish`` and commits
+    them, so a stop loses only the pass under way. A month is written aside and then renamed into
+    place: on a file system with atomic renames it is there whole or not at all. All tasks write
+    their own files, so there is no shuffle and a month with most of the rows is no slower.
+
+    A stored month is final and is not read again. :func:`audit_months` checks that it is complete.
     """
-    fields_named(df.schema, MONTH, DATE)
     target = Location(df.sparkSession, folder)
-    label = F.coalesce(F.col(MONTH).cast("string"), F.lit(_NO_MONTH))
-    done = stored_months(df.sparkSession, target)
-    pending = df
-    if done:
-        _require_unchanged(
-            df.where(label.isin(done)), read_months(df.sparkSession, target, df.schema)
-        )
-        pending = df.where(~label.isin(done))
-
-    passes = [pending]
-    if months_per_pass is not None:
-        months = sorted(month for (month,) in pending.select(label).distinct().collect())
-        passes = [pending.where(label.isin(*group)) for group in batched(months, months_per_pass)]
-    for rows in passes:
+    is_stored = in_months(df, time_column, stored_months(df.sparkSession, target))
+    pending = with_month(df.where(f"NOT {is_stored}"), time_column)
+    found = pending.select(MONTH).distinct().selectExpr(f"string({MONTH})").collect()
+    for months in batched(sorted(month or _NO_MONTH for (month,) in found), months_per_pass):
+        rows = with_month(df.where(in_months(df, time_column, months)), time_column)
         with scratch_folder(target) as scratch:
-            rows.write.partitionBy(MONTH).parquet(scratch.path)
+            finish(rows).write.partitionBy(MONTH).parquet(scratch.path)
             for name in scratch.names(f"{MONTH}=*"):
                 (scratch / name).move_to(target / name)
 
 
+def audit_months(
+    df: DataFrame,
+    time_column: str,
+    folder: PathLike,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Raise ``ValueError`` if writing a stored month now would give another number of rows."""
+    spark = df.sparkSession
+    if not (done := stored_months(spark, folder)):
+        return
+    offered = finish(with_month(df.where(in_months(df, time_column, done)), time_column))
+    offered_rows, stored_rows = (
+        dict(rows.groupBy(MONTH).count().collect())
+        for rows in (offered, read_months(spark, folder, offered.schema))
+    )
+    if changed := [str(month) for month, n in offered_rows.items() if n != stored_rows[month]]:
+        raise ValueError(f"these months were stored with another number of rows: {sorted(changed)}")
+
+
 def read_months(
     spark: SparkSession,
     folder: PathLike,
@@ -66,19 +98,16 @@ def read_months(
     months: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read all months or only the folders of some, with each row's ``month``."""
-    root = Location(spark, folder).path
-    reader = spark.read.option("basePath", root)
+    root = Location(spark, folder)
+    reader = spark.read.option("basePath", root.path)
     if schema is not None:
+        if not root.exists():
+            return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
-    paths = [root] if months is None else [f"{root}/{MONTH}={month}" for month in months]
-    return reader.parquet(*paths)
+    paths = [root] if months is None else [root / f"{MONTH}={month}" for month in months]
+    return reader.parquet(*(location.path for location in paths))
 
 
-def _require_unchanged(offered: DataFrame, stored: DataFrame) -> None:
-    offered_rows, stored_rows = (
-        dict(df.groupBy(MONTH).count().collect()) for df in (offered, stored)
-    )
-    if changed := sorted(
-        str(month) for month, n in offered_rows.items() if n != stored_rows[month]
-    ):
-        raise ValueError(f"these months were stored with another number of rows: {changed}")
+def _number_of(month: str) -> int:
+    year, number, _ = month.rsplit("-", 2)
+    return 12 * int(year) + int(number)

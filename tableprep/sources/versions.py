@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from tableprep.functions.columns import keep_columns
+from tableprep.sources.buckets import Buckets
 from tableprep.sources.locations import Location, OwnFolder, PathLike
 
 MAIN_TABLE = "table"
@@ -41,6 +42,7 @@ class Version:
     notes: dict[str, Any]
     schemas: dict[str, dict] = field(default_factory=dict)
     builds_on: list[str] = field(default_factory=list)
+    bucketing: dict[str, tuple[str, int]] = field(default_factory=dict)
 
     def write(
         self, df: DataFrame, name: str = MAIN_TABLE, partition_by: Sequence[str] = ()
@@ -52,6 +54,11 @@ class Version:
         self.schemas[name] = df.schema.jsonValue()
         return self.read(name)
 
+    def write_buckets(self, dealt: DataFrame, buckets: Buckets, name: str = MAIN_TABLE) -> None:
+        """Add a table whose rows have been dealt into buckets."""
+        buckets.write(dealt, self.location / name)
+        self.schemas[name], self.bucketing[name] = dealt.schema.jsonValue(), buckets
+
     def read(self, name: str = MAIN_TABLE) -> DataFrame:
         """One of the version's tables."""
         schema = self.schema(name)
@@ -108,6 +115,7 @@ class VersionedFolder:
             "notes": version.notes,
             "schemas": version.schemas,
             "builds_on": version.builds_on,
+            "bucketing": version.bucketing,
         }
         (folder / _MANIFEST).write_json(manifest)
         self._published[folder.name] = folder

@@ -1,8 +1,8 @@
 """The missing-value profile of a table whose rows are being replaced by a stream of updates.
 
 An update can close gaps as well as open them, so counts must also go down. For each key the job
-stores only its version and one flag per column. A batch looks up the keys it touches, and moves the
-counts by the difference between their old and new flags.
+stores only its version and one flag per column. A batch looks up the keys it touches, reading only
+their buckets, and moves the counts by the difference between their old and new flags.
 """
 
 from collections.abc import Sequence
@@ -24,6 +24,9 @@ from tableprep.streaming.sinks import for_each_batch
 _CATALOGUE = "catalogue"
 _PROFILE = "profile"
 
+# The smaller the buckets, the less a batch reads for each of its keys.
+_ROWS_PER_BUCKET = 100_000
+
 
 def start_catalogue_profile(
     original: DataFrame,
@@ -42,7 +45,8 @@ def start_catalogue_profile(
     require_threshold(threshold)
     spark = original.sparkSession
     names = [name for name in original.columns if name != key]
-    table = KeyedTable(spark, Location(spark, output) / _CATALOGUE, key, version_order)
+    folder = Location(spark, output) / _CATALOGUE
+    table = KeyedTable(spark, folder, key, version_order, rows_per_bucket=_ROWS_PER_BUCKET)
 
     def publish_profile(version: Version, counts: DataFrame) -> None:
         totals = {

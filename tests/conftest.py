@@ -66,6 +66,8 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     """Gives the folder of a scale, such as ``sf0.01``, or of a variant of the smallest tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     root = Path(os.environ["TEST_DATA_DIR"])
     variants = tmp_path_factory.mktemp("variants")
 

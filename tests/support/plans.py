@@ -13,3 +13,13 @@ def executed_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain()
     return re.split(r"\n\+- == Initial Plan ==", text.getvalue())[0]
+
+
+def operators_above(plan: str, text: str) -> str:
+    """The operators that the rows of the first one with the given text pass through."""
+    lines = plan[: plan.index(text)].splitlines()
+    above, depth = [], len(lines[-1]) - len(lines[-1].lstrip(" :+-"))
+    for line in reversed(lines):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            above, depth = [*above, line], indent
+    return "\n".join(above)

@@ -34,6 +34,7 @@ _ODD_VALUES = {
     pa.decimal128(6, 2): [Decimal("0.00"), Decimal("-9999.99"), Decimal("9999.99")],
     pa.date32(): [date(1, 1, 1), date(1582, 10, 10), date(2018, 11, 4), date(9999, 12, 31)],
     pa.timestamp("us"): [datetime(2018, 11, 4, 0, 30), datetime(1899, 12, 31, 23, 59, 59, 999999)],
+    pa.list_(pa.string()): [[], [None], ["é1", None, "é1"]],
     pa.string(): [
         *["", " ", "nan", "NULL", "it's", "back\\slash", "${spark.app.name}", "%s", "end\n"],
         *["\U0001f600", "￮", "é", "a\x00b", "long " * 100, "٣", "9" * 19, "1,2 3"],
@@ -45,6 +46,7 @@ _ODD_VALUES = {
             "2023-01-01\n",
         ],
         *["2023-01-01 24:00", "2023-01-01 10:00:60", "2023-01-01 10:00Z", "\t2023-01-01"],
+        *["2021-3-4T05:06-03:30", "29/02/2024 23:59:59.5+14:00", "20230229", "1/2/2023", "2023"],
     ],
 }
 
@@ -97,7 +99,7 @@ def _odd_export(archive: list[dict]) -> list[dict]:
     """A file with each odd field in a column of each type, a repeated header and ragged lines."""
     header = next(row["line_text"] for row in archive if row["line_no"] == 1)
     sound = "1,Title,2,3,4,5,6,7,8,9,1,2,3,2020-01-31,4,5.5,2020,Other".split(",")
-    lines = [header, header, "", "   ", "\ufeff7,a", "7", "," * 30]
+    lines = [header, header, "", "   ", "\t", " \x01\t", "\ufeff7,a", "7", "," * 30]
     for field in _ODD_FIELDS:
         lines.extend(",".join([*sound[:i], field, *sound[i + 1 :]]) for i in (0, 1, 3, 13, 15, 17))
     return [

@@ -39,7 +39,7 @@ def test_prepare_follows_the_choices_and_shows_its_work(spark, run, tmp_path):
         ("Down", "weekday", 1.0),
         ("Up ", "weekend", 1.0),
     ]
-    assert "Advice of the fill step" in shown and shown.count("Preview:") == 5
+    assert "Advice of the fill step" in shown and shown.count("Preview:") == 6
 
 
 def test_apply_reads_a_later_delivery_with_the_fitted_types(spark, run, tmp_path):
@@ -58,6 +58,17 @@ def test_apply_rejects_values_that_the_fitted_types_cannot_hold(run, capsys, tmp
     assert "1 in 'budget'" in capsys.readouterr().err
 
 
+def test_counts_in_text_other_date_formats_and_reordered_files_are_read(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('likes,day\n"1,200",31/01/2020\n')
+    (tmp_path / "in" / "b.csv").write_text("day,likes\n01/02/2021,7\n")
+    run("prepare @in @out --headers name --date-formats dd/MM/yyyy --skip scale")
+    assert rows_of(read_result(spark, tmp_path / "out"), "likes", "day", "day_year_extracted") == [
+        (7, "01/02/2021", 2021),
+        (1200, "31/01/2020", 2020),
+    ]
+
+
 def test_advise_changes_nothing(run, tmp_path):
     assert "it has a date or timestamp type" in run("advise @films.csv")
     assert [path.name for path in tmp_path.iterdir()] == ["films.csv"]
@@ -76,6 +87,8 @@ def test_jobs_can_be_listed_and_run(run, data_dir):
         ("--threshold 80", "from 0 to 1"),
         ("--keep z-a", "not a valid set"),
         ("--range 2 6", "--scale"),
+        ("--date-formats yy", "date format"),
+        ("--ask-model", "language model"),
     ],
 )
 def test_a_mistake_gives_a_message_and_no_output(run, capsys, tmp_path, choice, message):

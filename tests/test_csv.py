@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import types as T
 
 from tableprep.operators.csv_records import loaded_rows, quarantined_lines, validate_lines
-from tableprep.sources.csv import infer_and_read_csv, load_validated, read_csv, read_lines
+from tableprep.plans.steps import Dates, Text
+from tableprep.plans.stored import prepare_csv
+from tableprep.sources.csv import CsvTable, load_validated, read_csv, read_lines
 from tableprep.sources.csv_archive import unpack_files
+from tableprep.sources.csv_files import CsvFiles
 from tableprep.sources.versions import Version, read_result
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import stopped_at
@@ -92,6 +95,9 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, quoting):
 def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
     bad = {
         "1,a": ("bad_shape", None),
+        "\t": ("bad_shape", None),
+        " \x01": ("bad_shape", None),
+        "n,t,d": ("bad_type", "n"),
         "1,a,,": ("bad_shape", None),
         '1,"open,': ("bad_shape", None),
         '1,in"side,': ("bad_shape", None),
@@ -117,7 +123,8 @@ def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
 
 def test_declared_fields_win_and_the_rest_is_inferred(spark, tmp_path):
     write(tmp_path, "a.csv", "ID,Price", "1,2.5")
-    table, report = infer_and_read_csv(spark, tmp_path, T.StructType.fromDDL("id string"))
+    declared = T.StructType.fromDDL("id string")
+    table, report = CsvTable(CsvFiles(spark, tmp_path), declared).infer_and_read()
     assert table.schema.simpleString() == "struct<id:string,Price:double>"
     assert (report.rows[0]["inferred_type"], report.rows[0]["loaded_as"]) == ("int", "id string")
 
@@ -134,3 +141,62 @@ def test_a_large_archived_file_is_unpacked_in_parts_with_a_header_each(spark, fr
     table = read_csv(spark, tmp_path / "files", SCHEMA, with_file_name=True)
     expected = [("", 6), *(("007", number) for number in range(2, 100)), ("no header.csv", 5)]
     assert rows_of(table, "file_name", "n") == expected
+
+
+def test_only_the_first_line_is_a_header_however_the_files_are_split(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 200)
+    setting("spark.sql.files.openCostInBytes", 1)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    for name, n in {"a": 100, "b": 1, "c": 2, "d": 4}.items():
+        write(tmp_path, name, *["n,t,d", "\t"] * n)
+    counts = read_lines(spark, tmp_path).groupBy("file_name").count()
+    assert rows_of(counts) == [("a", 199), ("b", 1), ("c", 3), ("d", 7)]
+
+
+def test_with_all_types_declared_one_pass_loads_and_infers(spark, tmp_path):
+    write(tmp_path, "a.csv", "n,t,d", "1.5,7,", "\t")
+    with CsvTable(CsvFiles(spark, tmp_path, keep_control_lines=True), SCHEMA).staged() as loaded:
+        table, report = loaded
+        assert rows_of(table) == [(None, "7", None), (None, None, None)]
+    assert [row["inferred_type"] for row in report.rows] == ["string", "int", "string"]
+
+
+def test_subfolders_become_columns_unless_a_field_has_their_name(spark, tmp_path):
+    for year, region in ((2023, "north"), (2024, "south")):
+        folder = tmp_path / "run=1" / f"year={year}" / f"region={region}"
+        folder.mkdir(parents=True)
+        write(folder, "a.csv", "n,Region", f"{year % 10},{region[0]}")
+    table = read_csv(spark, tmp_path / "run=1")
+    assert table.dtypes == [("n", "int"), ("Region", "string"), ("year", "int")]
+    assert rows_of(table) == [(3, "n", 2023), (4, "s", 2024)]
+
+
+def test_zoned_times_are_inferred_and_survive_a_preparation(spark, tmp_path, setting):
+    setting("spark.sql.session.timeZone", "UTC")
+    write(tmp_path, "a.csv", "at", "2024-01-05T10:00:00Z", "2024-01-01T01:30:00+02:00")
+    steps = [Dates("year"), Dates("hour"), Text()]
+    table = prepare_csv(spark, tmp_path / "a.csv", tmp_path / "out", steps).table
+    assert table.dtypes[0] == ("at", "timestamp")
+    assert rows_of(table.selectExpr("string(at)", *table.columns[1:])) == [
+        ("2023-12-31 23:30:00", 2023, 23),
+        ("2024-01-05 10:00:00", 2024, 10),
+    ]
+
+
+def test_differing_headers_can_be_matched_by_name_or_rejected(spark, tmp_path):
+    write(tmp_path, "a.csv", "budget,gross", "1,2")
+    write(tmp_path, "b.csv", "budget,gross", "3,4")
+    write(tmp_path, "c.csv", '"BUDGET",Gross', "5,6")
+    assert read_csv(spark, tmp_path, headers="alike").count() == 3
+
+    write(tmp_path, "d.csv", "note,gross,budget", "x,8,7")
+    write(tmp_path, "e.csv", "gross", "9,surplus")
+    assert rows_of(read_csv(spark, tmp_path, headers="name"), "budget", "gross", "note") == [
+        (1, 2, None),
+        (3, 4, None),
+        (5, 6, None),
+        (7, 8, "x"),
+        (None, 9, None),
+    ]
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv(spark, tmp_path, headers="alike")

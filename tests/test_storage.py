@@ -9,6 +9,7 @@ from tableprep.sources.locations import Location, materialize, shared_folder
 from tableprep.sources.versions import VersionedFolder, read_result
 from tests.support.compare import rows_of, values_of
 from tests.support.faults import stopped_at
+from tests.support.plans import executed_plan, operators_above
 
 
 def test_a_new_version_replaces_the_last_only_once_it_is_complete(spark, frame, tmp_path):
@@ -80,7 +81,6 @@ def test_a_keyed_table_ignores_the_order_and_repetition_of_deliveries(spark, fra
     for delivery in (newer, older, newer):
         table.merge(delivery)
         assert rows_of(table.read()) == expected
-    assert rows_of(table.read(broadcast_bytes=0)) == expected
     assert rows_of(table.look_up(older)) == expected[:1]
 
     table.compact()
@@ -89,3 +89,38 @@ def test_a_keyed_table_ignores_the_order_and_repetition_of_deliveries(spark, fra
     assert rows_of(table.read()) == expected
     with pytest.raises(ValueError, match="types differ"):
         table.merge(frame("k bigint, version int, t string"))
+    with pytest.raises(Exception, match="must not be null"):
+        table.merge(frame(schema, (None, 1, "no key")))
+
+
+@pytest.fixture
+def large_table(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 50)
+    table = KeyedTable(spark, tmp_path, "k", ["version"], rows_per_bucket=100)
+    table.start(spark.range(1_200).selectExpr("id AS k", "0 AS version"))
+    table.merge(spark.range(900, 1_500).selectExpr("id AS k", "1 AS version"))
+    return table
+
+
+def test_reading_and_compacting_do_not_shuffle_the_stored_table(spark, large_table, tmp_path):
+    above = operators_above(executed_plan(large_table.read()), "Bucketed: true")
+    assert "Join" in above and "Exchange" not in above and "Sort" not in above
+    large_table.compact()
+    assert len(read_result(spark, tmp_path).inputFiles()) == 12
+    assert rows_of(large_table.read()) == [(k, int(k >= 900)) for k in range(1_500)]
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, large_table, tmp_path):
+    large_table.merge(spark.range(3_200).selectExpr("id AS k", "2 AS version"))
+    large_table.compact()
+    assert len(read_result(spark, tmp_path).inputFiles()) == 50
+    assert rows_of(large_table.look_up(spark.range(7, 9).toDF("k"))) == [(7, 2), (8, 2)]
+
+
+def test_looking_up_a_key_opens_only_its_bucket(frame, large_table, tmp_path):
+    keys = frame("k int", 1_000)
+    (bucket,) = keys.selectExpr("pmod(hash(bigint(k)), 12)").first()
+    for file in set(tmp_path.rglob("*.parquet")) - set(tmp_path.rglob(f"*_{bucket:05d}.*")):
+        file.write_text("made unreadable for the test")
+    assert rows_of(large_table.look_up(keys)) == [(1_000, 1)]

@@ -1,22 +1,30 @@
 """Jobs that store their results can be stopped and run again."""
 
 import math
+import re
 from datetime import date
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tableprep.jobs import expected_sql, preparing, profiling
+from tableprep.jobs import expected_sql, loading, preparing, profiling, streams
 from tableprep.jobs.schemas import FILM_VERSION_ORDER
 from tableprep.plans.incremental import update_numeric_profile
 from tableprep.plans.steps import Fill, Scale, Text
 from tableprep.plans.stored import prepare_and_save, prepare_by_month, prepare_csv
 from tableprep.plans.upsert import upsert_prepared
+from tableprep.sources.csv import CsvTable
 from tableprep.sources.keyed import KeyedTable
 from tableprep.sources.locations import Location
-from tableprep.sources.monthly import stored_months, with_month, write_months
+from tableprep.sources.monthly import in_months, stored_months, write_months
+from tableprep.sources.tables import read_table
 from tableprep.sources.versions import Version, VersionedFolder, read_result
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, values_of
 from tests.support.faults import stopped_at
+from tests.support.plans import executed_plan
 
 
 def test_the_csv_job_leaves_one_complete_copy_after_a_stop(spark, data_dir, tmp_path):
@@ -40,12 +48,16 @@ def test_the_csv_job_leaves_one_complete_copy_after_a_stop(spark, data_dir, tmp_
 
 def test_the_csv_job_rejects_unknown_columns_before_writing(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x\n1\n")
-    with pytest.raises(ValueError, match="unknown column 'y'"):
+    with (
+        mock.patch.object(CsvTable, "staged") as scan,
+        pytest.raises(ValueError, match="unknown column 'y'"),
+    ):
         prepare_csv(spark, tmp_path / "a.csv", tmp_path / "out", [Fill(), Scale(["y"])])
+    scan.assert_not_called()
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("months_per_pass", [None, 2])
+@pytest.mark.parametrize("months_per_pass", [12, 2])
 def test_the_monthly_job_resumes_with_the_same_state(spark, frame, tmp_path, months_per_pass):
     days = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 3, 1), None]
     table = frame("day date, x int", *zip(days, [5, 7, None, None], strict=True))
@@ -138,7 +150,7 @@ def test_the_running_profile_never_reads_or_counts_a_month_twice(spark, frame, t
 
     def deliver(month):
         rows = ((date(2024, month, 9), x) for x in values[month])
-        write_months(with_month(frame("day date, x double", *rows), "day"), batches)
+        write_months(frame("day date, x double", *rows), "day", batches)
 
     deliver(3)
     update_numeric_profile(spark, batches, store, ["x"])
@@ -161,3 +173,60 @@ def test_a_second_report_replaces_the_first(spark, data_dir, tmp_path):
     profiling.profile_all_tables(spark, data_dir("sf0.001"), output=tmp_path)
     profiling.profile_all_tables(spark, data_dir("empty"), output=tmp_path)
     assert set(values_of(read_result(spark, tmp_path), "n_rows")) == {0}
+
+
+def archive_files(folder, **film_ids):
+    lines = [
+        {"file_name": name, "line_no": number, "line_text": f"{value}{',' * 17}"}
+        for name, ids in film_ids.items()
+        for number, value in enumerate(["film_id", *ids], start=1)
+    ]
+    pq.write_table(pa.Table.from_pylist(lines), folder / "film_csv_lines.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job", [loading.read_csv, loading.read_csv_validated, preparing.prepare_film_csv]
+)
+def test_a_rerun_reads_the_archive_as_it_is_now(spark, tmp_path, job):
+    before = archive_files(tmp_path, grows=[1], changes=[2], vanishes=[3])
+    assert job(spark, before, output=tmp_path / "out").count() == 3
+    after = archive_files(tmp_path, grows=[1, 4, 5], changes=[6])
+    rerun = rows_of(job(spark, after, output=tmp_path / "out"))
+    assert len(rerun) == 4 and rerun == rows_of(job(spark, after))
+
+
+def test_the_csv_stream_rejects_a_file_that_changed_after_it_was_ingested(spark, tmp_path):
+    streams.stream_csv_ingest(spark, archive_files(tmp_path, a=[1]), output=tmp_path / "out")
+    with pytest.raises(ValueError, match="'a' has changed"):
+        streams.stream_csv_ingest(spark, archive_files(tmp_path, a=[2]), output=tmp_path / "out")
+
+
+def test_the_profile_job_takes_up_new_months_without_the_counted_ones(spark, data_dir, tmp_path):
+    folder, output = data_dir("sf0.001"), tmp_path / "out"
+    first_year = read_table(spark, folder, "screenings").where("year(reported_at) = 2023")
+    first_year.write.parquet(str(tmp_path / "screenings.parquet"))
+    profiling.incremental_numeric_profile(spark, str(tmp_path), output=output)
+    for file in (output / "batches").rglob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    profile = profiling.incremental_numeric_profile(spark, folder, output=output)
+    assert_matches_sql(profile, expected_sql("incremental_numeric_profile"), folder)
+
+
+@pytest.mark.parametrize("negation", ["", "NOT"])
+def test_months_are_selected_by_ranges_that_reach_the_files(spark, data_dir, setting, negation):
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    reports = read_table(spark, data_dir("sf0.001"), "screenings")
+    condition = in_months(reports, "reported_at", ["2024-01-01", "2023-12-01", "2024-05-01"])
+    pushed = executed_plan(reports.where(f"{negation} {condition}")).partition("PushedFilters")[2]
+    bounds = re.findall(r"\(reported_at,(\d+-\d+)", pushed)
+    assert bounds == ["2023-12", "2024-02", "2024-05", "2024-06"]
+
+
+def test_by_default_a_stop_during_the_write_keeps_the_finished_months(spark, data_dir, tmp_path):
+    folder = data_dir("sf0.001")
+    with stopped_at(DataFrameWriter, "parquet", call=3, after=True):
+        preparing.prepare_screenings(spark, folder, output=tmp_path)
+    assert len(stored_months(spark, tmp_path / "table")) == 12
+    resumed = preparing.prepare_screenings(spark, folder, output=tmp_path)
+    assert_matches_sql(resumed, expected_sql("prepare_screenings"), folder)
