@@ -16,12 +16,16 @@ from tableprep.llm.batches import computed, python_values, with_computed
 from tableprep.llm.characters import Characters, Words
 from tableprep.llm.crf import OUTSIDE, LinearChain
 from tableprep.llm.expressions import column, text_of
-from tableprep.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from tableprep.llm.pii_patterns import PATTERN_KINDS, Span, is_card, pattern_spans
 from tableprep.llm.rows import bounded_sample
 from tableprep.llm.word_shapes import ShapeFeatures
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
+# The pattern misses a card that stands next to other digits. The tagger may find it as this kind,
+# which counts only if the check digit is right.
+CARD_NUMBER = "card_number"
+
 _CLOSING_PUNCTUATION = ".,;:"
 
 # Later tokens of a long span share this place's tag.
@@ -110,10 +114,12 @@ def redact_pii(docs: DataFrame, tagger: PiiTagger, *, text: str = "text") -> Dat
 def _find(tagger: PiiTagger, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
     characters = Characters(texts)
     order = list(dict.fromkeys([*PATTERN_KINDS, *(kind for kind, _ in tagger.roles)]))
-    matched, merged = list(map(pattern_spans, characters.texts)), []
-    for fixed, tagged in zip(matched, tagger.spans(characters), strict=True):
+    matched, merged = [], []
+    for text, tagged in zip(characters.texts, tagger.spans(characters), strict=True):
+        matched.append(fixed := pattern_spans(text))
         taken = {at for span in fixed for at in range(span.start, span.end)} if tagged else set()
-        added = [span for span in tagged if taken.isdisjoint(range(span.start, span.end))]
+        free = (span for span in tagged if taken.isdisjoint(range(span.start, span.end)))
+        added = [s for s in free if s.kind != CARD_NUMBER or is_card(text[s.start : s.end])]
         merged.append(sorted(fixed + added, key=lambda span: (order.index(span.kind), span.start)))
     return matched, merged
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableprep.llm.expressions import column, text_of
-from tableprep.llm.pii import SPANS
+from tableprep.llm.pii import CARD_NUMBER, SPANS
 from tableprep.llm.pii_patterns import Span
 from tableprep.llm.rows import bounded_sample
 
@@ -29,6 +29,12 @@ _PERSONAL_FORMS = {
         "{born|born on|DOB|DOB:|date of birth:|birthday:} <{9:4}-{9:2}-{9:2}>",
         "{born|born on|DOB|DOB:|date of birth:|birthday:} <{9:2}/{9:2}/{9:4}>",
     ),
+    CARD_NUMBER: (
+        "{card |}<{9:16}>",
+        "{9:3}-{9:4} <{9:16}>",
+        "{9:3}.{9:2}.{9:1}.{9:3} <{9:16}>",
+        "{card |}<{9:4}-{9:4}-{9:4}-{9:4}>",
+    ),
     "iban": (
         "{IBAN |IBAN: |}<{A:2}{9:18-24}>",
         "{IBAN |IBAN: |}<{A:2}{9:2} {9:4} {9:4} {9:4} {9:4} {9:2}>",
@@ -64,14 +70,14 @@ _OTHER_FORMS = (
     "{v|Version |}{9:1-2}.{9:1-2}{|.0|.12}",
     "{9:1-4} {a:3-8}",
     "{9:1-4} {Name}",
-    "{9:5-20}",
+    "{9:5-14}",
+    "{9:20-24}",
     "{$|€|}{9:1-3}{,|.}{9:2-3}{|%}",
     "{on |since |}{9:4}-{9:2}-{9:2}",
     "{on |since |}{9:2}/{9:2}/{9:4}",
     "{9:2}:{9:2}",
     "{9:1-4}-{9:1-4}",
     "{9:4} {9:4} {9:4} {9:4}",
-    "{9:4}-{9:4}-{9:4}-{9:4}",
     "ISBN 978-{9:1}-{9:3}-{9:5}-{9:1}",
     "{9:1-3}.{9:1-3}.{9:1-3}.{9:1-3}",
     "{a:3-9}{.|_|}{9:0-2}@{a:4-9}{9:0-1}.{example.|}{com|org|net}",

@@ -34,13 +34,22 @@ def pattern_spans(text: str) -> list[Span]:
     if any(digit in text for digit in "0123456789"):
         for kind, pattern, is_valid in (
             ("ip", _IP, _is_ip),
-            ("card", _CARD, _is_card),
+            ("card", _CARD, is_card),
             ("phone", _PHONE, _is_phone),
         ):
             spans += (Span(kind, *m.span()) for m in pattern.finditer(text) if is_valid(m[0]))
     return spans
 
 
+def is_card(match: str) -> bool:
+    """Whether the text holds 16 to 19 digits that pass the Luhn check."""
+    digits = re.sub("[^0-9]", "", match)
+    if not 16 <= len(digits) <= 19:
+        return False
+    luhn = (sum(divmod(int(digit) << n % 2, 10)) for n, digit in enumerate(reversed(digits)))
+    return sum(luhn) % 10 == 0
+
+
 def _emails(text: str) -> Iterator[Span]:
     taken = 0
     for domain in _DOMAIN.finditer(text):
@@ -54,13 +63,5 @@ def _is_ip(match: str) -> bool:
     return all(len(part) < 3 or (len(part) == 3 and part <= "255") for part in parts)
 
 
-def _is_card(match: str) -> bool:
-    digits = match.replace(" ", "").replace("-", "")
-    if not 16 <= len(digits) <= 19:
-        return False
-    luhn = (sum(divmod(int(digit) << n % 2, 10)) for n, digit in enumerate(reversed(digits)))
-    return sum(luhn) % 10 == 0
-
-
 def _is_phone(match: str) -> bool:
     return 8 <= sum(map(str.isdigit, match)) <= 15

@@ -82,11 +82,13 @@ def test_redaction_covers_patterns_and_tagged_spans(corpus, tagger):
         "log in to 10.0.0.7 with password=9f3ab07c41de55a0 today": "log in to [IP] with [SECRET] today",
         "call +1 (212) 555-0147 or 212-555-0148": "call [PHONE] or [LOCAL_PHONE]",
         "4111111111111111@example.org paid": "[EMAIL] paid",
+        "see 10.0.0.7 4111111111111111 here": "see [IP] [CARD_NUMBER] here",
+        "order 4111111111111112 of version 1.2.3.400": "order 4111111111111112 of version 1.2.3.400",
     }
     assert values_of(redact_pii(corpus(*texts), tagger), "text") == list(texts.values())
 
 
-def test_the_job_keeps_the_pattern_spans_and_adds_only_credentials(spark, data_dir):
+def test_the_job_keeps_the_pattern_spans_and_adds_nothing_to_clean_texts(spark, data_dir):
     folder = data_dir("sf0.01")
     texts = dict(run_sql("SELECT doc_id, text FROM documents", folder).fetchall())
     rows = jobs.personal_data(spark, folder).collect()
@@ -97,7 +99,9 @@ def test_the_job_keeps_the_pattern_spans_and_adds_only_credentials(spark, data_d
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert list(row[1:5]) == [listed.count(kind) for kind in PLAIN_PATTERNS]
         has_credential = re.search(r'password=|token\S* =\S* "|AKIA', texts[row.doc_id], re.I)
-        assert row.spans.startswith(listed) and (row.spans != listed) == bool(has_credential)
+        has_more_cards = len(re.findall(r"\b\d{16}\b", texts[row.doc_id])) > row.n_card
+        assert row.spans.startswith(listed)
+        assert (row.spans != listed) == bool(has_credential or has_more_cards)
 
 
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents, tagger):
