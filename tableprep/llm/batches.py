@@ -88,7 +88,7 @@ def python_values(values: pa.Array) -> list:
 
 
 def bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of an array of texts, and where each text starts followed by where the last ends."""
+    """All bytes of an array of texts, and where each text starts and the last one ends."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]

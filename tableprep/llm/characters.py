@@ -88,7 +88,7 @@ def rows_of(bounds: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of many spans, all from one running sum. Equal spans hash alike anywhere."""
+    """Polynomial hashes of many spans from one running sum. Equal spans hash alike anywhere."""
     powers, inverse_powers = _powers(max(len(symbols), _POWERS_KEPT))
     running = np.zeros(len(symbols) + 1, np.uint64)
     np.multiply(symbols, powers[: len(symbols)], out=running[1:])

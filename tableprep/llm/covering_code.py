@@ -25,7 +25,7 @@ _HASHED_ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class HammingCode:
-    """The perfect code with ``check_bits`` parity checks, on words of ``2**check_bits - 1`` bits."""
+    """The perfect code with ``check_bits`` parity checks and ``2**check_bits - 1`` bits."""
 
     check_bits: int
 
@@ -66,7 +66,7 @@ class HammingCode:
 
 
 def near_pairs(stored: DataFrame, max_distance: int, code: HammingCode | None = None) -> DataFrame:
-    """Every pair in a stored column of distinct fingerprints that differs in few enough bits, once."""
+    """Every pair within the distance, once, from a stored column of distinct fingerprints."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE} bits")
     n_fingerprints = stored.count()

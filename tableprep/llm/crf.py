@@ -30,7 +30,7 @@ class LinearChain:
     def fit(
         cls, features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, shape: tuple[int, int]
     ) -> "LinearChain":
-        """Maximise the likelihood of the tags by AdaGrad. ``shape`` counts the features and tags."""
+        """Maximise the likelihood of the tags by AdaGrad. ``shape`` counts features and tags."""
         model = cls(np.zeros(shape, np.float32), np.zeros((shape[1], shape[1]), np.float32))
         parameters = (model.weights, model.transitions)
         squares = [np.full_like(values, 0.1) for values in parameters]
@@ -57,7 +57,7 @@ class LinearChain:
     def gradients(
         self, features: np.ndarray, tags: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected counts in non-empty sequences, by scaled forward and backward sums."""
+        """Observed less expected counts in non-empty sequences, by forward and backward sums."""
         emissions, moves = self.emissions(features).astype(float), np.exp(self.transitions)
         local = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         observed, firsts, lasts = np.eye(len(moves))[tags], bounds[:-1], bounds[1:] - 1

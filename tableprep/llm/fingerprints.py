@@ -156,8 +156,10 @@ def _subtract(table: Column, other: Column) -> Column:
 
 
 def _lone_digests(cells: Column, sign: int) -> Column:
-    pure = F.filter(cells, lambda c: (c["n"] == sign) & (F.xxhash64(c["digests"]) == c["checksums"]))
-    return F.array_distinct(pure["digests"])
+    def is_pure(cell: Column) -> Column:
+        return (cell["n"] == sign) & (F.xxhash64(cell["digests"]) == cell["checksums"])
+
+    return F.array_distinct(F.filter(cells, is_pure)["digests"])
 
 
 def _peel(difference: Column, width: Column) -> Column:
@@ -165,7 +167,8 @@ def _peel(difference: Column, width: Column) -> Column:
 
     def peel_once(state: Column, _: Column) -> Column:
         def take_out(removed: Column, added: Column) -> Column:
-            undone = F.concat(state["cells"], _entries(removed, width, -1), _entries(added, width, 1))
+            opposites = _entries(removed, width, -1), _entries(added, width, 1)
+            undone = F.concat(state["cells"], *opposites)
             is_stuck = F.size(removed) + F.size(added) == 0
             return struct_of(
                 cells=F.when(is_stuck, state["cells"]).otherwise(_sum_by_cell(undone)),
@@ -178,8 +181,8 @@ def _peel(difference: Column, width: Column) -> Column:
         lone = (_lone_digests(state["cells"], sign) for sign in (1, -1))
         return F.when(state["finished"], state).otherwise(let(take_out, *lone))
 
-    none = F.array().cast("array<long>")
-    start = struct_of(cells=difference, removed=none, added=none, width=width, finished=F.lit(False))
+    none, no = F.array().cast("array<long>"), F.lit(False)
+    start = struct_of(cells=difference, removed=none, added=none, width=width, finished=no)
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_PASSES)), start, peel_once)
 
 

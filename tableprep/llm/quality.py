@@ -116,7 +116,7 @@ def non_negative_gradient(
 
 
 def estimate_prior(trusted_counts: np.ndarray, all_counts: np.ndarray) -> float:
-    """The share of good rows, from counts per rising score, at the cut with the best upper bound."""
+    """The share of good rows, from counts per rising score, at the cut with the best bound."""
     trusted_tail, tail = (np.cumsum(c[::-1]) / c.sum() for c in (trusted_counts, all_counts))
     noise = sum(np.sqrt(np.log(40) / (2 * counts.sum())) for counts in (trusted_counts, all_counts))
     reached = trusted_tail > 0

@@ -26,9 +26,9 @@ _COUNTING_BYTES = 2 << 20
 class TermSelection:
     """Which terms get a dimension: at most ``max_terms``, those with the strongest evidence.
 
-    A term's G statistic must exceed ``min_evidence``, by default that of p = 0.001. The label's rate
-    among the examples with the term must also lie ``min_lift`` of the way from its usual rate to 1,
-    since in a large sample even a faint association is significant.
+    A term's G statistic must exceed ``min_evidence``, by default that of p = 0.001. The label's
+    rate among the examples with the term must also lie ``min_lift`` of the way from its usual rate
+    to 1, since in a large sample even a faint association is significant.
     """
 
     min_evidence: float = 10.8
@@ -54,7 +54,8 @@ class Vocabulary:
             _COUNTING_BYTES,
         )
         n, positive, rate = F.sum("n"), F.sum("positive"), n_positive / max(n_examples, 1)
-        evidence = _deviance(positive, n, rate) + _deviance(n_positive - positive, n_examples - n, rate)
+        without_term = _deviance(n_positive - positive, n_examples - n, rate)
+        evidence = _deviance(positive, n, rate) + without_term
         is_lifted = positive >= n * (rate + selection.min_lift * (1 - rate))
         chosen = (
             partial_counts.groupBy("term")
@@ -74,7 +75,7 @@ class Vocabulary:
         return with_computed(docs, text_of(text), self._count, schema)
 
     def inverse_frequencies(self, counted: DataFrame) -> np.ndarray:
-        """The smoothed IDF of every dimension, over all rows of a stored result of :meth:`count`."""
+        """The smoothed IDF of every dimension, over all of a stored result of :meth:`count`."""
         found = counted.select(F.explode("terms.dimension")).groupBy("col").count().toArrow()
         frequencies = np.zeros(len(self))
         frequencies[found["col"].to_numpy()] = found["count"].to_numpy()

@@ -1,8 +1,8 @@
 """Scoring toxicity by the labelled examples that are most like a document.
 
 The nearest examples by exact TF-IDF cosine vote, each in inverse proportion to its distance, and
-are returned as evidence. A sigmoid turns the vote into a probability. It is fitted on the votes that
-the examples themselves get from all the others (Platt, 1999).
+are returned as evidence. A sigmoid turns the vote into a probability. It is fitted on the votes
+that the examples themselves get from all the others (Platt, 1999).
 """
 
 from dataclasses import dataclass
@@ -43,7 +43,7 @@ def score_toxicity(
     max_postings: int = 3_000_000,
     selection: TermSelection = DEFAULT_SELECTION,
 ) -> DataFrame:
-    """Each document's id, its ``score`` from 0 to 1, and the three nearest examples as ``evidence``.
+    """Each document's id, ``score`` from 0 to 1, and its three nearest examples as ``evidence``.
 
     ``labels`` marks some of the documents with 1 for toxic or 0. The examples are a sample of at
     most ``max_examples`` of them, thinned further if their index would exceed ``max_postings``
@@ -55,7 +55,7 @@ def score_toxicity(
     Repeated rows stay repeated, other columns are not read, and an empty table stays empty.
     """
     keyed = docs.select(row_key(docs, doc_id, text).alias("key"), column(text).alias("text"))
-    marks = labels.select(column(doc_id).alias("id"), (column(label).cast("int") > 0).alias("toxic"))
+    marks = labels.select(column(doc_id), column(label).cast("int") > 0).toDF("id", "toxic")
     with staged(_choose_examples(keyed, marks.dropna(), max_examples)) as chosen:
         n_examples, n_toxic = chosen.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         labelled = keyed.join(F.broadcast(chosen), "key")
@@ -102,12 +102,13 @@ class Jury:
             [self.ids.take(shown), np.concatenate(cosines).clip(max=1), self.labels[shown]],
             ["example", "cosine", "label"],
         )
-        return _probability(sigmoid, votes), cut_lists(evidence, bounds_of(list(map(len, examples))))
+        bounds = bounds_of(list(map(len, examples)))
+        return _probability(sigmoid, votes), cut_lists(evidence, bounds)
 
     def votes_of_others(self, terms: pa.Array, labels: pa.Array) -> tuple[list[float], pa.Array]:
         """The vote that each example gets when it is left out itself."""
-        votes = []
-        for label, nearest in zip(labels.to_numpy(), self._search(terms, self.size + 1), strict=True):
+        found, votes = self._search(terms, self.size + 1), []
+        for label, nearest in zip(labels.to_numpy(), found, strict=True):
             # The nearest example with this label is the one being judged, or one just like it.
             alike = np.flatnonzero(self.labels[nearest[0]] == label)[:1]
             votes.append(self._vote(*(np.delete(part, alike)[: self.size] for part in nearest)))
@@ -159,6 +160,7 @@ def _within(max_postings: int, examples: DataFrame) -> DataFrame:
 
 
 def _calibrate(jury: Jury, examples: DataFrame) -> np.ndarray:
-    votes = flat_map(examples.select("terms", "label"), jury.votes_of_others, "vote double, label int")
+    labelled = examples.select("terms", "label")
+    votes = flat_map(labelled, jury.votes_of_others, "vote double, label int")
     ordered = votes.toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
     return fit_sigmoid(*(values.to_numpy() for values in ordered.columns))

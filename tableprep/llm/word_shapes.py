@@ -25,7 +25,9 @@ _LENGTH_CLASSES = np.array([1, 2, 3, 4, 5, 7, 10, 14, 19, 27])
 _FEWEST_OCCURRENCES = 4
 _CUE_REACH = 2
 _CUE_SHARE = 0.4
-_BEYOND_TEXT, _RARE, _FIRST_KNOWN = range(3)
+
+# The number between these two is that of the values without a feature of their own.
+_BEYOND_TEXT, _FIRST_KNOWN = 0, 2
 
 
 @dataclass(frozen=True)

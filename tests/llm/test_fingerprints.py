@@ -51,7 +51,8 @@ def test_small_stored_fingerprints_reveal_a_few_edits_to_a_very_long_text(frame)
     stored = frame("old string, new string", *((old, new) for new in versions)).select(
         fingerprint(F.col("old")).alias("old"), fingerprint(F.col("new")).alias("new")
     )
-    stored = frame("old string, new string", *map(tuple, stored.collect()), ("16", "64"), (None, "16"))
+    mismatched = [("16", "64"), (None, "16")]
+    stored = frame("old string, new string", *map(tuple, stored.collect()), *mismatched)
     few, many, other_width, absent = values_of(
         stored.select(compare_fingerprints(F.col("old"), F.col("new")).alias("found")), "found"
     )

@@ -1,8 +1,8 @@
 """Language identification, measured on texts that it was not trained on."""
 
 import random
-import string
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -13,7 +13,7 @@ from tests.llm.samples import ODD_ROWS, prose
 from tests.support.compare import run_sql, values_of
 
 # Ten made-up languages, each with eight letters, so that any two share some.
-ALPHABETS = {f"l{n}": "".join(random.Random(n).sample(string.ascii_lowercase, 8)) for n in range(10)}
+ALPHABETS = {f"l{n}": "".join(random.Random(n).sample(ascii_lowercase, 8)) for n in range(10)}
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
@@ -32,9 +32,10 @@ def test_many_languages_of_unequal_size_and_a_mixture_of_two(frame, corpus):
         for name, letters in ALPHABETS.items()
         for n in range(600 if name == "l0" else 12)
     ]
-    model = LanguageIdentifier.fit(frame("text string, lang string", *rows), examples_per_language=20)
+    examples = frame("text string, lang string", *rows).coalesce(2)
+    model = LanguageIdentifier.fit(examples, examples_per_language=20)
     unseen = [prose("unseen", 40, letters) for letters in ALPHABETS.values()]
-    *pure, mixed = model.predict(corpus(*unseen, f"{unseen[1]} {unseen[2]}"), min_lead=0.7).collect()
+    *pure, mixed = model.predict(corpus(*unseen, " ".join(unseen[1:3])), min_lead=0.7).collect()
     assert [(row.lang_pred, row.ambiguous) for row in pure] == [(name, False) for name in ALPHABETS]
     assert mixed.ambiguous and mixed.lang_pred in ("l1", "l2")
     assert model.predict(corpus(unseen[3])).first().score == pure[3].score
@@ -46,7 +47,8 @@ def test_decoding_corrects_wrong_bits(n_languages):
     model = LanguageIdentifier([], code, np.empty(0), np.ones(code.shape))
     correctable = int(minimum_distance(code) - 1) // 2
     margins = 3 * code * np.where(np.arange(code.shape[1]) < correctable, -1, 1)
-    assert correctable > 0 and list(model.decode(margins).argmax(axis=1)) == list(range(n_languages))
+    assert correctable > 0
+    assert list(model.decode(margins).argmax(axis=1)) == list(range(n_languages))
 
 
 def test_a_bit_counts_less_against_a_language_for_which_it_is_unreliable():

@@ -1,4 +1,4 @@
-"""Finding and redacting personal data. All names, numbers and credentials are made up for the tests."""
+"""Finding and redacting personal data. All of it, credentials too, is made up for the tests."""
 
 import hashlib
 import random
@@ -21,14 +21,16 @@ def digits_of(match):
     return [int(character) for character in match if character.isdigit()]
 
 
-def passes_luhn(digits):
-    return (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+def is_card(match):
+    digits = digits_of(match)
+    luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 16 <= len(digits) <= 19 and luhn % 10 == 0
 
 
 PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(d := digits_of(m)) <= 19 and passes_luhn(d)),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits_of(m)) <= 15),
 }
 
@@ -79,11 +81,11 @@ def test_redaction_covers_patterns_and_tagged_spans(corpus, tagger):
         "she lives at 48 Larkspur Avenue and her SSN is 078-05-1120": (
             "she lives at [ADDRESS] and her SSN is [NATIONAL_ID]"
         ),
-        "log in to 10.0.0.7 with password=9f3ab07c41de55a0 today": "log in to [IP] with [SECRET] today",
+        "use 10.0.0.7 with password=9f3ab07c41de55a0 today": "use [IP] with [SECRET] today",
         "call +1 (212) 555-0147 or 212-555-0148": "call [PHONE] or [LOCAL_PHONE]",
         "4111111111111111@example.org paid": "[EMAIL] paid",
         "see 10.0.0.7 4111111111111111 here": "see [IP] [CARD_NUMBER] here",
-        "order 4111111111111112 of version 1.2.3.400": "order 4111111111111112 of version 1.2.3.400",
+        "order 4111111111111112 of 1.2.3.400": "order 4111111111111112 of 1.2.3.400",
     }
     assert values_of(redact_pii(corpus(*texts), tagger), "text") == list(texts.values())
 

@@ -14,7 +14,7 @@ def test_held_out_labels_of_both_kinds_are_predicted(spark, data_dir):
     folder = data_dir("sf0.01")
     truth = dict(run_sql("SELECT doc_id, quality FROM labels", folder).fetchall())
     rows = jobs.quality_scores(spark, folder).collect()
-    judged = [row for row in rows if row.doc_id in truth and (row.held_out or not truth[row.doc_id])]
+    judged = [r for r in rows if r.doc_id in truth and (r.held_out or not truth[r.doc_id])]
     for label in (0, 1):
         assert np.mean([r.predicted == label for r in judged if truth[r.doc_id] == label]) > 0.9
     assert rows[0].class_prior == pytest.approx(np.mean(list(truth.values())), abs=0.05)
@@ -41,7 +41,8 @@ def test_a_negative_risk_is_climbed_out_of_instead_of_exploited():
 
 def test_statistics_do_not_depend_on_neighbouring_rows(corpus):
     text = "Again and again and again."
-    found = values_of(with_statistics(corpus(text, text, None, "again", text).coalesce(1)), "statistics")
+    docs = corpus(text, text, None, "again", text).coalesce(1)
+    found = values_of(with_statistics(docs), "statistics")
     assert found[0] == found[1] == found[4]
 
 

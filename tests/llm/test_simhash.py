@@ -50,7 +50,7 @@ def test_anchors_find_every_near_pair_once(frame, check_bits, distance):
     for centre in (0, -1, *(chance.getrandbits(64) for _ in range(12))):
         flippable = [0, 31, 62, 63, *chance.sample(range(64), 5)]
         for _ in range(40):
-            flipped = centre ^ sum({1 << bit for bit in chance.sample(flippable, chance.randrange(5))})
+            flipped = centre ^ sum(1 << n for n in chance.sample(flippable, chance.randrange(5)))
             prints.add((flipped + 2**63 & ALL_BITS) - 2**63)
     found = near_pairs(frame("f long", *prints), distance, HammingCode(check_bits)).collect()
     pairs = combinations(sorted(prints), 2)
@@ -73,7 +73,8 @@ def test_components_of_chains_stars_and_loops(frame, edges_per_task):
 
 def test_the_job_agrees_with_comparing_all_pairs(spark, data_dir):
     folder = data_dir("sf0.001")
-    prints, roots = by_brute_force(dict(run_sql("SELECT doc_id, text FROM documents", folder).fetchall()))
+    texts = dict(run_sql("SELECT doc_id, text FROM documents", folder).fetchall())
+    prints, roots = by_brute_force(texts)
     expected = sorted((doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in prints)
     assert rows_of(jobs.near_duplicates(spark, folder)) == expected
 

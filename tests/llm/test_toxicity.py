@@ -42,7 +42,8 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_dir
     truth = dict(run_sql("SELECT doc_id, toxic FROM labels", folder).fetchall())
     rows = jobs.toxicity_scores(spark, folder).collect()
     judged = [row for row in rows if row.held_out and row.doc_id in truth]
-    labels, scores, predicted = np.array([(truth[r.doc_id], r.score, r.predicted) for r in judged]).T
+    labels = np.array([truth[row.doc_id] for row in judged])
+    scores, predicted = np.array([(row.score, row.predicted) for row in judged]).T
     assert labels[predicted == 1].mean() > 0.9 and predicted[labels == 1].mean() > 0.9
     assert scores.mean() == pytest.approx(labels.mean(), abs=0.02)
     cited = {example.example for row in rows for example in row.evidence}
@@ -59,12 +60,13 @@ def test_insults_at_the_end_of_a_long_text_are_found_with_a_thinned_index(frame,
     texts += [prose("long", 20_000), f"{prose('long', 20_000)} {insults()} {insults()}"]
     labels = frame(LABELS, *((n, int(n % 5 == 0)) for n in range(500)))
     rows = rows_of(score_toxicity(corpus(*texts), labels, max_examples=400, max_postings=900))
-    assert [score > 0.5 for _, score, _ in rows[500:]] == [n % 5 == 0 for n in range(100)] + [False, True]
+    assert [doc_id for doc_id, score, _ in rows[500:] if score > 0.5] == [*range(500, 600, 5), 601]
     assert all(example % 5 == 0 and 0 < cosine <= 1 for example, cosine, _ in rows[-1][2])
 
 
 def test_odd_rows(frame, odd_documents):
-    labels = frame(LABELS, (1, 0), (2, None), (5, 1), (5, 0), (6, 0), (7, 1), (8, 0), (None, 1), (404, 1))
+    unusable = [(2, None), (None, 1), (404, 1)]
+    labels = frame(LABELS, (1, 0), (5, 1), (5, 0), (6, 0), (7, 1), (8, 0), *unusable)
     rows = score_toxicity(odd_documents, labels).collect()
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in rows)
     assert all(row.evidence == [] for row in rows if row.doc_id in (1, 2, 3))
