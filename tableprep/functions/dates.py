@@ -72,9 +72,9 @@ def parse_instant(text: Sql) -> Sql:
 def parse_formats(text: Sql, formats: Sequence[str]) -> Sql:
     """The time that a text names in the first of the formats that gives a real day; else null.
 
-    A format arranges ``yyyy``, ``MM`` or ``M``, and ``dd`` or ``d``, as in ``d.M.yyyy``. The day may
-    be followed by a time as in date text, and that by ``Z`` or an offset. Zoned times become UTC
-    and others stay as written, so the session's time zone plays no part.
+    A format arranges ``yyyy``, ``MM`` or ``M``, and ``dd`` or ``d``, as in ``d.M.yyyy``. The day
+    may be followed by a time as in date text, and that by ``Z`` or an offset. Zoned times become
+    UTC and others stay as written, so the session's time zone plays no part.
     """
     readings = []
     for pattern in map(_format_pattern, formats):

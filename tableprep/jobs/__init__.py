@@ -1,8 +1,8 @@
 """Ready-made jobs over the tables of a film trade.
 
 Each job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that stores results
-also takes ``output``. Without one it writes to a new folder in the session's shared folder; pass the
-same ``output`` again to replace or resume an earlier run.
+also takes ``output``. Without one it writes to a new folder in the session's shared folder; pass
+the same ``output`` again to replace or resume an earlier run.
 
 The data decides which columns a preparation drops or adds. Stored tables hold only the columns that
 exist, while a job returns a fixed layout with null for the others.

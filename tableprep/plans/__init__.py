@@ -1 +1 @@
-"""Whole preparations: the caller's choices, the state fitted from them, and jobs that store both."""
+"""Whole preparations: the caller's choices, the state fitted from them, and jobs storing both."""

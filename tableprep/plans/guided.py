@@ -56,8 +56,8 @@ def prepare(
     """Run steps in order, by default numbers, fill, dates, text and scale, all by advice.
 
     To skip a step, leave it out of ``steps``. The ``adviser`` is the rules, a ``LearnedAdviser`` or
-    a ``LanguageModelAdviser``, and choices made in a step win over it. The report is logged at level
-    INFO.
+    a ``LanguageModelAdviser``, and choices made in a step win over it. The report is logged at
+    level INFO.
     """
     preparation = Preparation.fit(df, steps, exclude, always_advise, adviser)
     prepared = Prepared(preparation.apply(df), preparation)

@@ -25,7 +25,7 @@ class Buckets(NamedTuple):
         return rows.repartition(self.n, quoted(self.key))
 
     def write(self, rows: DataFrame, folder: Location) -> None:
-        """Each task writes a file for every bucket it holds, so the rows should be dealt already."""
+        """Each task writes a file for every bucket it holds, so deal the rows beforehand."""
         with _own_table_name(rows.sparkSession) as table:
             writer = rows.write.format("parquet").bucketBy(self.n, self.key)
             writer.saveAsTable(table, path=folder.qualified)

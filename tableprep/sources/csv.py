@@ -48,10 +48,10 @@ def read_csv(
 class CsvTable:
     """Files whose column names come from the header and whose types are inferred from all lines.
 
-    ``declared`` fields win over the leading columns or, if the files are matched by name, over those
-    of their names. Columns beyond ``width`` are ignored even if the header names them. Each way of
-    reading also gives a report that sets the inferred types beside those used; where they differ,
-    some values may have loaded as null.
+    ``declared`` fields win over the leading columns or, if the files are matched by name, over
+    those of their names. Columns beyond ``width`` are ignored even if the header names them. Each
+    way of reading also gives a report that sets the inferred types beside those used; where they
+    differ, some values may have loaded as null.
     """
 
     def __init__(

@@ -4,8 +4,8 @@ Rewriting a large table for every small delivery would cost as much as building
 table is written once, each delivery is added beside it, and reading picks each key's newest row.
 That choice does not depend on the order of deliveries or on how often one was merged.
 
-All parts are bucketed by the key. Reading and compacting shuffle the deliveries but never the table,
-and looking up some keys opens only the buckets that they fall into.
+All parts are bucketed by the key. Reading and compacting shuffle the deliveries but never the
+table, and looking up some keys opens only the buckets that they fall into.
 """
 
 import math

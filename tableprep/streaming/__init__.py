@@ -2,5 +2,5 @@
 
 Each ``start_...`` function returns a running query that keeps its checkpoint and its results in one
 output folder. Started again with that folder, it resumes without losing or repeating a row. By
-default it stops once it has caught up; with an ``interval`` such as ``"1 minute"`` it keeps running.
+default it stops once it has caught up; with an ``interval`` such as ``"1 minute"`` it runs on.
 """

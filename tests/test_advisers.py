@@ -41,7 +41,8 @@ def stand_in(prompts):
     def reply(prompt):
         prompts.append(prompt)
         name, action = next(pick for word, pick in picks.items() if word in prompt)
-        return json.dumps({"advice": [{"column_name": name, "action": action, "explanation": "So."}]})
+        advice = {"column_name": name, "action": action, "explanation": "It seems right."}
+        return json.dumps({"advice": [advice]})
 
     return LanguageModelAdviser(reply, attempts=1)
 
