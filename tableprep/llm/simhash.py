@@ -1,7 +1,8 @@
 """Grouping and removing near-duplicate documents by their SimHash fingerprints.
 
 Texts are read once and never shuffled to find the groups. Copies collapse into one fingerprint
-before any comparison, so a group of a million copies costs no more links than a single document.
+before any comparison, so a group of a million copies costs no more links than a single document. Rows
+learn their group by a lookup that leaves those of the largest groups where they are.
 """
 
 from functools import partial
@@ -17,6 +18,7 @@ from tableprep.llm.components import connected_components
 from tableprep.llm.covering_code import near_pairs
 from tableprep.llm.expressions import column, text_of
 from tableprep.llm.rows import broadcast_if_small, row_key, without_rows
+from tableprep.operators.lookup import lookup_join
 from tableprep.sources.locations import materialize, staged
 
 SHINGLE_WORDS = 3
@@ -44,13 +46,8 @@ def near_duplicate_groups(
     an empty table gives an empty result.
     """
     members = _members(docs, doc_id, text, shingle_words, max_distance)
-    sizes = members.groupBy("group").agg(F.min("key.id").alias("first"), F.count("*").alias("n"))
-    shared = broadcast_if_small(materialize(sizes.where("n > 1").drop("n")))
-    return members.join(shared, "group", "left").select(
-        F.col("key.id").alias(doc_id),
-        "fingerprint",
-        F.coalesce("first", "key.id").alias("component_id"),
-    )
+    component = F.coalesce("leader.id", "key.id").alias("component_id")
+    return members.select(F.col("key.id").alias(doc_id), "fingerprint", component)
 
 
 def drop_near_duplicates(
@@ -66,16 +63,13 @@ def drop_near_duplicates(
     All columns are kept as they are. Of rows that tie on both id and text, any one stays.
     """
     members = _members(docs, doc_id, text, shingle_words, max_distance)
-    rows = members.groupBy("group", "key").agg(F.count("*").alias("copies"))
-    first = F.min(F.struct(F.col("key.id").isNull(), "key", "copies"))
-    groups = rows.groupBy("group").agg(first.alias("first"), F.sum("copies").alias("n"))
-    keepers = materialize(groups.where("n > 1").select("group", "first.key", "first.copies"))
-
-    kept = broadcast_if_small(keepers.withColumnRenamed("key", "kept"))
-    surplus = members.join(kept, "group").where("key != kept OR copies > 1").select("key")
+    rows = members.where("isnotnull(leader)").groupBy("key", "leader").count()
+    surplus = materialize(rows.where("key != leader OR count > 1"))
     key = row_key(docs, doc_id, text)
-    survivors = without_rows(docs, key, materialize(surplus.distinct()))
-    repeated = keepers.where("copies > 1").select("key")
+    survivors = without_rows(docs, key, surplus)
+
+    # A leader that is itself a repeated row went with its repeats, and is added once again.
+    repeated = surplus.where("key = leader").select("key")
     if repeated.isEmpty():
         return survivors
     packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
@@ -84,7 +78,7 @@ def drop_near_duplicates(
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed long.
+    """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a long.
 
     Words end at ASCII white space, and only A to Z are put in lower case. Repeated shingles count
     each time. A text with too few words is one shingle.
@@ -101,23 +95,34 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> tuple[list[int]]:
-    return ([simhash(text, shingle_words) for text in python_values(texts.cast(pa.large_binary()))],)
+    encoded = python_values(texts.cast(pa.large_binary()))
+    return ([simhash(text, shingle_words) for text in encoded],)
 
 
 def _members(
     docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int
 ) -> DataFrame:
-    """Each row's ``key``, ``fingerprint`` and ``group``, the lowest fingerprint it can reach.
-
-    Both sides of the join are stored tables, which lets Spark split a very frequent fingerprint.
-    """
+    """Each row's ``key``, ``fingerprint`` and, unless it is alone, the key of its ``leader``."""
     if shingle_words < 1:
         raise ValueError("a shingle must have at least one word")
     keyed = docs.select(row_key(docs, doc_id, text).alias("key"), column(text).alias("text"))
     compute = partial(_fingerprints, shingle_words)
     hashed = with_computed(keyed, text_of("text"), compute, "fingerprint long")
     fingerprints = materialize(hashed.drop("text"))
-    with staged(fingerprints.select("fingerprint").distinct()) as distinct:
-        roots = connected_components(near_pairs(distinct, max_distance))
-    joined = fingerprints.join(broadcast_if_small(roots), F.expr("fingerprint = node"), "left")
-    return joined.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("group"))
+
+    first = F.min(F.struct(F.col("key.id").isNull().alias("nameless"), "key")).alias("first")
+    copies = fingerprints.groupBy("fingerprint").agg(first, F.count("*").alias("n"))
+    with staged(copies) as distinct:
+        leaders = _leaders(distinct, max_distance)
+    return lookup_join(fingerprints, leaders, "fingerprint")
+
+
+def _leaders(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """For each fingerprint in a group of several rows, the key of that group's first row."""
+    roots = connected_components(near_pairs(distinct.select("fingerprint"), max_distance))
+    joined = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    grouped = joined.withColumn("group", F.coalesce("root", "fingerprint"))
+    sizes = grouped.groupBy("group").agg(F.expr("min(first).key AS leader"), F.sum("n").alias("n"))
+    with staged(sizes.where("n > 1").drop("n")) as groups:
+        led = lookup_join(grouped.select("fingerprint", "group"), groups, "group")
+        return materialize(led.where("isnotnull(leader)").drop("group"))

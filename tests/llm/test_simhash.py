@@ -13,7 +13,7 @@ from tableprep.llm.components import connected_components
 from tableprep.llm.covering_code import HammingCode, near_pairs
 from tableprep.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.samples import ODD_ROWS, awkward_texts, prose
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import rows_of, run_sql, values_of
 
 ALL_BITS = 2**64 - 1
 
@@ -79,14 +79,17 @@ def test_the_job_agrees_with_comparing_all_pairs(spark, data_dir):
     assert rows_of(jobs.near_duplicates(spark, folder)) == expected
 
 
-def test_a_chain_of_edits_is_grouped_without_any_broadcast(corpus, monkeypatch, setting):
+def test_a_chain_of_edits_with_tables_too_large_to_broadcast(corpus, monkeypatch, setting):
     monkeypatch.setattr("tableprep.llm.rows.BROADCAST_ROWS", -1)
+    monkeypatch.setattr("tableprep.operators.lookup.size_in_memory", lambda _: 2**40)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     words = prose("edited", 700).split()
     texts = [" ".join(words[start : start + 600]) for start in range(60)] + [prose("other")]
     prints, roots = by_brute_force(dict(enumerate(texts)))
     assert len(set(roots.values())) < len(set(prints.values())) / 2
     assert rows_of(near_duplicate_groups(corpus(*texts)).drop("fingerprint")) == list(roots.items())
+    kept = values_of(drop_near_duplicates(corpus(*texts)), "doc_id")
+    assert sorted(kept) == sorted(set(roots.values()))
 
 
 def test_odd_rows_keep_one_of_each_group(odd_documents):
