@@ -63,7 +63,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, serialized: bytes) -> "PieceModel":
-        """Read a unigram or BPE model. Raise ``ValueError`` for one that cannot be rebuilt exactly."""
+        """Read a unigram or BPE model; raise ``ValueError`` if it cannot be rebuilt exactly."""
         parts = {number: [] for number in _MODEL_FIELDS.values()}
         for number, value in _fields(serialized):
             parts.get(number, []).append(value)
@@ -77,8 +77,7 @@ class PieceModel:
             raise ValueError("not a unigram or BPE SentencePiece model")
         if kinds & {PieceKind.USER_DEFINED, PieceKind.UNUSED}:
             raise ValueError("models with user-defined or unused pieces are not supported")
-        spans_words = any(MARKER in piece.text.lstrip(MARKER) for piece in pieces)
-        if spans_words or trainer.get("marker_as_suffix") or not normaliser.get("marks_spaces", 1):
+        if trainer.get("marker_as_suffix") or not normaliser.get("marks_spaces", 1):
             raise ValueError("only models that mark the start of each word are supported")
         return cls(
             pieces=pieces,

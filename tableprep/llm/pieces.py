@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding on the tokenizers library.
 
-No piece of a supported model reaches across the start of a word. So the library is given only the
-words that a worker has not met yet, in multithreaded batches, and the ids of whole texts are
-gathered from them. Each of those words is also encoded by sentencepiece itself, to verify parity.
+Texts are cut into words wherever no piece could reach across. The library is given only the words
+that a worker has not met yet, in multithreaded batches, and the ids of whole texts are gathered
+from them. Each of those words is also encoded by sentencepiece itself, to verify parity.
 """
 
 import os
@@ -30,7 +30,7 @@ from tableprep.llm.batches import (
 )
 from tableprep.llm.expressions import column, text_of
 from tableprep.llm.piece_model import MARKER, PieceKind, PieceModel, without_normaliser
-from tableprep.llm.word_cache import DistinctWords, WordCache
+from tableprep.llm.word_cache import DistinctWords, WordCache, never_joined
 from tableprep.sources.locations import PathLike
 
 _CACHED_WORDS = 300_000
@@ -76,12 +76,17 @@ class PieceCodec:
         self._serialized, self._threads = serialized, threads
         self._model = PieceModel.parse(serialized)
         self._is_control = np.array([p.kind == PieceKind.CONTROL for p in self._model.pieces])
-        self._starts_word = np.array([p.text.startswith(MARKER) for p in self._model.pieces])
+        self._is_byte = np.array([p.kind == PieceKind.BYTE for p in self._model.pieces])
+        normal = (p.text for p in self._model.pieces if p.kind == PieceKind.NORMAL)
+        self._separable = never_joined(text.replace(MARKER, " ").encode() for text in normal)
+        if not self._model.byte_fallback:
+            # Unknown characters in a row become one token, and only a space surely ends the row.
+            self._separable[:, np.arange(256) != ord(" ")] = False
         self._encoded, self._decoded = WordCache(_CACHED_WORDS), WordCache(_CACHED_WORDS)
 
     def encode_and_verify(self, texts: pa.Array) -> tuple:
         """The columns that :func:`encode_pieces` adds."""
-        words = DistinctWords.of_texts(self._normalise(texts))
+        words = DistinctWords.of_texts(self._normalise(texts), self._separable)
         records = self._encoded.results(words.distinct, self._encode_words)
         numbers = np.frombuffer(b"".join(records), np.int32)
         edges = bounds_of(np.fromiter(map(len, records), np.int64)) // _ID_BYTES
@@ -99,7 +104,8 @@ class PieceCodec:
         kept = (ids >= 0) & (ids < len(self._is_control)) & ~self._is_control.take(ids, mode="clip")
         if not kept.all():
             ids, bounds = ids[kept], bounds_of(kept)[bounds]
-        cuts = np.flatnonzero(self._starts_word[ids]) * _ID_BYTES
+        is_byte = self._is_byte[ids]
+        cuts = np.flatnonzero(~(is_byte & np.roll(is_byte, 1))) * _ID_BYTES
         words = DistinctWords.cut(ids.view(np.uint8), bounds * _ID_BYTES, cuts, pa.large_binary())
         spelled = pa.array(self._decoded.results(words.distinct, self._decode_words), pa.string())
         data, edges = bytes_and_bounds(spelled.take(words.occurrences))
@@ -115,7 +121,7 @@ class PieceCodec:
             values = list(map(self._normaliser.normalize_str, values))
         if self._model.adds_prefix:
             values = [text and " " + text for text in values]
-        return pa.array(values, pa.large_string())
+        return pa.array([text.replace(MARKER, " ") for text in values], pa.large_string())
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """For each word, packed into few bytes: whether the libraries disagree, then its ids."""

@@ -76,11 +76,12 @@ class TokenCounter:
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
+        self._separable = np.outer(np.arange(256) > ord(" "), np.arange(256) == ord(" "))
         self._cache = WordCache(_CACHED_WORDS)
 
     def measure(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The bytes and the tokens of each text."""
-        words = DistinctWords.of_texts(texts)
+        words = DistinctWords.of_texts(texts, self._separable)
         counts = self._cache.results(words.distinct, lambda new: list(map(self._count, new)))
         per_word = np.array(counts, np.int64)[words.occurrences]
         return pc.binary_length(texts), sums_between(per_word, words.bounds)

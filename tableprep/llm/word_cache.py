@@ -1,11 +1,13 @@
 """Tokenizing each distinct word once.
 
-Subword tokenizers never join a word to the space after it, so a text can be cut there and its
-parts tokenized apart. Most of the parts have been seen before.
+Some bytes never stand next to each other in any token, such as a letter and the space after it. A
+text can be cut between them and its parts, here called words, tokenized apart. Most of those have
+been seen before.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +17,33 @@ from tableprep.llm.batches import bytes_and_bounds, cut_bytes, python_values
 _LONGEST_CACHED = 64
 
 
+def never_joined(tokens: Iterable[bytes]) -> np.ndarray:
+    """For each two bytes, whether the second starts a character and no token holds the pair."""
+    separable = np.ones((256, 256), bool)
+    separable[:, 0x80:0xC0] = False
+    for pair in {pair for token in tokens for pair in pairwise(token)}:
+        separable[pair] = False
+    return separable
+
+
 @dataclass(frozen=True)
 class DistinctWords:
-    """The distinct words of some rows, which of them each word is, and the rows' bounds in words."""
+    """The distinct words of some rows, which one each word is, and the rows' bounds in words."""
 
     distinct: list
     occurrences: np.ndarray
     bounds: np.ndarray
 
     @classmethod
-    def of_texts(cls, texts: pa.Array) -> "DistinctWords":
-        """Cut before every space that follows a character which is certainly not white space."""
+    def of_texts(cls, texts: pa.Array, separable: np.ndarray) -> "DistinctWords":
+        """Cut between two characters wherever a table of pairs of bytes allows it."""
         data, bounds = bytes_and_bounds(texts)
-        spaces = np.flatnonzero(data == ord(" "))
-        last, second_last, third_last = (data.take(spaces - n, mode="clip") for n in (1, 2, 3))
-        # In UTF-8, all wider white space and the metaspace marker start with C2, E1, E2 or E3.
+        cuts = np.flatnonzero(separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])) + 1
+        # White space can join the next word, but in UTF-8 its last byte does not tell it from a
+        # letter. All wider white space starts with C2, E1, E2 or E3.
+        second_last, third_last = (data.take(cuts - n, mode="clip") for n in (2, 3))
         doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-        return cls.cut(data, bounds, spaces[(last > ord(" ")) & ~doubtful], pa.large_string())
+        return cls.cut(data, bounds, cuts[~doubtful], pa.large_string())
 
     @classmethod
     def cut(

@@ -11,8 +11,8 @@ CLASHING_NAMES = (
 
 _AWKWARD_PARTS = (
     *(" ", " ", " ", "  ", " " * 9, "\n", "\t", "\r", "\0", "\x1c", "\x85", "\xa0", "　"),
-    *("a", "aa", "The", "s", "'s", "'", "1", "23", "-", "--", "=", ".", "*", "_"),
-    *("é", "Σ", "中", "\U0001f600", "▁", "<s>", "<0x41>", "<|endoftext|>"),
+    *("a", "aa", "The", "s", "'s", "'", "re", "1", "23", "-", "--", "=", ".", "*", "_"),
+    *("é", "è", "à", "Σ", "中", "\U0001f600", "▁", "<s>", "<0x41>", "<|endoftext|>"),
 )
 
 

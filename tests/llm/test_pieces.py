@@ -37,15 +37,15 @@ def field(number, value):
     return varint(number << 3) + varint(value)
 
 
-def unigram_model(byte_fallback=True, normaliser=b"", extra=()):
+def unigram_model(byte_fallback=True):
     """A model file with a few pieces and scores that are made up for the test."""
     chance = random.Random(3)
-    spellings = [*"▁aThes'-.é1", "▁a", "aa", "▁The", "Th", "he", "'s", "--", "▁▁", "aaa", *extra]
+    spellings = [*"▁aThes'-.é1", "▁a", "aa", "▁The", "Th", "he", "'s", "--", "▁▁", "aaa", "a▁a"]
     pieces = [("<unk>", 0.0, PieceKind.UNKNOWN), ("<s>", 0.0, PieceKind.CONTROL)]
     pieces += [(f"<0x{n:02X}>", 0.0, PieceKind.BYTE) for n in range(256 * byte_fallback)]
     pieces += [(text, -chance.randrange(64, 512) / 64, PieceKind.NORMAL) for text in spellings]
     listed = (field(1, t.encode()) + field(2, score) + field(3, kind) for t, score, kind in pieces)
-    settings = field(2, field(3, 1) + field(35, byte_fallback)) + field(3, normaliser)
+    settings = field(2, field(3, 1) + field(35, byte_fallback)) + field(3, b"")
     return b"".join(field(1, piece) for piece in listed) + settings
 
 
@@ -82,7 +82,8 @@ def test_decoding_skips_what_stands_for_no_text(frame, file, original):
 @pytest.mark.parametrize("byte_fallback", [True, False])
 @pytest.mark.parametrize("rule", ["identity", "nmt_nfkc"])
 def test_a_unigram_model_is_rebuilt_with_its_scores_and_normaliser(byte_fallback, rule):
-    options = dict.fromkeys(["add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces"], True)
+    switches = ["add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces"]
+    options = dict.fromkeys(switches, True)
     normaliser = SentencePieceNormalizer(rule_name=rule, **options).serialized_model_proto()
     serialized = unigram_model(byte_fallback) + normaliser
     original = SentencePieceProcessor(model_proto=serialized)
@@ -100,7 +101,9 @@ def test_a_wrongly_rebuilt_model_fails_the_parity_check(file, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "serialized", [b"", b"plain text", unigram_model()[:99], unigram_model(extra=["a▁a"])], ids=len
+    "serialized",
+    [b"", b"plain text", unigram_model()[:99], unigram_model() + field(2, field(24, True))],
+    ids=["empty", "text", "cut short", "marker as suffix"],
 )
 def test_models_that_cannot_be_rebuilt_exactly_are_rejected(serialized):
     with pytest.raises(ValueError, match="model"):
