@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, without bringing it to the driver.
+"""Connected components of any graph, with a bounded number of edges in any one place.
 
 Each task first contracts the edges it holds. What remains between tasks is merged by alternating
 large-star and small-star steps (Kiveris and others, 2014), which take a logarithmic number of
