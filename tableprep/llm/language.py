@@ -1,12 +1,14 @@
 """Language identification with error-correcting output codes.
 
 Each language gets a codeword, and each bit of the code a logistic regression on hashed character
-n-grams that tells the languages with that bit set from the others. A text goes to the language whose
-codeword its margins contradict least, each bit's loss weighted by how reliable that bit was for that
-language (Escalera, Pujol and Radeva, 2010). Codewords lie far apart, so a few wrong bits do no harm.
+n-grams that tells the languages with that bit set from the others. A text goes to the language
+whose codeword its margins contradict least, each bit's loss weighted by how reliable that bit was
+for that language (Escalera, Pujol and Radeva, 2010). Codewords lie far apart, so a few wrong bits
+do no harm.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -169,14 +171,15 @@ def _train_apart(sample: DataFrame, code: np.ndarray) -> list:
     trainers = F.when(F.col("place") == 1, everyone).otherwise(F.array(F.col("place") % _TRAINERS))
     shared = share(sample.sparkSession, code)
 
-    def train(part: pa.Table) -> pa.Table:
-        part = part.sort_by([("language", "ascending"), ("place", "ascending")])
-        found = _train(part["text"].combine_chunks(), part["language"].to_numpy(), shared.value)
-        return pa.table({name: [values.tobytes()] for name, values in found.items()})
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            order = [("language", "ascending"), ("place", "ascending")]
+            part = pa.Table.from_batches(held).sort_by(order)
+            found = _train(part["text"].combine_chunks(), part["language"].to_numpy(), shared.value)
+            yield pa.record_batch({name: [values.tobytes()] for name, values in found.items()})
 
-    dealt = sample.withColumn("trainer", F.explode(trainers)).repartition(4 * _TRAINERS, "trainer")
-    schema = "weights binary, right binary, seen binary"
-    return dealt.groupBy("trainer").applyInArrow(train, schema).collect()
+    dealt = sample.withColumn("trainer", F.explode(trainers)).repartitionById(_TRAINERS, "trainer")
+    return dealt.mapInArrow(train, "weights binary, right binary, seen binary").collect()
 
 
 def _train(texts: pa.Array, languages: np.ndarray, code: np.ndarray) -> dict[str, np.ndarray]:
