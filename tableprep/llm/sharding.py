@@ -45,19 +45,21 @@ def assign_shards(
     )
     draw_ranges = _draw_ranges(rows)
     # Spark cannot hash maps or variants.
-    comparable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    content = F.xxhash64(*(F.col("row")[name] for name in comparable))
+    hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    content = F.xxhash64(*(F.col("row")[name] for name in hashable))
     rank = F.col("first_rank") + _place(["stratum", "draw_range"], ["draw", content])
-    ranked = rows.join(draw_ranges, ["stratum", "draw_range"]).withColumn("rank", rank)
+    # Each join shares its shuffle with the numbering after it, so a broadcast would save nothing.
+    joined = rows.join(draw_ranges.hint("merge"), ["stratum", "draw_range"])
+    ranked = _with_fraction(joined.withColumn("rank", rank), seed, n_ranges)
 
-    placed = _with_fraction(ranked, seed, n_ranges).join(
-        _fraction_ranges(draw_ranges, seed, n_ranges), "fraction_range"
-    )
+    fraction_ranges = _fraction_ranges(draw_ranges, seed, n_ranges)
+    placed = ranked.join(fraction_ranges.hint("merge"), "fraction_range")
     position = F.col("first_position") + _place(["fraction_range"], ["fraction", "stratum", "rank"])
+    shard_start = F.expr(f"(shard * {n_rows}L + {n_shards - 1}) div {n_shards}")
     cut = (
         placed.select("row", position.alias("position"))
         .withColumn("shard", F.expr(f"int(position * {n_shards} div {n_rows})"))
-        .withColumn("slot", F.expr(f"position - (shard * {n_rows}L + {n_shards - 1}) div {n_shards}"))
+        .withColumn("slot", F.col("position") - shard_start)
     )
     kept = (F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns)
     return cut.select(*kept, "shard", "slot")
@@ -74,7 +76,7 @@ def write_shards(sharded: DataFrame, output: PathLike) -> None:
 
 
 def _draw_ranges(rows: DataFrame) -> DataFrame:
-    """For each range of each source's shuffled order: its rows, its first rank, the source's rows."""
+    """Each range of a source's shuffled order, with its rows, first rank and the source's rows."""
     counts = rows.groupBy("stratum", "draw_range").agg(F.count("*").alias("n"))
     stratum = Window.partitionBy("stratum")
     return materialize(
@@ -101,7 +103,8 @@ def _fraction_ranges(draw_ranges: DataFrame, seed: int, n_ranges: int) -> DataFr
 def _with_fraction(ranked: DataFrame, seed: int, n_ranges: int) -> DataFrame:
     """A phase of its own keeps each small source from meeting all others at one half."""
     fraction = (F.col("rank") + uniform(F.lit(seed), F.col("stratum"))) / F.col("stratum_rows")
-    return ranked.withColumns({"fraction": fraction, "fraction_range": F.floor(fraction * n_ranges)})
+    added = {"fraction": fraction, "fraction_range": F.floor(fraction * n_ranges)}
+    return ranked.withColumns(added)
 
 
 def _place(within: list[str], order: list[str | Column]) -> Column:
