@@ -43,10 +43,10 @@ def encode_pieces(
 ) -> DataFrame:
     """Encode every whole text with a unigram or BPE model, without a shuffle.
 
-    Adds ``ids`` (no begin or end token), ``n_tokens``, ``parity`` (sentencepiece gives the same
-    ids for every word of the normalised text) and ``round_trip`` (the ids decode to exactly the
-    text; false if the normaliser changed it or it holds the marker U+2581). Each Python worker
-    uses ``threads`` threads.
+    Adds ``ids`` (no begin or end token), ``n_tokens``, ``parity`` (sentencepiece normalises the
+    text alike and gives the same ids for each of its words) and ``round_trip`` (the ids decode to
+    exactly the text; false if the normaliser changed it or it holds the marker U+2581). Each Python
+    worker uses ``threads`` threads.
 
     Null and empty texts have no ids and pass both checks. Repeated rows stay repeated, an empty
     table stays empty, and columns with the new names are replaced.
@@ -86,14 +86,15 @@ class PieceCodec:
 
     def encode_and_verify(self, texts: pa.Array) -> tuple:
         """The columns that :func:`encode_pieces` adds."""
-        words = DistinctWords.of_texts(self._normalise(texts), self._separable)
+        normalised, is_alike = self._normalise(texts)
+        words = DistinctWords.of_texts(normalised, self._separable)
         records = self._encoded.results(words.distinct, self._encode_words)
         numbers = np.frombuffer(b"".join(records), np.int32)
         edges = bounds_of(np.fromiter(map(len, records), np.int64)) // _ID_BYTES
         starts, lengths = edges[words.occurrences], np.diff(edges)[words.occurrences] - 1
 
         ids = cut_lists(numbers[ranges(starts + 1, lengths)], bounds_of(lengths)[words.bounds])
-        parity = sums_between(numbers[starts], words.bounds) == 0
+        parity = is_alike & (sums_between(numbers[starts], words.bounds) == 0)
         (decoded,) = self.decode(ids)
         return ids, ids.value_lengths(), parity, pc.equal(decoded, texts)
 
@@ -115,18 +116,21 @@ class PieceCodec:
             texts = pc.if_else(pc.starts_with(texts, " "), unprefixed, texts)
         return (texts,)
 
-    def _normalise(self, texts: pa.Array) -> pa.Array:
-        values = python_values(texts)
-        if self._normaliser is not None:
-            values = list(map(self._normaliser.normalize_str, values))
-        if self._model.adds_prefix:
-            values = [text and " " + text for text in values]
-        return pa.array([text.replace(MARKER, " ") for text in values], pa.large_string())
+    def _normalise(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts as the model sees them but with spaces, and whether sentencepiece agrees."""
+        normalised, is_alike = [], []
+        for text in python_values(texts):
+            result = text if self._normaliser is None else self._normaliser.normalize_str(text)
+            prefix = " " if result and self._model.adds_prefix else ""
+            normalised.append(prefix + result.replace(MARKER, " "))
+            expected = self._original.normalize(text.encode()).replace(MARKER.encode(), b" ")
+            is_alike.append(normalised[-1].encode() == expected)
+        return pa.array(normalised, pa.large_string()), np.array(is_alike)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """For each word, packed into few bytes: whether the libraries disagree, then its ids."""
         encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        expected = self._original.encode(words, num_threads=self._threads)
+        expected = self._original_for_words.encode(words, num_threads=self._threads)
         return [
             array("i", [ids != wanted, *ids]).tobytes()
             for ids, wanted in zip((encoding.ids for encoding in encodings), expected, strict=True)
@@ -148,4 +152,8 @@ class PieceCodec:
 
     @cached_property
     def _original(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._serialized)
+
+    @cached_property
+    def _original_for_words(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=without_normaliser(self._serialized))
