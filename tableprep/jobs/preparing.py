@@ -7,7 +7,7 @@ from tableprep.jobs.schemas import FILM_VERSION_ORDER, FILMS, SCREENING_IDS
 from tableprep.models.column_advice import LearnedAdviser
 from tableprep.operators.dates import date_duration
 from tableprep.operators.impute import KEEP_ALL, fill_gaps
-from tableprep.operators.lookup import lookup_join, weigh_lookup
+from tableprep.operators.lookup import count_keys, lookup_join, weigh_lookup
 from tableprep.operators.modes import fit_modes
 from tableprep.operators.nested import prepare_nested
 from tableprep.operators.recommend import NONE
@@ -166,17 +166,20 @@ def prepare_joined_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seats = weigh_lookup(reports, venues, "venue_id", "n_reports")
     tickets = reports.select("tickets_sold", F.lit(1).alias("n_reports"))
-    shown = weigh_lookup(reports, films.select("film_id", "budget"), "film_id", "n_reports")
-    with staged(shown.drop("film_id")) as budgets:
+    details = films.select("film_id", "movie_title", "title_date", "budget")
+    with staged(count_keys(reports, "film_id", "n_reports")) as per_film:
+        budgets = details.join(per_film, "film_id").select("budget", "n_reports")
         weighted = budgets.unionByName(seats, True).unionByName(tickets, True)
         fills = fit_modes(weighted, ["budget", "seats", "tickets_sold"], weight="n_reports")
         budget_scale = fit_scale(budgets, {"budget": "minmax"})
-
-    details = films.select("film_id", "movie_title", "title_date", "budget")
+        with_films = lookup_join(
+            reports.select(*SCREENING_IDS, "starts_at", "tickets_sold"),
+            strip_non_alpha(details, "movie_title"),
+            "film_id",
+            counts=per_film,
+        )
     return (
-        reports.select(*SCREENING_IDS, "starts_at", "tickets_sold")
-        .transform(lookup_join, strip_non_alpha(details, "movie_title"), "film_id")
-        .transform(lookup_join, venues, "venue_id")
+        with_films.transform(lookup_join, venues, "venue_id")
         .transform(fill_gaps, fills)
         .transform(date_duration, "title_date", "starts_at")
         .transform(budget_scale.apply)

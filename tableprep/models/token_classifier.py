@@ -9,6 +9,7 @@ fetched for scoring without a shuffle only if it proves small.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,17 +61,27 @@ class TokenClassifier:
 
     def predict(self, df: DataFrame, tokens: Sql, output: str) -> DataFrame:
         """Add the likeliest label, ties to the smallest. It is null only without training rows."""
-        n_labels = self.priors.count()
-        if not n_labels:
+        if not self._n_labels:
             return add_columns(df, {output: "string(NULL)"})
-        dense_bytes = 8 * (n_labels + 1) * self.gains.select("token").distinct().count()
-        size = max(dense_bytes, size_in_memory(self.priors.unionByName(self.gains, True)))
         listed = add_columns(df, {"_tokens": tokens})
-        scored = self._in_tasks(listed) if size <= LOCAL_MODEL_BYTES else self._by_joins(listed)
+        scored = self._by_joins(listed) if self._fetched is None else self._in_tasks(listed)
         return add_columns(scored, {output: "_label"}).drop("_tokens", "_label")
 
-    def _in_tasks(self, listed: DataFrame) -> DataFrame:
+    @cached_property
+    def _n_labels(self) -> int:
+        return self.priors.count()
+
+    @cached_property
+    def _fetched(self) -> tuple[pa.Table, pa.Table] | None:
+        """Both tables, if they and a matrix of all labels by all tokens are small."""
+        if size_in_memory(self.priors.unionByName(self.gains, True)) > LOCAL_MODEL_BYTES:
+            return None
         known, pairs = self.priors.toArrow().sort_by("label"), self.gains.toArrow()
+        matrix_bytes = 8 * len(known) * len(pairs["token"].unique())
+        return (known, pairs) if matrix_bytes <= LOCAL_MODEL_BYTES else None
+
+    def _in_tasks(self, listed: DataFrame) -> DataFrame:
+        known, pairs = self._fetched
         labels, priors = known["label"].combine_chunks(), known["prior"].to_numpy()
         vocabulary = pairs["token"].unique()
         gains = np.zeros((len(labels), len(vocabulary) + 1), np.int64)

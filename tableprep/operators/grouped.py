@@ -24,9 +24,9 @@ from tableprep.functions.sql import quoted
 from tableprep.functions.statistics import describe
 from tableprep.operators.impute import fill_gaps
 from tableprep.operators.lookup import BROADCAST_BYTES, lookup_join
-from tableprep.operators.modes import column_modes, fit_modes
+from tableprep.operators.modes import ValueCounter
 from tableprep.operators.scale import scaled_name
-from tableprep.sources.locations import materialize
+from tableprep.sources.locations import materialize, staged
 
 _GROUP = "_group"
 
@@ -40,17 +40,24 @@ def impute_by_group(
     """
     fields = fields_named(df.schema, columns, *SCALAR_KINDS)
     fills = {field.name: f"_fill_{i}" for i, field in enumerate(fields)}
-    modes = column_modes(df, list(fills), by=key).withColumnsRenamed(fills | {key: _GROUP})
+    if not fields:
+        return df
+    counter = ValueCounter(fields)
+    with staged(counter.count(df, [key]).withColumnRenamed(key, _GROUP)) as counts:
+        own_modes = {fills[field.name]: counter.mode(field) for field in fields}
+        modes = materialize(aggregate(counts, own_modes, [_GROUP]))
+        overall = counter.collect(counter.add_up(counts))
 
     # Complete rows ask for no group. Null is then a hot key, which spares them any shuffle.
     has_gap = " OR ".join(map(is_missing, fields))
     asking = add_columns(df, {_GROUP: f"if({has_gap}, {quoted(key)}, NULL)"})
-    joined = lookup_join(asking, materialize(modes), _GROUP, broadcast_bytes=broadcast_bytes)
+    joined = lookup_join(asking, modes, _GROUP, broadcast_bytes=broadcast_bytes)
     filled = replace_columns(
         joined,
         {f.name: f"coalesce({present(f)}, {fills[f.name]}, {quoted(f.name)})" for f in fields},
     )
-    return fill_gaps(keep_columns(filled, df.columns), fit_modes(df, list(fills)))
+    fallbacks = {name: mode.text for name, mode in overall.items()}
+    return fill_gaps(keep_columns(filled, df.columns), fallbacks)
 
 
 def scale_by_group(

@@ -21,6 +21,7 @@ def lookup_join(
     broadcast_bytes: int = BROADCAST_BYTES,
     hot_keys: int = HOT_KEYS,
     hot_bytes: int = HOT_BYTES,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a table with distinct keys, without ever sending a frequent key to one task.
 
@@ -28,6 +29,8 @@ def lookup_join(
     broadcast. Otherwise only its rows for the ``hot_keys`` most frequent keys are, as many of them
     as fit into ``hot_bytes``, and the rows with those keys stay where they are. The rest is
     shuffled. Null counts as a key here, and finds a partner only with ``match_null``.
+
+    Passing the result of :func:`count_keys` as ``counts`` saves counting the keys again.
     """
     lookup = lookup.withColumnRenamed(key, _KEY)
     require_unused(rows.schema, lookup.columns)
@@ -36,7 +39,8 @@ def lookup_join(
     if size_in_memory(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), matches, "left").drop(_KEY)
 
-    frequent = _count_keys(rows, key, "_n").orderBy(F.desc("_n"), quoted(key)).limit(hot_keys)
+    counts = count_keys(rows, key, "_n") if counts is None else counts.toDF(key, "_n")
+    frequent = counts.orderBy(F.desc("_n"), quoted(key)).limit(hot_keys)
     frequent = materialize(_first_within(hot_bytes, frequent, key))
     found = lookup.join(F.broadcast(frequent), matches, "left_semi")
     hot = _first_within(hot_bytes, frequent.join(found, matches, "left").drop(_KEY), key)
@@ -46,12 +50,17 @@ def lookup_join(
     return other_rows.join(lookup, matches, "left").unionByName(hot_rows).drop(_KEY)
 
 
+def count_keys(rows: DataFrame, key: str, weight: str) -> DataFrame:
+    """Each key with the number of its rows."""
+    return aggregate(rows, {weight: "count(*)"}, [key])
+
+
 def weigh_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
     """The lookup rows that are used, each with the number of rows that use it.
 
     Statistics of a joined table can be fitted on this instead, without running the large join.
     """
-    return lookup.join(_count_keys(rows, key, weight), key)
+    return lookup.join(count_keys(rows, key, weight), key)
 
 
 def size_in_memory(df: DataFrame) -> int:
@@ -73,7 +82,3 @@ def _row_bytes(df: DataFrame) -> Sql:
         elif kind_of(field.dataType) == NESTED:
             parts.append(f"nvl(octet_length(string({quoted(field.name)})), 0) * 8L")
     return " + ".join(parts)
-
-
-def _count_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return aggregate(rows, {name: "count(*)"}, [key])

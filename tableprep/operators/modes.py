@@ -78,7 +78,11 @@ class ValueCounter:
             .selectExpr(*keys, "_position", *unpacked, "_n")
             .where(" OR ".join(f"isnotnull({slot})" for slot in self._members))
         )
-        return aggregate(cells, {"_n": "sum(_n)"}, [*by, "_position", *self._members])
+        return self.add_up(cells, by)
+
+    def add_up(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Combine the rows of counts that differ only in columns other than ``by``."""
+        return aggregate(counts, {"_n": "sum(_n)"}, [*by, "_position", *self._members])
 
     def best(self, counts: DataFrame) -> DataFrame:
         """Keep the row of each column's most frequent value."""
