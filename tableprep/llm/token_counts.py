@@ -7,7 +7,8 @@ n bytes takes O(n log n) steps, which keeps texts without any spaces affordable.
 
 import json
 import re
-from collections.abc import Mapping
+import string
+from collections.abc import Iterable, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -20,12 +21,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tableprep.llm.batches import sums_between, with_computed
 from tableprep.llm.expressions import text_of
-from tableprep.llm.word_cache import DistinctWords, WordCache
+from tableprep.llm.word_cache import DistinctWords, WordCache, never_joined
 from tableprep.sources.locations import PathLike
 
 _CACHED_WORDS = 600_000
 _SLICE_BYTES = 4 << 20
 
+# The endings of two letters that a byte-level tokenizer splits off before merging.
+_CONTRACTIONS = (b"'re", b"'ve", b"'ll")
+
 
 def count_tokens(docs: DataFrame, tokenizer_file: PathLike, *, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` for every whole text, without a shuffle.
@@ -76,7 +80,7 @@ class TokenCounter:
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._separable = np.outer(np.arange(256) > ord(" "), np.arange(256) == ord(" "))
+        self._separable = _separable_bytes(map("".join, self._ranks), specials)
         self._cache = WordCache(_CACHED_WORDS)
 
     def measure(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -95,6 +99,22 @@ class TokenCounter:
         return count
 
 
+def _separable_bytes(tokens: Iterable[str], specials: Iterable[str]) -> np.ndarray:
+    """Where a cut changes neither the merges nor how the text is split before them.
+
+    White space and an apostrophe decide how the text after them is split, and what precedes an
+    apostrophe decides whether it opens a contraction.
+    """
+    symbols = sorted(ByteLevel.alphabet())
+    printable = [ord(symbol) for symbol in symbols if ord(symbol) < 256]
+    in_order = printable + sorted(set(range(256)).difference(printable))
+    to_bytes = dict(zip(map(ord, symbols), in_order, strict=True))
+    spelled = [token.translate(to_bytes).encode("latin-1") for token in tokens]
+    separable = never_joined([*spelled, *_CONTRACTIONS, *(text.encode() for text in specials)])
+    separable[list(f"'{string.whitespace}".encode())] = separable[:, ord("'")] = False
+    return separable
+
+
 def _require_plain_byte_bpe(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
