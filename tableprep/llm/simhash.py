@@ -1,8 +1,8 @@
 """Grouping and removing near-duplicate documents by their SimHash fingerprints.
 
 Texts are read once and never shuffled to find the groups. Copies collapse into one fingerprint
-before any comparison, so a group of a million copies costs no more links than a single document. Rows
-learn their group by a lookup that leaves those of the largest groups where they are.
+before any comparison, so a group of a million copies costs no more links than a single document.
+Rows learn their group by a lookup that leaves those of the largest groups where they are.
 """
 
 from functools import partial
