@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -92,7 +93,8 @@ def test_a_model_too_large_to_fetch_predicts_the_same_by_joins(spark, data_dir,
     reports = reports.unionByName(reports.select("screening_id").limit(1), True)
     in_tasks = model.apply(reports)
     monkeypatch.setattr("tableprep.models.token_classifier.LOCAL_MODEL_BYTES", 0)
-    by_joins = model.apply(reports).select("screening_id", "predicted_projection")
+    not_yet_fetched = replace(model, classifier=replace(model.classifier))
+    by_joins = not_yet_fetched.apply(reports).select("screening_id", "predicted_projection")
     assert rows_of(by_joins) == rows_of(in_tasks, *by_joins.columns)
     assert "Python" not in executed_plan(by_joins)
 
