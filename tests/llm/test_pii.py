@@ -101,9 +101,9 @@ def test_the_job_keeps_the_pattern_spans_and_adds_nothing_to_clean_texts(spark,
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert list(row[1:5]) == [listed.count(kind) for kind in PLAIN_PATTERNS]
         has_credential = re.search(r'password=|token\S* =\S* "|AKIA', texts[row.doc_id], re.I)
-        has_more_cards = len(re.findall(r"\b\d{16}\b", texts[row.doc_id])) > row.n_card
+        n_cards = sum(map(is_card, re.findall(r"\b\d{16}\b", texts[row.doc_id])))
         assert row.spans.startswith(listed)
-        assert (row.spans != listed) == bool(has_credential or has_more_cards)
+        assert (row.spans != listed) == bool(has_credential or n_cards > row.n_card)
 
 
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents, tagger):
