@@ -3,7 +3,7 @@
 import unicodedata
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ _KNOWN_POINTS = 0x40000
 _PROSE_PUNCTUATION = ".,;:?'\"()-–—‘’“”«»、。，"
 
 _BASE = 0x9E3779B97F4A7C15
-_POWERS_KEPT = 1 << 21
+_POWERS_KEPT = 1 << 19
 
 
 class Kind(IntEnum):
@@ -89,7 +89,8 @@ def rows_of(bounds: np.ndarray) -> np.ndarray:
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes of many spans from one running sum. Equal spans hash alike anywhere."""
-    powers, inverse_powers = _powers(max(len(symbols), _POWERS_KEPT))
+    is_short = len(symbols) <= _POWERS_KEPT
+    powers, inverse_powers = _kept_powers() if is_short else _powers(len(symbols))
     running = np.zeros(len(symbols) + 1, np.uint64)
     np.multiply(symbols, powers[: len(symbols)], out=running[1:])
     np.cumsum(running, out=running)
@@ -112,7 +113,11 @@ def combine(*hashes: np.ndarray) -> np.ndarray:
     return scramble(combined)
 
 
-@lru_cache(maxsize=1)
+@cache
+def _kept_powers() -> tuple[np.ndarray, ...]:
+    return _powers(_POWERS_KEPT)
+
+
 def _powers(length: int) -> tuple[np.ndarray, ...]:
     bases = (_BASE, pow(_BASE, -1, 1 << 64))
     return tuple(np.cumprod(np.full(length, base, np.uint64)) for base in bases)

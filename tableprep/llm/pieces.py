@@ -34,7 +34,6 @@ from tableprep.llm.word_cache import DistinctWords, WordCache, never_joined
 from tableprep.sources.locations import PathLike
 
 _CACHED_WORDS = 300_000
-_SLICE_BYTES = 2 << 20
 _ID_BYTES = 4
 
 
@@ -53,7 +52,7 @@ def encode_pieces(
     """
     codec = PieceCodec(Path(model_file).read_bytes(), threads)
     schema = "ids array<int>, n_tokens long, parity boolean, round_trip boolean"
-    return with_computed(docs, text_of(text), codec.encode_and_verify, schema, _SLICE_BYTES)
+    return with_computed(docs, text_of(text), codec.encode_and_verify, schema)
 
 
 def decode_pieces(
