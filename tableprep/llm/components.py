@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tableprep.llm.batches import share
+from tableprep.llm.salting import salted_join
 from tableprep.sources.locations import OwnFolder, materialize, scratch_folder, shared_folder
 
 EDGES_PER_TASK = 1_000_000
@@ -56,14 +57,14 @@ def _parents(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """Move each edge's lower end to its parent. Spark splits the join where a node is popular."""
-    joined = edges.join(parents, F.col("low") == F.col("node"), "left")
+    """Move each edge's lower end to its parent."""
+    joined = salted_join(edges, parents.withColumnRenamed("node", "low"), "low", "left")
     return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Connect all lower neighbours of a node, and the node itself, to the lowest of them."""
-    joined = edges.join(parents, F.col("high") == F.col("node"))
+    joined = salted_join(edges, parents.withColumnRenamed("node", "high"), "high")
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("parent").alias("low"))
 

@@ -6,7 +6,8 @@ each hit are then compared one by one. Words are runs of letters and digits in l
 punctuation and spacing hide nothing.
 
 Each document is read once. Nearly all of its seeds are turned away by a Bloom filter within the
-scan, and only the rest reach the join.
+scan, and only the rest reach the join. If the benchmark is too large to broadcast, that join is
+salted, since one passage may be quoted in a large part of the corpus.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ from tableprep.llm.batches import cut_lists, flat_map
 from tableprep.llm.bloom import BloomFilter
 from tableprep.llm.characters import Characters, combine
 from tableprep.llm.expressions import column, let, text_of
-from tableprep.llm.rows import broadcast_if_small, row_key, without_rows
-from tableprep.sources.locations import materialize
+from tableprep.llm.rows import broadcast_if_small, is_small, row_key, without_rows
+from tableprep.llm.salting import salted_join
+from tableprep.sources.locations import materialize, staged
 
 # What stands for the words beyond the end of a text. It differs by side, so it never matches.
 _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
@@ -130,19 +132,22 @@ def _evidence(
     )
     known = BloomFilter.of(tests.select("seed"))
     hits = _seeds(docs, text, row_key(docs, doc_id, text), rule, known)
+    if is_small(tests):
+        return materialize(_verify(hits.join(F.broadcast(tests), "seed"), rule))
+    with staged(hits) as stored:
+        return materialize(_verify(salted_join(stored, tests, "seed"), rule))
+
+
+def _verify(matches: DataFrame, rule: OverlapRule) -> DataFrame:
+    """One row for each document that has enough equal words around a matching seed."""
     needed = F.least("item_words", F.lit(rule.window - rule.substitutions))
-    verified = (
-        hits.join(broadcast_if_small(tests), "seed")
-        .withColumn("equal_words", _most_equal_words(F.col("around"), F.col("expected"), rule))
-        .where(F.col("equal_words") >= needed)
-    )
-    return materialize(
-        verified.groupBy("key").agg(
-            F.min("item_id").alias("item_id"),
-            F.max("equal_words").alias("equal_words"),
-            F.min("place").alias("first_word"),
-            F.max("place").alias("last_word"),
-        )
+    equal_words = _most_equal_words(F.col("around"), F.col("expected"), rule)
+    verified = matches.withColumn("equal_words", equal_words).where(F.col("equal_words") >= needed)
+    return verified.groupBy("key").agg(
+        F.min("item_id").alias("item_id"),
+        F.max("equal_words").alias("equal_words"),
+        F.min("place").alias("first_word"),
+        F.max("place").alias("last_word"),
     )
 
 

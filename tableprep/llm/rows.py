@@ -20,9 +20,14 @@ def without_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     return docs.join(unwanted, key == unwanted["key"], "left_anti")
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Count a stored table of narrow rows, to see whether it may be broadcast."""
+    return stored.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and leave it to a shuffle join if it is large."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Leave a stored table of narrow rows to a shuffle join only if it is large."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def bounded_sample(df: DataFrame, limit: int, key: Column) -> DataFrame:
