@@ -24,29 +24,18 @@ _COUNTING_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class TermSelection:
-    """Which terms get a dimension: at most ``max_terms``, those with the strongest evidence.
+    """Which terms get a dimension: all that are evidence for the label, however many they are.
 
     A term's G statistic must exceed ``min_evidence``, by default that of p = 0.001. The label's
     rate among the examples with the term must also lie ``min_lift`` of the way from its usual rate
-    to 1, since in a large sample even a faint association is significant.
+    to 1, since in a large sample even a faint association is significant. None waives that.
     """
 
     min_evidence: float = 10.8
-    min_lift: float = 0.3
-    max_terms: int = 200_000
+    min_lift: float | None = 0.3
 
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the terms that have dimensions 1 and up."""
-
-    hashes: np.ndarray
-
-    @classmethod
-    def select(
-        cls, examples: DataFrame, n_examples: int, n_positive: int, selection: TermSelection
-    ) -> "Vocabulary":
-        """Choose from the terms of a table of ``text`` and ``label``, which is 0 or 1."""
+    def apply(self, examples: DataFrame, n_examples: int, n_positive: int) -> DataFrame:
+        """From ``text`` and ``label``, which is 0 or 1: each ``term`` and its ``n_texts``."""
         partial_counts = flat_map(
             examples.select(text_of("text").alias("text"), "label"),
             _document_counts,
@@ -56,15 +45,27 @@ class Vocabulary:
         n, positive, rate = F.sum("n"), F.sum("positive"), n_positive / max(n_examples, 1)
         without_term = _deviance(n_positive - positive, n_examples - n, rate)
         evidence = _deviance(positive, n, rate) + without_term
-        is_lifted = positive >= n * (rate + selection.min_lift * (1 - rate))
-        chosen = (
-            partial_counts.groupBy("term")
-            .agg(evidence.alias("evidence"), is_lifted.alias("is_lifted"))
-            .where(F.col("is_lifted") & (F.col("evidence") > selection.min_evidence))
-            .orderBy(F.desc("evidence"), "term")
-            .limit(selection.max_terms)
-        )
-        return cls(chosen.toArrow()["term"].to_numpy())
+        least_rate = 0 if self.min_lift is None else rate + self.min_lift * (1 - rate)
+        is_chosen = (positive >= n * least_rate) & (evidence > self.min_evidence)
+        terms = partial_counts.groupBy("term").agg(n.alias("n_texts"), is_chosen.alias("is_chosen"))
+        return terms.where("is_chosen").drop("is_chosen")
+
+
+# Plain TF-IDF over every term of the examples. It suits short texts, such as comments.
+ALL_TERMS = TermSelection(min_evidence=-1.0, min_lift=None)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hashes of the terms that have dimensions 1 and up."""
+
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, terms: DataFrame) -> "Vocabulary":
+        """Fetch a result of :meth:`TermSelection.apply` whose size has been checked."""
+        ordered = terms.toArrow().sort_by([("n_texts", "descending"), ("term", "ascending")])
+        return cls(ordered["term"].to_numpy())
 
     def __len__(self) -> int:
         return len(self.hashes) + 1

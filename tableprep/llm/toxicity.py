@@ -30,6 +30,9 @@ _LEAST_DISTANCE = 0.1
 # A vote for "not toxic" that is always cast. It prevails when all neighbours are far away.
 _BENEFIT_OF_DOUBT = 1.0
 
+# Examples are thinned a little further than seems needed, so that one more pass usually suffices.
+_THINNING_MARGIN = 0.9
+
 
 def score_toxicity(
     docs: DataFrame,
@@ -47,21 +50,21 @@ def score_toxicity(
 
     ``labels`` marks some of the documents with 1 for toxic or 0. The examples are a sample of at
     most ``max_examples`` of them, thinned further if their index would exceed ``max_postings``
-    entries. Every worker holds that index, so texts are never shuffled. The IDF is counted over
-    all documents.
+    entries; no term of theirs is cut to make it fit. Every worker holds that index, so texts are
+    never shuffled. The IDF is counted over all documents.
 
     Equal texts are one example, toxic if any of them is. Null labels and ids are ignored. A null or
     empty text has no neighbours and gets the lowest score; without examples, all scores are 0.5.
     Repeated rows stay repeated, other columns are not read, and an empty table stays empty.
     """
+    if min(neighbours, max_examples, max_postings) < 1:
+        raise ValueError("neighbours, max_examples and max_postings must be at least 1")
     keyed = docs.select(row_key(docs, doc_id, text).alias("key"), column(text).alias("text"))
     marks = labels.select(column(doc_id), column(label).cast("int") > 0).toDF("id", "toxic")
-    with staged(_choose_examples(keyed, marks.dropna(), max_examples)) as chosen:
-        n_examples, n_toxic = chosen.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        labelled = keyed.join(F.broadcast(chosen), "key")
-        vocabulary = Vocabulary.select(labelled, n_examples, n_toxic, selection)
+    with staged(_choose_examples(keyed, marks.dropna(), max_examples)) as candidates:
+        chosen, vocabulary = _examples_and_terms(keyed, candidates, selection, max_postings)
         counted = materialize(vocabulary.count(keyed, "text").drop("text"))
-        examples = _within(max_postings, counted.join(F.broadcast(chosen), "key"))
+        examples = counted.join(F.broadcast(chosen), "key")
         jury = Jury.of(examples, vocabulary.inverse_frequencies(counted), neighbours)
         sigmoid = _calibrate(jury, examples)
 
@@ -154,9 +157,20 @@ def _choose_examples(keyed: DataFrame, marks: DataFrame, limit: int) -> DataFram
     return distinct.select(F.struct("id", "hash").alias("key"), F.expr("int(toxic) AS label"))
 
 
-def _within(max_postings: int, examples: DataFrame) -> DataFrame:
-    (n_postings,) = examples.agg(F.sum(F.size("terms"))).first()
-    return examples.where(uniform(F.col("key")) * (n_postings or 0) < max_postings)
+def _examples_and_terms(
+    keyed: DataFrame, candidates: DataFrame, selection: TermSelection, max_postings: int
+) -> tuple[DataFrame, Vocabulary]:
+    """Thin the examples until their index fits, which bounds the number of its terms too."""
+    share = 1.0
+    while True:
+        chosen = candidates.where(uniform(F.col("key")) < share)
+        n_examples, n_toxic = chosen.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        labelled = keyed.join(F.broadcast(chosen), "key")
+        with staged(selection.apply(labelled, n_examples, n_toxic)) as terms:
+            n_postings = n_examples + (terms.agg(F.sum("n_texts")).first()[0] or 0)
+            if n_postings <= max_postings:
+                return chosen, Vocabulary.of(terms)
+        share *= _THINNING_MARGIN * max_postings / n_postings
 
 
 def _calibrate(jury: Jury, examples: DataFrame) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Toxicity by nearest neighbours. The insults in these tests are made-up words."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from tableprep.llm import jobs
 from tableprep.llm.batches import bounds_of
 from tableprep.llm.block_max import BlockMaxIndex
+from tableprep.llm.terms import ALL_TERMS
 from tableprep.llm.toxicity import fit_sigmoid, score_toxicity
 from tests.llm.samples import ODD_ROWS, prose
 from tests.support.compare import rows_of, run_sql, values_of
@@ -64,6 +67,42 @@ def test_insults_at_the_end_of_a_long_text_are_found_with_a_thinned_index(frame,
     assert all(example % 5 == 0 and 0 < cosine <= 1 for example, cosine, _ in rows[-1][2])
 
 
+def cosines_by_brute_force(texts, n_examples):
+    counts = []
+    for text in texts:
+        words = re.findall("[a-z]+", text.lower())
+        stems = [f"{word[:n]}-" for word in words for n in (4, 5, 6, 7) if len(word) >= n]
+        counts.append(Counter(words + stems + ["any word"] * len(words)))
+    terms = sorted(set().union(*counts[:n_examples]))
+    table = np.array([[own[term] for term in terms] for own in counts])
+    idf = np.log((1 + len(texts)) / (1 + (table > 0).sum(axis=0))) + 1
+    vectors = (table > 0) * (1 + np.log(table.clip(1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors @ vectors[:n_examples].T
+
+
+def test_the_evidence_is_that_of_comparing_with_every_example(frame, corpus):
+    texts = [prose(n, 30) for n in range(400)]
+    labels = frame(LABELS, *((n, n % 2) for n in range(300)))
+    rows = rows_of(score_toxicity(corpus(*texts), labels, selection=ALL_TERMS))
+    for (_, _, evidence), cosines in zip(rows, cosines_by_brute_force(texts, 300), strict=True):
+        assert [cosine for _, cosine, _ in evidence] == pytest.approx(-np.sort(-cosines)[:3])
+        assert all(cosines[n] == pytest.approx(cosine) and y == n % 2 for n, cosine, y in evidence)
+
+
+def test_every_term_counts_in_a_very_large_vocabulary(frame, corpus):
+    examples = [prose(n, 3000, "abcdefghijklmnopqrstuvwxyz") for n in range(50)]
+    rare_words = [max(text.split(), key=len) for text in examples]
+    labels = frame(LABELS, *((n, n % 2) for n in range(50)))
+    rows = rows_of(score_toxicity(corpus(*examples, *rare_words), labels, selection=ALL_TERMS))
+    assert [evidence[0][0] for _, _, evidence in rows[50:]] == list(range(50))
+
+
+def test_an_index_without_room_is_rejected(frame, no_documents):
+    with pytest.raises(ValueError, match="at least 1"):
+        score_toxicity(no_documents, frame(LABELS), max_postings=0)
+
+
 def test_odd_rows(frame, odd_documents):
     unusable = [(2, None), (None, 1), (404, 1)]
     labels = frame(LABELS, (1, 0), (5, 1), (5, 0), (6, 0), (7, 1), (8, 0), *unusable)
