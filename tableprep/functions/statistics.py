@@ -5,8 +5,8 @@ from tableprep.functions.sql import Sql, literal
 
 DESCRIPTION = "n bigint, mean double, stddev double, min double, max double"
 
-_SUM_UNIT = 2.0**48
-_SQUARE_UNIT = 2.0**540
+SUM_UNIT = 2.0**48
+SQUARE_UNIT = 2.0**540
 
 
 def describe(number: Sql) -> dict[str, Sql]:
@@ -19,8 +19,8 @@ def describe(number: Sql) -> dict[str, Sql]:
     beyond about 1e154, and the deviation is then taken from those of the huge values alone.
     """
     varies, n = f"min({number}) < max({number})", f"count({number})"
-    mean = f"(sum({number} * {literal(1 / _SUM_UNIT)}) / {n} * {literal(_SUM_UNIT)})"
-    unit = literal(_SQUARE_UNIT)
+    mean = f"(sum({number} * {literal(1 / SUM_UNIT)}) / {n} * {literal(SUM_UNIT)})"
+    unit = literal(SQUARE_UNIT)
     squares = f"sum(if(abs({number}) > 1e100, power({number} / {unit}, 2), 0))"
     of_huge = f"sqrt(greatest({squares} - {n} * power({mean} / {unit}, 2), 0) / ({n} - 1)) * {unit}"
     stddev = f"coalesce({only_finite(f'stddev_samp({number})')}, {of_huge})"

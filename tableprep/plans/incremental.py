@@ -6,9 +6,11 @@ may arrive in any order, and the figures up to any month are derived from the st
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tableprep.functions.columns import NUMERIC, fields_named, keep_columns
+from tableprep.functions.missing import only_finite
+from tableprep.functions.statistics import SQUARE_UNIT, SUM_UNIT
 from tableprep.operators.profile import profile_numeric_with_gaps
 from tableprep.report import Report
 from tableprep.sources.locations import PathLike
@@ -50,6 +52,7 @@ def running_profile(monthly: DataFrame) -> DataFrame:
 
     Each month adds its own squared deviations, plus a term for how far its mean lies from that of
     the months before (Chan, Golub and LeVeque). Unlike a sum of raw squares, that loses no digits.
+    Where the squares overflow, they are taken in a larger unit.
     """
     in_order = Window.partitionBy("column_name").orderBy(MONTH)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -57,23 +60,29 @@ def running_profile(monthly: DataFrame) -> DataFrame:
         "*",
         F.sum("n_rows").over(so_far).alias("all_rows"),
         F.sum("n").over(so_far).alias("all_n"),
-        F.sum(F.expr("n * mean")).over(so_far).alias("all_sum"),
+        F.sum(F.col("mean") / SUM_UNIT * F.col("n")).over(so_far).alias("all_sum"),
         F.min("min").over(so_far).alias("all_min"),
         F.max("max").over(so_far).alias("all_max"),
-    ).selectExpr("*", "if(all_min < all_max, all_sum / all_n, all_min) AS all_mean")
-    shifted = totals.withColumn("shift", F.col("mean") - F.lag("all_mean").over(in_order))
-    added_squares = F.expr(
-        "nvl(stddev * stddev * (n - 1), 0)"
-        " + nvl(shift * shift * n * try_divide(all_n - n, all_n), 0)"
     )
-    return shifted.withColumn("squares", F.sum(added_squares).over(so_far)).selectExpr(
+    mean = F.when(F.expr("all_min < all_max"), F.expr("all_sum / all_n") * SUM_UNIT)
+    totals = totals.withColumn("all_mean", mean.otherwise(F.col("all_min")))
+    shifted = totals.withColumn("shift", F.col("mean") - F.lag("all_mean").over(in_order))
+
+    def deviation(unit: float) -> Column:
+        within = F.pow(F.col("stddev") / unit, 2) * (F.col("n") - 1)
+        between = F.pow(F.col("shift") / unit, 2) * F.expr("n * try_divide(all_n - n, all_n)")
+        squares = F.sum(F.zeroifnull(within) + F.zeroifnull(between)).over(so_far)
+        return F.sqrt(F.try_divide(squares, F.col("all_n") - 1)) * unit
+
+    deviations = {"plain": deviation(1.0), "huge": deviation(SQUARE_UNIT)}
+    stddev = f"coalesce({only_finite('plain')}, huge)"
+    return shifted.withColumns(deviations).selectExpr(
         f"{MONTH} AS batch_month",
         "column_name",
         "all_rows AS n_rows",
         "all_n AS n",
         "all_mean AS mean",
-        "CASE WHEN all_min < all_max THEN sqrt(squares / (all_n - 1)) WHEN all_n > 1 THEN 0D END"
-        " AS stddev",
+        f"CASE WHEN all_min < all_max THEN {stddev} WHEN all_n > 1 THEN 0D END AS stddev",
         "all_min AS min",
         "all_max AS max",
     )

@@ -2,6 +2,7 @@
 
 import math
 import re
+import statistics
 from datetime import date
 from unittest import mock
 
@@ -169,6 +170,17 @@ def test_the_running_profile_never_reads_or_counts_a_month_twice(spark, frame, t
         ]
 
 
+def test_huge_values_spoil_neither_earlier_nor_later_months(spark, frame, tmp_path):
+    months = [[1.0, 3.0], [1e200, 5.0], [1e308, 1e308, 2.0]]
+    rows = ((date(2024, n, 9), x) for n, values in enumerate(months, 1) for x in values)
+    write_months(frame("day date, x double", *rows), "day", tmp_path / "batches")
+    profile = update_numeric_profile(spark, tmp_path / "batches", tmp_path / "store", ["x"])
+    so_far = []
+    for values, (_, *found) in zip(months, rows_of(profile, "n", "mean", "stddev"), strict=True):
+        so_far += values
+        assert found == pytest.approx([statistics.mean(so_far), statistics.stdev(so_far)])
+
+
 def test_a_second_report_replaces_the_first(spark, data_dir, tmp_path):
     profiling.profile_all_tables(spark, data_dir("sf0.001"), output=tmp_path)
     profiling.profile_all_tables(spark, data_dir("empty"), output=tmp_path)
