@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from tableprep.functions.columns import require_option
 from tableprep.functions.dates import FEATURES, SATURDAY_SUNDAY
-from tableprep.functions.missing import DEFAULT_THRESHOLD
 from tableprep.functions.scaling import METHODS, MINMAX, Scaler
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE
 from tableprep.jobs.registry import all_jobs
@@ -226,7 +225,7 @@ def _add_choices(parser: argparse.ArgumentParser) -> None:
     add("--learn-from", metavar="TABLE", help="advise like the past choices in a Parquet table")
     add("--ask-model", action="store_true", help="let the configured language model advise")
     add("--numbers", nargs="+", metavar="COLUMN", help="the text columns that hold counts")
-    add("--threshold", type=float, default=DEFAULT_THRESHOLD, help="drop above this missing share")
+    add("--threshold", type=float, help="drop above this missing share (default: as advised)")
     add("--strategy", choices=STRATEGIES, default=MODE, help="what fills the gaps in numbers")
     add("--reusable", action="store_true", help="also fit fills for columns without gaps today")
     add("--dates", nargs="+", metavar="COLUMN", help="the columns that hold dates")

@@ -61,7 +61,8 @@ class LearnedAdviser:
     """Advises the steps of a preparation as analysts would: by precedent, or else by the model.
 
     It strips text and scales to the range from 0 to 1. Without ``dates_in_text``, only columns of a
-    date or timestamp type can be picked as dates.
+    date or timestamp type can be picked as dates. Past choices say nothing about gaps, so filling
+    is left to the rules.
     """
 
     model: ColumnAdviser
@@ -91,6 +92,8 @@ class LearnedAdviser:
 
     def advise(self, step: str, df: DataFrame, by_rules: Report) -> Report:
         """Pick the columns of the step's kind for which analysts would choose that step."""
+        if step == "fill":
+            return by_rules
         kinds, action = {
             "dates": ((DATE, TEXT) if self.dates_in_text else (DATE,), EXTRACT),
             "text": ((TEXT,), STRIP),

@@ -8,7 +8,7 @@ rules answer instead, and each row's ``source`` says which of the two spoke.
 import json
 import logging
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -21,6 +21,7 @@ from tableprep.operators.recommend import (
     EXTRACT,
     NONE,
     recommend_dates,
+    recommend_imputation,
     recommend_scaling,
     recommend_text,
     recommend_thresholds,
@@ -36,6 +37,7 @@ LanguageModel = Callable[[str], str]
 SETTINGS_PREFIX = "spark.tableprep.languageModel"
 
 _THRESHOLDS = "thresholds"
+_TOPIC_OF_STEP = {"fill": _THRESHOLDS, "scale": "scaling"}
 _DROP_ABOVE = "drop_above"
 _ADVICE = (
     "topic string, column_name string, threshold double, action string,"
@@ -92,6 +94,10 @@ class Topic:
     actions: tuple[str, ...]
     rule: Callable[[DataFrame], DataFrame]
 
+    def concerned(self, profile: Iterable[dict[str, Any]]) -> list[dict[str, Any]]:
+        """The rows of a profile that describe the columns in question."""
+        return [row for row in profile if self.kinds is None or row["kind"] in self.kinds]
+
     def prompt(self, columns: list[dict[str, Any]]) -> str:
         """The question, the form of the answer and the profile."""
         if self.name == _THRESHOLDS:
@@ -129,7 +135,7 @@ TOPICS = (
     Topic(
         _THRESHOLDS,
         "Columns whose share of missing values exceeds a threshold are dropped, and the others are"
-        " filled. Which thresholds are worth considering?",
+        " filled. Which thresholds are worth considering? Name the best one first.",
         None,
         ("n_rows", "n_missing", "missing_ratio"),
         (_DROP_ABOVE,),
@@ -173,13 +179,15 @@ class LanguageModelAdviser:
 
     def advise(self, step: str, df: DataFrame, by_rules: Report) -> Report:
         """Show the model the profile that the step has made of its input; no data is read again."""
-        topic = next(t for t in TOPICS if t.name == {"scale": "scaling"}.get(step, step))
+        topic = next(t for t in TOPICS if t.name == _TOPIC_OF_STEP.get(step, step))
         kinds = {column.name: kind_of(column.dataType) for column in df.schema}
         profile = (row | {"kind": kinds[row["column_name"]]} for row in by_rules.rows)
-        columns = [row for row in profile if row["kind"] in topic.kinds]
+        columns = topic.concerned(profile)
         answer = _ask(self.model, topic, columns, self.attempts) if columns else None
         if answer is None:
             return by_rules
+        if topic.name == _THRESHOLDS:
+            return _at_threshold(df.sparkSession, by_rules, answer[0]) if answer else by_rules
         choices = {item["column_name"]: (item["action"], item["explanation"]) for item in answer}
         return overruled(by_rules, "model", choices)
 
@@ -195,7 +203,7 @@ def language_model_advice(
     profile = _profile(df)
     rows = []
     for topic in TOPICS:
-        columns = [row for row in profile.rows if topic.kinds is None or row["kind"] in topic.kinds]
+        columns = topic.concerned(profile.rows)
         if not columns:
             continue
         advice = _ask(model, topic, columns, attempts) if model else None
@@ -206,6 +214,15 @@ def language_model_advice(
     return Report(_ADVICE, rows).to_frame(df.sparkSession)
 
 
+def _at_threshold(spark: SparkSession, by_rules: Report, best: dict[str, Any]) -> Report:
+    """The fill step's advice under the threshold that the model likes best."""
+    profile = by_rules.to_frame(spark).drop("action", "reason", "source")
+    revised = Report.collect(recommend_imputation(profile, best["threshold"])).by_column()
+    why = best["explanation"]
+    choices = {name: (row["action"], f"{row['reason']}. {why}") for name, row in revised.items()}
+    return overruled(by_rules, "model", choices)
+
+
 def _profile(df: DataFrame) -> Report:
     figures = Report.collect(
         profile_table(df).selectExpr(

@@ -61,18 +61,16 @@ def fill_gaps(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
     return replace_columns(df, filled)
 
 
-def fit_fill(
+def advise_fill(
     df: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     strategy: str = MODE,
     columns: Sequence[str] | None = None,
-    include_complete: bool = False,
-) -> tuple[FittedFill, Report]:
-    """Decide what to drop and what to fill with, and report the profile behind the decision.
+) -> Report:
+    """Profile the gaps and say which columns to drop and which to fill.
 
-    The strategy applies to numeric columns; other columns always take their mode. Nested columns
-    can be dropped but are not filled. ``include_complete`` also fits columns that have no gaps
-    today, for use on later data.
+    The strategy applies to numeric columns, and the same scan finds their ``fill_value`` if that is
+    an extreme. Other columns always take their mode.
     """
     require_threshold(threshold)
     require_option("fill strategy", strategy, STRATEGIES)
@@ -86,9 +84,18 @@ def fit_fill(
         measures[field.name] = [f"count({value})", extreme]
     counts = aggregate_columns(df, measures, "n_present bigint, fill_value string")
     profile = with_missing_percentage(with_missing_ratio(counts))
-    advice = Report.collect(recommend_imputation(profile, threshold))
+    return Report.collect(recommend_imputation(profile, threshold))
 
-    fillable = {field.name for field in fields_of_kind(fields, *SCALAR_KINDS)}
+
+def fit_fill(
+    df: DataFrame, advice: Report, include_complete: bool = False
+) -> tuple[FittedFill, Report]:
+    """Follow a result of :func:`advise_fill`, and complete it with the modes that it calls for.
+
+    Nested columns can be dropped but are not filled. ``include_complete`` also fits columns that
+    have no gaps today, for use on later data.
+    """
+    fillable = {field.name for field in fields_of_kind(df.schema, *SCALAR_KINDS)}
     dropped, values = [], {}
     for name, row in advice.by_column().items():
         if row["action"] == DROP:
@@ -121,7 +128,7 @@ def impute_table(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Drop the sparse columns and fill the others, among all columns or the named ones."""
-    fitted, _ = fit_fill(df, threshold, strategy, columns)
+    fitted, _ = fit_fill(df, advise_fill(df, threshold, strategy, columns))
     return fitted.apply(df)
 
 

@@ -11,7 +11,7 @@ from tableprep.report import Report
 
 
 class Adviser(Protocol):
-    """Consulted by the date, text and scaling steps, each time about that step's own input."""
+    """Consulted by the fill, date, text and scaling steps, each time about that step's input."""
 
     def advise(self, step: str, df: DataFrame, by_rules: Report) -> Report:
         """Revise the rules' advice, which has a row per column with the step's profile of it."""

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tableprep.functions.dates import SATURDAY_SUNDAY
-from tableprep.functions.missing import DEFAULT_THRESHOLD
 from tableprep.functions.scaling import Scaler
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE
 from tableprep.operators.impute import MODE
@@ -68,12 +67,13 @@ def prepare(
 
 def auto_impute(
     df: DataFrame,
-    threshold: float = DEFAULT_THRESHOLD,
+    threshold: float | None = None,
     strategy: str = MODE,
     exclude: Sequence[str] = (),
+    adviser: Adviser = RULES,
 ) -> Prepared:
     """Profile the missing values, drop the mostly empty columns and fill the others."""
-    return prepare(df, [Fill(threshold, strategy)], exclude, always_advise=True)
+    return prepare(df, [Fill(threshold, strategy)], exclude, always_advise=True, adviser=adviser)
 
 
 def auto_dates(

@@ -27,7 +27,7 @@ from tableprep.functions.missing import DEFAULT_THRESHOLD, require_threshold
 from tableprep.functions.scaling import MINMAX, Scaler
 from tableprep.functions.text import ASCII_LETTERS_AND_SPACE, require_kept_characters
 from tableprep.operators.dates import FittedDates, FittedDuration, duration_name, feature_name
-from tableprep.operators.impute import MODE, STRATEGIES, FittedFill, fit_fill
+from tableprep.operators.impute import MODE, STRATEGIES, FittedFill, advise_fill, fit_fill
 from tableprep.operators.profile import (
     profile_dates,
     profile_numbers_in_text,
@@ -103,16 +103,18 @@ class Fill(Step):
 
     ``strategy`` is ``mode``, ``min`` or ``max`` and applies to numbers; all else takes its mode.
     Set ``include_complete`` if the state is meant for later data, whose gaps may lie elsewhere.
+    A threshold that is left open is the adviser's to choose; the rules take 0.8.
     """
 
     name = "fill"
-    threshold: float = DEFAULT_THRESHOLD
+    threshold: float | None = None
     strategy: str = MODE
     columns: Sequence[str] | None = None
     include_complete: bool = False
 
     def __post_init__(self) -> None:
-        require_threshold(self.threshold)
+        if self.threshold is not None:
+            require_threshold(self.threshold)
         require_option("fill strategy", self.strategy, STRATEGIES)
 
     def check(self, schema: T.StructType) -> dict[str, T.DataType]:
@@ -121,8 +123,11 @@ class Fill(Step):
 
     def fit(self, df: DataFrame, adviser: Adviser, always_advise: bool) -> tuple[Fitted, Report]:
         columns = None if self.columns is None else self._still_in(df)
-        fitted, advice = fit_fill(df, self.threshold, self.strategy, columns, self.include_complete)
-        return fitted, from_rules(advice)
+        threshold = DEFAULT_THRESHOLD if self.threshold is None else self.threshold
+        advice = from_rules(advise_fill(df, threshold, self.strategy, columns))
+        if self.threshold is None:
+            advice = adviser.advise(self.name, df, advice)
+        return fit_fill(df, advice, self.include_complete)
 
 
 @dataclass(frozen=True)

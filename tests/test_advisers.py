@@ -10,7 +10,7 @@ from tableprep.models.column_advice import LearnedAdviser
 from tableprep.models.language_model import LanguageModelAdviser
 from tableprep.plans.guided import prepare
 from tableprep.plans.preparation import Preparation
-from tableprep.plans.steps import Scale, Text
+from tableprep.plans.steps import Fill, Scale, Text
 from tests.support.compare import by_column, rows_of, run_sql
 
 PRECEDENTS = """
@@ -34,12 +34,15 @@ def members(frame):
     )
 
 
-def stand_in(prompts):
+def stand_in(prompts, thresholds=(0.5,)):
     picks = {"calendar": ("joined", "extract"), "stripped": ("city", "strip")}
     picks["scaled"] = ("joined_year_extracted", "zscore")
 
     def reply(prompt):
         prompts.append(prompt)
+        if "threshold" in prompt:
+            advice = [{"threshold": share, "explanation": "It seems wise."} for share in thresholds]
+            return json.dumps({"advice": advice})
         name, action = next(pick for word, pick in picks.items() if word in prompt)
         advice = {"column_name": name, "action": action, "explanation": "It seems right."}
         return json.dumps({"advice": [advice]})
@@ -51,13 +54,28 @@ def test_each_step_asks_the_model_about_the_previous_steps_output(spark, members
     prompts = []
     prepared = prepare(members, adviser=stand_in(prompts))
     assert prepared.table.first() == (20, "A-1", "St Ives", date(2020, 1, 4), 2020, -1.0)
-    assert len(prompts) == 3 and '"n_null": 1' not in prompts[1]
-    assert "joined_year_extracted" in prompts[2] and "fax" not in prompts[2]
+    assert len(prompts) == 4 and '"n_null": 1' not in prompts[2]
+    assert "joined_year_extracted" in prompts[3] and "fax" not in prompts[3]
 
     prepared.preparation.save(spark, tmp_path)
     stages = Preparation.load(spark, tmp_path).stages
     sources = [{row["source"] for row in stage.advice.rows} for stage in stages]
-    assert sources == [{"rules"}, {"rules"}, {"model"}, {"model"}, {"model"}]
+    assert sources == [{"rules"}, {"model"}, {"model"}, {"model"}, {"model"}]
+
+
+@pytest.mark.parametrize(
+    ("chosen", "advised", "kept", "source"),
+    [
+        (None, [0.2, 0.9], ["code", "joined"], "model"),
+        (0.5, [0.2], ["age", "code", "city", "joined"], "rules"),
+        (None, [], ["age", "code", "city", "joined"], "rules"),
+        (None, [20], ["age", "code", "city", "joined"], "rules"),
+    ],
+)
+def test_an_open_threshold_is_the_models_first_if_usable(members, chosen, advised, kept, source):
+    prepared = prepare(members, [Fill(chosen)], adviser=stand_in([], advised))
+    assert prepared.table.columns == kept
+    assert set(by_column(prepared.advice("fill"), "source").values()) == {source}
 
 
 def test_choices_win_over_the_model_and_rules_replace_an_unusable_answer(members):
