@@ -2,7 +2,8 @@
 
 Patterns find what has a fixed syntax. A conditional random field over word shapes, trained from a
 small labelled table, adds what only context or look gives away, such as names, street addresses and
-credentials. Where the two overlap, the pattern's span stands.
+credentials. A pattern's span always stands, and a tagged one is added if it hides a letter or digit
+that the patterns leave visible.
 """
 
 from dataclasses import dataclass
@@ -118,12 +119,16 @@ def _find(tagger: PiiTagger, texts: pa.Array) -> tuple[list[list[Span]], list[li
     for text, tagged in zip(characters.texts, tagger.spans(characters), strict=True):
         matched.append(fixed := pattern_spans(text))
         taken = {at for span in fixed for at in range(span.start, span.end)} if tagged else set()
-        free = (span for span in tagged if taken.isdisjoint(range(span.start, span.end)))
-        added = [s for s in free if s.kind != CARD_NUMBER or is_card(text[s.start : s.end])]
+        new = (span for span in tagged if _hides_more(text, span, taken))
+        added = [s for s in new if s.kind != CARD_NUMBER or is_card(text[s.start : s.end])]
         merged.append(sorted(fixed + added, key=lambda span: (order.index(span.kind), span.start)))
     return matched, merged
 
 
+def _hides_more(text: str, span: Span, taken: set[int]) -> bool:
+    return any(text[at].isalnum() and at not in taken for at in range(span.start, span.end))
+
+
 def _redact(tagger: PiiTagger, texts: pa.Array) -> tuple[list[str]]:
     redacted = []
     for text, spans in zip(python_values(texts), _find(tagger, texts)[1], strict=True):

@@ -52,10 +52,12 @@ _PERSONAL_FORMS = {
     "national_id": ("{SSN |SSN: |}<{9:3}-{9:2}-{9:4}>",),
     "secret": (
         "<{password|passwd|pwd|secret|token|api_key}={x:8-32}>",
-        "<{password|passwd|pwd|secret|token|api_key}={w:8-32}>",
+        "<{password|passwd|pwd|secret|token|api_key}={w:8-32}{!:0-3}>",
         '{password|secret|token|api_key|key}{ =|:} <"{x:16-64}">',
+        '{password|secret|token|api_key|key}{ =|:} <"{x:16-64}"{!:1-4}>',
         "{password|secret|token|api_key|key}{ =|:} <{w:10-40}>",
-        "<AKIA{W:16}>",
+        "<AKIA{W:16}{!:0-3}>",
+        "<AKIA{A:16}>",
         "<{sk-|ghp_}{w:24-48}>",
     ),
     "spelled_email": (

@@ -6,11 +6,11 @@ import numpy as np
 import pandas as pd
 
 from tableprep.llm.batches import bounds_of
-from tableprep.llm.characters import Characters, Kind, Words, span_hashes
+from tableprep.llm.characters import Characters, Kind, Words, combine, span_hashes
 
 # For "Tel:555-0147" these are "tel:", "Aaa:999-9999", "Aa:9-9", the set of its four classes of
-# characters, and that set together with its rough length.
-_WORD, _SHAPE, _OUTLINE, _CLASSES, _CLASSES_AND_LENGTH = range(5)
+# characters, that set together with its rough length, and "Tel:" together with that length.
+_WORD, _SHAPE, _OUTLINE, _CLASSES, _CLASSES_AND_LENGTH, _PREFIX_AND_LENGTH = range(6)
 
 # Each template is an attribute and the offset of the token that it is read from.
 _TEMPLATES = (
@@ -19,8 +19,12 @@ _TEMPLATES = (
     *((_OUTLINE, offset) for offset in (-1, 0, 1)),
     (_CLASSES, 0),
     (_CLASSES_AND_LENGTH, 0),
+    (_PREFIX_AND_LENGTH, 0),
 )
 
+# Issuers mark their keys with a prefix, and nothing else tells a key without digits from a word.
+_PREFIX_CHARACTERS = 4
+
 _LENGTH_CLASSES = np.array([1, 2, 3, 4, 5, 7, 10, 14, 19, 27])
 _FEWEST_OCCURRENCES = 4
 _CUE_REACH = 2
@@ -38,11 +42,12 @@ class ShapeFeatures:
 
     @classmethod
     def learn(cls, characters: Characters, tokens: Words, in_span: np.ndarray) -> "ShapeFeatures":
-        """Find the common shapes, and the cue words: those often in a span or just before one."""
+        """Find the common shapes, the prefixes of spans, and the words often in or before one."""
         is_near = np.any([np.roll(in_span, -ahead) for ahead in range(_CUE_REACH + 1)], axis=0)
-        known = []
+        counts_as_cue, known = {_WORD: is_near, _PREFIX_AND_LENGTH: in_span}, []
         for attribute, values in enumerate(_attributes(characters, tokens)):
-            seen = pd.Series(is_near | (attribute != _WORD)).groupby(values).agg(["sum", "mean"])
+            is_cue = counts_as_cue.get(attribute, np.ones_like(in_span))
+            seen = pd.Series(is_cue).groupby(values).agg(["sum", "mean"])
             is_kept = (seen["sum"] >= _FEWEST_OCCURRENCES) & (seen["mean"] >= _CUE_SHARE)
             known.append(seen.index[is_kept])
         return cls(known)
@@ -75,10 +80,14 @@ def _attributes(characters: Characters, tokens: Words) -> list[np.ndarray]:
     first_word_ends = np.flatnonzero(~in_word)[bounds_of(~in_word)[tokens.starts]]
     first_word_ends += first_word_ends + 1 < tokens.ends
     classes = np.bitwise_or.reduceat((1 << kinds) * characters.up_to(Kind.SYMBOL), tokens.starts)
+    lengths = _LENGTH_CLASSES.searchsorted(tokens.ends - tokens.starts)
+    prefix_ends = np.minimum(tokens.starts + _PREFIX_CHARACTERS, tokens.ends)
+    prefixes = span_hashes(characters.points, tokens.starts, prefix_ends)
     return [
         span_hashes(characters.lower_case(), tokens.starts, first_word_ends),
         tokens.hashes(shapes),
         span_hashes(shapes[is_change], in_outline[tokens.starts], in_outline[tokens.ends]),
         classes.astype(np.int64),
-        _LENGTH_CLASSES.searchsorted(tokens.ends - tokens.starts) << len(Kind) | classes,
+        lengths << len(Kind) | classes,
+        combine(prefixes, lengths.astype(np.uint64)),
     ]

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from tableprep.llm.pii import SPANS, PiiTagger, find_pii, redact_pii
 from tableprep.llm.pii_examples import planted_examples
 from tableprep.llm.pii_patterns import pattern_spans
 from tableprep.sources.tables import read_table
-from tests.llm.samples import ODD_ROWS
+from tests.llm.samples import ODD_ROWS, prose
 from tests.support.compare import run_sql, values_of
 
 
@@ -82,6 +83,7 @@ def test_redaction_covers_patterns_and_tagged_spans(corpus, tagger):
             "she lives at [ADDRESS] and her SSN is [NATIONAL_ID]"
         ),
         "use 10.0.0.7 with password=9f3ab07c41de55a0 today": "use [IP] with [SECRET] today",
+        'login( token = "24be64439e3e49cf46b2d7c90f36")); done': "login( token = [SECRET]; done",
         "call +1 (212) 555-0147 or 212-555-0148": "call [PHONE] or [LOCAL_PHONE]",
         "4111111111111111@example.org paid": "[EMAIL] paid",
         "see 10.0.0.7 4111111111111111 here": "see [IP] [CARD_NUMBER] here",
@@ -90,6 +92,21 @@ def test_redaction_covers_patterns_and_tagged_spans(corpus, tagger):
     assert values_of(redact_pii(corpus(*texts), tagger), "text") == list(texts.values())
 
 
+def test_a_secret_that_holds_a_valid_card_number_is_hidden_whole(corpus, tagger):
+    docs = corpus('set token = "5c4111111111111111ad90c7e21b6f3a8d40e7b2" today')
+    assert values_of(redact_pii(docs, tagger), "text") == ["set token = [SECRET] today"]
+    assert [span.kind for span in find_pii(docs, tagger).first().spans] == ["card", "secret"]
+
+
+@pytest.mark.parametrize(("prefix", "kinds"), [("AKIA", ["secret"]), ("WHAT", [])])
+def test_a_key_without_digits_is_told_from_shouting_by_its_prefix(tagger, prefix, kinds):
+    chance = random.Random(2)
+    tails = ("".join(chance.choices(string.ascii_uppercase, k=16)) for _ in range(200))
+    texts = [f"{prose(n, 6)} {prefix}{tail} {prose(tail, 6)}" for n, tail in enumerate(tails)]
+    found = tagger.spans(Characters(pa.array(texts)))
+    assert all([span.kind for span in spans] == kinds for spans in found)
+
+
 def test_the_job_keeps_the_pattern_spans_and_adds_nothing_to_clean_texts(spark, data_dir):
     folder = data_dir("sf0.01")
     texts = dict(run_sql("SELECT doc_id, text FROM documents", folder).fetchall())
