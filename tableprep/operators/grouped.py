@@ -7,7 +7,7 @@ ones.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, types as T
 
 from tableprep.functions.columns import (
     NUMERIC,
@@ -25,7 +25,7 @@ from tableprep.functions.statistics import describe
 from tableprep.operators.impute import fill_gaps
 from tableprep.operators.lookup import BROADCAST_BYTES, lookup_join
 from tableprep.operators.modes import ValueCounter
-from tableprep.operators.scale import scaled_name
+from tableprep.operators.scale import HUGE_INTEGER, scaled_name
 from tableprep.sources.locations import materialize, staged
 
 _GROUP = "_group"
@@ -66,11 +66,19 @@ def scale_by_group(
     methods: Mapping[str, str | Scaler],
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Add ``normalized_<column>`` from the statistics of each row's group; null is a group too."""
+    """Add ``normalized_<column>`` from the statistics of each row's group; null is a group too.
+
+    A group of integers too large for doubles to tell apart is measured from its exact minimum.
+    """
     fields_named(df.schema, key)
+    scalers = {name: Scaler.of(method) for name, method in methods.items()}
+    fields = fields_named(df.schema, scalers, NUMERIC)
+    df, offsets = _with_offsets(df, key, fields, broadcast_bytes)
     measures, scaled = {}, {}
-    for i, field in enumerate(fields_named(df.schema, methods, NUMERIC)):
-        scaler, number = Scaler.of(methods[field.name]), finite(field)
+    for i, field in enumerate(fields):
+        scaler, number = scalers[field.name], finite(field)
+        if field.name in offsets:
+            number = f"double({quoted(field.name)} - {offsets[field.name]})"
         names = (f"_origin_{i}", f"_half_unit_{i}")
         measures.update(zip(names, scaler.origin_and_half_unit(describe(number)), strict=True))
         scaled[scaled_name(field.name)] = scaler.scale(number, *names)
@@ -78,4 +86,22 @@ def scale_by_group(
         return df
     groups = materialize(aggregate(df, measures, [key]))
     joined = lookup_join(df, groups, key, match_null=True, broadcast_bytes=broadcast_bytes)
-    return add_columns(joined, scaled).drop(*measures)
+    return add_columns(joined, scaled).drop(*measures, *offsets.values())
+
+
+def _with_offsets(
+    df: DataFrame, key: str, fields: Sequence[T.StructField], broadcast_bytes: int
+) -> tuple[DataFrame, dict[str, str]]:
+    """If any group needs one, add an offset for each column of longs, and give their names."""
+    names, offsets = {}, {}
+    for i, field in enumerate(f for f in fields if f.dataType == T.LongType()):
+        low, high = (f"{extreme}({quoted(field.name)})" for extreme in ("min", "max"))
+        is_huge = f"{low} > {HUGE_INTEGER} OR {high} < -{HUGE_INTEGER}"
+        names[field.name] = f"_offset_{i}"
+        offsets[names[field.name]] = f"if({is_huge}, {low}, 0)"
+    if not offsets:
+        return df, {}
+    groups = materialize(aggregate(df, offsets, [key]))
+    if groups.where(" OR ".join(f"{name} != 0" for name in offsets)).isEmpty():
+        return df, {}
+    return lookup_join(df, groups, key, match_null=True, broadcast_bytes=broadcast_bytes), names

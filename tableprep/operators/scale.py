@@ -26,6 +26,9 @@ from tableprep.report import Report
 
 STATISTICS = ("min", "max", "mean", "stddev")
 
+# Beyond this, doubles have no room for fractions and soon begin to skip integers.
+HUGE_INTEGER = 2**52
+
 
 def scaled_name(name: str) -> str:
     """The default name of a column's scaled version."""
@@ -142,7 +145,7 @@ def _needs_offset(field: T.StructField, profile: Mapping[str, float | None]) ->
     """Whether the column holds integers that all lie where doubles begin to skip some."""
     if field.dataType != T.LongType() or not profile["n"]:
         return False
-    return profile["min"] > 2**52 or profile["max"] < -(2**52)
+    return profile["min"] > HUGE_INTEGER or profile["max"] < -HUGE_INTEGER
 
 
 def _distance(value: Sql, offset: int) -> Sql:

@@ -85,6 +85,16 @@ def test_groups_are_scaled_apart(frame, broadcast_bytes):
     )
 
 
+@SIZES
+def test_neighbouring_huge_integers_are_told_apart_in_each_group(frame, broadcast_bytes):
+    starts = {1: 2**63 - 3, 2: 10, None: -(2**63)}
+    rows = ((k, start + n, start + n) for k, start in starts.items() for n in range(3))
+    table = frame("k int, x long, y long", *rows, (3, None, None))
+    scaled = scale_by_group(table, "k", {"x": "zscore", "y": "minmax"}, broadcast_bytes)
+    expected = [(k, n - 1.0, n / 2) for k in starts for n in range(3)]
+    assert_same_rows(scaled.drop("x", "y").collect(), [*expected, (3, None, None)])
+
+
 def test_a_hot_row_too_large_to_broadcast_is_shuffled_instead(rows, frame):
     names = frame("k bigint, name string", (7, "short"), (99, "x" * 5_000))
     joined = lookup_join(rows, names, "k", broadcast_bytes=0, hot_bytes=1_000)
