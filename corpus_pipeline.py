@@ -1,9 +1,12 @@
 """From raw documents to token ids that are fit to train on.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``, and an empty table passes through every one of them.
+the last return the columns of ``documents``. Every stage reads whole texts however long they are,
+accepts nulls in any column, passes extra columns on, and leaves an empty table empty.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tableprep.llm.decontamination import drop_contaminated
@@ -16,34 +19,49 @@ from tableprep.llm.simhash import drop_near_duplicates
 from tableprep.sources.locations import OwnFolder, materialize, shared_folder
 from tableprep.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are not clearly in one language of the corpus.
 
     The languages are learned from the rows that have a ``lang``. If none has, any text with a
-    letter stays.
+    letter stays. Repeated rows stay or go together.
     """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicates and repeated rows, keep one with the smallest id."""
+    """Of near-duplicates and repeated rows, keep one with the smallest id.
+
+    Null and blank texts are copies of each other. A null id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the ``benchmark`` table. Null and empty texts stay."""
+    """Drop the documents that overlap the ``benchmark`` table.
+
+    Null and empty texts stay. A row is judged by its own text, even if its id is null or repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count the characters anew. Every row stays."""
+    """Replace personal data by placeholders and count the characters anew.
+
+    Every row stays, repeated ones too. A null text stays null, and so does its count.
+    """
     redacted = redact_pii(docs, PiiTagger.fit(planted_examples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids, verified by parity and by decoding. A null text has none."""
+    """Add the SentencePiece ids, verified by parity and by decoding.
+
+    Every row stays, and null and empty texts have no ids. Columns named ``ids``, ``n_tokens``,
+    ``parity`` or ``round_trip`` are replaced.
+    """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -60,12 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``.
 
     Each result is written to the shared folder and read back, so a lost executor never repeats an
-    earlier stage. It is removed once the next one is complete.
+    earlier stage. It is removed once the next one is complete. How many documents each stage kept
+    is logged at level INFO.
     """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = OwnFolder(shared_folder(spark), name)
         docs = materialize(stage(spark, docs, sf_dir), folder)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s kept %d documents", name, docs.count())
         if previous is not None:
             previous.remove()
         previous = folder

@@ -1,27 +1,48 @@
 """Each stage of the pipeline does its own job and no other. The planted data is made up."""
 
+import logging
+from collections import Counter
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tableprep.llm import jobs
-from tests.llm.samples import DOCUMENTS, prose
+from tests.llm.samples import DOCUMENTS, ODD_ROWS, prose
 from tests.support.compare import rows_of
 
 ITEM = prose("benchmark item", 30)
 
+DROPPED_ODD_ROWS = {"language_id": [1, 2, 3, 4], "near_dedup": [2, 3, 5, 6]}
+
 
 @pytest.fixture
-def run(spark, frame, tmp_path):
+def folder(frame, tmp_path):
+    frame("item_id long, text string", (1, ITEM)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def run(spark, folder):
     def run_on(documents):
-        documents.write.parquet(str(tmp_path / "documents.parquet"))
-        benchmark = frame("item_id long, text string", (1, ITEM))
-        benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
-        return corpus_pipeline.run(spark, str(tmp_path))
+        documents.write.parquet(f"{folder}/documents.parquet")
+        return corpus_pipeline.run(spark, folder)
 
     return run_on
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, odd_documents, folder, name):
+    # Row 9 is one letter over and over, whose language is anyone's guess.
+    docs = odd_documents.where("NOT doc_id <=> 9")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    rows = result.select("doc_id", "key", "`a.b`").collect()
+    given = Counter(row[0] for row in ODD_ROWS if row[0] != 9)
+    assert Counter(row.doc_id for row in rows) == given - Counter(DROPPED_ODD_ROWS.get(name))
+    assert {row[1:] for row in rows} == {("mine", "mine")}
+    assert result.toArrow().column_names[: len(docs.columns)] == docs.columns
+
+
 def test_every_decision_takes_effect_and_clean_documents_stay(frame, odd_documents, run):
     original = prose("original", 3000)
     planted = {
@@ -41,5 +62,7 @@ def test_every_decision_takes_effect_and_clean_documents_stay(frame, odd_documen
     assert result.columns == [*odd_documents.columns, "parity", "round_trip"]
 
 
-def test_an_empty_table_passes_through_all_stages(no_documents, run):
-    assert run(no_documents).collect() == []
+def test_an_empty_table_passes_through_all_stages(no_documents, run, caplog):
+    with caplog.at_level(logging.INFO, corpus_pipeline.__name__):
+        assert run(no_documents).collect() == []
+    assert caplog.messages == [f"{name} kept 0 documents" for name, _ in corpus_pipeline.STAGES]
